@@ -1,0 +1,25 @@
+"""File formats under which results read back exactly as they were written."""
+
+from __future__ import annotations
+
+import uuid
+
+from tickloom.storage.tables import PARQUET, FileFormat
+
+_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+
+# A null is an empty field, and an empty string a pair of quotes. By default Spark reads both as
+# null, so the reader is told that null is spelled as a text that no file holds.
+CSV = FileFormat(
+    "csv",
+    write_options={
+        **_CSV_DIALECT,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex},
+)
+JSON_LINES = FileFormat("json", write_options={"ignoreNullFields": "false"})
+TEXT = FileFormat("text")
+
+LOSSLESS_FORMATS = (PARQUET, JSON_LINES, CSV)
