@@ -1,0 +1,58 @@
+"""Play stored tables to a streaming job the way a live feed would deliver them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.operators.conform import union_all
+from tickloom.sources.tables import Table
+from tickloom.storage.folders import Location
+from tickloom.storage.scratch import scratch_path, shared_folder
+from tickloom.streaming.job import StreamJob
+
+DELIVERIES = 2
+
+
+def seq_boundaries(tables: Sequence[DataFrame], count: int) -> list[int]:
+    """The upper ends of `count` consecutive, equally wide seq ranges that cover the tables."""
+    seqs = union_all(table.select("seq") for table in tables)
+    low, high = (end or 0 for end in seqs.agg(F.min("seq"), F.max("seq")).first())
+    return [low + (high - low) * part // count for part in range(1, count + 1)]
+
+
+def seq_range(after: int | None, up_to: int) -> Column:
+    within = F.col("seq") <= up_to
+    return within if after is None else (F.col("seq") > after) & within
+
+
+def replay(
+    tables: Sequence[DataFrame], job: Callable[..., StreamJob], deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Deliver the tables in seq order, and return the job's results after the last delivery.
+
+    `job` is called with one feed folder per table. After each delivery it is started anew, drains
+    the feeds and stops, so it has to resume from its checkpoint in the middle of open windows.
+    """
+    spark = tables[0].sparkSession
+    with Location(spark, shared_folder(spark)).work_folder() as work:
+        feeds = [(work / f"feed-{place}").path for place in range(len(tables))]
+        for after, up_to in pairwise([None, *seq_boundaries(tables, deliveries)]):
+            for table, feed in zip(tables, feeds):
+                table.where(seq_range(after, up_to)).write.mode("append").parquet(feed)
+            results = job(*feeds).drain()
+    return results
+
+
+def replay_stored(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *tables: Table, **settings
+) -> DataFrame:
+    """Replay tables of `data_dir` to `job(spark, *feeds, output=..., **settings)`."""
+    output = scratch_path(spark, "stream")
+    return replay(
+        [table.load(spark, data_dir) for table in tables],
+        lambda *feeds: job(spark, *feeds, output=output, **settings),
+    )
