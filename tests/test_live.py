@@ -1,0 +1,46 @@
+"""The operators that keep their state in Spark's state store."""
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from tests.support import assert_matches_sql, deliver, tuples
+from tickloom.functions.arrays import array_mean, oldest
+from tickloom.functions.numbers import exceeds
+from tickloom.plans.signals_sql import JOIN_ORDERS
+from tickloom.plans.tick_windows_sql import NUMBERED_WINDOWS
+from tickloom.plans.trend_rule import TrendRule
+from tickloom.sources.tables import PRICE_TICKS
+from tickloom.streaming.live import count_windows, join_latest
+from tickloom.streaming.tick_windows import price_stream
+
+
+def run_with_restart(spark, data_dir, folder, rule):
+    """Send the ticks in two overlapping halves, and restart the query between them."""
+    ticks = sorted(tuples(pq.read_table(PRICE_TICKS.path_in(data_dir))), key=lambda tick: tick[0])
+    middle = len(ticks) // 2
+    for half in (ticks[: middle + 20], ticks[middle:]):
+        stream = price_stream(spark, deliver(folder, PRICE_TICKS, half[::-1]))
+        writer = rule(stream).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{folder}/out").awaitTermination()
+    return spark.read.parquet(f"{folder}/out")
+
+
+def test_sliding_windows(spark, awkward_dir, tmp_path):
+    def rule(prices):
+        windows = count_windows(prices, "symbol", "seq", 3)
+        return windows.select("seq", "symbol", F.col("position").alias("tick_no"), "items")
+
+    assert_matches_sql(run_with_restart(spark, awkward_dir, tmp_path, rule), awkward_dir, NUMBERED_WINDOWS)
+
+
+def test_delayed_prices_and_averages_chain_into_the_join_rule(spark, awkward_dir, tmp_path):
+    def rule(prices):
+        full = count_windows(prices, "symbol", "seq", 4).where("position >= 4")
+        batches = count_windows(prices, "symbol", "seq", 4, step=4)
+        delayed = full.select("seq", "symbol", oldest("items.price").alias("price"))
+        averages = batches.select("seq", "symbol", array_mean("items.price").alias("price"))
+        met = join_latest(averages, {"latest": prices, "delayed": delayed}, "symbol", "seq")
+        rising = met.where(exceeds("price", "delayed.price"))
+        return TrendRule().orders_at(rising.select("seq", "symbol", "latest.price"))
+
+    assert_matches_sql(run_with_restart(spark, awkward_dir, tmp_path, rule), awkward_dir, JOIN_ORDERS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import Value, as_column
 from tickloom.functions.numbers import nan_to_null
 
-MAX_UNROLLED = 64
+MAX_UNROLLED = 16
 
 
 def _sum_of(
@@ -27,7 +27,7 @@ def _sum_of(
 ) -> Column:
     values = as_column(values)
     if size is not None and size <= MAX_UNROLLED:
-        return reduce(add, (term(values[index]) for index in range(size)), zero)
+        return reduce(add, (term(F.get(values, index)) for index in range(size)), zero)
     return F.aggregate(values, zero, lambda total, value: total + term(value))
 
 
@@ -66,3 +66,9 @@ def oldest(values: Value) -> Column:
 def newest(values: Value) -> Column:
     """The last element; null for an empty array."""
     return F.try_element_at(values, F.lit(-1))
+
+
+def last_values(values: Value, count: Column) -> Column:
+    """The last `count` elements of a non-empty array, or all if it has fewer."""
+    count = F.least(count, F.size(values)).cast("int")
+    return F.slice(values, -count, count)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.arrays import array_mean, array_sum
 from tickloom.functions.numbers import log_ratio
 from tickloom.operators.ranks import split_value
 from tickloom.operators.sequences import POSITION, Ordered
@@ -40,23 +41,28 @@ def signal_examples(prices: Ordered, size: int = WINDOW_SIZE) -> DataFrame:
         {"previous": frame.lag("price"), "won": frame.lead("price", size) > F.col("price")}
     )
     frame = frame.with_columns({"move": log_ratio("price", "previous")})
-    frame = frame.with_columns({f"move_{age}": frame.lag("move", age) for age in range(LOOKBACK)})
+    frame = frame.with_recent(LOOKBACK, moves="move")
 
-    moves = [F.coalesce(f"move_{age}", F.lit(0.0)) for age in range(LOOKBACK)]
-    directions = [F.signum(move) for move in moves]
-    seen = F.least(F.col(POSITION) - 1, F.lit(LOOKBACK))
-    usual = sum(F.least(F.abs(move), F.lit(LARGEST_MOVE)) for move in moves) / seen
-    latest = [F.tanh(move / (2 * F.col("usual") + 1e-12)) for move in moves[:3]]
+    def mean_of(term: Callable[[Column], Column]) -> Column:
+        return array_mean(F.transform("moves", term))
+
+    def move(age: int) -> Column:
+        return F.coalesce(F.get("moves", age), F.lit(0.0))
+
+    usual = mean_of(lambda each: F.least(F.abs(each), F.lit(LARGEST_MOVE)))
+    latest = [F.tanh(move(age) / (2 * F.col("usual") + 1e-12)) for age in range(3)]
+    repeats = F.zip_with("moves", F.slice("moves", 2, LOOKBACK), lambda a, b: F.signum(a * b))
     features = F.array(
         *latest,
-        sum(directions) / LOOKBACK,
-        1 - sum(F.abs(direction) for direction in directions) / seen,
-        latest[0] * sum(a * b for a, b in pairwise(directions)) / (LOOKBACK - 1),
-        F.tanh(moves[0] + moves[1]),
+        mean_of(lambda each: F.signum(each)),
+        mean_of(lambda each: (each == 0).cast("double")),
+        latest[0] * array_sum(repeats) / (LOOKBACK - 1),
+        F.tanh(move(0) + move(1)),
     )
     return (
         rising_batches(frame, size, "price")
         .where(F.col("won").isNotNull())
+        .withColumn("moves", F.reverse(F.array_compact("moves")))
         .withColumn("usual", usual)
         .select("seq", "symbol", "won", features.alias("features"))
     )

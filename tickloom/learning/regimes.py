@@ -125,7 +125,8 @@ def graded_batches(prices: Sequences, size: int = WINDOW_SIZE) -> Sequences:
     steps = sum((F.abs(move) > step * F.col("usual")).cast("int") for step in GRADE_STEPS)
     grade = len(GRADE_STEPS) + F.coalesce(F.when(move > 0, steps).otherwise(-steps), F.lit(0))
     graded = (
-        frame.emit({"sizes": frame.recent(F.abs("move"), USUAL_MOVE_BATCHES)})
+        frame.with_recent(USUAL_MOVE_BATCHES, sizes=F.abs("move"))
+        .emit()
         .withColumn("sizes", F.sort_array(F.array_compact("sizes")))
         .withColumn("usual", F.get("sizes", F.shiftright(F.size("sizes"), 1)))
         .select(*columns, grade.alias("grade"))

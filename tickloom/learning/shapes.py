@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from operator import sub, truediv
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.clustering import refine, sample_centres
@@ -32,25 +35,26 @@ def chunk_shapes(prices: Ordered, size: int = CHUNK_SIZE) -> DataFrame:
 
     Prices are first mapped onto 0..1, which keeps huge and tiny ones in range.
     """
-
-    def mean(values: str, power: int):
-        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value**power) / size
-
-    low, span = F.col("low"), F.col("span")
+    low, high, zero = F.array_min("shape"), F.array_max("shape"), F.lit(0.0)
+    mean = F.aggregate("shape", zero, lambda total, value: total + value) / size
+    variance = F.aggregate("shape", zero, lambda total, value: total + value * value) / size
     return (
         batches(prices, size, shape="price")
-        .withColumn("low", F.array_min("shape"))
-        .withColumn("span", F.array_max("shape") - low)
-        .where(span > 0)
-        .withColumn("shape", F.transform("shape", lambda price: (price - low) / span))
-        .withColumn("mean", mean("shape", 1))
-        .withColumn("shape", F.transform("shape", lambda value: value - F.col("mean")))
-        .withColumn("deviation", F.sqrt(mean("shape", 2)))
-        .withColumn("shape", F.transform("shape", lambda value: value / F.col("deviation")))
+        .where(high > low)
+        .withColumn("shape", _each_with("shape", low, sub))
+        .withColumn("shape", _each_with("shape", high, truediv))
+        .withColumn("shape", _each_with("shape", mean, sub))
+        .withColumn("shape", _each_with("shape", F.sqrt(variance), truediv))
         .select("seq", "symbol", "shape")
     )
 
 
+def _each_with(values: str, operand: Column, operation: Callable[..., Column]) -> Column:
+    """Combine every value with `operand`, which inside a lambda would be computed for each."""
+    operands = F.array_repeat(operand, F.size(values))
+    return F.zip_with(values, operands, lambda left, right: operation(left, right))
+
+
 def similar_shapes(shapes: DataFrame, count: int = 5) -> DataFrame:
     """For each symbol's newest shape, about the `count` closest shapes of other symbols."""
     chunks = shapes.select("seq", "symbol", "shape").toDF("id", "owner", "vector")

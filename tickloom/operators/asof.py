@@ -97,7 +97,7 @@ def _interleave(
     """One sequence per key with a struct column per stream. Equal orders sort as the streams do."""
     key, order, ties = as_names(key), as_names(order), as_names(ties)
     tagged = [
-        rows.where(none_null(key)).select(
+        (rows if name == _TRIGGER else rows.where(none_null(key))).select(
             *key,
             *order,
             F.lit(number).alias(_STREAM),

@@ -20,14 +20,17 @@ from tickloom.functions.columns import Names, all_of, as_names, sort_value
 
 SEGMENT = "_segment"
 
-MAX_ROWS_SETTING = "spark.tickloom.maxSegmentRows"
-DEFAULT_MAX_ROWS = 2_000_000
+# A key with more rows than this is split, even if it is within a task's fair share.
+MAX_ROWS_SETTING = "spark.tickloom.maxKeyRows"
+DEFAULT_MAX_ROWS = 4_000_000
 # A smaller key costs less to leave whole than to split.
-MIN_ROWS = 100_000
+MIN_ROWS = 250_000
+# An input is not sampled if it is smaller than this for each row of such a key.
+BYTES_PER_ROW = 24
 # Bounds everything that is collected or broadcast with one entry per segment.
 MAX_CUTS = 500_000
-SAMPLES_PER_SEGMENT = 64
-SEGMENTS_PER_TASK = 4
+SAMPLES_PER_SEGMENT = 32
+SEGMENTS_PER_TASK = 16
 SAMPLE_SEED = 17
 
 
@@ -85,15 +88,21 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
     settings = rows.sparkSession.conf
     max_rows = int(settings.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     min_rows = min(MIN_ROWS, max_rows)
-    total, largest = _estimate_sizes(rows, whole.key, _sample_rate(min_rows))
-
-    def bounded(size: float) -> float:
-        return max(min(size, max_rows), min_rows, 1.1 * total / MAX_CUTS)
+    if _size_in_bytes(rows) <= min_rows * BYTES_PER_ROW:
+        return whole
 
+    total, largest = _estimate_sizes(rows, whole.key, _sample_rate(min_rows / 4))
     fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
-    if largest <= bounded(fair_share):
+    smallest_segment = max(1.0, 1.1 * total / MAX_CUTS)
+    allowed = max(min(fair_share, max_rows), min_rows, 2 * smallest_segment)
+    if largest <= allowed:
         return whole
-    return _cut(rows, whole.key, whole.order, bounded(fair_share / SEGMENTS_PER_TASK))
+    return _cut(rows, whole, allowed / 2, max(allowed / SEGMENTS_PER_TASK, smallest_segment))
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, the one by which Spark decides what to broadcast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _sample_rate(segment_rows: float) -> float:
@@ -107,11 +116,9 @@ def _estimate_sizes(rows: DataFrame, key: tuple[str, ...], rate: float) -> tuple
     return (top[0][0] / rate, top[-1][0] / rate) if top else (0.0, 0.0)
 
 
-def _cut(
-    rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...], segment_rows: float
-) -> Segments:
-    """Take evenly spaced rows of each key's sample as its cuts; a small key gets none."""
-    rate = _sample_rate(segment_rows)
+def _cut(rows: DataFrame, whole: Segments, key_rows: float, segment_rows: float) -> Segments:
+    """Cut each key of at least `key_rows` at evenly spaced rows of its sample."""
+    key, order, rate = whole.key, whole.order, _sample_rate(segment_rows)
     sample = rows.select(*key, sort_value(order).alias("_cut")).sample(rate, SAMPLE_SEED)
     rank = F.row_number().over(Window.partitionBy(*key).orderBy("_cut"))
     per_key = (
@@ -120,6 +127,7 @@ def _cut(
         .limit(MAX_CUTS)
         .groupBy(*[F.col(name).alias(f"_cut_{name}") for name in key])
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
+        .where(F.col("_drawn") >= key_rows // segment_rows)
     )
     table = per_key.toArrow()
     cut_counts = pc.list_value_length(table["_cuts"]).to_numpy().astype(np.int64)

@@ -15,13 +15,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import MAX_UNROLLED
+from tickloom.functions.arrays import last_values
 from tickloom.functions.columns import Names, Value, all_of, as_column, as_names
 from tickloom.operators.conform import union_all
 from tickloom.operators.segments import SEGMENT, Segments, find_segments
 from tickloom.storage.scratch import stored
 
 POSITION = "position"
+MAX_OFFSETS = 16
 
 # Set only on rows that are present as context: their position is already known.
 _KNOWN = "_known_position"
@@ -189,6 +190,11 @@ class Frame:
     def window(self) -> WindowSpec:
         return self.events.window()
 
+    @property
+    def is_own(self) -> Column:
+        """Whether a row is an input row, as opposed to context."""
+        return F.col(_KNOWN).isNull() if _KNOWN in self.rows.columns else F.lit(True)
+
     def lag(self, value: Value, offset: int = 1) -> Column:
         """The value `offset` rows earlier in the key; null if there is no such row."""
         window = self.frame(before=offset).window
@@ -196,16 +202,33 @@ class Frame:
 
     def lead(self, value: Value, offset: int = 1) -> Column:
         """The value `offset` rows later in the key; null if there is no such row."""
-        return F.lead(value, offset).over(self.frame(after=offset).window)
+        window = self.frame(after=offset).window
+        return F.lead(value, offset).over(window) if offset else as_column(value)
+
+    def with_recent(self, size: int, **values: Value) -> Frame:
+        """Add arrays of each row's last `size` values, oldest first.
+
+        Before position `size`, only the end of an array is real: the rest is null or missing.
+        Spark pays for each distinct offset, so long arrays are joined from shorter ones.
+        """
+
+        def lags(value: Value, step: int) -> list[Column]:
+            offsets = range(0, min(size, step * MAX_OFFSETS), step)
+            return [self.lag(value, offset) for offset in reversed(offsets)]
+
+        def joined(name: str, step: int) -> Column:
+            return F.concat(*[F.coalesce(part, F.array()) for part in lags(name, step)])
 
-    def recent(self, value: Value, size: int) -> Column:
-        """The last `size` values, oldest first. Before position `size`, only its end is real."""
-        value = as_column(value)
-        if size <= MAX_UNROLLED:
-            return F.array(*[self.lag(value, offset) for offset in reversed(range(size))])
-        rows = self.frame(before=size - 1).window.rowsBetween(1 - size, Window.currentRow)
-        # The struct keeps null values, which collect_list would skip.
-        return F.collect_list(F.struct(value.alias("value"))).over(rows)["value"]
+        frame = self.with_columns({name: F.array(*lags(v, 1)) for name, v in values.items()})
+        step = 1
+        while step * MAX_OFFSETS < size:
+            step *= MAX_OFFSETS
+            frame = frame.with_columns({name: joined(name, step) for name in values})
+        if step == 1:
+            return frame
+        # The lag by 0 stops later filters from being pushed down to build the array again.
+        trimmed = {name: F.lag(last_values(name, F.lit(size)), 0) for name in values}
+        return frame.with_columns({name: array.over(self.window) for name, array in trimmed.items()})
 
     def with_columns(self, columns: Mapping[str, Column]) -> Frame:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
@@ -213,9 +236,7 @@ class Frame:
     def emit(self, columns: Mapping[str, Column] | None = None) -> DataFrame:
         """Each input row once, with its position and the given columns."""
         rows = self.with_columns(columns).rows if columns else self.rows
-        if _KNOWN not in self.rows.columns:
-            return rows
-        return rows.where(F.col(_KNOWN).isNull()).drop(_KNOWN, _LENT, SEGMENT)
+        return rows.where(self.is_own).drop(_KNOWN, _LENT, SEGMENT)
 
     def tail(self, count: int) -> DataFrame:
         """The last `count` rows of each key with their positions: the next run's history."""

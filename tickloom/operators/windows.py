@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.functions.arrays import last_values
 from tickloom.functions.columns import Value, as_column
 from tickloom.operators.conform import as_struct
 from tickloom.operators.sequences import POSITION, Frame, Ordered, so_far
 
-# Lags cost every row the size of the batch. Beyond this size, grouping the rows is cheaper.
-MAX_LAGGED_BATCH = 16
+# A window builds the array at every row. Beyond this size, grouping the rows is cheaper.
+MAX_WINDOWED_BATCH = 16
 
 
 def check_size(size: int, minimum: int = 1) -> None:
@@ -29,11 +30,6 @@ def check_size(size: int, minimum: int = 1) -> None:
         raise ValueError(f"the window size must be at least {minimum}, not {size}")
 
 
-def _last(values: Column, count: Column) -> Column:
-    count = count.cast("int")
-    return F.slice(values, -count, count)
-
-
 def numbered(events: Ordered) -> DataFrame:
     """Each row with its `position` in its key: 1, 2, 3 and so on."""
     return events.frame().emit()
@@ -46,12 +42,10 @@ def sliding(events: Ordered, size: int, keep_short: bool = False, **values: Valu
     shorter windows, and are left out unless `keep_short` is set.
     """
     check_size(size)
-    frame = events.frame(before=size - 1)
-    rows = frame.emit({name: frame.recent(value, size) for name, value in values.items()})
+    rows = events.frame(before=size - 1).with_recent(size, **values).emit()
     if not keep_short:
         return rows.where(F.col(POSITION) >= size)
-    held = F.least(POSITION, F.lit(size))
-    return rows.withColumns({name: _last(F.col(name), held) for name in values})
+    return rows.withColumns({name: last_values(name, F.col(POSITION)) for name in values})
 
 
 def evicted(events: Ordered, size: int, **values: Value) -> DataFrame:
@@ -71,17 +65,17 @@ def batches(events: Ordered, size: int, keep_short: bool = False, **values: Valu
     frame = events.frame(before=size - 1, after=int(keep_short))
     frame = frame.with_columns({"batch_no": F.expr(f"({POSITION} - 1) div {size}")})
     closes = F.col(POSITION) % size == 0
-    if size > MAX_LAGGED_BATCH:
+    if size > MAX_WINDOWED_BATCH:
         rows = _grouped_batches(frame, values)
         return rows if keep_short else rows.where(closes)
-    arrays = {name: frame.recent(value, size) for name, value in values.items()}
+    frame = frame.with_recent(size, **values)
     if not keep_short:
-        return frame.emit(arrays).where(closes)
+        return frame.emit().where(closes)
     held = (F.col(POSITION) - 1) % size + 1
     return (
-        frame.emit({**arrays, "_is_last": frame.lead(POSITION).isNull()})
+        frame.emit({"_is_last": frame.lead(POSITION).isNull()})
         .where(closes | F.col("_is_last"))
-        .withColumns({name: _last(F.col(name), held) for name in values})
+        .withColumns({name: last_values(name, held) for name in values})
         .drop("_is_last")
     )
 

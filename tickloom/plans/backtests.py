@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrays import strict_sum
 from tickloom.functions.times import seconds
+from tickloom.operators.arrow_segments import map_segments
 from tickloom.operators.asof import join_latest
+from tickloom.operators.conform import as_struct, union_all
 from tickloom.operators.patterns import value_changes
 from tickloom.operators.running import running, total
 from tickloom.operators.sequences import POSITION, Ordered, Sequences
@@ -63,53 +67,65 @@ def trades(prices: Sequences, rule: TrendRule) -> DataFrame:
     )
 
 
-def _windows_of_sizes(prices: Ordered, sizes: Sequence[int]) -> DataFrame:
-    """Each tick with `sum_n`, `oldest_n` and `won_n` for every size n, from one window pass.
+def sweep(prices: Ordered, sizes: Sequence[int] = SWEEP_SIZES) -> DataFrame:
+    """For the tumbling and the sliding rule at each size: how often it fires, and is right.
 
-    `won_n` says whether the price is higher n ticks later, and is null if there is no such tick.
+    As window functions this would take a lag for every tick of the longest window, so NumPy
+    counts each sorted segment instead.
     """
-    longest = max(sizes)
-    frame = prices.frame(before=longest - 1, after=longest)
-    earlier = {f"_back_{n}": frame.lag("price", n) for n in reversed(range(longest))}
-    won = {f"won_{n}": frame.lead("price", n) > F.col("price") for n in sizes}
-    names = list(earlier)
-    return (
-        frame.emit({**earlier, **won})
-        .withColumns({f"sum_{n}": strict_sum(F.array(*names[-n:]), n) for n in sizes})
-        .withColumns({f"oldest_{n}": F.col(names[-n]) for n in sizes})
-        .drop(*names)
-    )
-
-
-def _mean_rises(size: int) -> Column:
-    return F.col(f"sum_{size}") / size > F.col(f"oldest_{size}")
-
-
-def sweep(prices: Ordered, sizes: Sequence[int] = SWEEP_SIZES) -> DataFrame:
-    """For the tumbling and the sliding rule at each size: how often it fires, and is right."""
-    position = F.col(POSITION)
-    counters, reports = [], []
-    for size in sizes:
-        won = F.col(f"won_{size}")
+    frame = prices.frame(after=2 * max(sizes) - 1)
+    rows = frame.rows.select(*frame.events.group, "seq", "price", POSITION, frame.is_own.alias("own"))
+    counts = ("window_count", "signals", "settled", "wins")
+    schema = "symbol STRING, variant STRING, window_size INT"
+    schema += "".join(f", {name} BIGINT" for name in counts)
+
+    def count_segments(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        starts, parts = bounds[:-1], []
+        for variant, size, flags in _window_outcomes(table, bounds, sizes):
+            labels = {
+                "symbol": table["symbol"].take(starts),
+                "variant": np.full(len(starts), variant),
+                "window_size": np.full(len(starts), size, np.int32),
+            }
+            totals = np.add.reduceat(flags, starts, axis=1, dtype=np.int64)
+            parts.append(pa.table(labels | dict(zip(counts, totals))))
+        return pa.concat_tables(parts)
+
+    counted = map_segments(frame.events.with_rows(rows), rows, count_segments, as_struct(schema))
+    even_if_unused = rows.sparkSession.createDataFrame(
+        pa.table({"window_size": pa.array(sizes, pa.int32())})
+    ).withColumn("variant", F.explode(F.lit(["tumbling", "sliding"])))
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    symbols = F.count_distinct(F.when(F.col("signals") > 0, F.col("symbol"))).alias("symbols")
+    per_rule = union_all([counted, even_if_unused]).groupBy("variant", "window_size")
+    return per_rule.agg(*totals[:2], symbols, *totals[2:])
+
+
+def _window_outcomes(
+    table: pa.Table, bounds: np.ndarray, sizes: Sequence[int]
+) -> Iterator[tuple[str, int, np.ndarray]]:
+    """Per variant and size: whether each tick starts a window, and one that fires, settles, wins.
+
+    Windows that start at the same tick share their partial sums.
+    """
+    price, earlier = table["price"].to_numpy(), table[POSITION].to_numpy() - 1
+    remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(price))
+    remaining *= table["own"].to_numpy()
+    ahead = sliding_window_view(np.pad(price, (0, 2 * max(sizes))), len(price))
+    price_sum = np.zeros(len(price))
+    for size in range(1, max(sizes) + 1):
+        price_sum += ahead[size - 1]
+        if size not in sizes:
+            continue
+        is_full, settles = remaining >= size, remaining >= 2 * size
+        wins = settles & (ahead[2 * size - 1] > ahead[size - 1])
         variants = {
-            "tumbling": (position % size == 0, _mean_rises(size)),
-            "sliding": (position >= size, F.col(f"sum_{size}") > size * F.col(f"oldest_{size}")),
+            "tumbling": (is_full & (earlier % size == 0), price_sum / size > price),
+            "sliding": (is_full, price_sum > size * price),
         }
         for variant, (is_window, rises) in variants.items():
-            name, fires = f"{variant}_{size}", is_window & rises
-            per_symbol = {
-                "window_count": F.count_if(is_window),
-                "signals": F.count_if(fires),
-                "symbols": (F.count_if(fires) > 0).cast("long"),
-                "settled": F.count_if(fires & won.isNotNull()),
-                "wins": F.count_if(fires & won),
-            }
-            counters += [count.alias(f"{name}_{field}") for field, count in per_symbol.items()]
-            totals = [F.coalesce(F.sum(f"{name}_{f}"), F.lit(0)).alias(f) for f in per_symbol]
-            labels = [F.lit(variant).alias("variant"), F.lit(size).alias("window_size")]
-            reports.append(F.struct(*labels, *totals))
-    counted = _windows_of_sizes(prices, sizes).groupBy("symbol").agg(*counters)
-    return counted.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+            fires = is_window & rises
+            yield variant, size, np.stack([is_window, fires, fires & settles, fires & wins])
 
 
 def select_sizes(
@@ -121,23 +137,31 @@ def select_sizes(
     outcome reaches across the two spans.
     """
     counted = running(prices, {"ticks": total(F.lit(1)).of_whole_key()})
-    rows = _windows_of_sizes(prices.derive(counted.where(F.col("ticks") >= min_ticks)), sizes)
+    long_enough = prices.derive(counted.where(F.col("ticks") >= min_ticks))
+    frame = long_enough.frame(before=max(sizes) - 1, after=max(sizes))
+    frame = frame.with_columns({f"won_{n}": frame.lead("price", n) > F.col("price") for n in sizes})
     position, train_ticks = F.col(POSITION), F.expr("3 * ticks div 4")
     spans = {"train": (F.lit(0), train_ticks), "test": (train_ticks, F.col("ticks"))}
 
+    def rises(size: int) -> Column:
+        batch = [F.try_element_at("prices", F.lit(-age)) for age in range(size, 0, -1)]
+        return sum(batch) / size > batch[0]
+
     def candidate(size: int) -> Column:
         counts = {}
         for span, (start, end) in spans.items():
             closes = (position > start) & ((position - start) % size == 0)
-            fires = closes & (position + size <= end) & _mean_rises(size)
+            fires = closes & (position + size <= end) & F.col(f"rises_{size}")
             counts[f"{span}_signals"] = F.count_if(fires)
             counts[f"{span}_wins"] = F.count_if(fires & F.col(f"won_{size}"))
         score = (counts["train_wins"] + 1) / (counts["train_signals"] + 2)
         fields = {"cost": -score, "window_size": F.lit(size), **counts}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    best = F.array_min(F.array(*[candidate(size) for size in sizes]))
-    return rows.groupBy("symbol").agg(best.alias("best")).select("symbol", "best.*").drop("cost")
+    best = F.array_min(F.array(*[candidate(size) for size in sizes])).alias("best")
+    frame = frame.with_recent(max(sizes), prices="price")
+    chosen = frame.emit({f"rises_{n}": rises(n) for n in sizes}).groupBy("symbol").agg(best)
+    return chosen.select("symbol", "best.*").drop("cost")
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:

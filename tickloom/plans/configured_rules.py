@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,9 @@ from tickloom.operators.conform import no_rows, union_all
 from tickloom.operators.sequences import Frame, Sequences
 from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_symbol
 from tickloom.plans.trend_rule import TrendRule, batch_averages, delayed_prices
-from tickloom.sinks.topics import on_topic, topic_table
+from tickloom.sinks.topics import on_topic, on_topics, topic_table
 from tickloom.sources.tables import BUY, PRICE_TICKS, RULE_SETTINGS
-from tickloom.storage.scratch import scratch_path, stored
+from tickloom.storage.scratch import cached, scratch_path, stored
 from tickloom.storage.tables import SnapshotTable
 
 RULE_OUTPUT = f"rule_id BIGINT, {BUY}"
@@ -113,10 +114,10 @@ class RuleSet:
             rules = [rule for readers in generation.values() for rule in readers]
             results = stored(union_all(rule.apply(frames[rule.source_rule_id]) for rule in rules))
             for rule in rules:
-                rows = results.where(F.col("rule_id") == rule.rule_id)
-                sources[rule.rule_id] = prices.with_rows(rows.select(*TICK_FIELDS))
-                if rule.topic is not None:
-                    published.append(on_topic(rows, rule.topic))
+                rows = results.where(F.col("rule_id") == rule.rule_id).select(*TICK_FIELDS)
+                sources[rule.rule_id] = prices.with_rows(rows)
+            if topics := {rule.rule_id: rule.topic for rule in rules if rule.topic is not None}:
+                published.append(on_topics(results, "rule_id", topics))
         return union_all(published)
 
     def _lineage(self, rule: Rule) -> list[Rule]:
@@ -161,7 +162,16 @@ def run_rule_module(spark: SparkSession, ticks: str, settings: str, output: str)
     """Run a configured module over stored ticks; write its topics and its refused rules."""
     rules = RuleSet.read(spark, settings)
     rules.report_refusals(spark, f"{output}/refused")
-    results = rules.run(PRICE_TICKS.read(spark, ticks), lambda _, rows, reach: rows.frame(reach))
+    with ExitStack() as caches:
+
+        def framer(source: int | None, rows: Sequences, reach: int) -> Frame:
+            # Only the ticks are large enough for a shared sort to repay its cache.
+            frame = rows.frame(before=reach)
+            if source is not None:
+                return frame
+            return replace(frame, rows=caches.enter_context(cached(frame.rows)))
+
+        results = rules.run(PRICE_TICKS.read(spark, ticks), framer)
     topics = topic_table(SnapshotTable, spark, f"{output}/topics", RULE_OUTPUT)
     return topics.write(results).select(*RESULT_COLUMNS)
 

@@ -59,10 +59,10 @@ def trade_stored_feed(
     rule = TrendRule(window_size, order_size)
     routes = Routes.from_listeners(spark, LISTENERS, ALL_TOPICS)
     table = subscriber_table(SnapshotTable, spark, f"{output}/deliveries", BUY)
-    with cached(decode_messages(BUS_MESSAGES.read(spark, messages))) as decoded:
+    with cached(decode_messages(BUS_MESSAGES.read(spark, messages).distinct())) as decoded:
         SnapshotTable(spark, f"{output}/rejects", REJECTED).write(rejected(decoded))
         with cached(rule.windows(by_symbol(accepted(decoded, "Price")))) as windows:
-            module = rule.trading_module(windows, with_feed=True)
+            module = rule.trading_module(windows, ALL_TOPICS)
             return table.write(routes.deliveries(module.outputs))
 
 
@@ -82,7 +82,7 @@ def route_results(
     routes = Routes.from_subscriptions(subscribed, ALL_TOPICS)
     table = subscriber_table(SnapshotTable, spark, f"{output}/deliveries", BUY)
     with cached(rule.windows(by_symbol(PRICE_TICKS.read(spark, ticks)))) as windows:
-        return table.write(routes.deliveries(rule.trading_module(windows, with_feed=True).outputs))
+        return table.write(routes.deliveries(rule.trading_module(windows, ALL_TOPICS).outputs))
 
 
 def write_topic_log(
@@ -95,7 +95,7 @@ def write_topic_log(
     """Write the results of all four rules as one log of topic, seq and JSON payload."""
     rule = TrendRule(window_size, order_size)
     with cached(rule.windows(by_symbol(PRICE_TICKS.read(spark, ticks)))) as windows:
-        log = envelopes(rule.trading_module(windows, with_feed=True).outputs)
+        log = envelopes(rule.trading_module(windows, ALL_TOPICS).outputs)
         return topic_table(SnapshotTable, spark, output, ENVELOPE).write(log)
 
 

@@ -39,7 +39,7 @@ def crossovers(
     check_size(slow, minimum=fast + 1)
     sizes = {"fast_mean": fast, "slow_mean": slow}
     frame = prices.frame(before=slow)
-    frame = frame.with_columns({name: frame.recent("price", n) for name, n in sizes.items()})
+    frame = frame.with_recent(fast, fast_mean="price").with_recent(slow, slow_mean="price")
     frame = frame.with_columns({name: strict_sum(name, n) / n for name, n in sizes.items()})
     frame = frame.with_columns({"high": F.col("fast_mean") > F.col("slow_mean") * CROSSING_MARGIN})
     return (

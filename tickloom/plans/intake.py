@@ -33,10 +33,10 @@ def load_ticker_lines(
 def split_feed(spark: SparkSession, messages: str, output: str) -> DataFrame:
     """Write each distinct message to the table of its type, or with a reason to `rejects`."""
     written = {}
-    with cached(decode_messages(BUS_MESSAGES.read(spark, messages))) as decoded:
+    with cached(decode_messages(BUS_MESSAGES.read(spark, messages).distinct())) as decoded:
         for name, schema in EVENT_TYPES.items():
-            events = accepted(decoded, name).dropDuplicates(["seq"])
-            written[name] = SnapshotTable(spark, f"{output}/{name}", schema).write(events)
+            table = SnapshotTable(spark, f"{output}/{name}", schema)
+            written[name] = table.write(accepted(decoded, name))
         rejects = SnapshotTable(spark, f"{output}/rejects", REJECTED)
         written["rejects"] = rejects.write(rejected(decoded))
     outcomes = union_all(rows.withColumn("target", F.lit(name)) for name, rows in written.items())
@@ -46,16 +46,14 @@ def split_feed(spark: SparkSession, messages: str, output: str) -> DataFrame:
 def audit_fields(messages: DataFrame, registered: DataFrame) -> DataFrame:
     """Count, per type, field and JSON kind, the messages that send it or leave it out.
 
-    Payloads are reduced to names and kinds before the shuffle that removes repeats, and messages
-    with the same layout are counted together before anything is joined.
+    Messages with the same layout of fields are counted together before anything is joined.
     """
     layouts = (
-        with_field_kinds(messages, "payload", "sent")
-        .select("seq", "event_type", "sent")
-        .dropDuplicates(["seq"])
-        .where(F.col("sent").isNotNull())
+        with_field_kinds(messages.distinct(), "payload", "sent")
         .groupBy("event_type", "sent")
-        .agg(F.count("*").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+        .agg(F.count("sent").alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+        # Drops what is no JSON object. A filter on `sent` would be pushed down and parse again.
+        .where(F.col("n") > 0)
     )
     types = registered.groupBy("event_type").agg(
         F.map_from_entries(F.collect_set(F.struct("field_name", "field_type"))).alias("declared")

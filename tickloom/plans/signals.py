@@ -39,8 +39,8 @@ def write_join_orders(
 ) -> DataFrame:
     """Order when a new batch average exceeds the symbol's latest delayed price."""
     rule = TrendRule(window_size, order_size)
-    module = rule.joined_module(by_symbol(PRICE_TICKS.read(spark, ticks).where(has_symbol())))
-    return SnapshotTable(spark, output, BUY).write(module.outputs["Buy"])
+    orders = rule.join_orders(by_symbol(PRICE_TICKS.read(spark, ticks).where(has_symbol())))
+    return SnapshotTable(spark, output, BUY).write(orders)
 
 
 def write_pattern_orders(

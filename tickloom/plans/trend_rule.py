@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrays import array_mean
 from tickloom.functions.numbers import exceeds
-from tickloom.operators.asof import join_latest
 from tickloom.operators.conform import conform
 from tickloom.operators.sequences import POSITION, Ordered
 from tickloom.operators.trends import batch_trends, rising_batches, rising_windows
 from tickloom.operators.windows import check_size, evicted
 from tickloom.plans.module import Module
-from tickloom.plans.ticks import TICK_FIELDS, has_symbol
+from tickloom.plans.ticks import has_symbol
 from tickloom.sources.tables import BUY
 
 # The rule's standard settings: prices per window, and shares per order.
@@ -65,52 +65,41 @@ class TrendRule:
         """Test the overlapping window that ends at every price."""
         return self.orders_at(rising_windows(prices, self.window_size, "price"))
 
-    def joined_module(self, prices: Ordered) -> Module:
-        """The rule as a join: each new average meets the latest price and latest delayed price.
-
-        Delayed and Averages are streams for later rules. Only Buy is published.
-        """
-        frame = prices.frame(before=self.reach)
-        module = Module(Price=frame.emit().select(*TICK_FIELDS))
-        module.derive("Delayed", delayed_prices(frame, self.reach))
-        module.derive("Averages", batch_averages(frame, self.window_size))
-        sides = {"latest": module["Price"], "delayed": module["Delayed"]}
-        met = join_latest(
-            module["Averages"], sides, "symbol", "seq", segments=frame.events.segments
-        )
-        rising = met.where(exceeds("price", "delayed.price"))
-        module.publish(self.orders_at(rising.select("seq", "symbol", "latest.price")), into="Buy")
-        return module
+    def join_orders(self, prices: Ordered) -> DataFrame:
+        """Test each new batch average against the symbol's latest delayed price."""
+        return self.trading_module(self.windows(prices), ["Buy"]).outputs["Buy"]
 
     def windows(self, prices: Ordered) -> DataFrame:
         """Every tick with its window's `oldest` price and, if it closes a batch, the `mean`."""
-        frame = prices.frame(before=self.reach)
-        rows = frame.emit(
-            {
-                "_prices": frame.recent("price", self.window_size),
-                "oldest": frame.lag("price", self.reach),
-                "closes": F.col(POSITION) % self.window_size == 0,
-            }
-        )
+        frame = prices.frame(before=self.reach).with_recent(self.window_size, _prices="price")
+        closes = F.col(POSITION) % self.window_size == 0
+        rows = frame.emit({"oldest": frame.lag("price", self.reach), "closes": closes})
         mean = F.when(F.col("closes"), array_mean("_prices", self.window_size))
         return rows.withColumn("mean", mean).drop("_prices")
 
-    def trading_module(self, windows: DataFrame, with_feed: bool = False) -> Module:
-        """Publish Delayed, Averages and Buy, and with `with_feed` also every price as Feed.
+    def trading_module(self, windows: DataFrame, topics: Collection[str] = MODULE_TOPICS) -> Module:
+        """Offer Price, Delayed, Averages and Buy to later rules, and publish those in `topics`.
 
-        The tick that closes a batch is also the latest price and also evicts the delayed one. So
-        all outputs are views of the same `windows` rows, and no join is needed to get Buy.
+        Buy joins each new average to its symbol's latest price and latest delayed price. The tick
+        that closes a batch is that latest price, and it also evicts that delayed price. So the join
+        partners already stand in one row of `windows`, and the join costs no further shuffle. As in
+        any join, a null symbol matches nothing.
         """
 
         def prices(rows: DataFrame, price: str) -> DataFrame:
             return rows.select("seq", "symbol", F.col(price).alias("price"))
 
-        full = windows.where(F.col(POSITION) >= self.window_size)
-        rising = windows.where(exceeds("mean", "oldest") & has_symbol())
+        rules = {
+            "Delayed": prices(windows.where(F.col(POSITION) >= self.window_size), "oldest"),
+            "Averages": prices(windows.where(F.col("closes")), "mean"),
+            "Buy": self.orders_at(windows.where(exceeds("mean", "oldest") & has_symbol())),
+        }
         module = Module(Price=prices(windows, "price"))
-        if with_feed:
+        if "Feed" in topics:
             module.publish(module["Price"], label="Feed")
-        module.publish(prices(full, "oldest"), into="Delayed")
-        module.publish(prices(windows.where(F.col("closes")), "mean"), into="Averages")
-        module.publish(self.orders_at(rising), name="Buy", into="Buy")
+        for stream, rows in rules.items():
+            if stream in topics:
+                module.publish(rows, into=stream)
+            else:
+                module.derive(stream, rows)
         return module

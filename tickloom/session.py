@@ -1,18 +1,25 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library, and concurrent actions on it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every Column makes wide window plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MAX_CONCURRENT_ACTIONS = 4
 
 
 def build_session(
@@ -23,3 +30,20 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Give a function that starts `action(*arguments)` without waiting for it.
+
+    The block ends when all actions have, and raises the error of the first one that failed.
+    """
+    started = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+
+        def start(action: Callable[..., None], *arguments) -> None:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+
+        yield start
+    for action in started:
+        action.result()

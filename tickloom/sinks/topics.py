@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -54,6 +54,17 @@ def on_topic(rows: DataFrame, topic: str) -> DataFrame:
     return rows.withColumns({"topic": F.lit(topic), TOPIC_FOLDER: folder_label(F.lit(topic))})
 
 
+def on_topics(rows: DataFrame, column: str, topics: Mapping[object, str]) -> DataFrame:
+    """Tag each row with the topic listed for its value of `column`, and drop the other rows."""
+
+    def listed(label: Callable[[Column], Column]) -> Column:
+        choices = [F.when(F.col(column) == key, label(F.lit(name))) for key, name in topics.items()]
+        return F.coalesce(*choices)
+
+    tags = {"topic": listed(lambda name: name), TOPIC_FOLDER: listed(folder_label)}
+    return rows.where(F.col(column).isin(*topics)).withColumns(tags)
+
+
 def envelopes(outputs: Mapping[str, DataFrame]) -> DataFrame:
     """One log for outputs of any shape: topic, seq and the other fields as a JSON payload."""
 

@@ -46,8 +46,8 @@ def accepted(decoded: DataFrame, name: str, types: Mapping[str, str] = EVENT_TYP
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """Each refused message once, with its original tag and payload and the reason."""
-    return conform(decoded.where(F.col("reason").isNotNull()), REJECTED).distinct()
+    """The refused messages, each with its original tag and payload and the reason."""
+    return conform(decoded.where(F.col("reason").isNotNull()), REJECTED)
 
 
 def _payload_fields(types: Mapping[str, str]) -> dict[str, DataType]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -51,14 +51,23 @@ class Location:
         names = sorted(entry.getPath().getName() for entry in entries)
         return [self / name for name in names if name.startswith(prefix)]
 
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def publish_as(self, target: Location) -> None:
         """Make finished work visible with one rename. Never replaces anything."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._file_system.mkdirs(target._hadoop_path.getParent())
+        target.parent.create_folder()
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def write_whole(self, write: Callable[[str], None]) -> None:
+        """Have `write` fill a hidden path, which becomes this one only if it succeeds."""
+        with self.parent.work_folder() as work:
+            write((work / "draft").path)
+            (work / "draft").publish_as(self)
+
     def read_json(self) -> dict:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -80,7 +89,7 @@ class Location:
     def work_folder(self) -> Iterator[Location]:
         """A new subfolder, hidden from Spark's readers, that lasts as long as the block."""
         folder = self / f"_work-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._hadoop_path)
+        folder.create_folder()
         try:
             yield folder
         finally:

@@ -49,9 +49,7 @@ class Versions:
         folder, current = Location(self.spark, self.path), self.current()
         number = int(current.name.removeprefix(VERSION_PREFIX)) + 1 if current else 1
         version = folder / f"{VERSION_PREFIX}{number:09d}"
-        with folder.work_folder() as work:
-            write((work / "draft").path)
-            (work / "draft").publish_as(version)
+        version.write_whole(write)
         return version
 
 

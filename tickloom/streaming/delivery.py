@@ -23,11 +23,10 @@ from tickloom.streaming.state import resume_frame
 from tickloom.streaming.tick_windows import price_stream
 
 
-def _trading_outputs(
-    increment: Increment, ticks: DataFrame, rule: TrendRule, with_feed: bool = False
-) -> dict[str, DataFrame]:
+def _trade(increment: Increment, ticks: DataFrame, rule: TrendRule, routes: Routes) -> DataFrame:
+    """The deliveries that the new ticks cause."""
     frame = resume_frame(increment, "ticks", by_symbol(ticks), rule.reach)
-    return rule.trading_module(rule.windows(frame), with_feed).outputs
+    return routes.deliveries(rule.trading_module(rule.windows(frame), ALL_TOPICS).outputs)
 
 
 def feed_trader_job(
@@ -45,10 +44,9 @@ def feed_trader_job(
     rejects = AppendTable(spark, f"{output}/rejects", REJECTED)
 
     def step(increment: Increment, messages: DataFrame) -> None:
-        decoded = increment.cache(decode_messages(messages))
+        decoded = increment.cache(decode_messages(messages.distinct()))
         increment.append(rejects, rejected(decoded))
-        outputs = _trading_outputs(increment, accepted(decoded, "Price"), rule)
-        increment.append(deliveries, routes.deliveries(outputs))
+        increment.append(deliveries, _trade(increment, accepted(decoded, "Price"), rule, routes))
 
     return StreamJob({"messages": BUS_MESSAGES.stream(spark, messages)}, output, step, deliveries)
 
@@ -67,7 +65,7 @@ def listener_trader_job(
     deliveries = subscriber_table(AppendTable, spark, f"{output}/deliveries", BUY)
 
     def step(increment: Increment, ticks: DataFrame) -> None:
-        increment.append(deliveries, routes.deliveries(_trading_outputs(increment, ticks, rule)))
+        increment.append(deliveries, _trade(increment, ticks, rule, routes))
 
     return StreamJob({"ticks": price_stream(spark, ticks)}, output, step, deliveries)
 
@@ -87,8 +85,7 @@ def routing_job(
     def step(increment: Increment, ticks: DataFrame) -> None:
         subscribed = SUBSCRIPTIONS.read(ticks.sparkSession, subscriptions)
         routes = Routes.from_subscriptions(subscribed, ALL_TOPICS)
-        outputs = _trading_outputs(increment, ticks, rule, with_feed=True)
-        increment.append(deliveries, routes.deliveries(outputs))
+        increment.append(deliveries, _trade(increment, ticks, rule, routes))
 
     return StreamJob({"ticks": price_stream(spark, ticks)}, output, step, deliveries)
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.session import side_by_side
 from tickloom.storage.folders import Location
 from tickloom.storage.scratch import cached
 from tickloom.storage.tables import AppendTable
@@ -31,13 +32,14 @@ _STARTED, _FINISHED = "reached.json", "finished.json"
 
 @dataclass
 class Increment:
-    """What a job's step can do with one piece of input."""
+    """What a job's step can do with one piece of input. Its writes run side by side."""
 
     number: int
     _folder: Location
     _previous: Location | None
     _cleanup: ExitStack
-    _state_schemas: dict[str, dict] = field(default_factory=dict)
+    _start: Callable[..., None]
+    state_schemas: dict[str, dict] = field(default_factory=dict)
 
     def carried(self, name: str) -> DataFrame | None:
         """The state that the increment before left under `name`; None in the first increment."""
@@ -59,14 +61,12 @@ class Increment:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Leave `rows` for the next increment."""
-        self._state_schemas[name] = rows.schema.jsonValue()
+        self.state_schemas[name] = rows.schema.jsonValue()
         if not (self._folder / name).exists():
-            with self._folder.work_folder() as work:
-                rows.write.parquet((work / name).path)
-                (work / name).publish_as(self._folder / name)
+            self._start((self._folder / name).write_whole, rows.write.parquet)
 
     def append(self, table: AppendTable, rows: DataFrame) -> None:
-        table.append(rows, self.number)
+        self._start(table.append, rows, self.number)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache rows that feed several writes, until the increment ends."""
@@ -110,11 +110,11 @@ class Progress:
             (folder / _STARTED).write_json(reached)
         elif self.reached(number) != reached:
             raise ValueError(f"increment {number} was started up to {self.reached(number)}")
-        with ExitStack() as cleanup:
+        with ExitStack() as cleanup, side_by_side(folder.spark) as start:
             previous = self._of(number - 1) if follows_another else None
-            increment = Increment(number, folder, previous, cleanup)
+            increment = Increment(number, folder, previous, cleanup, start)
             yield increment
-        (folder / _FINISHED).write_json(increment._state_schemas)
+        (folder / _FINISHED).write_json(increment.state_schemas)
 
     def _of(self, number: int) -> Location:
         return self.folder / f"{_PREFIX}{number:09d}"

@@ -1,0 +1,121 @@
+"""Count windows and as-of joins as streaming DataFrames, with their state in Spark's state store.
+
+This is the low-latency counterpart of `StreamJob`. The results are ordinary streams that can be
+chained and sent to any sink, and a micro-batch touches only the state of its own keys, so triggers
+can be frequent. In exchange, all of a key's rows in a micro-batch go to one Python task. Limit the
+micro-batch at the source, and use `StreamJob` for backlogs and for feeds that one key dominates.
+
+Rows are sorted within a micro-batch. A row at or before the place that its key has reached is taken
+to be a redelivery and skipped. The session needs the RocksDB state store, as `build_session` sets.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import ArrayType, StructType
+
+from tickloom.functions.columns import Names, as_names, none_null
+from tickloom.operators.conform import union_all
+from tickloom.operators.sequences import POSITION
+from tickloom.operators.windows import check_size
+
+
+@dataclass
+class _WindowBuffer(StatefulProcessor):
+    """Holds a key's last rows, and emits the window at every `step`-th row."""
+
+    key: tuple[str, ...]
+    order: str
+    state_type: StructType
+    size: int
+    step: int
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("window", self.state_type)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        position, held = self.state.get() or (0, [])
+        window = deque(held, self.size)
+        for item in sorted((row["item"] for row in rows), key=lambda item: item[self.order]):
+            if not window or item[self.order] > window[-1][self.order]:
+                window.append(item)
+                position += 1
+                if position % self.step == 0:
+                    yield Row(**dict(zip(self.key, key)), position=position, items=list(window))
+        self.state.update((position, list(window)))
+
+
+@dataclass
+class _LatestSides(StatefulProcessor):
+    """Holds the latest row of every stream, and emits them all at each row of the last stream."""
+
+    key: tuple[str, ...]
+    order: str
+    state_type: StructType
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("latest", self.state_type)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        names = self.state_type.names
+        latest = dict(zip(names, self.state.get() or [None] * len(names)))
+        for row in sorted(rows, key=lambda row: (row["place"], row["stream"])):
+            name = names[row["stream"]]
+            if latest[name] is None or row["place"] > latest[name][self.order]:
+                latest[name] = row[name]
+                if name == names[-1] and None not in latest.values():
+                    yield Row(**dict(zip(self.key, key)), **latest)
+        self.state.update(tuple(latest.values()))
+
+
+def _fields_beside(rows: DataFrame, key: tuple[str, ...]) -> list[str]:
+    return [name for name in rows.columns if name not in key]
+
+
+def _process(rows: DataFrame, processor: _WindowBuffer | _LatestSides) -> DataFrame:
+    """Run a processor, which emits the key together with its state."""
+    schema = StructType([*rows.select(*processor.key).schema, *processor.state_type])
+    return rows.groupBy(*processor.key).transformWithState(processor, schema, "Append", "None")
+
+
+def count_windows(stream: DataFrame, key: Names, order: str, size: int, step: int = 1) -> DataFrame:
+    """At every `step`-th row of a key: that row, its `position`, and the key's last `size` `items`.
+
+    A step of 1 gives sliding windows, which are shorter at a key's start, and a step of `size`
+    gives batches. The first item of a full window is the one that a window of `size` - 1 evicts.
+    """
+    check_size(min(size, step))
+    key = as_names(key)
+    rows = stream.select(*key, F.struct(*_fields_beside(stream, key)).alias("item"))
+    window = StructType().add(POSITION, "long").add("items", ArrayType(rows.schema["item"].dataType))
+    windows = _process(rows, _WindowBuffer(key, order, window, size, step))
+    closing = windows.withColumn("newest", F.element_at("items", -1))
+    return closing.select(*key, "newest.*", POSITION, "items")
+
+
+def join_latest(
+    triggers: DataFrame, sides: Mapping[str, DataFrame], key: Names, order: str
+) -> DataFrame:
+    """The streaming form of `asof.join_latest`.
+
+    It gives the same rows if no side's row arrives in a later micro-batch than a trigger that
+    follows it, which always holds for streams derived from one source.
+    """
+    key, streams = as_names(key), {**sides, "trigger": triggers}
+    rows = union_all(
+        stream.where(none_null(key)).select(
+            *key,
+            F.col(order).alias("place"),
+            F.lit(number).alias("stream"),
+            F.struct(*_fields_beside(stream, key)).alias(name),
+        )
+        for number, (name, stream) in enumerate(streams.items())
+    )
+    joined = _process(rows, _LatestSides(key, order, rows.select(*streams).schema))
+    return joined.select(*key, "trigger.*", *sides)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.conform import union_all
+from tickloom.session import side_by_side
 from tickloom.sources.tables import Table
 from tickloom.storage.folders import Location
 from tickloom.storage.scratch import scratch_path, shared_folder
@@ -24,26 +24,29 @@ def seq_boundaries(tables: Sequence[DataFrame], count: int) -> list[int]:
     return [low + (high - low) * part // count for part in range(1, count + 1)]
 
 
-def seq_range(after: int | None, up_to: int) -> Column:
-    within = F.col("seq") <= up_to
-    return within if after is None else (F.col("seq") > after) & within
-
-
 def replay(
     tables: Sequence[DataFrame], job: Callable[..., StreamJob], deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Deliver the tables in seq order, and return the job's results after the last delivery.
 
-    `job` is called with one feed folder per table. After each delivery it is started anew, drains
+    `job` is called with one feed path per table. After each delivery it is started anew, drains
     the feeds and stops, so it has to resume from its checkpoint in the middle of open windows.
     """
     spark = tables[0].sparkSession
+    ends = seq_boundaries(tables, deliveries)
+    delivery = sum((F.col("seq") > end).cast("int") for end in ends)
     with Location(spark, shared_folder(spark)).work_folder() as work:
-        feeds = [(work / f"feed-{place}").path for place in range(len(tables))]
-        for after, up_to in pairwise([None, *seq_boundaries(tables, deliveries)]):
-            for table, feed in zip(tables, feeds):
-                table.where(seq_range(after, up_to)).write.mode("append").parquet(feed)
-            results = job(*feeds).drain()
+        folders = [work / f"table-{place}" for place in range(len(tables))]
+        with side_by_side(spark) as start:
+            for table, folder in zip(tables, folders):
+                writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+                start(writer.parquet, (folder / "held").path)
+        for number in range(deliveries):
+            for folder in folders:
+                held = folder / f"held/delivery={number}"
+                held.create_folder()
+                held.publish_as(folder / f"feed/{number}")
+            results = job(*[(folder / "feed/*").path for folder in folders]).drain()
     return results
 
 

@@ -19,7 +19,7 @@ from tickloom.storage.scratch import scratch_path
 from tickloom.storage.tables import AppendTable
 from tickloom.streaming.increments import Increment, Progress
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.replay import replay, replay_stored, seq_boundaries, seq_range
+from tickloom.streaming.replay import replay, replay_stored, seq_boundaries
 from tickloom.streaming.state import resume_frame, resume_totals
 from tickloom.streaming.tick_windows import price_stream, window_job, window_step
 
@@ -52,7 +52,7 @@ def join_orders_job(
     """
     rule = TrendRule(window_size, order_size)
     table = AppendTable(spark, f"{output}/buyer", BUY)
-    step = window_step(table, rule.reach, lambda prices: rule.joined_module(prices).outputs["Buy"])
+    step = window_step(table, rule.reach, rule.join_orders)
     return StreamJob({"ticks": price_stream(spark, ticks).where(has_symbol())}, output, step, table)
 
 
@@ -84,13 +84,14 @@ def warm_start_job(
     The backfill is a batch job that runs once. It leaves each symbol's open window for the stream.
     """
     rule = TrendRule(window_size, order_size)
-    live = price_stream(spark, ticks).where(has_symbol() & (F.col("seq") > handover_seq))
+    is_live = F.col("seq") > handover_seq
+    live = price_stream(spark, ticks).where(has_symbol() & is_live)
     job = window_job(live, output, BUY, rule.reach, rule.pattern_orders)
     progress, handover = Progress(spark, output), {"ticks": handover_seq}
     if progress.latest() is not None and progress.reached(0) != handover:
         raise ValueError(f"this output was not started with a handover at {handover_seq}")
     if not progress.is_finished(0):
-        past = PRICE_TICKS.read(spark, history).where(has_symbol() & seq_range(None, handover_seq))
+        past = PRICE_TICKS.read(spark, history).where(has_symbol() & ~is_live)
         with progress.increment(0, handover) as backfill:
             job.step(backfill, ticks=past)
     return job
@@ -114,9 +115,11 @@ def load_new_ticks(
     progress = Progress(spark, output)
 
     def load(number: int, up_to: int) -> None:
-        new = seq_range(progress.reached(number - 1).get("ticks"), up_to)
+        new = PRICE_TICKS.read(spark, ticks).where(has_symbol() & (F.col("seq") <= up_to))
+        if before := progress.reached(number - 1):
+            new = new.where(F.col("seq") > before["ticks"])
         with progress.increment(number, {"ticks": up_to}) as increment:
-            step(increment, ticks=PRICE_TICKS.read(spark, ticks).where(has_symbol() & new))
+            step(increment, ticks=new)
 
     last = progress.latest() or 0
     reached = progress.reached(last).get("ticks")
@@ -169,7 +172,7 @@ def reordered_orders_job(
 
 def _batch_outcomes(frame: Frame, size: int) -> DataFrame:
     """The ticks that signal, or that settle the signal of the batch before as a win or a loss."""
-    frame = frame.with_columns({"_prices": frame.recent("price", size)})
+    frame = frame.with_recent(size, _prices="price")
     rises = strict_sum("_prices", size) / size > oldest("_prices")
     frame = frame.with_columns({"signals": (F.col(POSITION) % size == 0) & rises})
     rows = frame.emit({"settles": frame.lag("signals", size), "entry": frame.lag("price", size)})
@@ -195,7 +198,7 @@ def confidence_job(
 
     def step(increment: Increment, ticks: DataFrame) -> None:
         frame = resume_frame(increment, "ticks", by_symbol(ticks), 2 * window_size - 1)
-        outcomes = increment.cache(_batch_outcomes(frame, window_size))
+        outcomes = _batch_outcomes(frame, window_size)
         scored = resume_totals(increment, "record", outcomes, "symbol", "seq", ["settled", "wins"])
         confidence = (F.col("wins") + 1) / (F.col("settled") + 2)
         increment.append(table, scored.where(F.col("signals")).withColumn("confidence", confidence))
