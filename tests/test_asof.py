@@ -35,11 +35,17 @@ def test_one_row_cannot_serve_two_steps_of_a_match(spark):
 
 def test_latest_rows_take_all_values_from_one_row(spark):
     rows = frame(spark, SCHEMA, [*SIDE, (8, None, math.nan)])
-    assert_rows(latest_rows(rows, "key", "seq"), [("a", 5, None), (None, 8, math.nan), ("A", 4, 9.0)])
+    assert_rows(
+        latest_rows(rows, "key", "seq"), [("a", 5, None), (None, 8, math.nan), ("A", 4, 9.0)]
+    )
 
 
 def test_upsert_needs_a_strictly_newer_row(spark):
     table = frame(spark, SCHEMA, [(5, "tie", 1.0), (5, "old", 1.0), (5, "new", 1.0), (5, "idle")])
-    arrivals = frame(spark, SCHEMA, [(5, "tie", 2.0), (4, "old", 2.0), (6, "new", 2.0), (1, "added", 2.0)])
-    expected = [(5, "tie", 1.0), (5, "old", 1.0), (6, "new", 2.0), (5, "idle", None), (1, "added", 2.0)]
+    arrivals = frame(
+        spark, SCHEMA, [(5, "tie", 2.0), (4, "old", 2.0), (6, "new", 2.0), (1, "added", 2.0)]
+    )
+    expected = [
+        (5, "tie", 1.0), (5, "old", 1.0), (6, "new", 2.0), (5, "idle", None), (1, "added", 2.0)
+    ]
     assert_rows(upsert_latest(table, arrivals, "key", "seq"), expected)

@@ -23,7 +23,8 @@ def evaluate(rules, rule_id, ticks, visiting=()):
     _, kind, size, amount, source = rules[rule_id]
     smallest = {"delay": 1, "average": 1, "tumbling": 2, "sliding": 2}.get(kind)
     inputs = evaluate(rules, source, ticks, (*visiting, rule_id))
-    if inputs is None or not smallest or (size or 0) < smallest or smallest == 2 and (amount or 0) < 1:
+    lacks_amount = smallest == 2 and (amount or 0) < 1
+    if inputs is None or not smallest or (size or 0) < smallest or lacks_amount:
         return None
     if kind == "delay":
         return [(seq, price) for (seq, _), (_, price) in zip(inputs[size:], inputs)]
@@ -41,7 +42,9 @@ def evaluate(rules, rule_id, ticks, visiting=()):
 def expected_outputs(data_dir):
     rules = {row[0]: row[1:] for row in tuples(pq.read_table(RULE_SETTINGS.path_in(data_dir)))}
     for symbol, rows in stored_ticks(data_dir).items():
-        ticks = [(seq, price) for seq, _, price, _ in rows if price is not None and math.isfinite(price)]
+        ticks = [
+            (seq, price) for seq, _, price, _ in rows if price is not None and math.isfinite(price)
+        ]
         for rule_id, (topic, kind, _, order_size, _) in rules.items():
             if symbol is not None and topic is not None:
                 amount = order_size if kind in ("tumbling", "sliding") else None
@@ -66,8 +69,9 @@ def test_refused_rules_are_reported_with_their_reasons(spark, tmp_path):
         (8, "T", "delay", 1, None, 1): "refused_source",
         (9, "T", "delay", 1, None, 4): "refused_source",
     }
-    inputs = deliver(tmp_path, PRICE_TICKS, series([1.0, 2.0])), deliver(tmp_path, RULE_SETTINGS, refusals)
-    assert_rows(run_rule_module(spark, *inputs, f"{tmp_path}/out"), [])
+    ticks = deliver(tmp_path, PRICE_TICKS, series([1.0, 2.0]))
+    settings = deliver(tmp_path, RULE_SETTINGS, refusals)
+    assert_rows(run_rule_module(spark, ticks, settings, f"{tmp_path}/out"), [])
     report = SnapshotTable(spark, f"{tmp_path}/out/refused", "rule_id BIGINT, reason STRING")
     assert_rows(report.read(), [(rule[0], reason) for rule, reason in refusals.items()])
 

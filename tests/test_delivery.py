@@ -37,12 +37,18 @@ def number_text(value):
 
 @pytest.mark.parametrize("file_format", LOSSLESS_FORMATS, ids=lambda form: form.name)
 def test_formats_give_back_exactly_what_was_written(spark, tmp_path, file_format):
-    symbols = [None, "", " ", " A ", "A,B", '"', '""', '"A"', 'A"B', "\\", '\\"', "#A", "null", "\\N"]
-    symbols += ["A\nB", "A\r\nB", "A\rB", "A\r", "\n", "\t", "A\x00B", "﻿A", "株𝛽 ", "symbol"]
+    symbols = [
+        None, "", " ", " A ", "A,B", '"', '""', '"A"', 'A"B', "\\", '\\"', "#A", "null", "\\N"
+    ]
+    symbols += [
+        "A\nB", "A\r\nB", "A\rB", "A\r", "\n", "\t", "A\x00B", "\ufeffA", "株𝛽\u2028", "symbol"
+    ]
     prices = [None, math.nan, math.inf, -math.inf, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
     rows = [(2**63 - 1 - n, symbol, prices[n % len(prices)]) for n, symbol in enumerate(symbols)]
     table = SnapshotTable(spark, str(tmp_path), PRICE, file_format=file_format)
-    assert sorted(map(repr, tuples(table.write(frame(spark, PRICE, rows))))) == sorted(map(repr, rows))
+    assert sorted(map(repr, tuples(table.write(frame(spark, PRICE, rows))))) == sorted(
+        map(repr, rows)
+    )
 
 
 def test_envelopes_parse_back_to_the_results(spark, data_dir):
@@ -79,7 +85,9 @@ def test_the_order_log_is_plain_text(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_subscribers_get_a_folder_per_topic(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(topics, "MAX_BROADCAST_ROUTE_BYTES", broadcast_bytes)
-    wishes = [("desk", "Buy"), ("desk", "Buy"), ("desk", "Delayed"), ("../up", "Buy"), ("idle", "*")]
+    wishes = [
+        ("desk", "Buy"), ("desk", "Buy"), ("desk", "Delayed"), ("../up", "Buy"), ("idle", "*")
+    ]
     inputs = deliver(tmp_path, PRICE_TICKS, SIX_PRICES), deliver(tmp_path, SUBSCRIPTIONS, wishes)
     delivered = delivery.route_results(spark, *inputs, f"{tmp_path}/out")
     assert_rows(delivered.select("subscriber", "topic"), wishes[1:4])
@@ -88,7 +96,9 @@ def test_subscribers_get_a_folder_per_topic(spark, tmp_path, monkeypatch, broadc
     assert len(list(folder.glob("subscriber_folder=*"))) == 2
     desk_topics = {path.name for path in (folder / "subscriber_folder=desk").iterdir()}
     assert desk_topics == {"topic_folder=Buy", "topic_folder=Delayed"}
-    assert_rows(spark.read.parquet(str(current_folder(spark, tmp_path / "out/unserved"))), wishes[4:])
+    assert_rows(
+        spark.read.parquet(str(current_folder(spark, tmp_path / "out/unserved"))), wishes[4:]
+    )
 
 
 def test_nothing_is_delivered_without_subscribers(spark, tmp_path):

@@ -21,10 +21,15 @@ def tables(request):
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, tables):
-    sql = f"SELECT symbol, list_sort(list(mean / oldest)) FROM {windows(USABLE_TICKS)} WHERE n >= 4 GROUP BY 1"
+    sql = f"""
+        SELECT symbol, list_sort(list(mean / oldest))
+        FROM {windows(USABLE_TICKS)} WHERE n >= 4 GROUP BY symbol
+    """
     strengths = dict(tuples(run_sql(tables, sql)))
     estimates = tuples(reports.approx_trend_quantiles(spark, tables))
-    assert {row[:2] for row in estimates} == {(name, len(found)) for name, found in strengths.items()}
+    assert {row[:2] for row in estimates} == {
+        (name, len(found)) for name, found in strengths.items()
+    }
     for symbol, count, *values in estimates:
         assert values == sorted(values)
         for share, value in zip(reports.QUANTILES.values(), values):
@@ -41,7 +46,9 @@ def test_distinct_symbols_are_within_five_percent(spark, tables):
         ) GROUP BY ALL
     """
     exact = {row[:3]: row[3] for row in tuples(run_sql(tables, sql))}
-    estimated = {row[:3]: row[3] for row in tuples(reports.approx_signalling_symbols(spark, tables))}
+    estimated = {
+        row[:3]: row[3] for row in tuples(reports.approx_signalling_symbols(spark, tables))
+    }
     assert estimated == pytest.approx(exact, rel=0.05)
 
 
@@ -55,7 +62,9 @@ def test_hot_symbols(spark, tables):
     exact = dict(tuples(run_sql(tables, sql)))
     total = sum(exact.values())
     reported = tuples(stream_approx_hot_symbols(spark, tables))
-    assert {name for name, rows in exact.items() if rows >= 0.002 * total} <= {r[0] for r in reported}
+    assert {name for name, rows in exact.items() if rows >= 0.002 * total} <= {
+        r[0] for r in reported
+    }
     for symbol, estimate, total_rows in reported:
         assert total_rows == total and exact[symbol] >= 0.0015 * total
         assert 0 <= exact[symbol] - estimate <= 0.0005 * total

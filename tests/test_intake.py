@@ -18,20 +18,28 @@ VALUES = [
     *["0", "-0", "7", "7.0", "7e0", "1E+2", "-1.5e-3", "1e999", "1e-999", "0.1234567890123456789"],
     *["9007199254740993", "9223372036854775807", "9223372036854775808", "-9223372036854775808"],
     *["1" * 1200, "07", "+7", "7.", ".7", "7e", "--7", "0x7", "7 7", "NaN", "-Infinity"],
-    *['"7"', '""', '"7|"', '"|"', '"a\\"1,"', '"\\\\"', '"\\u00e9\\ud835\\udefd"', '"$1"', '" "'],
-    *['"\\x"', '"a\nb"', '"open', "'7'", "null", "true", "True", "[1, 2]", "[1,]", '{"price":1}', "{1:2}"],
+    *['"7"', '""', '"7|"', '"|"', '"a\\"1,"', '"\\\\"', '"\\u00e9\\ud835\\udefd"'],
+    *['"$1"', '"\u2028"'],
+    *['"\\x"', '"a\nb"', '"open', "'7'", "null", "true", "True"],
+    *["[1, 2]", "[1,]", '{"price":1}', "{1:2}"],
 ]
-WRAPPINGS = ["%s", " \n%s\t", "[%s]", "%s x", "%s,", "%s}", "%s{}", "%s,{}", "/**/%s", "﻿%s"]
+WRAPPINGS = ["%s", " \n%s\t", "[%s]", "%s x", "%s,", "%s}", "%s{}", "%s,{}", "/**/%s", "\ufeff%s"]
 FORGERIES = ['%s,{"end":""}]}', '%s],"values":[{}', '%s],"other":[0']
 
 
 def make_payloads():
     order = '{"symbol":%s,"price":%s,"amount":%s}'
     good = order % ('"A"', "1.5", "2")
-    payloads = [None, "", " ", "null", "7", '"text"', "{}", *[w % good for w in WRAPPINGS + FORGERIES]]
+    payloads = [
+        None, "", " ", "null", "7", '"text"', "{}", *[w % good for w in WRAPPINGS + FORGERIES]
+    ]
     for value in VALUES:
-        payloads += [order % (value, "1", "2"), order % ('"A"', value, "2"), order % ('"A"', "1", value)]
-        payloads += [good[:-1] + f',"{name}":{value}}}' for name in ("price", "\\u0070rice", "Price", "")]
+        payloads += [
+            order % (value, "1", "2"), order % ('"A"', value, "2"), order % ('"A"', "1", value)
+        ]
+        payloads += [
+            good[:-1] + f',"{name}":{value}}}' for name in ("price", "\\u0070rice", "Price", "")
+        ]
     payloads.append(good[:-1] + ',"note":"%s"}' % ('\\"x' * 20_000))
     random = Random(3)
     for payload in random.choices(payloads[7:-1], k=1500):
@@ -43,7 +51,9 @@ def make_payloads():
 
 def is_encodable(fields):
     """False if an escape yields half of a surrogate pair, which no Spark string can hold."""
-    return not any("\ud800" <= letter <= "\udfff" for letter in json.dumps(fields, ensure_ascii=False))
+    return not any(
+        "\ud800" <= letter <= "\udfff" for letter in json.dumps(fields, ensure_ascii=False)
+    )
 
 
 def parse(payload):
@@ -62,7 +72,8 @@ def expected_order(payload):
     symbol, price, amount = map(fields.get, ("symbol", "price", "amount"))
     has_price = type(price) in (int, float) and math.isfinite(float(str(price)))
     has_amount = type(amount) is int and -(2**63) <= amount < 2**63
-    return (symbol, float(price), amount) if type(symbol) is str and has_price and has_amount else "bad_field"
+    is_valid = type(symbol) is str and has_price and has_amount
+    return (symbol, float(price), amount) if is_valid else "bad_field"
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +83,9 @@ def payloads():
 
 @pytest.fixture
 def messages(spark, payloads):
-    return frame(spark, BUS_MESSAGES.schema, [(seq, "Buy", text) for seq, text in enumerate(payloads)])
+    return frame(
+        spark, BUS_MESSAGES.schema, [(seq, "Buy", text) for seq, text in enumerate(payloads)]
+    )
 
 
 def test_decoding_agrees_with_a_strict_json_parser(messages, payloads):
@@ -86,7 +99,9 @@ def test_field_kinds_agree_with_a_strict_json_parser(messages, payloads):
     for seq, found in tuples(with_field_kinds(messages, "payload", "found").select("seq", "found")):
         fields = parse(payloads[seq])
         assert (found is None) == (fields is None), payloads[seq]
-        expected = [(name, kinds.get(type(value), "number")) for name, value in (fields or {}).items()]
+        expected = [
+            (name, kinds.get(type(value), "number")) for name, value in (fields or {}).items()
+        ]
         assert_rows([tuple(field.values()) for field in found or []], expected)
 
 
@@ -99,7 +114,9 @@ def test_other_event_types_can_be_declared(spark):
 
 def test_each_type_gets_its_own_table_and_rejects_keep_the_original(spark, tmp_path):
     payload = '{"symbol":"A","price":1,"amount":2}'
-    rows = [(1, "Price", payload), (2, "Sell", payload), (3, "sell ", payload), (3, "sell ", payload)]
+    rows = [
+        (1, "Price", payload), (2, "Sell", payload), (3, "sell ", payload), (3, "sell ", payload)
+    ]
     split_feed(spark, deliver(tmp_path, BUS_MESSAGES, rows), f"{tmp_path}/out")
 
     def written(name):
@@ -112,7 +129,9 @@ def test_each_type_gets_its_own_table_and_rejects_keep_the_original(spark, tmp_p
 
 
 def test_line_statuses(spark):
-    bad_prices = ["price", "NaN", "$5", "5d", "5.", ".5", "0x1p3", "1e999", "\t5", "5\n", "٥", "", "1 2"]
+    bad_prices = [
+        "price", "NaN", "$5", "5d", "5.", ".5", "0x1p3", "1e999", "\t5", "5\n", "٥", "", "1 2"
+    ]
     expected = [
         (" A , +1.5E2 ", "ok", " A ", 150.0),
         ("A,-0", "ok", "A", 0.0),

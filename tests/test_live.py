@@ -30,7 +30,9 @@ def test_sliding_windows(spark, awkward_dir, tmp_path):
         windows = count_windows(prices, "symbol", "seq", 3)
         return windows.select("seq", "symbol", F.col("position").alias("tick_no"), "items")
 
-    assert_matches_sql(run_with_restart(spark, awkward_dir, tmp_path, rule), awkward_dir, NUMBERED_WINDOWS)
+    assert_matches_sql(
+        run_with_restart(spark, awkward_dir, tmp_path, rule), awkward_dir, NUMBERED_WINDOWS
+    )
 
 
 def test_delayed_prices_and_averages_chain_into_the_join_rule(spark, awkward_dir, tmp_path):
@@ -43,4 +45,6 @@ def test_delayed_prices_and_averages_chain_into_the_join_rule(spark, awkward_dir
         rising = met.where(exceeds("price", "delayed.price"))
         return TrendRule().orders_at(rising.select("seq", "symbol", "latest.price"))
 
-    assert_matches_sql(run_with_restart(spark, awkward_dir, tmp_path, rule), awkward_dir, JOIN_ORDERS)
+    assert_matches_sql(
+        run_with_restart(spark, awkward_dir, tmp_path, rule), awkward_dir, JOIN_ORDERS
+    )

@@ -59,12 +59,16 @@ def test_one_signal_or_only_wins_still_give_probabilities(spark, tmp_path, ticks
 @pytest.mark.parametrize("share", [Fraction(0), Fraction(1, 3), Fraction(99, 100)])
 def test_split_value(spark, share):
     values = sorted([-(2**63), 2**63 - 1, *range(-20, 20), *[3**power for power in range(39)]])
-    assert split_value(frame(spark, "n BIGINT", zip(values)), "n", share) == values[int(share * len(values))]
+    rows = frame(spark, "n BIGINT", zip(values))
+    assert split_value(rows, "n", share) == values[int(share * len(values))]
 
 
 def test_every_batch_gets_a_regime(spark, data_dir):
     labelled = regimes.trend_regimes(spark, data_dir)
-    sql = f"SELECT seq, symbol, n // 4 - 1, mean, signal, 1e0 FROM {windows(USABLE_TICKS)} WHERE n % 4 = 0"
+    sql = f"""
+        SELECT seq, symbol, n // 4 - 1, mean, signal, 1e0
+        FROM {windows(USABLE_TICKS)} WHERE n % 4 = 0
+    """
     columns = "seq", "symbol", "batch_no", "mean_price", "signal", "p_falling + p_calm + p_rising"
     assert_rows(labelled.selectExpr(*columns), tuples(run_sql(data_dir, sql)))
 

@@ -10,7 +10,13 @@ from tests.market import SIX_PRICES
 from tests.support import assert_matches_sql, assert_rows, deliver, series
 from tickloom.plans.orders import positions_at_latest_price
 from tickloom.plans.signals_sql import CHUNK_ORDERS
-from tickloom.sources.tables import BUS_MESSAGES, BUY_ORDERS, PRICE_TICKS, SELL_ORDERS, SUBSCRIPTIONS
+from tickloom.sources.tables import (
+    BUS_MESSAGES,
+    BUY_ORDERS,
+    PRICE_TICKS,
+    SELL_ORDERS,
+    SUBSCRIPTIONS,
+)
 from tickloom.storage.folders import Location
 from tickloom.streaming import delivery, landing, orders, signals, tick_windows
 
@@ -67,7 +73,7 @@ def test_a_failure_between_two_subscribers_doubles_nothing(spark, tmp_path):
     assert_rows(job.drain().select("subscriber", "topic"), wishes)
 
 
-def test_a_running_job_picks_up_new_files(spark, tmp_path):
+def test_a_running_job_picks_up_new_files_and_drops_its_old_state(spark, tmp_path):
     job = signals.pattern_orders_job(spark, deliver(tmp_path, PRICE_TICKS, []), f"{tmp_path}/out")
     query = job.start("100 milliseconds")
     try:
@@ -78,6 +84,7 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(job.results.read().select("topic", "seq"), [("Buy", 4), ("Buy", 5), ("Buy", 6)])
+    assert len(list(tmp_path.glob("out/_progress/increment-*"))) == 1
 
 
 def test_a_single_file_can_be_streamed(spark, sample_dir, tmp_path):
@@ -100,7 +107,9 @@ def test_a_listener_needs_an_output_of_the_module(spark, tmp_path):
 
 def test_the_feed_trader_quarantines_bad_messages(spark, tmp_path):
     rows = [(1, "Hello", "there"), (2, "Buy", '{"symbol":"A","price":1,"amount":2}')]
-    job = delivery.feed_trader_job(spark, deliver(tmp_path, BUS_MESSAGES, rows * 2), f"{tmp_path}/out")
+    job = delivery.feed_trader_job(
+        spark, deliver(tmp_path, BUS_MESSAGES, rows * 2), f"{tmp_path}/out"
+    )
     assert_rows(job.drain(), [])
     assert_rows(side_table(spark, tmp_path / "out/rejects"), [(*rows[0], "undeclared_type")])
 
@@ -143,8 +152,12 @@ def test_landing_jobs_take_ticks_in_any_order(spark, tmp_path):
 def test_stragglers_get_exactly_the_wait(spark, tmp_path):
     offsets = [300, 0, -1, 301, 302, 601, 602]
     times = [datetime(2025, 3, 3) + timedelta(seconds=offset) for offset in offsets]
-    ticks = [(*tick, time) for tick, time in zip(series([2.0, 1.0, 9.0, 3.0, 4.0, 1.0, 1.0]), times)]
-    job = signals.reordered_orders_job(spark, deliver(tmp_path, PRICE_TICKS, ticks[:6]), f"{tmp_path}/out")
+    ticks = [
+        (*tick, time) for tick, time in zip(series([2.0, 1.0, 9.0, 3.0, 4.0, 1.0, 1.0]), times)
+    ]
+    job = signals.reordered_orders_job(
+        spark, deliver(tmp_path, PRICE_TICKS, ticks[:6]), f"{tmp_path}/out"
+    )
     assert_rows(job.drain(), [])
     deliver(tmp_path, PRICE_TICKS, ticks[6:])
     assert_rows(job.drain(), [(5, "A", 4.0, 1000, times[4])])

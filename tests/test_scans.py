@@ -51,7 +51,9 @@ def test_exponential_average(values, weight, cuts):
 @quickly
 @given(st.lists(st.integers(-12, 12) | st.just(2**63 - 1), min_size=1, max_size=60), CUTS)
 def test_bounded_total(changes, cuts):
-    assert run_in_pieces(BoundedTotal(10), changes, cuts)[:, 0].tolist() == bounded_totals(changes, 10)
+    assert run_in_pieces(
+        BoundedTotal(10), changes, cuts
+    )[:, 0].tolist() == bounded_totals(changes, 10)
 
 
 def test_bounded_total_over_pieces_long_enough_for_all_paths_to_meet():
@@ -96,15 +98,21 @@ def test_a_scan_runs_on_across_arrow_batches(spark, whole_or_split, small_arrow_
 
 
 @pytest.mark.parametrize("inclusive", [False, True])
-def test_one_jump_ends_the_waits_of_a_long_decline(spark, whole_or_split, small_arrow_batches, inclusive):
+def test_one_jump_ends_the_waits_of_a_long_decline(
+    spark, whole_or_split, small_arrow_batches, inclusive
+):
     levels = [*range(200, 0, -1), 50, 50, 150, 3]
-    rows = [(key, seq, float(level), level + 1.0) for key in "ab" for seq, level in enumerate(levels)]
+    rows = [
+        (key, seq, float(level), level + 1.0) for key in "ab" for seq, level in enumerate(levels)
+    ]
     table = frame(spark, "key STRING, seq INT, level DOUBLE, target DOUBLE", rows)
     found = first_crossing(Sequences.of(table, "key", "seq"), {"level": "target"}, [], inclusive)
 
     def first_hit(seq, target):
         later = range(seq + 1, len(levels))
-        return next((n for n in later if levels[n] > target or inclusive and levels[n] == target), None)
+        return next(
+            (n for n in later if levels[n] > target or inclusive and levels[n] == target), None
+        )
 
     expected = [(key, seq, first_hit(seq, target)) for key, seq, _, target in rows]
     assert_rows(found.selectExpr("key", "seq", "hit.seq AS hit"), expected)

@@ -33,13 +33,16 @@ def test_positions_stay_exact_across_segments(spark):
 
 
 def test_evenly_spread_keys_stay_whole(spark):
-    assert not find_segments(skewed_rows(spark, 1_500_000).where("key != 'hot'"), "key", "seq").is_split
+    rows = skewed_rows(spark, 1_500_000).where("key != 'hot'")
+    assert not find_segments(rows, "key", "seq").is_split
 
 
 def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, split_keys):
     spark.conf.set(MAX_ROWS_SETTING, "1000")
     seq = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id"))
-    events = Sequences.of(spark.range(30_000).select((seq % 2).alias("key"), seq.alias("seq")), "key", "seq")
+    events = Sequences.of(
+        spark.range(30_000).select((seq % 2).alias("key"), seq.alias("seq")), "key", "seq"
+    )
     assert events.segments.has_heavy_copies
     assert events.rows.count() == 20_000
     assert Counter(key for key, *_ in tuples(numbered(events))) == {0: 10_000, 1: 10_000}

@@ -51,12 +51,16 @@ def recall(matches, chunks, probe_ids, count=5):
 def test_similar_shapes(spark, tables):
     chunks = true_shapes(tables)
     newest = {symbol: seq for seq, symbol, _ in chunks}
-    result = shapes.similar_window_search(spark, tables).select("seq", "rank_no", "match_seq", "distance")
+    result = shapes.similar_window_search(spark, tables).select(
+        "seq", "rank_no", "match_seq", "distance"
+    )
     assert recall(tuples(result), chunks, newest.values()) >= 0.9
 
 
 def search(spark, chunks, probes):
-    result = neighbours.nearest_neighbours(frame(spark, VECTORS, probes), frame(spark, VECTORS, chunks), 5)
+    result = neighbours.nearest_neighbours(
+        frame(spark, VECTORS, probes), frame(spark, VECTORS, chunks), 5
+    )
     matches = tuples(result.select("id", "rank_no", "match_id", "distance"))
     return recall(matches, chunks, [probe[0] for probe in probes])
 

@@ -28,15 +28,17 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
 def test_a_rerun_from_the_command_line_leaves_the_same_rows_and_all_other_files(spark, tmp_path):
     ticks, bystander = deliver(tmp_path, PRICE_TICKS, SIX_PRICES), tmp_path / "notes.txt"
     bystander.write_text("keep me")
+    paths = [f"--ticks={ticks}", f"--output={tmp_path}"]
     for _ in range(2):
-        main(["chunk-orders", f"--ticks={ticks}", f"--output={tmp_path}", "--window-size=3", "--order-size=5"])
+        main(["chunk-orders", *paths, "--window-size=3", "--order-size=5"])
     assert_rows(SnapshotTable(spark, str(tmp_path), BUY).read(), [(5, "BP", 7.64, 5)])
     assert bystander.read_text() == "keep me"
 
 
 def test_a_stream_can_be_drained_from_the_command_line(spark, tmp_path):
     ticks, output = deliver(tmp_path, PRICE_TICKS, SIX_PRICES), tmp_path / "out"
-    main(["stream-listeners", f"--ticks={ticks}", f"--output={output}", '--listeners={"Buy": ["a", "b"]}'])
+    paths = [f"--ticks={ticks}", f"--output={output}"]
+    main(["stream-listeners", *paths, '--listeners={"Buy": ["a", "b"]}'])
     delivered = spark.read.parquet(f"{output}/deliveries")
     assert_rows(delivered.select("subscriber", "seq"), [("a", 6), ("b", 6)])
 
@@ -58,7 +60,9 @@ def test_upserts_in_any_order_or_twice_give_the_same_table(spark, tmp_path):
 def test_corrections_leave_exactly_the_restated_signals(spark, awkward_dir, tmp_path):
     corrections = upkeep.restate_signals(spark, PRICE_TICKS.path_in(awkward_dir), str(tmp_path))
     in_time_order = windows(f"(FROM {USABLE_TICKS} WHERE ts IS NOT NULL)", order="ts, seq")
-    restated = tuples(run_sql(awkward_dir, f"SELECT seq, symbol, price FROM {in_time_order} WHERE signal"))
+    restated = tuples(
+        run_sql(awkward_dir, f"SELECT seq, symbol, price FROM {in_time_order} WHERE signal")
+    )
     signals = SnapshotTable(spark, f"{tmp_path}/signals", PRICE).read()
     assert_rows(signals, restated)
     assert_rows(upkeep.apply_corrections(signals, corrections), restated)

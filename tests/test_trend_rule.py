@@ -35,7 +35,9 @@ CASES = {
 
 
 def test_the_standard_example(spark):
-    module = RULE.trading_module(RULE.windows(by_symbol(frame(spark, PRICE, SIX_PRICES))), ALL_TOPICS)
+    module = RULE.trading_module(
+        RULE.windows(by_symbol(frame(spark, PRICE, SIX_PRICES))), ALL_TOPICS
+    )
     assert_rows(module.outputs["Feed"], SIX_PRICES)
     assert_rows(module.outputs["Delayed"], [(6, "BP", 7.61)])
     assert_rows(module.outputs["Averages"], [(6, "BP", 7.645)])
@@ -59,7 +61,9 @@ def test_buy_equals_an_explicit_join_of_the_unpublished_streams(spark, awkward_d
     assert list(module.outputs) == ["Buy"]
     sides = {"latest": module["Price"], "delayed": module["Delayed"]}
     met = join_latest(module["Averages"], sides, "symbol", "seq")
-    orders = met.where(exceeds("price", "delayed.price")).select("seq", "symbol", "latest.price", F.lit(7))
+    orders = met.where(exceeds("price", "delayed.price")).select(
+        "seq", "symbol", "latest.price", F.lit(7)
+    )
     assert_rows(module.outputs["Buy"], tuples(orders))
 
 
@@ -82,7 +86,9 @@ def test_a_topic_is_the_label_or_the_name_or_the_stream(spark):
 
 
 def test_outside_rows_join_the_stream_but_not_the_topic(spark):
-    module = Module(Buy=frame(spark, BUY, [(7, "X", 2.0, 2**53 + 1)]), Price=frame(spark, PRICE, series([1.0])))
+    module = Module(
+        Buy=frame(spark, BUY, [(7, "X", 2.0, 2**53 + 1)]), Price=frame(spark, PRICE, series([1.0]))
+    )
     module.publish(module.sql("SELECT *, 10 AS amount, 'extra' AS note FROM {Price}"), into="Buy")
     assert_rows(module["Buy"], [(7, "X", 2.0, 2**53 + 1), (1, "A", 1.0, 10)])
     assert_rows(module.outputs["Buy"], [(1, "A", 1.0, 10)])

@@ -18,7 +18,8 @@ SCHEMA = "seq BIGINT, key STRING, value DOUBLE"
 def make_rows():
     random = Random(1)
     keys = random.choices(["a", None, "", "b"], [30, 8, 2, 0.3], k=420)
-    rows = [(2**55 + 3 * n, key, random.choice([None, *map(float, range(9))])) for n, key in enumerate(keys)]
+    values = [None, *map(float, range(9))]
+    rows = [(2**55 + 3 * n, key, random.choice(values)) for n, key in enumerate(keys)]
     return random.sample(rows + rows[::7], len(rows) + len(rows[::7]))
 
 
@@ -93,7 +94,9 @@ def test_running(events, reverse):
         seqs, _, values = zip(*(rows[::-1] if reverse else rows))
         filled = [value or 0.0 for value in values]
         near = accumulate(values, lambda old, new: old if new is None else new)
-        expected += zip(seqs, accumulate(filled), accumulate(filled, max), near, [len(rows)] * len(rows))
+        expected += zip(
+            seqs, accumulate(filled), accumulate(filled, max), near, [len(rows)] * len(rows)
+        )
     assert_rows(running(events, folds, reverse).select("seq", *folds), expected)
 
 
@@ -105,7 +108,9 @@ def test_keys_and_orders_may_have_several_columns(spark, whole_or_split):
 
 
 def test_python_code_gets_chunks_with_values_intact(spark):
-    rows = [(2**53 + 1, "a", None), (2**53 + 3, "a", math.nan), (2**53 + 5, "a", 1.0), (1, "b", 2.0)]
+    rows = [
+        (2**53 + 1, "a", None), (2**53 + 3, "a", math.nan), (2**53 + 5, "a", 1.0), (1, "b", 2.0)
+    ]
     result = windows.apply_to_chunks(
         Sequences.of(frame(spark, SCHEMA, rows[::-1]), "key", "seq"),
         2,

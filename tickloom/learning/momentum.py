@@ -11,7 +11,7 @@ from tickloom.plans.ticks import usable_ticks
 
 
 def fit_momentum(prices: Ordered, min_pairs: int = 30) -> DataFrame:
-    """Regress each log return on the one before, through the origin, and forecast the next price."""
+    """Regress each log return on the one before, through the origin; forecast the next price."""
     frame = prices.frame(before=2)
     frame = frame.with_columns({"previous": frame.lag("price")})
     frame = frame.with_columns({"y": log_ratio("price", "previous")})

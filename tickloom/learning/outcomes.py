@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import array_mean, array_sum
 from tickloom.functions.numbers import log_ratio
 from tickloom.operators.ranks import split_value
-from tickloom.operators.sequences import POSITION, Ordered
+from tickloom.operators.sequences import Ordered
 from tickloom.operators.trends import rising_batches
 from tickloom.plans.ticks import by_symbol, is_usable
 from tickloom.plans.trend_rule import WINDOW_SIZE
@@ -89,7 +89,8 @@ def train_and_score(spark: SparkSession, ticks: str, output: str) -> DataFrame:
     examples = stored(signal_examples(prices))
     is_train = F.col("seq") < F.lit(split_value(examples, "seq", TRAIN_SHARE))
     fold = F.when(is_train, "train").otherwise("test").alias("fold")
-    examples, train = examples.select("seq", "symbol", fold, "won", "features"), examples.where(is_train)
+    examples = examples.select("seq", "symbol", fold, "won", "features")
+    train = examples.where(is_train)
     if train.isEmpty():
         return examples.drop("features").withColumn("probability", F.lit(0.5))
     saved = Versions(spark, f"{output}/model").add(fit_outcomes(train).save)

@@ -50,7 +50,7 @@ def sample_centres(sample: np.ndarray, count: int, tries: int, passes: int) -> n
 
 @dataclass(frozen=True)
 class Clusters:
-    """A point belongs to the cluster of its nearest anchor. A centre is its cluster's exact mean."""
+    """A point belongs to the cluster of its nearest anchor. A centre is its cluster's mean."""
 
     anchors: np.ndarray
     centres: np.ndarray

@@ -25,13 +25,15 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     edges, labels = stored(edges.select("a", "b").distinct()), None
     for attempt in count():
         is_last = edges.count() <= max_local_edges
-        merged = stored(_label_in_one_task(edges) if is_last else _lowest_neighbours(edges, attempt))
+        merged = stored(_label_in_one_task(edges) if is_last else _lowest_near(edges, attempt))
         labels = merged if labels is None else stored(_relabel(labels, "label", merged))
         if is_last:
             break
         contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
         edges = stored(contracted.where(F.col("a") != F.col("b")).distinct())
-    groups = labels.groupBy("label").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("smallest"), F.count("*").alias("size")
+    )
     return labels.join(groups, "label").drop("label")
 
 
@@ -46,7 +48,8 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
+def _lowest_near(edges: DataFrame, attempt: int) -> DataFrame:
+    """Label each node with whichever of itself and its neighbours has the lowest hash."""
     rank_a, rank_b = (F.xxhash64(F.lit(attempt), end) for end in "ab")
     lower = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
     return (

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.operators.components import merge_labels
 from tickloom.storage.scratch import stored
@@ -31,7 +32,7 @@ DOUBT = 1e-6
 def correlation_links(
     points: DataFrame, key: str, slot: str, value: str, min_shared: int, threshold: float
 ) -> DataFrame:
-    """Link the keys that share `min_shared` slots with a Pearson correlation of `threshold` or more.
+    """Link the keys that share `min_shared` slots with a correlation of `threshold` or more.
 
     Returns rows of the key, `links` and `mate`. A key's `links` add up to its number of direct
     links, and the edges from keys to mates connect the same groups as the links do.
@@ -56,7 +57,8 @@ def correlation_links(
         result = pa.table({key: table[key], "links": links, "mate": table[key].take(mates)})
         return result.filter(links > 0)
 
-    schema = series.select(key, F.lit(0).cast("long").alias("links"), F.col(key).alias("mate")).schema
+    key_type = series.schema[key].dataType
+    schema = StructType().add(key, key_type).add("links", "long").add("mate", key_type)
     return (
         series.withColumn("tile", F.pmod(F.xxhash64(key), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
@@ -68,9 +70,10 @@ def correlation_links(
 
 
 def _tile_count(series: DataFrame) -> int:
-    """Enough tiles for each to fit in memory and, if there is work for them, to fill the cluster."""
+    """Enough tiles for each to fit in memory and, if there is enough work, to fill the cluster."""
     slots = series.select(F.posexplode("slots").alias("place", "slot"))
-    keys, width = slots.agg(F.count_if(F.col("place") == 0), F.approx_count_distinct("slot")).first()
+    is_first = F.col("place") == 0
+    keys, width = slots.agg(F.count_if(is_first), F.approx_count_distinct("slot")).first()
     cores = series.sparkSession.sparkContext.defaultParallelism
     to_fill_cluster = min(2 * math.sqrt(cores), keys / BLOCK)
     return max(1, math.ceil(keys * width / MAX_TILE_CELLS), math.ceil(to_fill_cluster))
@@ -88,7 +91,7 @@ def _dense(table: pa.Table) -> np.ndarray:
 def _block_pairs(
     left: np.ndarray, right: np.ndarray, same_tile: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of indexes that cover each pair of series once. A block met with itself is one object."""
+    """Blocks that cover each pair of series once. A block paired with itself is one object."""
     for start in range(0, len(left), BLOCK):
         block = left[start : start + BLOCK]
         if same_tile:

@@ -26,5 +26,7 @@ def upsert_latest(table: DataFrame, arrivals: DataFrame, key: Names, order: Name
     The result is the same however the arrivals are divided, ordered or repeated.
     """
     newest = latest_rows(arrivals.select(*table.columns), key, order)
-    both = union_all([table.withColumn("_stored", F.lit(1)), newest.withColumn("_stored", F.lit(0))])
+    both = union_all(
+        [table.withColumn("_stored", F.lit(1)), newest.withColumn("_stored", F.lit(0))]
+    )
     return latest_rows(both, key, [*as_names(order), "_stored"]).select(*table.columns)

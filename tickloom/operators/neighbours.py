@@ -136,7 +136,8 @@ def _closest(
         right = chosen[left, column]
         distances = np.linalg.norm(points[left] - targets[right], axis=1)
     matches = {f"match_{name}": candidates[name].take(right) for name in fields}
-    return pa.table({name: probes[name].take(left) for name in fields} | matches | {"distance": distances})
+    asked = {name: probes[name].take(left) for name in fields}
+    return pa.table({**asked, **matches, "distance": distances})
 
 
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
@@ -155,7 +156,8 @@ def _visits_needed(
     truth = _ranked(pairs, count).toArrow()
     if not truth.num_rows:
         return 1
-    points, homes = as_matrix(truth["vector"]), index.nearest_cells(as_matrix(truth["match_vector"]), 1)
+    points = as_matrix(truth["vector"])
+    homes = index.nearest_cells(as_matrix(truth["match_vector"]), 1)
     visits = 1
     while (index.nearest_cells(points, visits) == homes).any(axis=1).mean() < TARGET_RECALL:
         visits = math.ceil(visits * 1.4)
@@ -178,7 +180,9 @@ def _file(rows: DataFrame, index: CellIndex, width: int, is_probe: bool) -> Data
 
     def with_cells(table: pa.Table) -> pa.Table:
         points = as_matrix(table["vector"])
-        cells = np.concatenate([index.nearest_cells(points[p], width) for p in _slices(len(points))])
+        cells = np.concatenate(
+            [index.nearest_cells(points[p], width) for p in _slices(len(points))]
+        )
         repeated = table.take(np.repeat(np.arange(len(points)), cells.shape[1]))
         return repeated.append_column("cell", pa.array(cells.ravel()))
 
@@ -215,5 +219,6 @@ def _divide_crowded_cells(members: DataFrame, count: int) -> DataFrame:
     for side, is_own_side in {"probe": is_probe, "candidate": ~is_probe}.items():
         parts = F.coalesce(f"{side}_parts", F.lit(1))
         own, every = F.array(F.pmod(F.xxhash64("id"), parts)), F.sequence(F.lit(0), parts - 1)
-        divided = divided.withColumn(f"{side}_part", F.explode(F.when(is_own_side, own).otherwise(every)))
+        part = F.explode(F.when(is_own_side, own).otherwise(every))
+        divided = divided.withColumn(f"{side}_part", part)
     return divided.drop("probe_parts", "candidate_parts")

@@ -75,7 +75,9 @@ def running(events: Sequences, folds: Mapping[str, Fold], reverse: bool = False)
         return rows
     # One row per segment, and the number of segments is bounded.
     others = F.broadcast(_from_other_segments(events, folds, reverse))
-    merged = {name: fold.merge(F.col(f"_other_{name}"), F.col(name)) for name, fold in folds.items()}
+    merged = {
+        name: fold.merge(F.col(f"_other_{name}"), F.col(name)) for name, fold in folds.items()
+    }
     return rows.join(others, SEGMENT, "left").withColumns(merged).drop(*others.columns)
 
 

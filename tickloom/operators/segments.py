@@ -8,12 +8,13 @@ labels its rows the same way. The sample only affects balance; any cuts give the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import Names, all_of, as_names, sort_value
@@ -52,34 +53,41 @@ class Segments:
     def is_split(self) -> bool:
         return bool(self.counts)
 
-    def for_any_order(self) -> Segments | None:
-        """These segments if they hold for any order of the rows, which is so without cuts."""
+    def if_uncut(self) -> Segments | None:
+        """These segments if no key is cut, as they then suit any subset and order of the rows."""
         return None if self.is_split else self
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add each row's segment, if any key is split."""
-        return self._search(rows, "left") if self.is_split else rows
+        return self._search(self._with_cuts(rows), rows.columns) if self.is_split else rows
 
     def label_split_keys(self, rows: DataFrame) -> DataFrame:
         """Keep only the rows of split keys, with their segments."""
-        return self._search(rows, "inner")
+        return self._search(self._with_cuts(rows).where("_first_segment IS NOT NULL"), rows.columns)
+
+    def whole_keys(self, rows: DataFrame) -> DataFrame:
+        """Keep only the rows of the keys that are not split."""
+        return self._with_cuts(rows).where("_first_segment IS NULL").select(*rows.columns)
 
     def key_ends(self) -> np.ndarray:
         """For each segment, the number that follows the last segment of its key."""
         counts = np.array([1, *self.counts])
         return np.repeat(counts.cumsum(), counts)
 
-    def _search(self, rows: DataFrame, how: str) -> DataFrame:
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        """Look up each key's cuts by its hash, which is faster than by text that may be null."""
+        found = rows.join(F.broadcast(self.cuts), _key_hash(self.key) == F.col("_cut_hash"), "left")
+        same_key = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in self.key)
+        return found.withColumn("_first_segment", F.when(same_key, F.col("_first_segment")))
+
+    def _search(self, found: DataFrame, columns: list[str]) -> DataFrame:
         """Count the cuts below each row by binary search, one projection for each halving."""
-        same_key = all_of(F.col(name).eqNullSafe(F.col(f"_cut_{name}")) for name in self.key)
-        found = rows.join(F.broadcast(self.cuts), same_key, how).withColumn("_below", F.lit(0))
-        below, place = F.col("_below"), sort_value(self.order)
+        found = found.withColumns({"_below": F.lit(0), "_place": sort_value(self.order)})
         for bit in reversed(range((max(self.counts) - 1).bit_length())):
-            step = 1 << bit
-            passed = F.get("_cuts", below + (step - 1)) < place
-            found = found.withColumn("_below", below + F.when(passed, step).otherwise(0))
-        segment = F.coalesce("_first_segment", F.lit(0)) + below
-        return found.select(*rows.columns, segment.alias(SEGMENT))
+            step = f"if(get(_cuts, _below + {2**bit - 1}) < _place, {2**bit}, 0)"
+            found = found.withColumn("_below", F.expr(f"_below + {step}"))
+        segment = F.coalesce(F.col("_first_segment") + F.col("_below"), F.lit(0))
+        return found.select(*columns, segment.alias(SEGMENT))
 
 
 def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
@@ -100,6 +108,10 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
     return _cut(rows, whole, allowed / 2, max(allowed / SEGMENTS_PER_TASK, smallest_segment))
 
 
+def _key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key, *[F.isnull(name) for name in key[1:]])
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, the one by which Spark decides what to broadcast."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -125,9 +137,12 @@ def _cut(rows: DataFrame, whole: Segments, key_rows: float, segment_rows: float)
         sample.withColumn("_rank", rank)
         .where(F.col("_rank") % round(segment_rows * rate) == 0)
         .limit(MAX_CUTS)
-        .groupBy(*[F.col(name).alias(f"_cut_{name}") for name in key])
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
         .where(F.col("_drawn") >= key_rows // segment_rows)
+        .withColumn("_cut_hash", _key_hash(key))
+        .dropDuplicates(["_cut_hash"])
+        .withColumnsRenamed({name: f"_key_{name}" for name in key})
     )
     table = per_key.toArrow()
     cut_counts = pc.list_value_length(table["_cuts"]).to_numpy().astype(np.int64)

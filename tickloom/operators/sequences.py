@@ -8,9 +8,9 @@ results whether a key is whole, split across tasks or spread over micro-batches.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -79,7 +79,7 @@ class Sequences:
         rows = stored(rows) if self.segments.is_split else rows
         if order is None:
             return self.with_rows(rows)
-        reordered = Sequences.of(rows, self.key, order, self.segments.for_any_order())
+        reordered = Sequences.of(rows, self.key, order, self.segments.if_uncut())
         return replace(reordered, has_copies=False)
 
     @property
@@ -228,7 +228,9 @@ class Frame:
             return frame
         # The lag by 0 stops later filters from being pushed down to build the array again.
         trimmed = {name: F.lag(last_values(name, F.lit(size)), 0) for name in values}
-        return frame.with_columns({name: array.over(self.window) for name, array in trimmed.items()})
+        return frame.with_columns(
+            {name: array.over(self.window) for name, array in trimmed.items()}
+        )
 
     def with_columns(self, columns: Mapping[str, Column]) -> Frame:
         return replace(self, rows=self.rows.withColumns(dict(columns)))
@@ -248,3 +250,23 @@ class Frame:
 
 
 Ordered = Sequences | Frame
+
+
+def split_keys_apart(chain: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a chain of per-key operators, so that it runs on whole and split keys separately.
+
+    The whole keys then pass through all steps with one shuffle, and only the rows of the split keys
+    are stored and shuffled again between the steps.
+    """
+
+    @wraps(chain)
+    def run(events: Sequences, *arguments, **options) -> DataFrame:
+        segments = events.segments
+        if not segments.is_split:
+            return chain(events, *arguments, **options)
+        uncut = Segments(events.key, events.order)
+        whole = replace(events, rows=segments.whole_keys(events.rows), segments=uncut)
+        split = replace(events, rows=stored(segments.label_split_keys(events.rows).drop(SEGMENT)))
+        return union_all(chain(part, *arguments, **options) for part in (whole, split))
+
+    return run

@@ -16,7 +16,7 @@ from tickloom.operators.asof import join_latest
 from tickloom.operators.conform import as_struct, union_all
 from tickloom.operators.patterns import value_changes
 from tickloom.operators.running import running, total
-from tickloom.operators.sequences import POSITION, Ordered, Sequences
+from tickloom.operators.sequences import POSITION, Ordered, Sequences, split_keys_apart
 from tickloom.operators.trends import batch_trends, rising_batches
 from tickloom.plans.ticks import TICK_FIELDS, usable_ticks
 from tickloom.plans.trend_rule import TrendRule
@@ -42,12 +42,13 @@ def forward_returns(
         "ts",
         ties="seq",
         keep_unmatched=True,
-        segments=prices.segments.for_any_order(),
+        segments=prices.segments.if_uncut(),
     )
     ratio_hour = (F.col("later.price") / F.col("price")).alias("ratio_hour")
     return an_hour_on.select(*TICK_FIELDS, *ratios, ratio_hour)
 
 
+@split_keys_apart
 def trades(prices: Sequences, rule: TrendRule) -> DataFrame:
     """Open a trade on a rising batch and close it on the next falling one."""
     moves = batch_trends(prices, rule.window_size, "price").where(F.col("mean") != F.col("oldest"))
@@ -74,7 +75,9 @@ def sweep(prices: Ordered, sizes: Sequence[int] = SWEEP_SIZES) -> DataFrame:
     counts each sorted segment instead.
     """
     frame = prices.frame(after=2 * max(sizes) - 1)
-    rows = frame.rows.select(*frame.events.group, "seq", "price", POSITION, frame.is_own.alias("own"))
+    rows = frame.rows.select(
+        *frame.events.group, "seq", "price", POSITION, frame.is_own.alias("own")
+    )
     counts = ("window_count", "signals", "settled", "wins")
     schema = "symbol STRING, variant STRING, window_size INT"
     schema += "".join(f", {name} BIGINT" for name in counts)
@@ -128,6 +131,7 @@ def _window_outcomes(
             yield variant, size, np.stack([is_window, fires, fires & settles, fires & wins])
 
 
+@split_keys_apart
 def select_sizes(
     prices: Sequences, sizes: Sequence[int] = SELECTION_SIZES, min_ticks: int = 100
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_symbol
 from tickloom.plans.trend_rule import TrendRule, batch_averages, delayed_prices
 from tickloom.sinks.topics import on_topic, on_topics, topic_table
 from tickloom.sources.tables import BUY, PRICE_TICKS, RULE_SETTINGS
-from tickloom.storage.scratch import cached, scratch_path, stored
+from tickloom.storage.scratch import cached, scratch_path, scratch_scope, stored
 from tickloom.storage.tables import SnapshotTable
 
 RULE_OUTPUT = f"rule_id BIGINT, {BUY}"
@@ -104,40 +105,38 @@ class RuleSet:
         next one, so the plan stays small however long the chains are.
         """
         prices = by_symbol(ticks.where(has_symbol() & is_finite("price")))
-        published = [on_topic(no_rows(ticks.sparkSession, RULE_OUTPUT), "")]
-        sources = {None: prices}
+        results = no_rows(ticks.sparkSession, RULE_OUTPUT)
+        published = [on_topic(results, "")]
         for generation in self._generations():
-            frames = {
-                source: framer(source, sources[source], max(rule.reach for rule in readers))
-                for source, readers in generation.items()
-            }
-            rules = [rule for readers in generation.values() for rule in readers]
-            results = stored(union_all(rule.apply(frames[rule.source_rule_id]) for rule in rules))
-            for rule in rules:
-                rows = results.where(F.col("rule_id") == rule.rule_id).select(*TICK_FIELDS)
-                sources[rule.rule_id] = prices.with_rows(rows)
+            outputs = []
+            for source, readers in generation.items():
+                rows = prices if source is None else _output_of(source, results, prices)
+                frame = framer(source, rows, max(rule.reach for rule in readers))
+                outputs += [rule.apply(frame) for rule in readers]
+            results = stored(union_all(outputs))
+            rules = chain.from_iterable(generation.values())
             if topics := {rule.rule_id: rule.topic for rule in rules if rule.topic is not None}:
                 published.append(on_topics(results, "rule_id", topics))
         return union_all(published)
 
     def _lineage(self, rule: Rule) -> list[Rule]:
         """The rule, its source, that rule's source and so on, each once."""
-        chain: dict[int, Rule] = {}
-        while rule is not None and rule.rule_id not in chain:
-            chain[rule.rule_id] = rule
+        lineage: dict[int, Rule] = {}
+        while rule is not None and rule.rule_id not in lineage:
+            lineage[rule.rule_id] = rule
             rule = self._by_id.get(rule.source_rule_id)
-        return list(chain.values())
+        return list(lineage.values())
 
     def _refusal(self, rule: Rule) -> str | None:
-        chain = self._lineage(rule)
-        origin = chain[-1].source_rule_id
+        lineage = self._lineage(rule)
+        origin = lineage[-1].source_rule_id
         if rule.fault():
             return rule.fault()
         if origin == rule.rule_id:
             return "circular_source"
-        if origin is not None and len(chain) == 1:
+        if origin is not None and len(lineage) == 1:
             return "missing_source"
-        if origin is not None or any(source.fault() for source in chain):
+        if origin is not None or any(source.fault() for source in lineage):
             return "refused_source"
         return None
 
@@ -158,22 +157,28 @@ class RuleSet:
             sources = [rule.rule_id for rules in generation.values() for rule in rules]
 
 
+def _output_of(rule_id: int, results: DataFrame, ticks: Sequences) -> Sequences:
+    """A rule's output as the input of others. It is no larger than the ticks, and often smaller."""
+    rows = results.where(F.col("rule_id") == rule_id).select(*TICK_FIELDS)
+    return Sequences.of(rows, "symbol", "seq", ticks.segments.if_uncut()).with_rows(rows)
+
+
 def run_rule_module(spark: SparkSession, ticks: str, settings: str, output: str) -> DataFrame:
     """Run a configured module over stored ticks; write its topics and its refused rules."""
     rules = RuleSet.read(spark, settings)
     rules.report_refusals(spark, f"{output}/refused")
-    with ExitStack() as caches:
+    topics = topic_table(SnapshotTable, spark, f"{output}/topics", RULE_OUTPUT)
+    with scratch_scope(spark), ExitStack() as caches:
 
         def framer(source: int | None, rows: Sequences, reach: int) -> Frame:
-            # Only the ticks are large enough for a shared sort to repay its cache.
             frame = rows.frame(before=reach)
-            if source is not None:
-                return frame
-            return replace(frame, rows=caches.enter_context(cached(frame.rows)))
+            # Only the ticks are large enough for a shared sort to repay its cache.
+            if source is None:
+                caches.enter_context(cached(frame.rows))
+            return frame
 
         results = rules.run(PRICE_TICKS.read(spark, ticks), framer)
-    topics = topic_table(SnapshotTable, spark, f"{output}/topics", RULE_OUTPUT)
-    return topics.write(results).select(*RESULT_COLUMNS)
+        return topics.write(results).select(*RESULT_COLUMNS)
 
 
 def rule_module_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tickloom.functions.numbers import WIDE_INTEGER, exact_long
 from tickloom.operators.latest import latest_rows
 from tickloom.operators.recurrences import BoundedTotal, scan
 from tickloom.operators.running import nearest, running, total
-from tickloom.operators.sequences import Sequences
+from tickloom.operators.sequences import Sequences, split_keys_apart
 from tickloom.plans.ticks import TICK_FIELDS, all_orders, is_usable, moves_shares, signed_amount
 from tickloom.sources.tables import PRICE_TICKS
 
@@ -50,23 +50,23 @@ def within_limit(orders: DataFrame, limit: int = HOLDING_LIMIT) -> DataFrame:
     return decided.select(*columns, (F.col("applied") != 0).alias("accepted"), "holding")
 
 
-def match_first_in_first_out(orders: DataFrame) -> DataFrame:
+@split_keys_apart
+def match_first_in_first_out(orders: Sequences) -> DataFrame:
     """Pair each symbol's k-th share bought with its k-th share sold, order by order.
 
     Each order covers a range of its side's share numbers. A pairing begins wherever a range
     begins, between the buy and the sell that are open there, and lasts until one of them ends.
     """
-    events = Sequences.of(orders, "symbol", ["seq", "side"])
     shares = F.col("amount").cast(WIDE_INTEGER)
     totals = {"bought": total(_on_side("Buy", shares)), "sold": total(_on_side("Sell", shares))}
     end = _on_side("Buy", F.col("bought")).otherwise(F.col("sold"))
-    ranges = running(events, totals).select(
+    ranges = running(orders, totals).select(
         "symbol", "side", "seq", "price", (end - shares).alias("start"), end.alias("end")
     )
 
     order = F.struct("seq", "price", "end")
     open_orders = {"buy": nearest(_on_side("Buy", order)), "sell": nearest(_on_side("Sell", order))}
-    pairings = running(events.derive(ranges, order=["start", "side"]), open_orders).where(
+    pairings = running(orders.derive(ranges, order=["start", "side"]), open_orders).where(
         (F.col("buy.end") > F.col("start")) & (F.col("sell.end") > F.col("start"))
     )
     matched = (F.least("buy.end", "sell.end") - F.col("start")).cast("long")
@@ -94,4 +94,5 @@ def position_limit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fifo_order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The realised profit of each pairing of priced buy and sell orders."""
-    return match_first_in_first_out(all_orders(spark, data_dir).where(moves_shares() & is_usable()))
+    orders = all_orders(spark, data_dir).where(moves_shares() & is_usable())
+    return match_first_in_first_out(Sequences.of(orders, "symbol", ["seq", "side"]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import prefixed
 from tickloom.operators.crossings import HIT, first_crossing
 from tickloom.operators.patterns import match_steps, turning_points, value_changes
-from tickloom.operators.sequences import POSITION, Ordered, Sequences
+from tickloom.operators.sequences import POSITION, Ordered, Sequences, split_keys_apart
 from tickloom.operators.windows import Chunk, apply_to_chunks, numbered
 from tickloom.plans.ticks import TICK_FIELDS, named_ticks, usable_ticks
 
@@ -29,6 +29,7 @@ def tick_matches(ticks: Ordered, steps: Sequence[str] = STEP_NAMES) -> DataFrame
     return match_steps(ticks, steps, ["seq", "price"]).select("symbol", *_step_columns(steps))
 
 
+@split_keys_apart
 def find_rising_runs(prices: Sequences, min_ticks: int = 4) -> DataFrame:
     """The longest stretches in which each price is above the one before."""
     steps = ("start", "end")
@@ -40,6 +41,7 @@ def find_rising_runs(prices: Sequences, min_ticks: int = 4) -> DataFrame:
     )
 
 
+@split_keys_apart
 def find_recovered_dips(prices: Sequences, min_steps: int = 2) -> DataFrame:
     """Whole runs of falls, each followed by a whole run of rises that regains the starting price.
 
@@ -57,6 +59,7 @@ def find_recovered_dips(prices: Sequences, min_steps: int = 2) -> DataFrame:
     )
 
 
+@split_keys_apart
 def find_target_hits(prices: Sequences, factor: float = 1.01) -> DataFrame:
     """Each tick with the first later tick of its symbol above `factor` times its price."""
     watchers = prices.derive(numbered(prices).withColumn("target", F.col("price") * factor))

@@ -62,11 +62,13 @@ def signal_breadth(signals: DataFrame) -> DataFrame:
 
     Only the hourly sketches read the signals; the coarser ones are merged from them.
     """
+    # Hashed first, because the sketch would skip an empty symbol.
+    sketch = F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     hourly = (
         signals.where(F.col("ts").isNotNull())
         .groupBy(hour_start("ts").alias("hour"))
-        # Hashed first, because the sketch would skip an empty symbol.
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_BITS).alias("s"))
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
     )
     starts = {"hour": F.col("hour"), "day": day_start("hour"), "all": F.lit(None)}
     periods = [
@@ -74,10 +76,11 @@ def signal_breadth(signals: DataFrame) -> DataFrame:
         for grain, start in starts.items()
     ]
     overall_even_if_empty = signals.sparkSession.sql("SELECT 'all' AS grain, 0L AS n")
+    in_every_grain = hourly.select(F.inline(F.array(*periods)), "n", "sketch")
     return (
-        union_all([hourly.select(F.inline(F.array(*periods)), "n", "s"), overall_even_if_empty])
+        union_all([in_every_grain, overall_even_if_empty])
         .groupBy("grain", "period_start")
-        .agg(F.sum("n").alias("signals"), F.hll_sketch_estimate(F.hll_union_agg("s")).alias("symbols"))
+        .agg(F.sum("n").alias("signals"), estimate.alias("symbols"))
     )
 
 

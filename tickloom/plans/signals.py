@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import Names
 from tickloom.operators.recurrences import Spacing, scan
-from tickloom.operators.sequences import POSITION, Sequences
+from tickloom.operators.sequences import POSITION, Sequences, split_keys_apart
 from tickloom.operators.trends import rising_batches, rising_windows
 from tickloom.plans.ticks import by_symbol, has_symbol, usable_ticks
 from tickloom.plans.trend_rule import ORDER_SIZE, WINDOW_SIZE, TrendRule
@@ -57,6 +57,7 @@ def write_pattern_orders(
     return written.drop("topic")
 
 
+@split_keys_apart
 def spaced_orders(prices: Sequences, rule: TrendRule) -> DataFrame:
     """The sliding rule where each order uses up its window, so no two orders share a tick."""
     candidates = prices.derive(rising_windows(prices, rule.window_size, "price"))

@@ -48,7 +48,7 @@ def restate_signals(
     """Write the signals in arrival order, then correct them to the sender's time order."""
     as_arrived = by_symbol(PRICE_TICKS.read(spark, ticks).where(is_usable()), "ts")
     timed = as_arrived.rows.where(F.col("ts").isNotNull())
-    as_sent = Sequences.of(timed, "symbol", ["ts", "seq"], as_arrived.segments.for_any_order())
+    as_sent = Sequences.of(timed, "symbol", ["ts", "seq"], as_arrived.segments.if_uncut())
 
     signals = SnapshotTable(spark, f"{output}/signals", PRICE)
     original = signals.write(rising_batches(as_arrived, window_size, "price"))

@@ -54,6 +54,10 @@ class Location:
     def create_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def discard(self) -> None:
+        """Remove a folder. Only for folders that the caller itself made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def publish_as(self, target: Location) -> None:
         """Make finished work visible with one rename. Never replaces anything."""
         if target.exists():
@@ -87,10 +91,9 @@ class Location:
 
     @contextmanager
     def work_folder(self) -> Iterator[Location]:
-        """A new subfolder, hidden from Spark's readers, that lasts as long as the block."""
+        """A new subfolder, hidden from Spark's readers and removed after the block."""
         folder = self / f"_work-{uuid.uuid4().hex}"
-        folder.create_folder()
         try:
             yield folder
         finally:
-            self._file_system.delete(folder._hadoop_path, True)
+            folder.discard()

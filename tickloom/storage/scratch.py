@@ -6,11 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.storage.folders import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a default."""
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()
@@ -26,13 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables that are made inside the block only until it ends."""
+    with Location(spark, shared_folder(spark)).work_folder() as folder:
+        token = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
-def stored(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def stored(rows: DataFrame) -> DataFrame:
     """Cut the lineage of `rows` with a written table, which outlives any executor."""
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -63,8 +63,9 @@ class SnapshotTable(Versions):
     file_format: FileFormat = PARQUET
 
     def read(self) -> DataFrame:
-        current = self.current()
-        return self._load(current) if current else no_rows(self.spark, self.schema).drop(*self.hidden)
+        if current := self.current():
+            return self._load(current)
+        return no_rows(self.spark, self.schema).drop(*self.hidden)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the next version, and return them as written."""

@@ -36,7 +36,10 @@ def feed_trader_job(
     window_size: int = WINDOW_SIZE,
     order_size: int = ORDER_SIZE,
 ) -> StreamJob:
-    """Run the trading module on a mixed feed for a buyer and a debugger; quarantine bad messages."""
+    """Run the trading module on a mixed feed, and deliver to a buyer and a debugger.
+
+    Messages of undeclared types and invalid payloads go to `rejects`, with the reason.
+    """
     rule = TrendRule(window_size, order_size)
     listeners = {topic: LISTENERS[topic] for topic in MODULE_TOPICS}
     routes = Routes.from_listeners(spark, listeners, MODULE_TOPICS)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.session import side_by_side
 from tickloom.storage.folders import Location
-from tickloom.storage.scratch import cached
+from tickloom.storage.scratch import cached, scratch_scope
 from tickloom.storage.tables import AppendTable
 
 # The highest seq taken in so far from each input.
@@ -81,6 +81,7 @@ class Progress:
 
     def __init__(self, spark: SparkSession, output: str):
         self.folder = Location(spark, output) / "_progress"
+        self._last_made: Location | None = None
 
     def latest(self) -> int | None:
         """The number of the last increment that was started."""
@@ -101,20 +102,27 @@ class Progress:
     def increment(self, number: int, reached: Reached) -> Iterator[Increment]:
         """Run an increment, which counts as finished once the block ends without an error.
 
-        Jobs count from 1. Number 0 is for a backfill that precedes them.
+        Jobs count from 1. Number 0 is for a backfill that precedes them. A job that keeps running
+        drops the state that it wrote itself as soon as newer state is complete.
         """
-        folder, follows_another = self._of(number), self.is_finished(number - 1)
-        if number > 1 and not follows_another:
+        folder, spark = self._of(number), self.folder.spark
+        previous = self._of(number - 1) if self.is_finished(number - 1) else None
+        if number > 1 and previous is None:
             raise FileNotFoundError(f"the state in {self._of(number - 1).path} is missing")
+        is_new = not folder.exists()
         if not (folder / _STARTED).exists():
             (folder / _STARTED).write_json(reached)
         elif self.reached(number) != reached:
             raise ValueError(f"increment {number} was started up to {self.reached(number)}")
-        with ExitStack() as cleanup, side_by_side(folder.spark) as start:
-            previous = self._of(number - 1) if follows_another else None
+
+        with scratch_scope(spark), ExitStack() as cleanup, side_by_side(spark) as start:
             increment = Increment(number, folder, previous, cleanup, start)
             yield increment
         (folder / _FINISHED).write_json(increment.state_schemas)
 
+        if self._last_made is not None:
+            self._last_made.discard()
+        self._last_made = folder if is_new else None
+
     def _of(self, number: int) -> Location:
         return self.folder / f"{_PREFIX}{number:09d}"

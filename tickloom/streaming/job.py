@@ -24,9 +24,9 @@ class StreamJob:
 
     The checkpoint and the state lie under `output`, so running the job again resumes it.
 
-    With `in_seq_order`, each input must arrive in seq order from one micro-batch to the next; within
-    a micro-batch any order will do. A row at or below the seq already reached is a redelivery. It is
-    kept from the step and set aside in `redelivered/<input>`.
+    With `in_seq_order`, each input must arrive in seq order from one micro-batch to the next;
+    within a micro-batch any order will do. A row at or below the seq already reached is a
+    redelivery. It is kept from the step and set aside in `redelivered/<input>`.
     """
 
     inputs: Mapping[str, DataFrame]
@@ -48,12 +48,11 @@ class StreamJob:
         feed = union_all(
             rows.withColumn(_INPUT, F.lit(place)) for place, rows in enumerate(self.inputs.values())
         )
-        checkpoint = Progress(feed.sparkSession, self.output).folder / "checkpoint"
-        writer = feed.writeStream.option("checkpointLocation", checkpoint.path)
-        return writer.foreachBatch(self._process)
+        progress = Progress(feed.sparkSession, self.output)
+        writer = feed.writeStream.option("checkpointLocation", (progress.folder / "stream").path)
+        return writer.foreachBatch(lambda batch, index: self._process(progress, batch, index + 1))
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        progress, number = Progress(batch.sparkSession, self.output), batch_id + 1
+    def _process(self, progress: Progress, batch: DataFrame, number: int) -> None:
         if progress.is_finished(number):
             return
         before = progress.reached(number - 1)

@@ -2,8 +2,8 @@
 
 This is the low-latency counterpart of `StreamJob`. The results are ordinary streams that can be
 chained and sent to any sink, and a micro-batch touches only the state of its own keys, so triggers
-can be frequent. In exchange, all of a key's rows in a micro-batch go to one Python task. Limit the
-micro-batch at the source, and use `StreamJob` for backlogs and for feeds that one key dominates.
+can be frequent. In exchange, all of a key's rows in a micro-batch go to one Python task, so
+their number is limited. Use `StreamJob` for backlogs and for feeds that one key dominates.
 
 Rows are sorted within a micro-batch. A row at or before the place that its key has reached is taken
 to be a redelivery and skipped. The session needs the RocksDB state store, as `build_session` sets.
@@ -12,8 +12,10 @@ to be a redelivery and skipped. The session needs the RocksDB state store, as `b
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,6 +27,15 @@ from tickloom.operators.conform import union_all
 from tickloom.operators.sequences import POSITION
 from tickloom.operators.windows import check_size
 
+MAX_KEY_ROWS_PER_BATCH = 1_000_000
+
+
+def _in_order(rows: Iterator[Row], place: Callable[[Row], object]) -> list[Row]:
+    held = list(islice(rows, MAX_KEY_ROWS_PER_BATCH + 1))
+    if len(held) > MAX_KEY_ROWS_PER_BATCH:
+        raise ValueError("one key has too many rows: limit the micro-batch, or use a StreamJob")
+    return sorted(held, key=place)
+
 
 @dataclass
 class _WindowBuffer(StatefulProcessor):
@@ -42,7 +53,7 @@ class _WindowBuffer(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         position, held = self.state.get() or (0, [])
         window = deque(held, self.size)
-        for item in sorted((row["item"] for row in rows), key=lambda item: item[self.order]):
+        for item in _in_order((row["item"] for row in rows), itemgetter(self.order)):
             if not window or item[self.order] > window[-1][self.order]:
                 window.append(item)
                 position += 1
@@ -65,7 +76,7 @@ class _LatestSides(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         names = self.state_type.names
         latest = dict(zip(names, self.state.get() or [None] * len(names)))
-        for row in sorted(rows, key=lambda row: (row["place"], row["stream"])):
+        for row in _in_order(rows, itemgetter("place", "stream")):
             name = names[row["stream"]]
             if latest[name] is None or row["place"] > latest[name][self.order]:
                 latest[name] = row[name]
@@ -93,7 +104,8 @@ def count_windows(stream: DataFrame, key: Names, order: str, size: int, step: in
     check_size(min(size, step))
     key = as_names(key)
     rows = stream.select(*key, F.struct(*_fields_beside(stream, key)).alias("item"))
-    window = StructType().add(POSITION, "long").add("items", ArrayType(rows.schema["item"].dataType))
+    items = ArrayType(rows.schema["item"].dataType)
+    window = StructType().add(POSITION, "long").add("items", items)
     windows = _process(rows, _WindowBuffer(key, order, window, size, step))
     closing = windows.withColumn("newest", F.element_at("items", -1))
     return closing.select(*key, "newest.*", POSITION, "items")

@@ -60,7 +60,8 @@ def positions_job(spark: SparkSession, buys: str, sells: str, output: str) -> St
     def step(increment: Increment, buys: DataFrame, sells: DataFrame) -> None:
         orders, is_valid = both_sides(buys, sells), moves_shares().eqNullSafe(True)
         reason = F.when(has_symbol(), "bad_amount").otherwise("no_symbol")
-        increment.append(quarantine, orders.where(~is_valid).distinct().withColumn("reason", reason))
+        refused = orders.where(~is_valid).distinct()
+        increment.append(quarantine, refused.withColumn("reason", reason))
 
         change = signed_amount().cast(WIDE_INTEGER)
         changes = orders.where(is_valid).drop("price").withColumn("net", change)

@@ -15,6 +15,8 @@ from tickloom.storage.scratch import scratch_path, shared_folder
 from tickloom.streaming.job import StreamJob
 
 DELIVERIES = 2
+# A delivery may come from few tasks. Small row groups let all cores share in reading it.
+ROW_GROUP_BYTES = 4 << 20
 
 
 def seq_boundaries(tables: Sequence[DataFrame], count: int) -> list[int]:
@@ -40,6 +42,7 @@ def replay(
         with side_by_side(spark) as start:
             for table, folder in zip(tables, folders):
                 writer = table.withColumn("delivery", delivery).write.partitionBy("delivery")
+                writer = writer.option("parquet.block.size", ROW_GROUP_BYTES)
                 start(writer.parquet, (folder / "held").path)
         for number in range(deliveries):
             for folder in folders:

@@ -19,5 +19,5 @@ WITH signals AS (
 SELECT seq, symbol, price, count(*) OVER earlier AS settled,
        count(*) FILTER (won) OVER earlier AS wins, (wins + 1) / (settled + 2) AS confidence
 FROM signals
-WINDOW earlier AS (PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+{BY_SYMBOL}, earlier AS (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """

@@ -25,7 +25,7 @@ def resume_frame(increment: Increment, name: str, events: Sequences, before: int
     kept = max(before, 1)
     state = f"{name}-last-{before}"
     frame = events.frame(before=kept, after=kept, history=increment.carried(state))
-    frame = replace(frame, rows=increment.cache(frame.rows))
+    increment.cache(frame.rows)
     increment.carry(state, frame.tail(kept))
     # Later rows have not arrived yet, so nothing may look ahead.
     return replace(frame, after=0)
