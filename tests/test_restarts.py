@@ -2,12 +2,14 @@
 
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.market import SIX_PRICES
 from tests.support import assert_matches_sql, assert_rows, deliver, series
+from tickloom.plans.joins_sql import SELLS_ABOVE_LAST_BUY
 from tickloom.plans.orders import positions_at_latest_price
 from tickloom.plans.signals_sql import CHUNK_ORDERS
 from tickloom.sources.tables import (
@@ -18,7 +20,8 @@ from tickloom.sources.tables import (
     SUBSCRIPTIONS,
 )
 from tickloom.storage.folders import Location
-from tickloom.streaming import delivery, landing, orders, signals, tick_windows
+from tickloom.streaming import delivery, increments, landing, orders, signals, tick_windows
+from tickloom.streaming.signals_sql import REORDERED_ORDERS, SIGNAL_CONFIDENCE
 
 RISING = series(map(float, range(1, 13)))
 
@@ -43,8 +46,8 @@ def side_table(spark, path):
 
 
 def test_a_restart_at_every_place_in_a_window_with_repeats(spark, tmp_path):
-    for count in range(1, 6):
-        feed = deliver(tmp_path, PRICE_TICKS, RISING[max(count - 2, 0) : count])
+    for sent in range(1, 6):
+        feed = deliver(tmp_path, PRICE_TICKS, RISING[max(sent - 2, 0) : sent])
         windows = tick_windows.sliding_window_job(spark, feed, f"{tmp_path}/out").drain()
     expected = [(n, n, list(range(max(n - 2, 1), n + 1))) for n in range(1, 6)]
     assert_rows(windows.select("seq", "tick_no", F.col("items.seq").alias("held")), expected)
@@ -87,6 +90,33 @@ def test_a_running_job_picks_up_new_files_and_drops_its_old_state(spark, tmp_pat
     assert len(list(tmp_path.glob("out/_progress/increment-*"))) == 1
 
 
+@pytest.mark.parametrize(
+    "job, tables, sql",
+    [
+        (signals.confidence_job, [PRICE_TICKS], SIGNAL_CONFIDENCE),
+        (signals.reordered_orders_job, [PRICE_TICKS], REORDERED_ORDERS),
+        (orders.sell_context_job, [PRICE_TICKS, BUY_ORDERS, SELL_ORDERS], SELLS_ABOVE_LAST_BUY),
+    ],
+    ids=["confidence", "reordered", "sell_context"],
+)
+def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job, tables, sql):
+    monkeypatch.setattr(increments, "MIN_IDLE_RATIO", 0)
+    seqs = count(1)
+    for number, symbols in enumerate(["ABCD", "A", "BE", "A", "CBD"], start=1):
+        monkeypatch.setattr(increments, "MIN_IDLE_BYTES", 10**9 if number == 4 else 0)
+        ticks = [
+            (seq, symbol, float(seq), datetime(2025, 3, 3) + timedelta(minutes=seq))
+            for symbol, seq in zip(symbols * 7, seqs)
+        ]
+        rows = {PRICE_TICKS: ticks, BUY_ORDERS: [tick[:3] for tick in ticks[:4]]}
+        rows[SELL_ORDERS] = [(next(seqs), "C")]
+        feeds = [deliver(tmp_path, table, rows[table]) for table in tables]
+        result = job(spark, *feeds, f"{tmp_path}/out").drain()
+    assert_matches_sql(result, tmp_path, sql)
+    rewritten = [str(path) for path in tmp_path.glob("out/_progress/increment-*3/*-active")]
+    assert rewritten and spark.read.parquet(rewritten[0]).where("symbol = 'D'").isEmpty()
+
+
 def test_a_single_file_can_be_streamed(spark, sample_dir, tmp_path):
     job = signals.chunk_orders_job(spark, PRICE_TICKS.path_in(sample_dir), str(tmp_path))
     assert_matches_sql(job.drain(), sample_dir, CHUNK_ORDERS)

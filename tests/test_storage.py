@@ -43,6 +43,12 @@ def test_a_stream_can_be_drained_from_the_command_line(spark, tmp_path):
     assert_rows(delivered.select("subscriber", "seq"), [("a", 6), ("b", 6)])
 
 
+def test_a_query_can_be_printed_from_the_command_line(spark, tmp_path, capsys):
+    deliver(tmp_path, PRICE_TICKS, SIX_PRICES)
+    main(["query", "--name=plans.delivery.format_message", f"--data-dir={tmp_path}"])
+    assert "1000 BP @ $7.67" in capsys.readouterr().out
+
+
 def test_the_help_lists_every_job():
     usage = build_parser().format_help()
     assert all(name in usage for name in JOBS)

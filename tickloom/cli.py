@@ -6,10 +6,14 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from importlib import import_module
+
+from pyspark.sql import SparkSession
 
 from tickloom.learning import outcomes, regimes, shapes
 from tickloom.plans import configured_rules, delivery, intake, signals, upkeep
 from tickloom.session import build_session
+from tickloom.storage.tables import SnapshotTable
 from tickloom.streaming import delivery as stream_delivery
 from tickloom.streaming import landing
 from tickloom.streaming import orders as stream_orders
@@ -17,7 +21,22 @@ from tickloom.streaming import signals as stream_signals
 from tickloom.streaming import tick_windows as stream_windows
 from tickloom.streaming.job import StreamJob
 
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
+    """Run a query, such as plans.reports.feed_quality_report, on a folder of tables.
+
+    Its rows are written to the output table. Without one, the first rows are printed.
+    """
+    module, _, function = name.rpartition(".")
+    rows = getattr(import_module(f"tickloom.{module}"), function)(spark, data_dir)
+    if output:
+        SnapshotTable(spark, output, rows.schema).write(rows)
+    else:
+        rows.show(truncate=80)
+
+
 JOBS: dict[str, Callable] = {
+    "query": run_query,
     "load-lines": intake.load_ticker_lines,
     "split-feed": intake.split_feed,
     "chunk-orders": signals.write_chunk_orders,

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import Names, all_of, as_names, sort_value
+from tickloom.session import estimated_bytes
 
 SEGMENT = "_segment"
 
@@ -96,7 +97,7 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
     settings = rows.sparkSession.conf
     max_rows = int(settings.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     min_rows = min(MIN_ROWS, max_rows)
-    if _size_in_bytes(rows) <= min_rows * BYTES_PER_ROW:
+    if estimated_bytes(rows.select(*whole.key, *whole.order)) <= min_rows * BYTES_PER_ROW:
         return whole
 
     total, largest = _estimate_sizes(rows, whole.key, _sample_rate(min_rows / 4))
@@ -112,11 +113,6 @@ def _key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key, *[F.isnull(name) for name in key[1:]])
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, the one by which Spark decides what to broadcast."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _sample_rate(segment_rows: float) -> float:
     return min(1.0, SAMPLES_PER_SEGMENT / segment_rows)
 

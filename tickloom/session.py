@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit the library, and concurrent actions on it."""
+"""A Spark session with the settings that suit the library, and helpers for working with it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,13 +25,20 @@ MAX_CONCURRENT_ACTIONS = 4
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """The active session, or else a new one. Without `master`, that of spark-submit applies."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a size, the one by which Spark decides what to broadcast."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
     """Give a function that starts `action(*arguments)` without waiting for it.

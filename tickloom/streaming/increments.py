@@ -16,15 +16,23 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import side_by_side
+from tickloom.session import estimated_bytes, side_by_side
 from tickloom.storage.folders import Location
-from tickloom.storage.scratch import cached, scratch_scope
+from tickloom.storage.scratch import cached, scratch_scope, stored
 from tickloom.storage.tables import AppendTable
 
 # The highest seq taken in so far from each input.
 Reached = dict[str, int]
+Step = Callable[..., None]
+
+# Idle keys are left in an older state table only if it is this large, and this many times larger
+# than the new rows and the state of the active keys together.
+MIN_IDLE_BYTES = 16 << 20
+MIN_IDLE_RATIO = 8
+MAX_BROADCAST_KEYS = 4_000_000
 
 _PREFIX = "increment-"
 _STARTED, _FINISHED = "reached.json", "finished.json"
@@ -35,35 +43,53 @@ class Increment:
     """What a job's step can do with one piece of input. Its writes run side by side."""
 
     number: int
-    _folder: Location
-    _previous: Location | None
+    _progress: Progress
     _cleanup: ExitStack
     _start: Callable[..., None]
-    state_schemas: dict[str, dict] = field(default_factory=dict)
+    # For each state: its schema, and the earlier increment that holds its idle keys, if one does.
+    schemas: dict[str, dict] = field(default_factory=dict)
+    idle_in: dict[str, int] = field(default_factory=dict)
 
-    def carried(self, name: str) -> DataFrame | None:
-        """The state that the increment before left under `name`; None in the first increment."""
-        if self._previous is None:
+    def carried(self, name: str, active: DataFrame | None = None) -> DataFrame | None:
+        """The state that earlier increments left under `name`; None in the first increment.
+
+        `active` has the key columns of the new rows, and suits a state in which a key never loses
+        all of its rows. Keys that are not active may then be left out. They stay where they are,
+        so a small increment neither shuffles nor rewrites a large state.
+        """
+        if not self._progress.is_finished(self.number - 1):
             return None
-        schemas = (self._previous / _FINISHED).read_json()
-        if name not in schemas:
-            raise ValueError(
-                f"this output was started with other settings: it has the state {sorted(schemas)}, "
-                f"not {name!r}"
-            )
-        reader = self._folder.spark.read.schema(StructType.fromJson(schemas[name]))
-        return reader.parquet((self._previous / name).path)
-
-    def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` together with the rows carried under `name`."""
-        carried = self.carried(name)
+        record = (self._progress.folder_of(self.number - 1) / _FINISHED).read_json()
+        if name not in record["schemas"]:
+            known = sorted(record["schemas"])
+            raise ValueError(f"the job was started with other settings: {name} is not in {known}")
+
+        def read(table: Location) -> DataFrame:
+            schema = StructType.fromJson(record["schemas"][name])
+            return table.spark.read.schema(schema).parquet(table.path)
+
+        older_number = record["idle_in"].get(name, self.number - 1)
+        older, newer = read(self._table(older_number, name, all_keys=True)), None
+        if name in record["idle_in"]:
+            newer = read(self._table(self.number - 1, name, all_keys=False))
+        wanted = None if active is None else _active_part(older, newer, active)
+        if wanted is not None:
+            older, self.idle_in[name] = wanted, older_number
+        return older if newer is None else _overlaid(older, newer, active.columns)
+
+    def with_carried(
+        self, name: str, rows: DataFrame, active: DataFrame | None = None
+    ) -> DataFrame:
+        """`rows` together with the rows that `carried` returns."""
+        carried = self.carried(name, active)
         return rows if carried is None else rows.unionByName(carried)
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Leave `rows` for the next increment."""
-        self.state_schemas[name] = rows.schema.jsonValue()
-        if not (self._folder / name).exists():
-            self._start((self._folder / name).write_whole, rows.write.parquet)
+        """Leave `rows` for the next increment, in place of those that `carried` returned."""
+        self.schemas[name] = rows.schema.jsonValue()
+        table = self._table(self.number, name, all_keys=name not in self.idle_in)
+        if not table.exists():
+            self._start(table.write_whole, rows.write.parquet)
 
     def append(self, table: AppendTable, rows: DataFrame) -> None:
         self._start(table.append, rows, self.number)
@@ -72,8 +98,25 @@ class Increment:
         """Cache rows that feed several writes, until the increment ends."""
         return self._cleanup.enter_context(cached(rows))
 
+    def _table(self, number: int, name: str, all_keys: bool) -> Location:
+        return self._progress.folder_of(number) / (name if all_keys else f"{name}-active")
 
-Step = Callable[..., None]
+
+def _active_part(older: DataFrame, newer: DataFrame | None, active: DataFrame) -> DataFrame | None:
+    """The older state's rows for the active keys; None if it is better to take all of it."""
+    active_bytes = sum(estimated_bytes(rows) for rows in (active, newer) if rows is not None)
+    if estimated_bytes(older) < max(MIN_IDLE_BYTES, MIN_IDLE_RATIO * active_bytes):
+        return None
+    hashes = active.select(F.xxhash64(*active.columns).alias("_hash")).distinct()
+    if hashes.count() <= MAX_BROADCAST_KEYS:
+        hashes = F.broadcast(hashes)
+    return stored(older.join(hashes, F.xxhash64(*active.columns) == F.col("_hash"), "left_semi"))
+
+
+def _overlaid(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's newer rows if it has any, else its older ones. Equal hashes move together."""
+    hashes = newer.select(F.xxhash64(*key).alias("_hash"))
+    return older.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_anti").unionByName(newer)
 
 
 class Progress:
@@ -81,7 +124,10 @@ class Progress:
 
     def __init__(self, spark: SparkSession, output: str):
         self.folder = Location(spark, output) / "_progress"
-        self._last_made: Location | None = None
+        self._made: set[int] = set()
+
+    def folder_of(self, number: int) -> Location:
+        return self.folder / f"{_PREFIX}{number:09d}"
 
     def latest(self) -> int | None:
         """The number of the last increment that was started."""
@@ -91,11 +137,11 @@ class Progress:
         return None
 
     def is_finished(self, number: int) -> bool:
-        return (self._of(number) / _FINISHED).exists()
+        return (self.folder_of(number) / _FINISHED).exists()
 
     def reached(self, number: int) -> Reached:
         """How far the input is taken in by the end of an increment; empty if it never started."""
-        record = self._of(number) / _STARTED
+        record = self.folder_of(number) / _STARTED
         return record.read_json() if record.exists() else {}
 
     @contextmanager
@@ -103,26 +149,25 @@ class Progress:
         """Run an increment, which counts as finished once the block ends without an error.
 
         Jobs count from 1. Number 0 is for a backfill that precedes them. A job that keeps running
-        drops the state that it wrote itself as soon as newer state is complete.
+        drops the increments that it made itself as soon as their state is no longer needed.
         """
-        folder, spark = self._of(number), self.folder.spark
-        previous = self._of(number - 1) if self.is_finished(number - 1) else None
-        if number > 1 and previous is None:
-            raise FileNotFoundError(f"the state in {self._of(number - 1).path} is missing")
-        is_new = not folder.exists()
+        folder, spark = self.folder_of(number), self.folder.spark
+        if number > 1 and not self.is_finished(number - 1):
+            raise FileNotFoundError(f"the state in {self.folder_of(number - 1).path} is missing")
+        if not folder.exists():
+            self._made.add(number)
         if not (folder / _STARTED).exists():
             (folder / _STARTED).write_json(reached)
         elif self.reached(number) != reached:
             raise ValueError(f"increment {number} was started up to {self.reached(number)}")
 
         with scratch_scope(spark), ExitStack() as cleanup, side_by_side(spark) as start:
-            increment = Increment(number, folder, previous, cleanup, start)
+            increment = Increment(number, self, cleanup, start)
             yield increment
-        (folder / _FINISHED).write_json(increment.state_schemas)
-
-        if self._last_made is not None:
-            self._last_made.discard()
-        self._last_made = folder if is_new else None
+        (folder / _FINISHED).write_json(
+            {"schemas": increment.schemas, "idle_in": increment.idle_in}
+        )
 
-    def _of(self, number: int) -> Location:
-        return self.folder / f"{_PREFIX}{number:09d}"
+        for outdated in self._made - {number, *increment.idle_in.values()}:
+            self.folder_of(outdated).discard()
+            self._made.remove(outdated)

@@ -39,8 +39,8 @@ def sell_context_job(
     table = AppendTable(spark, f"{output}/results", schema)
 
     def step(increment: Increment, ticks: DataFrame, buys: DataFrame, sells: DataFrame) -> None:
-        ticks = resume_latest(increment, "latest-ticks", ticks, "symbol", "seq")
-        buys = resume_latest(increment, "latest-buys", buys, "symbol", "seq")
+        ticks = resume_latest(increment, "latest-ticks", ticks, sells, "symbol", "seq")
+        buys = resume_latest(increment, "latest-buys", buys, sells, "symbol", "seq")
         increment.append(table, sells_above_last_buy(ticks, buys, sells))
 
     inputs = {

@@ -152,7 +152,7 @@ def reordered_orders_job(
 
     def step(increment: Increment, ticks: DataFrame) -> None:
         # The tick that set a symbol's clock is always still waiting, so it carries the clock.
-        arrivals = by_symbol(increment.with_carried("waiting", ticks), "ts")
+        arrivals = by_symbol(increment.with_carried("waiting", ticks, ticks.select("symbol")), "ts")
         clocks = {"on_arrival": highest("ts"), "now": highest("ts").of_whole_key()}
         clocked = increment.cache(running(arrivals, clocks))
         due = F.col("ts") + seconds(wait_seconds)

@@ -24,7 +24,8 @@ def resume_frame(increment: Increment, name: str, events: Sequences, before: int
     """
     kept = max(before, 1)
     state = f"{name}-last-{before}"
-    frame = events.frame(before=kept, after=kept, history=increment.carried(state))
+    history = increment.carried(state, events.rows.select(*events.key))
+    frame = events.frame(before=kept, after=kept, history=history)
     increment.cache(frame.rows)
     increment.carry(state, frame.tail(kept))
     # Later rows have not arrived yet, so nothing may look ahead.
@@ -32,12 +33,13 @@ def resume_frame(increment: Increment, name: str, events: Sequences, before: int
 
 
 def resume_latest(
-    increment: Increment, name: str, rows: DataFrame, key: Names, order: Names
+    increment: Increment, name: str, side: DataFrame, triggers: DataFrame, key: Names, order: Names
 ) -> DataFrame:
-    """The new rows with each key's latest earlier row: all that an as-of join needs of a side."""
-    rows = increment.with_carried(name, rows)
-    increment.carry(name, latest_rows(rows, key, order))
-    return rows
+    """A side's new rows with its latest earlier row per key: all that an as-of join needs."""
+    active = union_all(rows.select(*as_names(key)) for rows in (side, triggers))
+    side = increment.with_carried(name, side, active)
+    increment.carry(name, latest_rows(side, key, order))
+    return side
 
 
 def resume_totals(
@@ -52,7 +54,8 @@ def resume_totals(
 
     The state is one row of totals per key.
     """
-    rows, opening = rows.withColumn("_is_new", F.lit(True)), increment.carried(name)
+    opening = increment.carried(name, rows.select(*as_names(key)))
+    rows = rows.withColumn("_is_new", F.lit(True))
     if opening is not None:
         rows = union_all([rows, opening.withColumn("_is_new", F.lit(False))])
     events = Sequences.of(rows, key, ["_is_new", *as_names(order)])
