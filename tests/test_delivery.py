@@ -12,9 +12,8 @@ from tests.market import SIX_PRICES
 from tests.support import assert_rows, deliver, frame, run_sql, tuples
 from tickloom.functions.number_text import with_number_text
 from tickloom.plans import delivery
-from tickloom.plans.delivery_sql import rule_results
+from tickloom.plans.delivery_sql import RULE_RESULTS
 from tickloom.plans.signals_sql import JOIN_ORDERS
-from tickloom.plans.ticks_sql import ALL_TICKS
 from tickloom.sinks import topics
 from tickloom.sinks.formats import LOSSLESS_FORMATS
 from tickloom.sources.tables import BUY_ORDERS, PRICE, PRICE_TICKS, SUBSCRIPTIONS
@@ -58,7 +57,7 @@ def test_envelopes_parse_back_to_the_results(spark, data_dir):
         assert set(fields) == {"symbol", "price"} | ({"amount"} if topic == "Buy" else set())
         price = None if fields["price"] is None else float(fields["price"])
         unpacked.append((topic, seq, fields["symbol"], price, fields.get("amount")))
-    assert_rows(unpacked, tuples(run_sql(data_dir, f"FROM {rule_results(ALL_TICKS)}")))
+    assert_rows(unpacked, tuples(run_sql(data_dir, RULE_RESULTS)))
 
 
 def test_numbers_have_the_fewest_digits(spark):

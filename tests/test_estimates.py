@@ -9,10 +9,11 @@ import pytest
 from tests.support import assert_rows, deliver, frame, run_sql, tuples
 from tickloom.operators.frequent import frequent_keys, update_counters
 from tickloom.plans import reports
-from tickloom.plans.ticks_sql import USABLE_TICKS, windows
+from tickloom.plans.reports_sql import SIGNALLING_SYMBOLS, SORTED_STRENGTHS
 from tickloom.sources.tables import PRICE_TICKS
 from tickloom.storage.scratch import stored
 from tickloom.streaming.landing import stream_approx_hot_symbols
+from tickloom.streaming.landing_sql import ROWS_PER_SYMBOL
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -21,11 +22,7 @@ def tables(request):
 
 
 def test_quantiles_have_nearly_the_right_rank(spark, tables):
-    sql = f"""
-        SELECT symbol, list_sort(list(mean / oldest))
-        FROM {windows(USABLE_TICKS)} WHERE n >= 4 GROUP BY symbol
-    """
-    strengths = dict(tuples(run_sql(tables, sql)))
+    strengths = dict(tuples(run_sql(tables, SORTED_STRENGTHS)))
     estimates = tuples(reports.approx_trend_quantiles(spark, tables))
     assert {row[:2] for row in estimates} == {
         (name, len(found)) for name, found in strengths.items()
@@ -38,14 +35,7 @@ def test_quantiles_have_nearly_the_right_rank(spark, tables):
 
 
 def test_distinct_symbols_are_within_five_percent(spark, tables):
-    sql = f"""
-        SELECT grain, start, count(*), count(DISTINCT symbol) FROM (
-            SELECT unnest(['hour', 'day', 'all']) AS grain, symbol,
-                   unnest([date_trunc('hour', ts), ts::DATE::TIMESTAMP, NULL]) AS start
-            FROM {windows(USABLE_TICKS)} WHERE signal AND ts IS NOT NULL
-        ) GROUP BY ALL
-    """
-    exact = {row[:3]: row[3] for row in tuples(run_sql(tables, sql))}
+    exact = {row[:3]: row[3] for row in tuples(run_sql(tables, SIGNALLING_SYMBOLS))}
     estimated = {
         row[:3]: row[3] for row in tuples(reports.approx_signalling_symbols(spark, tables))
     }
@@ -58,8 +48,7 @@ def test_the_overall_row_is_there_without_signals(spark, tmp_path):
 
 
 def test_hot_symbols(spark, tables):
-    sql = "SELECT symbol, count(*) FROM price_ticks WHERE symbol IS NOT NULL GROUP BY 1"
-    exact = dict(tuples(run_sql(tables, sql)))
+    exact = dict(tuples(run_sql(tables, ROWS_PER_SYMBOL)))
     total = sum(exact.values())
     reported = tuples(stream_approx_hot_symbols(spark, tables))
     assert {name for name, rows in exact.items() if rows >= 0.002 * total} <= {

@@ -5,22 +5,14 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, deliver, frame, run_sql, series, tuples
+from tests.support import assert_matches_sql, assert_rows, deliver, frame, run_sql, series, tuples
 from tickloom.learning import outcomes, regimes
+from tickloom.learning.outcomes_sql import LABELLED_SIGNALS
+from tickloom.learning.regimes_sql import BATCH_SIGNALS
 from tickloom.operators.ranks import split_value
 from tickloom.plans.ticks import by_symbol, usable_ticks
-from tickloom.plans.ticks_sql import BY_SYMBOL, USABLE_TICKS, windows
 from tickloom.sources.tables import PRICE_TICKS
 
-LABELLED_SIGNALS = f"""
-SELECT seq, symbol,
-       if(row_number() OVER (ORDER BY seq) <= 4 * count(*) OVER () // 5, 'train', 'test'), won
-FROM (
-    SELECT *, lead(price, 4) OVER w > price AS won
-    FROM {windows(USABLE_TICKS)} {BY_SYMBOL} QUALIFY signal AND won IS NOT NULL
-)
-"""
-
 
 def test_signals_folds_and_outcomes(spark, data_dir):
     scored = tuples(outcomes.signal_outcome_model(spark, data_dir))
@@ -65,12 +57,9 @@ def test_split_value(spark, share):
 
 def test_every_batch_gets_a_regime(spark, data_dir):
     labelled = regimes.trend_regimes(spark, data_dir)
-    sql = f"""
-        SELECT seq, symbol, n // 4 - 1, mean, signal, 1e0
-        FROM {windows(USABLE_TICKS)} WHERE n % 4 = 0
-    """
-    columns = "seq", "symbol", "batch_no", "mean_price", "signal", "p_falling + p_calm + p_rising"
-    assert_rows(labelled.selectExpr(*columns), tuples(run_sql(data_dir, sql)))
+    batches = labelled.select("seq", "symbol", "batch_no", "mean_price", "signal")
+    assert_matches_sql(batches, data_dir, BATCH_SIGNALS)
+    assert labelled.where("abs(p_falling + p_calm + p_rising - 1) > 1e-12").isEmpty()
 
 
 def test_planted_regimes_are_recovered(spark, tmp_path):

@@ -9,7 +9,7 @@ from tests.market import SIX_PRICES
 from tests.support import assert_rows, deliver, frame, run_sql, tuples
 from tickloom.cli import JOBS, build_parser, main
 from tickloom.plans import upkeep
-from tickloom.plans.ticks_sql import USABLE_TICKS, windows
+from tickloom.plans.upkeep_sql import RESTATED_SIGNALS
 from tickloom.sources.tables import BUY, PRICE, PRICE_TICKS, STORED_PRICES
 from tickloom.storage.scratch import shared_folder, stored
 from tickloom.storage.tables import SnapshotTable
@@ -65,10 +65,7 @@ def test_upserts_in_any_order_or_twice_give_the_same_table(spark, tmp_path):
 
 def test_corrections_leave_exactly_the_restated_signals(spark, awkward_dir, tmp_path):
     corrections = upkeep.restate_signals(spark, PRICE_TICKS.path_in(awkward_dir), str(tmp_path))
-    in_time_order = windows(f"(FROM {USABLE_TICKS} WHERE ts IS NOT NULL)", order="ts, seq")
-    restated = tuples(
-        run_sql(awkward_dir, f"SELECT seq, symbol, price FROM {in_time_order} WHERE signal")
-    )
+    restated = tuples(run_sql(awkward_dir, RESTATED_SIGNALS))
     signals = SnapshotTable(spark, f"{tmp_path}/signals", PRICE).read()
     assert_rows(signals, restated)
     assert_rows(upkeep.apply_corrections(signals, corrections), restated)

@@ -118,7 +118,7 @@ class ExponentialAverages:
     def summarise(self, values: np.ndarray) -> bytes:
         weights = np.array(self.weights)
         ages = np.arange(len(values))[::-1, None]
-        added = weights * (values @ (1 - weights) ** ages)
+        added = values @ (weights * (1 - weights) ** ages)
         kept = (1 - weights) ** len(values)
         return np.stack([np.full_like(weights, values[0]), kept, added]).tobytes()
 

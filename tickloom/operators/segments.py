@@ -137,6 +137,7 @@ def _cut(rows: DataFrame, whole: Segments, key_rows: float, segment_rows: float)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
         .where(F.col("_drawn") >= key_rows // segment_rows)
         .withColumn("_cut_hash", _key_hash(key))
+        # Should two large keys share a hash, one of them stays whole.
         .dropDuplicates(["_cut_hash"])
         .withColumnsRenamed({name: f"_key_{name}" for name in key})
     )

@@ -22,6 +22,7 @@ from tickloom.operators.segments import SEGMENT, Segments, find_segments
 from tickloom.storage.scratch import stored
 
 POSITION = "position"
+# The most lags in one window pass.
 MAX_OFFSETS = 16
 
 # Set only on rows that are present as context: their position is already known.

@@ -17,6 +17,8 @@ def rule_results(ticks: str) -> str:
     )"""
 
 
+RULE_RESULTS = f"SELECT * FROM {rule_results(ALL_TICKS)}"
+
 _FEED_PRICES = f"(SELECT seq, symbol, price FROM ({TYPED_MESSAGES}) WHERE target = 'Price')"
 
 FEED_DELIVERIES = f"""

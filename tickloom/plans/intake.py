@@ -11,7 +11,7 @@ from tickloom.sources.lines import OK, parse_price_lines
 from tickloom.sources.messages import REJECTED, accepted, decode_messages, rejected
 from tickloom.sources.tables import BUS_MESSAGES, EVENT_FIELDS, EVENT_TYPES, PRICE, TICKER_LINES
 from tickloom.storage.scratch import cached, scratch_path
-from tickloom.storage.tables import SnapshotTable
+from tickloom.storage.tables import SnapshotTable, write_together
 
 REFUSED_LINE = "seq BIGINT, file_name STRING, line STRING, status STRING"
 
@@ -23,8 +23,10 @@ def load_ticker_lines(
     prices = SnapshotTable(spark, f"{output}/Price", f"{PRICE}, file_name STRING")
     quarantine = SnapshotTable(spark, f"{output}/quarantine", REFUSED_LINE)
     with cached(parse_price_lines(TICKER_LINES.read(spark, lines))) as parsed:
-        loaded = prices.write(parsed.where(F.col("status") == OK))
-        refused = quarantine.write(parsed.where(F.col("status") != OK))
+        fits = F.col("status") == OK
+        loaded, refused = write_together(
+            (prices, parsed.where(fits)), (quarantine, parsed.where(~fits))
+        )
     loaded.drop("file_name").createOrReplaceTempView(view)
     outcomes = union_all([loaded.withColumn("status", F.lit(OK)), refused])
     return outcomes.select("seq", "file_name", "status", "symbol", "price")
@@ -32,14 +34,12 @@ def load_ticker_lines(
 
 def split_feed(spark: SparkSession, messages: str, output: str) -> DataFrame:
     """Write each distinct message to the table of its type, or with a reason to `rejects`."""
-    written = {}
+    schemas = {**EVENT_TYPES, "rejects": REJECTED}
+    tables = [SnapshotTable(spark, f"{output}/{name}", schema) for name, schema in schemas.items()]
     with cached(decode_messages(BUS_MESSAGES.read(spark, messages).distinct())) as decoded:
-        for name, schema in EVENT_TYPES.items():
-            table = SnapshotTable(spark, f"{output}/{name}", schema)
-            written[name] = table.write(accepted(decoded, name))
-        rejects = SnapshotTable(spark, f"{output}/rejects", REJECTED)
-        written["rejects"] = rejects.write(rejected(decoded))
-    outcomes = union_all(rows.withColumn("target", F.lit(name)) for name, rows in written.items())
+        parts = [*(accepted(decoded, name) for name in EVENT_TYPES), rejected(decoded)]
+        written = zip(schemas, write_together(*zip(tables, parts)))
+    outcomes = union_all(rows.withColumn("target", F.lit(name)) for name, rows in written)
     return outcomes.select("seq", "target", "reason", "symbol", "price", "amount")
 
 

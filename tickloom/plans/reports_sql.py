@@ -1,4 +1,4 @@
-"""The exact reports, stated in DuckDB SQL."""
+"""The reports, stated in DuckDB SQL."""
 
 from tickloom.plans.ticks_sql import BY_SYMBOL, USABLE_TICKS, windows
 
@@ -28,3 +28,19 @@ SELECT symbol, count(*) AS ticks, sum(copies - 1)::BIGINT AS repeats,
        greatest(max(delay), 0) AS max_late_micros, count(*) % 4 AS pending_ticks
 FROM ticks GROUP BY symbol
 """
+
+# The exact values behind the two approximate reports.
+
+SORTED_STRENGTHS = f"""
+SELECT symbol, list_sort(list(mean / oldest)) AS strengths
+FROM {windows(USABLE_TICKS)} WHERE n >= 4 GROUP BY symbol
+"""
+
+SIGNALLING_SYMBOLS = f"""
+SELECT grain, period_start, count(*) AS signals, count(DISTINCT symbol) AS symbols
+FROM (
+    SELECT unnest(['hour', 'day', 'all']) AS grain, symbol,
+           unnest([date_trunc('hour', ts), ts::DATE::TIMESTAMP, NULL]) AS period_start
+    FROM {windows(USABLE_TICKS)} WHERE signal AND ts IS NOT NULL
+) GROUP BY ALL
+"""

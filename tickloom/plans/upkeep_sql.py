@@ -18,12 +18,14 @@ FROM compared
 
 _TIMED_TICKS = f"(SELECT * FROM {USABLE_TICKS} WHERE ts IS NOT NULL)"
 
+RESTATED_SIGNALS = f"""
+SELECT seq, symbol, price FROM {windows(_TIMED_TICKS, order="ts, seq")} WHERE signal
+"""
+
 SIGNAL_CORRECTIONS = f"""
 WITH original AS (
     SELECT seq, symbol, price FROM {windows(USABLE_TICKS)} WHERE signal
-), restated AS (
-    SELECT seq, symbol, price FROM {windows(_TIMED_TICKS, order="ts, seq")} WHERE signal
-)
+), restated AS ({RESTATED_SIGNALS})
 SELECT *, 'withdrawn' AS correction FROM (FROM original EXCEPT FROM restated)
 UNION ALL SELECT *, 'added' FROM (FROM restated EXCEPT FROM original)
 """

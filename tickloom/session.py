@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Every lag is a generated class. With room for them, each micro-batch reuses compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes wide window plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

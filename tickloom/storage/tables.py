@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.operators.conform import conform, no_rows
+from tickloom.session import side_by_side
 from tickloom.storage.folders import Location
 
 VERSION_PREFIX = "version-"
@@ -78,6 +79,14 @@ class SnapshotTable(Versions):
         return reader.load(version.path, self.file_format.name).drop(*self.hidden)
 
 
+def write_together(*writes: tuple[SnapshotTable, DataFrame]) -> list[DataFrame]:
+    """Write several tables side by side, and return their rows as written."""
+    with side_by_side(writes[0][0].spark) as start:
+        for table, rows in writes:
+            start(table.write, rows)
+    return [table.read() for table, _ in writes]
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A partitioned Parquet table that grows by numbered increments, each exactly once.

@@ -1,3 +1,5 @@
 """The landed price feed, stated in DuckDB SQL."""
 
 LANDED_TICKS = "SELECT DISTINCT seq, symbol, price, ts, ts::DATE AS trade_date FROM price_ticks"
+
+ROWS_PER_SYMBOL = "SELECT symbol, count(*) FROM price_ticks WHERE symbol IS NOT NULL GROUP BY ALL"
