@@ -81,6 +81,17 @@ def test_the_order_log_is_plain_text(spark, tmp_path):
     assert "".join(file.read_text() for file in files) == "Buyer got a new order: 1000 BP @ $7.67\n"
 
 
+def test_the_debugger_sees_everything_but_the_order(spark, tmp_path):
+    deliver(tmp_path, PRICE_TICKS, [*SIX_PRICES, (7, None, math.nan), (7, None, math.nan)])
+    expected = [
+        *[(seq, f'Got a Feed: {{"symbol":"{s}","price":{p}}}') for seq, s, p in SIX_PRICES],
+        (7, 'Got a Feed: {"symbol":null,"price":"NaN"}'),
+        (6, 'Got a Delayed: {"symbol":"BP","price":7.61}'),
+        (6, 'Got a Averages: {"symbol":"BP","price":7.645}'),
+    ]
+    assert_rows(delivery.debug_log(spark, tmp_path).drop("topic"), expected)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_subscribers_get_a_folder_per_topic(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(topics, "MAX_BROADCAST_ROUTE_BYTES", broadcast_bytes)

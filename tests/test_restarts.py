@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
+from time import sleep
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tickloom.plans.signals_sql import CHUNK_ORDERS
 from tickloom.sources.tables import (
     BUS_MESSAGES,
     BUY_ORDERS,
+    MAX_BATCH_BYTES_SETTING,
     PRICE_TICKS,
     SELL_ORDERS,
     SUBSCRIPTIONS,
@@ -117,6 +119,19 @@ def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job,
     assert rewritten and spark.read.parquet(rewritten[0]).where("symbol = 'D'").isEmpty()
 
 
+def test_a_backlog_can_be_divided_into_micro_batches(spark, tmp_path):
+    for start in (0, 5, 10):
+        feed = deliver(tmp_path, PRICE_TICKS, RISING[start : start + 5])
+        sleep(0.02)
+    spark.conf.set(MAX_BATCH_BYTES_SETTING, "1")
+    try:
+        job = signals.chunk_orders_job(spark, feed, f"{tmp_path}/out")
+    finally:
+        spark.conf.unset(MAX_BATCH_BYTES_SETTING)
+    job.drain()
+    assert_rows(job.results.read_increments().select("seq", "increment"), [(4, 1), (8, 2), (12, 3)])
+
+
 def test_a_single_file_can_be_streamed(spark, sample_dir, tmp_path):
     job = signals.chunk_orders_job(spark, PRICE_TICKS.path_in(sample_dir), str(tmp_path))
     assert_matches_sql(job.drain(), sample_dir, CHUNK_ORDERS)

@@ -41,8 +41,10 @@ from tickloom.storage.tables import SnapshotTable
 # The standard wiring: orders go to the buyer, and all working results to the debugger.
 LISTENERS = {"Buy": "buyer", "Feed": "debugger", "Delayed": "debugger", "Averages": "debugger"}
 
-# The buyer's line of text, filled with an order's amount, symbol and price.
+# Lines of text: the buyer's, with an order's amount, symbol and price, and the debugger's, with a
+# result's topic and fields.
 ORDER_MESSAGE = "Buyer got a new order: %s %s @ $%s"
+DEBUG_MESSAGE = "Got a %s: %s"
 
 
 def trade_stored_feed(
@@ -137,6 +139,13 @@ def order_messages(orders: DataFrame) -> DataFrame:
     return with_number_text(orders, "price", "price_text").select("seq", message)
 
 
+def debug_messages(log: DataFrame) -> DataFrame:
+    """The debugger's line of text for each envelope on one of its topics."""
+    topics = [topic for topic, listener in LISTENERS.items() if listener == "debugger"]
+    message = F.format_string(DEBUG_MESSAGE, "topic", "payload").alias("message")
+    return log.where(F.col("topic").isin(topics)).select("topic", "seq", message)
+
+
 def write_order_log(
     spark: SparkSession,
     ticks: str,
@@ -184,3 +193,8 @@ def merge_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyer's line of text for each order of the trend rule."""
     return write_order_log(spark, PRICE_TICKS.path_in(data_dir), scratch_path(spark, "order-log"))
+
+
+def debug_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debugger's line of text for each price, delayed price and average in the topic log."""
+    return debug_messages(topic_envelope(spark, data_dir))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.storage.folders import Location
 
+# Divides a backlog into micro-batches. Files are taken oldest first, which must be seq order.
+MAX_BATCH_BYTES_SETTING = "spark.tickloom.maxBytesPerTrigger"
+
 # The event types. `seq` is an event's arrival number, which is the order that rules go by.
 PRICE = "seq BIGINT, symbol STRING, price DOUBLE"
 BUY = f"{PRICE}, amount BIGINT"
@@ -35,6 +38,8 @@ class Table:
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the files at `path` as they arrive."""
         reader = spark.readStream.schema(self.schema)
+        if limit := spark.conf.get(MAX_BATCH_BYTES_SETTING, None):
+            reader = reader.option("maxBytesPerTrigger", limit)
         source = Location(spark, path)
         if source.is_file():
             return reader.option("pathGlobFilter", source.name).parquet(source.parent.path)

@@ -23,17 +23,18 @@ def ingest_job(spark: SparkSession, ticks: str, output: str) -> StreamJob:
     """Land an at-least-once price feed exactly once, in a table divided by trade date.
 
     The table itself is the record of what has been seen, so a copy is recognised however late it
-    comes. Only the row groups within the micro-batch's seq range are read for that.
+    comes. Only the micro-batch's range of dates and of seq is read for that.
     """
     schema = f"{PRICE_TICKS.schema}, trade_date DATE"
     table = AppendTable(spark, f"{output}/results", schema, partition_by=["trade_date"])
 
     def step(increment: Increment, ticks: DataFrame) -> None:
-        low, high = ticks.agg(F.min("seq"), F.max("seq")).first()
-        earlier = table.read_increments().where(F.col(INCREMENT) < increment.number)
-        landed = earlier.where(F.col("seq").between(F.lit(low), F.lit(high))).select("seq")
-        new = ticks.dropDuplicates(["seq"]).join(landed, "seq", "left_anti")
-        increment.append(table, new.withColumn("trade_date", F.col("ts").cast("date")))
+        dated = ticks.withColumn("trade_date", F.col("ts").cast("date"))
+        seq, day = F.col("seq"), F.unix_date("trade_date")
+        ends = dated.agg(F.min(seq), F.max(seq), F.min(day), F.max(day)).first()
+        in_range = seq.between(*ends[:2]) & (day.isNull() | day.between(*ends[2:]))
+        landed = table.read_increments().where(in_range & (F.col(INCREMENT) < increment.number))
+        increment.append(table, dated.dropDuplicates(["seq"]).join(landed, "seq", "left_anti"))
 
     inputs = {"ticks": PRICE_TICKS.stream(spark, ticks)}
     return StreamJob(inputs, output, step, table, in_seq_order=False)
