@@ -9,7 +9,7 @@ labels its rows the same way. The sample only affects balance; any cuts give the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import Names, all_of, as_names, sort_value
 from tickloom.session import estimated_bytes
+from tickloom.storage.scratch import cached
 
 SEGMENT = "_segment"
 
@@ -31,9 +32,11 @@ MIN_ROWS = 250_000
 BYTES_PER_ROW = 24
 # Bounds everything that is collected or broadcast with one entry per segment.
 MAX_CUTS = 500_000
+# Sampled rows for the smallest key worth splitting, and at most for each segment.
+SAMPLES_PER_KEY = 128
 SAMPLES_PER_SEGMENT = 32
+# Segments are hashed to tasks, so it takes several for each task to even out the load.
 SEGMENTS_PER_TASK = 16
-SAMPLE_SEED = 17
 
 
 @dataclass(frozen=True)
@@ -100,42 +103,44 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
     if estimated_bytes(rows.select(*whole.key, *whole.order)) <= min_rows * BYTES_PER_ROW:
         return whole
 
-    total, largest = _estimate_sizes(rows, whole.key, _sample_rate(min_rows / 4))
-    fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
-    smallest_segment = max(1.0, 1.1 * total / MAX_CUTS)
-    allowed = max(min(fair_share, max_rows), min_rows, 2 * smallest_segment)
-    if largest <= allowed:
-        return whole
-    return _cut(rows, whole, allowed / 2, max(allowed / SEGMENTS_PER_TASK, smallest_segment))
+    rate = min(1.0, SAMPLES_PER_KEY / min_rows)
+    places = rows.select(*whole.key, sort_value(whole.order).alias("_cut"))
+    with cached(places.sample(rate, seed=1)) as sample:
+        total, largest = (count / rate for count in _top_counts(sample, whole.key))
+        fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
+        smallest_segment = max(1.0, 1.1 * total / MAX_CUTS)
+        allowed = max(min(fair_share, max_rows), min_rows, 2 * smallest_segment)
+        if largest <= allowed:
+            return whole
+        segment_rows = max(allowed / SEGMENTS_PER_TASK, smallest_segment)
+        return _cut(sample, whole, segment_rows * rate, min_cuts=allowed / 2 // segment_rows)
 
 
 def _key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key, *[F.isnull(name) for name in key[1:]])
 
 
-def _sample_rate(segment_rows: float) -> float:
-    return min(1.0, SAMPLES_PER_SEGMENT / segment_rows)
-
-
-def _estimate_sizes(rows: DataFrame, key: tuple[str, ...], rate: float) -> tuple[float, float]:
+def _top_counts(sample: DataFrame, key: tuple[str, ...]) -> tuple[int, int]:
     """The number of rows in all, and in the largest key: the top two counts of a rollup."""
-    sizes = rows.select(*key).sample(rate, SAMPLE_SEED).rollup(*key).agg(F.count("*").alias("_n"))
-    top = sizes.select("_n").orderBy(F.desc("_n")).take(2)
-    return (top[0][0] / rate, top[-1][0] / rate) if top else (0.0, 0.0)
+    top = sample.rollup(*key).agg(F.count("*").alias("_n")).orderBy(F.desc("_n")).take(2)
+    return (top[0]["_n"], top[-1]["_n"]) if top else (0, 0)
 
 
-def _cut(rows: DataFrame, whole: Segments, key_rows: float, segment_rows: float) -> Segments:
-    """Cut each key of at least `key_rows` at evenly spaced rows of its sample."""
-    key, order, rate = whole.key, whole.order, _sample_rate(segment_rows)
-    sample = rows.select(*key, sort_value(order).alias("_cut")).sample(rate, SAMPLE_SEED)
+def _cut(sample: DataFrame, whole: Segments, per_segment: float, min_cuts: float) -> Segments:
+    """Cut each key after every `per_segment` sampled rows, if that gives it `min_cuts` or more.
+
+    A large sample is thinned first, so that a key's share of it stays bounded.
+    """
+    key, stride = whole.key, min(round(per_segment), SAMPLES_PER_SEGMENT)
     rank = F.row_number().over(Window.partitionBy(*key).orderBy("_cut"))
     per_key = (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % round(segment_rows * rate) == 0)
+        sample.sample(min(1.0, stride / per_segment), seed=1 << 40)
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % stride == 0)
         .limit(MAX_CUTS)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
-        .where(F.col("_drawn") >= key_rows // segment_rows)
+        .where(F.col("_drawn") >= min_cuts)
         .withColumn("_cut_hash", _key_hash(key))
         # Should two large keys share a hash, one of them stays whole.
         .dropDuplicates(["_cut_hash"])
@@ -146,10 +151,9 @@ def _cut(rows: DataFrame, whole: Segments, key_rows: float, segment_rows: float)
     counts = cut_counts + 1
     table = table.append_column("_first_segment", pa.array(counts.cumsum() - counts + 1))
     schema = per_key.withColumn("_first_segment", F.lit(0).cast("long")).schema
-    return Segments(
-        key,
-        order,
-        cuts=rows.sparkSession.createDataFrame(table, schema),
+    return replace(
+        whole,
+        cuts=sample.sparkSession.createDataFrame(table, schema),
         counts=tuple(counts.tolist()),
         # The same cut drawn twice means that the copies of one row could fill a segment.
         has_heavy_copies=bool((table["_drawn"].to_numpy() > cut_counts).any()),

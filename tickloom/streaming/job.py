@@ -56,25 +56,27 @@ class StreamJob:
         if progress.is_finished(number):
             return
         before = progress.reached(number - 1)
+        # Without the cache, reading any one input would read the files of all.
         with cached(batch) if len(self.inputs) > 1 else nullcontext():
             spans = self._seq_spans(batch) if self.in_seq_order else {}
             highs = {name: max(high, before.get(name, high)) for name, (_, high) in spans.items()}
+            inputs = {
+                name: batch.where(F.col(_INPUT) == place).select(*stream.columns)
+                for place, (name, stream) in enumerate(self.inputs.items())
+            }
             with progress.increment(number, {**before, **highs}) as increment:
-                new_rows = {}
-                for place, (name, stream) in enumerate(self.inputs.items()):
-                    rows = batch.where(F.col(_INPUT) == place).select(*stream.columns)
-                    if name in spans and name in before and spans[name][0] <= before[name]:
-                        is_new = F.col("seq") > before[name]
-                        increment.append(self._redelivered(name), rows.where(~is_new))
-                        rows = rows.where(is_new)
-                    new_rows[name] = rows
-                self.step(increment, **new_rows)
+                for name, (low, _) in spans.items():
+                    if name in before and low <= before[name]:
+                        inputs[name] = self._only_new(increment, name, inputs[name], before[name])
+                self.step(increment, **inputs)
 
     def _seq_spans(self, batch: DataFrame) -> dict[str, tuple[int, int]]:
         """The lowest and highest seq of each input that has rows in the micro-batch."""
         spans = batch.groupBy(_INPUT).agg(F.min("seq"), F.max("seq")).collect()
         return {list(self.inputs)[place]: (low, high) for place, low, high in spans}
 
-    def _redelivered(self, name: str) -> AppendTable:
-        stream = self.inputs[name]
-        return AppendTable(stream.sparkSession, f"{self.output}/redelivered/{name}", stream.schema)
+    def _only_new(self, increment: Increment, name: str, rows: DataFrame, seq: int) -> DataFrame:
+        """Set the rows up to `seq` aside, and return the others."""
+        aside = AppendTable(rows.sparkSession, f"{self.output}/redelivered/{name}", rows.schema)
+        increment.append(aside, rows.where(F.col("seq") <= seq))
+        return rows.where(F.col("seq") > seq)
