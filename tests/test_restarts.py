@@ -23,6 +23,7 @@ from tickloom.sources.tables import (
 )
 from tickloom.storage.folders import Location
 from tickloom.streaming import delivery, increments, landing, orders, signals, tick_windows
+from tickloom.streaming.orders_sql import EXIT_ALERTS
 from tickloom.streaming.signals_sql import REORDERED_ORDERS, SIGNAL_CONFIDENCE
 
 RISING = series(map(float, range(1, 13)))
@@ -98,8 +99,9 @@ def test_a_running_job_picks_up_new_files_and_drops_its_old_state(spark, tmp_pat
         (signals.confidence_job, [PRICE_TICKS], SIGNAL_CONFIDENCE),
         (signals.reordered_orders_job, [PRICE_TICKS], REORDERED_ORDERS),
         (orders.sell_context_job, [PRICE_TICKS, BUY_ORDERS, SELL_ORDERS], SELLS_ABOVE_LAST_BUY),
+        (orders.exit_alerts_job, [BUY_ORDERS, PRICE_TICKS], EXIT_ALERTS),
     ],
-    ids=["confidence", "reordered", "sell_context"],
+    ids=["confidence", "reordered", "sell_context", "exit_alerts"],
 )
 def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job, tables, sql):
     monkeypatch.setattr(increments, "MIN_IDLE_RATIO", 0)

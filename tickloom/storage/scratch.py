@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.storage.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COALESCE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,8 +56,18 @@ def stored(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    """Cache `rows` for the actions inside the block. Lost partitions are recomputed.
+
+    By default Spark keeps every shuffle partition of a cached plan, so a small result would be
+    written as hundreds of tiny files. This cache lets adaptive execution merge them.
+    """
+    settings = rows.sparkSession.conf
+    previous = settings.get(COALESCE_CACHES_SETTING)
+    settings.set(COALESCE_CACHES_SETTING, "true")
+    try:
+        rows.persist()
+    finally:
+        settings.set(COALESCE_CACHES_SETTING, previous)
     try:
         yield rows
     finally:

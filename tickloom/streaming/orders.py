@@ -116,10 +116,14 @@ def exit_alerts_job(
     table = AppendTable(spark, f"{output}/results", schema)
 
     def step(increment: Increment, buys: DataFrame, ticks: DataFrame) -> None:
-        orders = increment.with_carried("waiting", buys)
+        active = union_all(rows.select("symbol") for rows in (buys, ticks))
+        held = increment.with_carried("waiting", buys, active)
+        orders = held.where(F.col("seq").isNotNull())
         watched = increment.cache(watch_orders(orders, ticks, take_profit, stop_loss))
         has_ended = F.col("exit_seq").isNotNull()
-        increment.carry("waiting", watched.where(~has_ended).select(*ORDER_FIELDS))
+        waiting = watched.where(~has_ended).select(*ORDER_FIELDS)
+        # A row without a seq keeps a symbol in the state when its last wait has ended.
+        increment.carry("waiting", union_all([waiting, held.select("symbol").distinct()]))
         increment.append(table, watched.where(has_ended))
 
     inputs = {
