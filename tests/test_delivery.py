@@ -15,8 +15,8 @@ from tickloom.plans import delivery
 from tickloom.plans.delivery_sql import RULE_RESULTS
 from tickloom.plans.signals_sql import JOIN_ORDERS
 from tickloom.sinks import topics
-from tickloom.sinks.formats import LOSSLESS_FORMATS
 from tickloom.sources.tables import BUY_ORDERS, PRICE, PRICE_TICKS, SUBSCRIPTIONS
+from tickloom.storage.formats import LOSSLESS_FORMATS
 from tickloom.storage.tables import SnapshotTable, Versions
 
 

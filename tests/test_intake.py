@@ -6,13 +6,16 @@ from random import Random
 
 import pytest
 
+from tests.market import SIX_PRICES
 from tests.support import assert_rows, deliver, frame, tuples
 from tickloom.functions.json_text import with_field_kinds
 from tickloom.plans.intake import load_ticker_lines, split_feed
+from tickloom.plans.signals import write_chunk_orders
 from tickloom.sources.lines import parse_price_lines
 from tickloom.sources.messages import accepted, decode_messages
 from tickloom.sources.tables import BUS_MESSAGES, TICKER_LINES
 from tickloom.storage.tables import Versions
+from tickloom.streaming.signals import chunk_orders_job
 
 VALUES = [
     *["0", "-0", "7", "7.0", "7e0", "1E+2", "-1.5e-3", "1e999", "1e-999", "0.1234567890123456789"],
@@ -149,3 +152,23 @@ def test_loaded_lines_can_be_read_by_name(spark, tmp_path):
     assert_rows(spark.table("LoadedPrice"), [(1, "A", 2.0), (2, "A", 2.0)])
     quarantine = Versions(spark, f"{tmp_path}/out/quarantine").current().path
     assert_rows(spark.read.parquet(quarantine), [(3, "f", "A;2", "field_count")])
+
+
+@pytest.mark.parametrize(
+    "name, header, record",
+    [
+        ("ticks.csv", "seq,symbol,price,ts\n", "%s,%s,%s,2025-03-09T02:30:00\n"),
+        ("ticks.jsonl", "", '{"seq": %s, "symbol": "%s", "price": %s}\n'),
+    ],
+    ids=["csv", "json"],
+)
+def test_jobs_read_text_formats_under_the_declared_schema(spark, tmp_path, name, header, record):
+    ticks, order = tmp_path / "in" / name, (6, "BP", 7.67, 1000)
+    ticks.parent.mkdir()
+    ticks.write_text(header + "".join(record % tick for tick in SIX_PRICES))
+    assert_rows(write_chunk_orders(spark, str(ticks), f"{tmp_path}/batch"), [order])
+    assert_rows(chunk_orders_job(spark, str(ticks), f"{tmp_path}/stream").drain(), [order])
+
+    ticks.write_text(header + record % (1, "BP", "cheap"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        write_chunk_orders(spark, str(ticks), f"{tmp_path}/batch")

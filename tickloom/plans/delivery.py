@@ -16,7 +16,6 @@ from tickloom.plans.trend_rule import (
     TrendRule,
     batch_averages,
 )
-from tickloom.sinks.formats import LOSSLESS_FORMATS, TEXT
 from tickloom.sinks.topics import (
     ENVELOPE,
     Routes,
@@ -35,8 +34,9 @@ from tickloom.sources.tables import (
     PRICE_TICKS,
     SUBSCRIPTIONS,
 )
+from tickloom.storage.formats import LOSSLESS_FORMATS, TEXT
 from tickloom.storage.scratch import cached, scratch_path
-from tickloom.storage.tables import SnapshotTable
+from tickloom.storage.tables import SnapshotTable, write_together
 
 # The standard wiring: orders go to the buyer, and all working results to the debugger.
 LISTENERS = {"Buy": "buyer", "Feed": "debugger", "Delayed": "debugger", "Averages": "debugger"}
@@ -105,12 +105,16 @@ def export_averages(
     spark: SparkSession, ticks: str, output: str, window_size: int = WINDOW_SIZE
 ) -> DataFrame:
     """Write the batch averages as Parquet, JSON lines and CSV, and read each back."""
-    copies = []
+    tables = [
+        SnapshotTable(spark, f"{output}/{form.name}", PRICE, file_format=form)
+        for form in LOSSLESS_FORMATS
+    ]
     with cached(batch_averages(by_symbol(PRICE_TICKS.read(spark, ticks)), window_size)) as averages:
-        for form in LOSSLESS_FORMATS:
-            table = SnapshotTable(spark, f"{output}/{form.name}", PRICE, file_format=form)
-            copies.append(table.write(averages).select(F.lit(form.name).alias("file_format"), "*"))
-    return union_all(copies)
+        copies = write_together(*[(table, averages) for table in tables])
+    return union_all(
+        rows.select(F.lit(form.name).alias("file_format"), "*")
+        for form, rows in zip(LOSSLESS_FORMATS, copies)
+    )
 
 
 def merge_buy_streams(

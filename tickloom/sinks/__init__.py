@@ -1 +1 @@
-"""Delivery of results to consumers: file formats, topics and subscribers."""
+"""Delivery of results to consumers, by topic and subscriber."""

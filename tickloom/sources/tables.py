@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.storage.folders import Location
+from tickloom.storage.formats import format_of
 
 # Divides a backlog into micro-batches. Files are taken oldest first, which must be seq order.
 MAX_BATCH_BYTES_SETTING = "spark.tickloom.maxBytesPerTrigger"
@@ -20,7 +21,7 @@ EVENT_TYPES = {"Price": PRICE, "Buy": BUY, "Sell": SELL}
 
 @dataclass(frozen=True)
 class Table:
-    """A named Parquet input, held in one file or in a folder of files."""
+    """A named input: a file or folder of Parquet, or of CSV or JSON lines if its name says so."""
 
     name: str
     schema: str
@@ -29,7 +30,8 @@ class Table:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(path)
+        form = format_of(path)
+        return spark.read.load(path, form.name, self.schema, **form.read_options)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table from a folder that holds it under its name."""
@@ -37,13 +39,14 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the files at `path` as they arrive."""
-        reader = spark.readStream.schema(self.schema)
+        form = format_of(path)
+        reader = spark.readStream.schema(self.schema).format(form.name).options(**form.read_options)
         if limit := spark.conf.get(MAX_BATCH_BYTES_SETTING, None):
             reader = reader.option("maxBytesPerTrigger", limit)
         source = Location(spark, path)
         if source.is_file():
-            return reader.option("pathGlobFilter", source.name).parquet(source.parent.path)
-        return reader.parquet(path)
+            return reader.option("pathGlobFilter", source.name).load(source.parent.path)
+        return reader.load(path)
 
 
 PRICE_TICKS = Table("price_ticks", f"{PRICE}, ts TIMESTAMP_NTZ")

@@ -1 +1 @@
-"""Folders and Parquet tables on the shared file system, written so that reruns are safe."""
+"""Folders, file formats and tables on the shared file system, where reruns are safe."""

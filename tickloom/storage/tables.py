@@ -7,8 +7,8 @@ a write and an interrupted job can simply be run again. Neither replaces existin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,23 +16,12 @@ from pyspark.sql.types import StructType
 from tickloom.operators.conform import conform, no_rows
 from tickloom.session import side_by_side
 from tickloom.storage.folders import Location
+from tickloom.storage.formats import PARQUET, FileFormat
 
 VERSION_PREFIX = "version-"
 INCREMENT = "increment"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format, with the options under which it is written and read."""
-
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 @dataclass(frozen=True)
 class Versions:
     """A folder of `version-N` subfolders, of which the newest counts."""
