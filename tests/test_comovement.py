@@ -21,6 +21,7 @@ def test_groups_in_the_sample_tables(spark, medium_dir):
 
 def test_groups_across_tiles_with_gaps_copies_and_constant_stretches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(correlation, "BLOCK", 4)
+    monkeypatch.setattr(correlation, "MIN_TILE_SERIES", 4)
     random, hours = np.random.default_rng(4), 80
     factors = random.normal(size=(4, hours))
     returns = [factors[n % 4] + random.normal(size=hours) * (n % 5) / 4 for n in range(60)]

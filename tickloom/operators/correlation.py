@@ -9,7 +9,7 @@ one group mate per linked series, so even a huge clique gives output linear in i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,10 @@ from tickloom.storage.scratch import stored
 
 # The most values in the dense matrix of one tile.
 MAX_TILE_CELLS = 2_000_000
-# The most series on each side of one matrix product.
-BLOCK = 512
+# A smaller tile is not worth a task.
+MIN_TILE_SERIES = 512
+# The series on each side of one matrix product: few enough to stay in the processor's cache.
+BLOCK = 96
 # The one-pass formula is not trusted this close to the threshold, or to a constant series.
 DOUBT = 1e-6
 
@@ -42,18 +44,25 @@ def correlation_links(
         .agg(F.collect_list(F.struct(slot, value)).alias("_points"))
         .where(F.size("_points") >= min_shared)
         .select(key, F.col("_points")[slot].alias("slots"), F.col("_points")[value].alias("values"))
+        .where(F.array_max("values") > F.array_min("values"))
     )
     tiles = _tile_count(series)
 
     def link(tile_pair: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         values, tile = _dense(table), table["tile"].to_numpy()
-        sides = [np.flatnonzero(tile == number.as_py()) for number in tile_pair]
+        low, high = (number.as_py() for number in tile_pair)
+        blocks = _blocks(values, np.flatnonzero(tile == low))
+        if low == high:
+            block_pairs = combinations_with_replacement(blocks, 2)
+        else:
+            block_pairs = product(blocks, _blocks(values, np.flatnonzero(tile == high)))
         links, mates = np.zeros(len(values), np.int64), np.arange(len(values))
-        for left, right in _block_pairs(*sides, same_tile=tile_pair[0] == tile_pair[1]):
-            linked = _linked(values[left], values[right], min_shared, threshold)
+        for left, right in block_pairs:
+            linked = _linked(left, right, min_shared, threshold)
             rows, columns = np.nonzero(np.triu(linked, 1) if left is right else linked)
-            np.add.at(links, np.concatenate([left[rows], right[columns]]), 1)
-            mates = merge_labels(mates, left[rows], right[columns])
+            ends = left.indexes[rows], right.indexes[columns]
+            np.add.at(links, np.concatenate(ends), 1)
+            mates = merge_labels(mates, *ends)
         result = pa.table({key: table[key], "links": links, "mate": table[key].take(mates)})
         return result.filter(links > 0)
 
@@ -75,7 +84,7 @@ def _tile_count(series: DataFrame) -> int:
     is_first = F.col("place") == 0
     keys, width = slots.agg(F.count_if(is_first), F.approx_count_distinct("slot")).first()
     cores = series.sparkSession.sparkContext.defaultParallelism
-    to_fill_cluster = min(2 * math.sqrt(cores), keys / BLOCK)
+    to_fill_cluster = min(2 * math.sqrt(cores), keys / MIN_TILE_SERIES)
     return max(1, math.ceil(keys * width / MAX_TILE_CELLS), math.ceil(to_fill_cluster))
 
 
@@ -88,36 +97,36 @@ def _dense(table: pa.Table) -> np.ndarray:
     return values
 
 
-def _block_pairs(
-    left: np.ndarray, right: np.ndarray, same_tile: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks that cover each pair of series once. A block paired with itself is one object."""
-    for start in range(0, len(left), BLOCK):
-        block = left[start : start + BLOCK]
-        if same_tile:
-            yield block, block
-        for other in range(start + BLOCK if same_tile else 0, len(right), BLOCK):
-            yield block, right[other : other + BLOCK]
-
-
-def _linked(left: np.ndarray, right: np.ndarray, min_shared: int, threshold: float) -> np.ndarray:
-    """Whether each row of `left` is linked to each row of `right`."""
-    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right)
-    x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
-    moves_x, moves_y = (np.nanmax(side, axis=1) > np.nanmin(side, axis=1) for side in (left, right))
-    shared = has_x @ has_y.T
-    eligible = (shared >= min_shared) & moves_x[:, None] & moves_y
-    sum_x, sum_y = x @ has_y.T, has_x @ y.T
-    squares_x, squares_y = (x * x) @ has_y.T, has_x @ (y * y).T
+class _Block:
+    """A few series, with the matrices whose products give the sums over any pair's shared slots."""
+
+    def __init__(self, values: np.ndarray, indexes: np.ndarray):
+        self.indexes, self.values = indexes, values[indexes]
+        self.present = 1.0 - np.isnan(self.values)
+        self.centred = np.nan_to_num(self.values - np.nanmean(self.values, axis=1, keepdims=True))
+        self.squares = self.centred**2
+
+
+def _blocks(values: np.ndarray, indexes: np.ndarray) -> list[_Block]:
+    starts = range(0, len(indexes), BLOCK)
+    return [_Block(values, indexes[start : start + BLOCK]) for start in starts]
+
+
+def _linked(x: _Block, y: _Block, min_shared: int, threshold: float) -> np.ndarray:
+    """Whether each series of `x` is linked to each series of `y`."""
+    shared = x.present @ y.present.T
+    sum_x, sum_y = x.centred @ y.present.T, x.present @ y.centred.T
+    squares_x, squares_y = x.squares @ y.present.T, x.present @ y.squares.T
     with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y.T - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        mean_x, mean_y = sum_x / shared, sum_y / shared
+        spread_x, spread_y = squares_x - sum_x * mean_x, squares_y - sum_y * mean_y
+        correlation = (x.centred @ y.centred.T - sum_x * mean_y) / np.sqrt(spread_x * spread_y)
     is_clear = (spread_x > DOUBT * squares_x) & (spread_y > DOUBT * squares_y)
     is_clear &= np.abs(correlation - threshold) > DOUBT
-    linked = eligible & is_clear & (correlation >= threshold)
-    doubtful = eligible & ~is_clear
+    linked = (shared >= min_shared) & is_clear & (correlation >= threshold)
+    doubtful = (shared >= min_shared) & ~is_clear
     for row in np.flatnonzero(doubtful.any(axis=1)):
-        linked[row, doubtful[row]] = _two_pass(left[row], right[doubtful[row]]) >= threshold
+        linked[row, doubtful[row]] = _two_pass(x.values[row], y.values[doubtful[row]]) >= threshold
     return linked
 
 
