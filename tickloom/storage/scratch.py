@@ -59,11 +59,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed.
 
     By default Spark keeps every shuffle partition of a cached plan, so a small result would be
-    written as hundreds of tiny files. This cache lets adaptive execution merge them.
+    written as hundreds of tiny files. Where there are more partitions than cores to keep busy, this
+    cache lets adaptive execution merge them.
     """
-    settings = rows.sparkSession.conf
+    settings, cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
     previous = settings.get(COALESCE_CACHES_SETTING)
-    settings.set(COALESCE_CACHES_SETTING, "true")
+    if int(settings.get("spark.sql.shuffle.partitions")) > cores:
+        settings.set(COALESCE_CACHES_SETTING, "true")
     try:
         rows.persist()
     finally:
