@@ -11,7 +11,7 @@ from tickloom.cli import JOBS, build_parser, main
 from tickloom.plans import upkeep
 from tickloom.plans.upkeep_sql import RESTATED_SIGNALS
 from tickloom.sources.tables import BUY, PRICE, PRICE_TICKS, STORED_PRICES
-from tickloom.storage.scratch import COALESCE_CACHES_SETTING, cached, shared_folder, stored
+from tickloom.storage.scratch import cached, shared_folder, stored
 from tickloom.storage.tables import SnapshotTable
 
 
@@ -81,7 +81,6 @@ def test_a_small_cached_result_is_not_written_as_many_files(spark):
     session.conf.set("spark.sql.shuffle.partitions", "2000")
     with cached(session.range(500).groupBy(F.expr("id % 300").alias("key")).count()) as counts:
         assert len(stored(counts).inputFiles()) == 1
-    assert session.conf.get(COALESCE_CACHES_SETTING) == "false"
 
 
 def test_a_cluster_gets_no_local_default_folder():

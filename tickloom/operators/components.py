@@ -1,7 +1,8 @@
 """Connected components of a graph, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Each pass merges every node into its neighbour with the lowest hash, which shrinks any graph by a
-constant factor, long chains and stars alike. Once few edges are left, one task finishes the job.
+Each pass merges every node into the node with the lowest hash that it reaches within one batch of
+edges. That shrinks any graph by a constant factor, long chains and stars alike, and much faster
+where related edges lie together. Passes go on until no edge is left.
 """
 
 from __future__ import annotations
@@ -11,30 +12,30 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.storage.scratch import stored
 
-MAX_LOCAL_EDGES = 1_000_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges `a`-`b`: each `node`, the `smallest` node of its component, and its `size`.
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
-    """For edges `a`-`b`: each `node`, the `smallest` node of its component, and its `size`."""
-    edges, labels = stored(edges.select("a", "b").distinct()), None
+    `edges` is read twice, so store it first if it is costly.
+    """
+    edges, labels = edges.select("a", "b"), None
     for attempt in count():
-        is_last = edges.count() <= max_local_edges
-        merged = stored(_label_in_one_task(edges) if is_last else _lowest_near(edges, attempt))
+        merged = stored(_lowest_reached(edges, attempt))
         labels = merged if labels is None else stored(_relabel(labels, "label", merged))
-        if is_last:
-            break
         contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
         edges = stored(contracted.where(F.col("a") != F.col("b")).distinct())
+        if edges.isEmpty():
+            break
     groups = labels.groupBy("label").agg(
         F.min("node").alias("smallest"), F.count("*").alias("size")
     )
-    return labels.join(groups, "label").drop("label")
+    # Between two stored tables, adaptive execution can split the join of a giant component.
+    return labels.join(stored(groups), "label").drop("label")
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -48,14 +49,24 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _lowest_near(edges: DataFrame, attempt: int) -> DataFrame:
-    """Label each node with whichever of itself and its neighbours has the lowest hash."""
-    rank_a, rank_b = (F.xxhash64(F.lit(attempt), end) for end in "ab")
-    lower = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
+def _lowest_reached(edges: DataFrame, attempt: int) -> DataFrame:
+    """Label each node with the lowest-ranked node that any batch of edges connects it to."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
+            order = np.argsort(ranks)
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).take(order).dictionary_encode()
+            nodes, places = ends.dictionary, np.empty_like(order)
+            places[order] = ends.indices.to_numpy()
+            labels = merge_labels(np.arange(len(nodes)), *np.split(places, 2))
+            yield pa.record_batch({"node": nodes, "label": nodes.take(labels)})
+
+    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(attempt), end) for end in "ab"})
     return (
-        edges.withColumn("node", F.explode(F.array("a", "b")))
+        ranked.mapInArrow(propose, edges.toDF("node", "label").schema)
         .groupBy("node")
-        .agg(F.min_by(lower, F.least(rank_a, rank_b)).alias("label"))
+        .agg(F.min_by("label", F.xxhash64(F.lit(attempt), "label")).alias("label"))
     )
 
 
@@ -63,15 +74,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renaming = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
     joined = rows.join(renaming, column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if gathered := list(batches):
-            table = pa.Table.from_batches(gathered)
-            nodes = pc.unique(pa.chunked_array(table["a"].chunks + table["b"].chunks))
-            left, right = (pc.index_in(table[end], nodes).to_numpy() for end in "ab")
-            labels = merge_labels(np.arange(len(nodes)), left, right)
-            yield pa.record_batch({"node": nodes, "label": nodes.take(labels)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "label").schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.storage.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-COALESCE_CACHES_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+MAX_BROADCAST_BYTES = 64 << 20
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
     return context.getCheckpointDir()
@@ -54,22 +54,24 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and drop the scratch tables that it made on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """Count a stored table whose rows take at most `row_bytes`, and broadcast it if it is small."""
+    return rows.hint("broadcast") if rows.count() * row_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the actions inside the block. Lost partitions are recomputed.
-
-    By default Spark keeps every shuffle partition of a cached plan, so a small result would be
-    written as hundreds of tiny files. Where there are more partitions than cores to keep busy, this
-    cache lets adaptive execution merge them.
-    """
-    settings, cores = rows.sparkSession.conf, rows.sparkSession.sparkContext.defaultParallelism
-    previous = settings.get(COALESCE_CACHES_SETTING)
-    if int(settings.get("spark.sql.shuffle.partitions")) > cores:
-        settings.set(COALESCE_CACHES_SETTING, "true")
-    try:
-        rows.persist()
-    finally:
-        settings.set(COALESCE_CACHES_SETTING, previous)
+    """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
+    rows.persist()
     try:
         yield rows
     finally:
