@@ -6,6 +6,7 @@ Zstandard raw-content dictionary; the smallest encoding wins, unless it wins too
 
 from __future__ import annotations
 
+import string
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -25,7 +26,13 @@ MIN_MARGIN = 0.02
 # A long text would soon serve as its own dictionary, so every window is compressed afresh.
 WINDOW_BYTES = 2048
 _EXCERPT_CHARS = 256
+_LEVEL = 5
 _LETTER = r"\p{L}"
+_FOLDED = bytes.maketrans(
+    (string.ascii_uppercase + string.whitespace).encode(),
+    (string.ascii_lowercase + " " * len(string.whitespace)).encode(),
+)
+_IGNORED = (string.digits + string.punctuation).encode()
 
 
 def fit_dictionaries(
@@ -63,7 +70,7 @@ def fit_dictionaries(
     )
     contents = defaultdict(bytearray)
     for language, _, excerpt in sorted(excerpts.collect()):
-        contents[language] += excerpt.encode() + b" "
+        contents[language] += _plain(excerpt.encode())[1:]
     return {language: bytes(content[:dictionary_bytes]) for language, content in contents.items()}
 
 
@@ -115,9 +122,14 @@ def _if_lettered(text: Column) -> Column:
     return F.when(text.rlike(_LETTER), text).otherwise("").cast("binary")
 
 
+def _plain(text: bytes) -> bytes:
+    """A text between spaces, without the ASCII case, digits and punctuation that languages share."""
+    return text and b" %b " % text.translate(_FOLDED, _IGNORED)
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        3,
+        _LEVEL,
         source_size=WINDOW_BYTES,
         dict_size=len(content),
         min_match=4,
@@ -133,12 +145,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """The bytes that each text takes with each compressor; none for an empty text."""
-    owners, windows = [], []
-    for place, text in enumerate(map(memoryview, texts.to_numpy(zero_copy_only=False))):
-        for start in range(0, len(text), WINDOW_BYTES):
-            owners.append(place)
-            windows.append(text[start : start + WINDOW_BYTES])
     sizes = np.zeros((len(texts), len(compressors)), np.int64)
-    for place, compressor in enumerate(compressors):
-        np.add.at(sizes[:, place], owners, list(map(len, map(compressor.compress, windows))))
+    for place, text in enumerate(texts):
+        plain = _plain(text.as_py())
+        windows = [plain[at : at + WINDOW_BYTES] for at in range(0, len(plain), WINDOW_BYTES)]
+        sizes[place] = [sum(map(len, map(each.compress, windows))) for each in compressors]
     return sizes
