@@ -27,6 +27,8 @@ _KEY_BITS = 32
 _PLACE_BITS = (SLICE_ROWS - 1).bit_length()
 _BUCKET_SHIFT = _KEY_BITS + _PLACE_BITS
 _OWNER_BYTES = 7
+# What one task sends to one bucket: 32-bit numbers, which are keys or counts, and their owners.
+_PACKED = "bucket INT, numbers BINARY, owners BINARY"
 
 
 def possible_partners(
@@ -46,11 +48,11 @@ def possible_partners(
 
     shared = (
         texts.select("text")
-        .mapInArrow(post, "bucket INT, keys BINARY, owners BINARY")
+        .mapInArrow(post, _PACKED)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(_count_shared, "owner BIGINT, shared BIGINT")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
+        .mapInArrow(lambda batches: _count_shared(batches, buckets), _PACKED)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(_sum_counts, "owner BIGINT, shared BIGINT")
     )
     owner = F.conv(F.hex(F.substring("digest", 1, _OWNER_BYTES)), 16, 10).cast("long")
     sets = items.select("digest", "size").distinct().withColumn("owner", owner)
@@ -113,7 +115,7 @@ def _postings(sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch(
         {
             "bucket": pa.array([owners[0] % buckets], pa.int32()),
-            "keys": pa.nulls(1, pa.binary()),
+            "numbers": pa.nulls(1, pa.binary()),
             "owners": [owners[np.sort(places[~single])].tobytes()],
         }
     )
@@ -123,7 +125,7 @@ def _postings(sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     yield _packed(singles >> _BUCKET_SHIFT, singles.astype(np.uint32), owners[places])
 
 
-def _packed(buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+def _packed(buckets: np.ndarray, numbers: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     starts = np.flatnonzero(run_starts(buckets))
 
     def blobs(values: np.ndarray) -> pa.Array:
@@ -131,27 +133,39 @@ def _packed(buckets: np.ndarray, keys: np.ndarray, owners: np.ndarray) -> pa.Rec
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
         return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
-    return pa.record_batch(
-        {"bucket": buckets[starts].astype(np.int32), "keys": blobs(keys), "owners": blobs(owners)}
-    )
+    bucket = buckets[starts].astype(np.int32)
+    return pa.record_batch({"bucket": bucket, "numbers": blobs(numbers), "owners": blobs(owners)})
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of one bucket's shingles each owner shares with another owner, at most."""
-    keys, owners, listed = bytearray(), bytearray(), bytearray()
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One bucket's numbers, their owners, and the owners that came without numbers."""
+    numbers, owners, listed = bytearray(), bytearray(), bytearray()
     for batch in batches:
-        for some_keys, some_owners in zip(batch["keys"].to_pylist(), batch["owners"].to_pylist()):
-            if some_keys is None:
-                listed += some_owners
+        for row in batch.to_pylist():
+            if row["numbers"] is None:
+                listed += row["owners"]
             else:
-                keys += some_keys
-                owners += some_owners
-    keys = np.frombuffer(keys, np.uint32).astype(np.uint64)
-    postings = np.sort(keys << _KEY_BITS | np.arange(len(keys), dtype=np.uint64))
-    owners = np.frombuffer(owners, np.int64)[postings.astype(np.uint32)]
+                numbers += row["numbers"]
+                owners += row["owners"]
+    owners, listed = np.frombuffer(owners, np.int64), np.frombuffer(listed, np.int64)
+    return np.frombuffer(numbers, np.uint32), owners, listed
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """How many of one bucket's shingles each owner shares with another owner, at most."""
+    keys, owners, listed = _unpacked(batches)
+    postings = np.sort(keys.astype(np.uint64) << _KEY_BITS | np.arange(len(keys), dtype=np.uint64))
+    owners = owners[postings.astype(np.uint32)]
     first = run_starts(postings >> _KEY_BITS)
     runs = np.cumsum(first)
     is_shared = np.zeros(len(runs) + 1, bool)
     is_shared[runs[run_starts(owners) & ~first]] = True
-    sharers = np.concatenate([owners[is_shared[runs]], np.frombuffer(listed, np.int64)])
-    yield pa.record_batch(list(np.unique(sharers, return_counts=True)), ["owner", "shared"])
+    sharers, counts = np.unique(np.append(owners[is_shared[runs]], listed), return_counts=True)
+    # Owners are evenly spread hashes, so equal ranges of them make even buckets.
+    yield _packed(sharers // (256**_OWNER_BYTES // buckets + 1), counts.astype(np.uint32), sharers)
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, owners, _ = _unpacked(batches)
+    owners, places = np.unique(owners, return_inverse=True)
+    yield pa.record_batch({"owner": owners, "shared": np.bincount(places, counts).astype(np.int64)})
