@@ -142,6 +142,7 @@ class Encoder:
 
 def _stem(word: str) -> tuple[str, str]:
     """A commoner spelling of a word that has the same ids, and the punctuation that follows it."""
-    has_mark = word[-1] in _PUNCTUATION and word[:-1].isalpha()
+    # Beyond Latin-1, normalising can end a letter in a combining mark, which joins the punctuation.
+    has_mark = word[-1] in _PUNCTUATION and word[:-1].isalpha() and word[-2] <= "\xff"
     stem, punctuation = (word[:-1], word[-1]) if has_mark else (word, "")
     return (stem.lower() if stem.isascii() and stem.isalpha() else stem), punctuation
