@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 TREES, DEPTH, LEARNING_RATE = 40, 5, 0.4
 _CUTS_PER_FEATURE = 24
 _RIDGE, _MIN_GAIN = 1.0, 0.5
-_NODES = "ARRAY<STRUCT<feature INT, cut DOUBLE, low INT, high INT, value DOUBLE>>"
 
 
 class Node(NamedTuple):
@@ -41,16 +39,15 @@ class BoostedTrees:
 
     def margin(self, features: Column) -> Column:
         """The log odds of an array of features."""
-        nodes = F.from_json(F.lit(json.dumps([node._asdict() for node in self.nodes])), _NODES)
+        feature, cut, low, high, value = (F.lit(np.array(part)) for part in zip(*self.nodes))
 
-        def descend(node: Column, _: Column) -> Column:
-            goes_low = features[node["feature"]] <= node["cut"]
-            return nodes[F.when(goes_low, node["low"]).otherwise(node["high"])]
+        def descend(at: Column, _: Column) -> Column:
+            return F.when(features[feature[at]] <= cut[at], low[at]).otherwise(high[at])
 
         def add_tree(total: Column, root: Column) -> Column:
-            return total + F.aggregate(F.lit(list(range(DEPTH))), nodes[root], descend)["value"]
+            return total + value[F.aggregate(F.lit(np.arange(DEPTH)), root, descend)]
 
-        return F.aggregate(F.lit(self.roots), F.lit(0.0), add_tree)
+        return F.aggregate(F.lit(np.array(self.roots)), F.lit(0.0), add_tree)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from tickloom.llm.pii.candidates import GENERATORS, candidates, features, is_sta
 MAX_TRAINING_CANDIDATES = 20_000
 _MIN_OVERLAP = 0.8
 _HELD_OUT_EVERY = 4
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 @dataclass(frozen=True)
