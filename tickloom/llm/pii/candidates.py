@@ -33,6 +33,7 @@ _DOT = r"(?: ?[\[(](?:dot|DOT)[\])] ?| DOT |\.)"
 _ASSIGNED = r"""(?:(?<=[=:]["'])|(?<=[=:] ["'])|(?<=\w=)|(?<=\w: )|(?<=\w = ))"""
 
 # The first four are the standard formats. Their well-formed matches count whatever the model says.
+# Where several others propose the same span, the last one names its kind.
 GENERATORS = (
     Generator("email", "email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++"),
     Generator("ip", "ip", "[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),

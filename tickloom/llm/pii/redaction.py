@@ -93,25 +93,26 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
 
 def _spans(text: Column, model: SpanModel) -> Column:
     def judge(candidate: Column) -> Column:
-        """Sorts by start, then longest first, then standard first, then likeliest first."""
+        """Sorts by start, then longest first, then standard first, then most specific first."""
         return F.struct(
             candidate["start"].alias("start"),
             (-F.length(candidate["value"])).alias("minus_length"),
             (~is_standard(candidate)).alias("added"),
-            (-model.chance(candidate)).alias("minus_chance"),
+            (-candidate["generator"]).alias("minus_generator"),
+            model.chance(candidate).alias("chance"),
             kind_of(candidate).alias("kind"),
             F.lit(model.thresholds)[candidate["generator"]].alias("threshold"),
         )
 
     def is_accepted(judged: Column) -> Column:
-        return ~judged["added"] | (-judged["minus_chance"] >= judged["threshold"])
+        return ~judged["added"] | (judged["chance"] >= judged["threshold"])
 
     def as_span(judged: Column) -> Column:
         return F.struct(
             judged["start"].alias("start"),
             (judged["start"] - judged["minus_length"]).alias("end"),
             judged["kind"].alias("kind"),
-            (-judged["minus_chance"]).alias("chance"),
+            judged["chance"].alias("chance"),
             (~judged["added"]).alias("standard"),
         )
 
