@@ -12,13 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tickloom.llm.words import Words, text_slices
 
 SEQUENCE_TOKENS = 4096
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 1_200_000
+MAX_REMEMBERED_WORDS = 600_000
 
 _WORDS_PER_CALL = 256
 _PUNCTUATION = ".,;:!?"
@@ -87,13 +88,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._goes_by_words:
             return self._by_words(texts)
-        return self._whole(texts.fill_null("").to_pylist())
+        return _encode(self._tokenizer, texts.fill_null("").to_pylist())
 
     @cached_property
     def _goes_by_words(self) -> bool:
         if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
             return False
-        return self._by_words(pa.array([_PROBE])) == self._whole([_PROBE])
+        return self._by_words(pa.array([_PROBE])) == _encode(self._tokenizer, [_PROBE])
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
@@ -102,9 +103,12 @@ class Encoder:
         ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         return ends
 
-    def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    @cached_property
+    def _bare_tokenizer(self) -> Tokenizer:
+        """The same model without the normalising steps, which leave words of a-z as they are."""
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        return bare
 
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
@@ -125,19 +129,31 @@ class Encoder:
         return found
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words of letters many at a time, since each has just one end to cut at."""
-        plain = [word for word in words if word.isalpha()]
-        others = list(words.difference(plain))
-        for start in range(0, len(plain), _WORDS_PER_CALL):
-            some = plain[start : start + _WORDS_PER_CALL]
-            (ids,) = self._whole([" ".join(some)])
+        lettered = set(filter(str.isalpha, words))
+        simple = {word for word in lettered if word.isascii() and word.islower()}
+        others = list(words - lettered)
+        others += self._learn_together(list(simple), self._bare_tokenizer)
+        others += self._learn_together(list(lettered - simple), self._tokenizer)
+        self._known.update(zip(others, _encode(self._tokenizer, others)))
+
+    def _learn_together(self, words: list[str], tokenizer: Tokenizer) -> list[str]:
+        """Encode many words per call and cut at their ends. Returns those where that fails."""
+        failed = []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            (ids,) = _encode(tokenizer, [" ".join(some)])
             ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
             if len(ends) == len(some):
                 cuts = pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])
                 self._known.update(zip(some, [ids[low:high] for low, high in cuts]))
             else:
-                others += some
-        self._known.update(zip(others, self._whole(others)))
+                failed += some
+        return failed
+
+
+def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
 def _stem(word: str) -> tuple[str, str]:
