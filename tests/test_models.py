@@ -73,11 +73,18 @@ def test_planted_regimes_are_recovered(spark, tmp_path):
     assert np.mean([regime == planted[seq] for seq, regime in labels]) > 0.75
 
 
-def test_signals_in_a_rising_regime_win_more_often(spark, large_dir):
+def test_later_signals_in_a_rising_regime_win_more_often(spark, large_dir):
     won = {seq: outcome for seq, _, _, outcome in tuples(run_sql(large_dir, LABELLED_SIGNALS))}
-    signals = tuples(regimes.trend_regimes(spark, large_dir).where("signal").select("seq", "trade"))
+    later = regimes.trend_regimes(spark, large_dir).where("signal AND fold = 'test'")
+    signals = tuples(later.select("seq", "trade"))
 
     def hit_rate(traded):
         return np.mean([won[seq] for seq, trade in signals if trade == traded and seq in won])
 
     assert hit_rate(True) > hit_rate(False) + 0.01
+
+
+def test_regimes_that_do_not_settle_are_reported(monkeypatch):
+    monkeypatch.setattr(regimes, "MAX_ITERATIONS", 1)
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        regimes.RegimeModel.fit(np.array([[0, 0, 4, 4, 2]]), np.array([100]))

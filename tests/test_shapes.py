@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_rows, deliver, frame, series, stored_ticks, tuples
 from tickloom.learning import shapes
-from tickloom.operators import neighbours
+from tickloom.operators import clustering, neighbours
 from tickloom.sources.tables import PRICE_TICKS
 from tickloom.storage.tables import SnapshotTable
 
@@ -122,3 +122,17 @@ def test_level_and_scale_do_not_matter(spark, tmp_path):
     assert_rows(shapes.unusual_window_scores(spark, tmp_path).select("score"), [(0.0,)] * 3)
     clusters = shapes.window_shape_clusters(spark, tmp_path)
     assert_rows(clusters.select("cluster_no", "distance"), [(0, 0.0)] * 3)
+
+
+def test_rare_points_get_clusters_of_their_own(spark):
+    rows = spark.range(60_007).selectExpr("id", "array(double(least(id, 7)), 1d) AS vector")
+    clusters = clustering.fit_clusters(clustering.Points(rows, "id", "vector"), 8)
+    found = sorted(zip(clusters.centres[:, 0], clusters.sizes))
+    assert found == [*((place, 1) for place in range(7)), (7, 60_000)]
+
+
+def test_clusters_that_do_not_settle_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    rows = spark.range(5000).selectExpr("id", "array(sin(id), cos(id * id)) AS vector")
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        clustering.fit_clusters(clustering.Points(rows, "id", "vector"), 8, settled_share=0)

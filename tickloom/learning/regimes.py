@@ -3,12 +3,15 @@
 Each move from one batch average to the next is graded against the symbol's own recent moves, so one
 model fits all symbols and bad ticks do no harm. Spark counts how often each short run of grades
 occurs. That table has a fixed size however long the history is, and Baum-Welch needs nothing else.
-Batches are then labelled by forward filtering, which never looks ahead, so labels can be traded on.
+The model is fitted on the earlier batches. Labels come from forward filtering, which never looks
+ahead, so those of the later batches are ones that could have been traded on.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import log_ratio
+from tickloom.operators.ranks import split_value
 from tickloom.operators.recurrences import State, scan
 from tickloom.operators.sequences import Sequences
 from tickloom.operators.trends import batch_trends
@@ -32,7 +36,10 @@ GRADE_STEPS = (0.5, 1.5)
 GRADES = 2 * len(GRADE_STEPS) + 1
 USUAL_MOVE_BATCHES = 15
 RUN_LENGTH = 5
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 500
+# The fit has settled when no probability of a grade moves by more than this.
+TOLERANCE = 1e-4
+TRAINING_SHARE = Fraction(7, 10)
 
 
 @dataclass(frozen=True)
@@ -53,8 +60,11 @@ class RegimeModel:
         model = guess = cls(np.full(3, 1 / 3), 0.1 + 0.7 * np.eye(3), _normalised(leaning))
         for _ in range(MAX_ITERATIONS):
             previous, model = model, model._improved(runs, counts, guess)
-            if np.abs(model.emission - previous.emission).max() < 1e-5:
+            if np.abs(model.emission - previous.emission).max() < TOLERANCE:
                 break
+        else:
+            message = f"the regimes did not settle in {MAX_ITERATIONS} iterations"
+            warnings.warn(message, RuntimeWarning, stacklevel=2)
         order = np.argsort(model.emission @ np.arange(GRADES))
         return cls(model.start[order], model.transition[order][:, order], model.emission[order])
 
@@ -156,12 +166,14 @@ def label_regimes(batches: Sequences, model: RegimeModel) -> DataFrame:
 
 
 def learn_regimes(spark: SparkSession, ticks: str, output: str) -> DataFrame:
-    """Learn the regimes from all symbols, write the model, and label every batch."""
+    """Learn regimes from the earlier batches of all symbols, write the model, and label all."""
     batches = graded_batches(by_symbol(PRICE_TICKS.read(spark, ticks).where(is_usable())))
-    model = fit_regimes(batches)
+    is_early = F.col("seq") < (split_value(batches.rows, "seq", TRAINING_SHARE) or 0)
+    model = fit_regimes(batches.with_rows(batches.rows.where(is_early)))
     parameters = spark.createDataFrame(model.as_table())
     SnapshotTable(spark, f"{output}/model", parameters.schema).write(parameters)
-    return label_regimes(batches, model)
+    fold = F.when(is_early, "train").otherwise("test")
+    return label_regimes(batches, model).withColumn("fold", fold)
 
 
 def trend_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

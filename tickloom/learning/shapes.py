@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.clustering import refine, sample_centres
+from tickloom.operators.clustering import Points, fit_clusters
 from tickloom.operators.conform import no_rows
 from tickloom.operators.neighbours import nearest_neighbours
 from tickloom.operators.sequences import Ordered
-from tickloom.operators.vectors import as_matrix, bounded_sample, sum_over_vectors
+from tickloom.operators.vectors import as_matrix, sum_over_vectors
 from tickloom.operators.windows import batches
 from tickloom.plans.ticks import by_symbol, is_usable, usable_ticks
 from tickloom.sources.tables import PRICE_TICKS
@@ -22,7 +22,6 @@ from tickloom.storage.scratch import scratch_path, stored
 from tickloom.storage.tables import SnapshotTable
 
 CHUNK_SIZE = 16
-CLUSTER_SAMPLE = 8192
 # Smaller scores are floating-point error.
 NEGLIGIBLE_SCORE = 1e-9
 
@@ -97,14 +96,12 @@ def cluster_shapes(spark: SparkSession, ticks: str, output: str, count: int = 8)
     """Learn `count` typical shapes, write their centres and sizes, and label every chunk."""
     shapes = stored(chunk_shapes(by_symbol(PRICE_TICKS.read(spark, ticks).where(is_usable()))))
     table = SnapshotTable(spark, f"{output}/centres", CENTRES)
-    sample = bounded_sample(shapes.select("seq", "shape"), "seq", CLUSTER_SAMPLE, shapes.count())
-    if not sample.num_rows:
+    if shapes.isEmpty():
         table.write(no_rows(spark, CENTRES))
         return no_rows(spark, f"seq BIGINT, symbol STRING, {MEMBERSHIP}")
 
-    start = sample_centres(as_matrix(sample["shape"]), count, tries=8, passes=20)
-    clusters = refine(shapes, "shape", start)
-    numbers = np.arange(len(start), dtype=np.int32)
+    clusters = fit_clusters(Points(shapes, "seq", "shape"), count)
+    numbers = np.arange(len(clusters.sizes), dtype=np.int32)
     centres = {"cluster_no": numbers, "size": clusters.sizes, "centre": clusters.centres.tolist()}
     table.write(spark.createDataFrame(pa.table(centres)))
 

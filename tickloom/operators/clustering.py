@@ -1,53 +1,37 @@
-"""k-means: seeded from the best of several tries on a sample, then refined on all rows."""
+"""k-means over all rows: seeded by k-means|| (Bahmani and others, 2012), refined by Lloyd's passes.
+
+Every pass reads all rows, and returns only a bounded number of points or sums per cluster.
+"""
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.operators.vectors import squared_distances, sum_over_vectors
+from tickloom.operators.vectors import as_matrix, squared_distances, sum_over_vectors
 
 MAX_PASSES = 50
 # Refinement stops when no more than this share of the rows has a nearer centre than its own.
 SETTLED_SHARE = 0.02
+SEEDING_PASSES = 3
+MIN_DRAWS = 256
+# Points with a smaller squared distance are the same point.
+_SAME = 1e-12
+
+# What is clustered in place of each batch of vectors.
+View = Callable[[np.ndarray], np.ndarray]
 
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return squared_distances(points, centres).argmin(axis=1)
 
 
-def _sums_and_sizes(points: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    sums = [np.bincount(labels, column, count) for column in points.T]
-    return np.column_stack([*sums, np.bincount(labels, minlength=count)])
-
-
-def _means(sums_and_sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    sums, sizes = sums_and_sizes[:, :-1], sums_and_sizes[:, -1:]
-    return np.where(sizes > 0, sums / np.maximum(sizes, 1), if_empty)
-
-
-def sample_centres(sample: np.ndarray, count: int, tries: int, passes: int) -> np.ndarray:
-    """Up to `count` centres for a sample: the best of several runs from k-means++ seeds."""
-    random = np.random.default_rng(0)
-
-    def one_try() -> np.ndarray:
-        seeds = [random.choice(sample)]
-        gaps = ((sample - seeds[0]) ** 2).sum(axis=1)
-        while len(seeds) < count and gaps.max() > 1e-12:
-            seeds.append(random.choice(sample, p=gaps / gaps.sum()))
-            gaps = np.minimum(gaps, ((sample - seeds[-1]) ** 2).sum(axis=1))
-        centres = np.array(seeds)
-        for _ in range(passes):
-            labels = nearest_centres(sample, centres)
-            centres = _means(_sums_and_sizes(sample, labels, len(centres)), centres)
-        return centres
-
-    candidates = (one_try() for _ in range(tries))
-    return min(candidates, key=lambda centres: squared_distances(sample, centres).min(axis=1).sum())
-
-
 @dataclass(frozen=True)
 class Clusters:
     """A point belongs to the cluster of its nearest anchor. A centre is its cluster's mean."""
@@ -62,27 +46,110 @@ class Clusters:
         return labels, np.linalg.norm(points - self.centres[labels], axis=1)
 
 
-def refine(rows: DataFrame, vector: str, start: np.ndarray) -> Clusters:
-    """Lloyd's passes over all rows. Each task returns only its sums per cluster."""
-    clusters, _ = _reassign(rows, vector, start, start)
-    for _ in range(MAX_PASSES):
-        improved, moved = _reassign(rows, vector, clusters.anchors, clusters.centres)
-        if moved <= SETTLED_SHARE * clusters.sizes.sum():
-            break
+@dataclass(frozen=True)
+class Points:
+    """The vectors of a table that is not empty, whose rows `identity` tells apart."""
+
+    rows: DataFrame
+    identity: str
+    vector: str
+    view: View = np.asarray
+
+    def total(self, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        view = self.view
+        return sum_over_vectors(self.rows, self.vector, lambda points: statistic(view(points)))
+
+    def draw(self, count: int, away_from: np.ndarray | None, seed: int) -> list[np.ndarray]:
+        """Up to `count` points, drawn in proportion to their squared distance from the nearest."""
+        view = self.view
+
+        def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points, gaps = view(as_matrix(batch["vector"])), np.ones(batch.num_rows)
+                if away_from is not None:
+                    gaps = squared_distances(points, away_from).min(axis=1)
+                new = np.flatnonzero(gaps > _SAME)
+                times = batch["wait"].to_numpy()[new] / gaps[new]
+                first = np.argsort(times)[:count]
+                winners = pa.array(list(points[new[first]]), pa.list_(pa.float64()))
+                yield pa.record_batch({"time": times[first], "point": winners})
+
+        uniform = (F.pmod(F.xxhash64(self.identity, F.lit(seed)), 2**52) + 0.5) / 2**52
+        runners = self.rows.select(self.vector, -F.log(uniform)).toDF("vector", "wait")
+        finish = runners.mapInArrow(race, "time DOUBLE, point ARRAY<DOUBLE>").orderBy("time")
+        return [np.array(point) for _, point in finish.take(count)]
+
+
+def fit_clusters(
+    points: Points, count: int, tries: int = 8, settled_share: float = SETTLED_SHARE
+) -> Clusters:
+    """`count` clusters, or one for each distinct point if there are fewer.
+
+    A cluster that runs empty is seeded anew, and a fit that does not settle gives a warning.
+    """
+    start = _seeds(points, count, tries)
+    clusters, _ = _reassign(points, start, start)
+    for attempt in range(MAX_PASSES):
+        centres, fresh = clusters.centres[clusters.sizes > 0], []
+        if len(centres) < count:
+            fresh = points.draw(1, centres, SEEDING_PASSES + attempt)
+        improved, moved = _reassign(points, clusters.anchors, np.vstack([centres, *fresh]))
+        if not fresh and moved <= settled_share * clusters.sizes.sum():
+            return clusters
         clusters = improved
+    warnings.warn(f"k-means did not settle in {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return clusters
 
 
-def _reassign(
-    rows: DataFrame, vector: str, old: np.ndarray, new: np.ndarray
-) -> tuple[Clusters, float]:
+def _seeds(points: Points, count: int, tries: int) -> np.ndarray:
+    """Draw candidates from all rows, weigh each by the rows nearest to it, and cluster those."""
+    drawn = []
+    for seed in range(SEEDING_PASSES):
+        drawn += points.draw(max(MIN_DRAWS, 2 * count), np.array(drawn) if drawn else None, seed)
+    candidates = np.unique(drawn, axis=0)
+    weights = points.total(
+        lambda some: np.bincount(nearest_centres(some, candidates), minlength=len(candidates)) * 1.0
+    )
+    random = np.random.default_rng(0)
+
+    def one_try() -> np.ndarray:
+        seeds, gaps = [], np.ones(len(candidates))
+        while len(seeds) < count and (shares := weights * gaps * (gaps > _SAME)).any():
+            seeds.append(random.choice(candidates, p=shares / shares.sum()))
+            to_newest = ((candidates - seeds[-1]) ** 2).sum(axis=1)
+            gaps = np.minimum(gaps, to_newest) if len(seeds) > 1 else to_newest
+        centres = np.array(seeds)
+        for _ in range(20):
+            labels = nearest_centres(candidates, centres)
+            centres = _means(_sums_and_sizes(candidates, labels, len(centres), weights), centres)
+        return centres
+
+    def cost(centres: np.ndarray) -> float:
+        return weights @ squared_distances(candidates, centres).min(axis=1)
+
+    return min((one_try() for _ in range(tries)), key=cost)
+
+
+def _sums_and_sizes(
+    points: np.ndarray, labels: np.ndarray, count: int, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
+    columns = [*points.T, np.ones(len(points))]
+    return np.column_stack([np.bincount(labels, column * weights, count) for column in columns])
+
+
+def _means(sums_and_sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+    sums, sizes = sums_and_sizes[:, :-1], sums_and_sizes[:, -1:]
+    return np.where(sizes > 0, sums / np.maximum(sizes, 1), if_empty)
+
+
+def _reassign(points: Points, old: np.ndarray, new: np.ndarray) -> tuple[Clusters, float]:
     """The clusters around the `new` anchors, and how many rows they move from the `old` ones."""
 
-    def statistic(points: np.ndarray) -> np.ndarray:
-        labels = nearest_centres(points, new)
-        moved = np.count_nonzero(labels != nearest_centres(points, old))
-        return np.append(_sums_and_sizes(points, labels, len(new)), moved)
+    def statistic(some: np.ndarray) -> np.ndarray:
+        labels = nearest_centres(some, new)
+        moved = np.count_nonzero(labels != nearest_centres(some, old))
+        return np.append(_sums_and_sizes(some, labels, len(new)), moved)
 
-    totals = sum_over_vectors(rows, vector, statistic)
+    totals = points.total(statistic)
     sums = totals[:-1].reshape(len(new), -1)
     return Clusters(new, _means(sums, new), sums[:, -1].astype(np.int64)), totals[-1]

@@ -19,19 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.clustering import nearest_centres, sample_centres
+from tickloom.operators.clustering import Points, fit_clusters, nearest_centres
 from tickloom.operators.vectors import as_matrix, bounded_sample, squared_distances
 from tickloom.storage.scratch import stored
 
 CELL_SIZE = 1000
 MAX_CODEBOOK = 256
-TRAINING_SAMPLE = 20_000
+# A codebook is good enough once no more than this share of the vectors would change its entry.
+SETTLED_SHARE = 0.15
+# The probes on which recall is measured. It decides how far all probes look, and drops nothing.
 RECALL_SAMPLE = 256
 TARGET_RECALL = 0.97
 # A task compares at most this many probes with this many candidates.
 MAX_GROUP = 20_000
-# Vectors that agree to this many decimals are interchangeable as matches.
-COPY_DECIMALS = 7
 
 
 def nearest_neighbours(probes: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
@@ -48,13 +48,12 @@ def nearest_neighbours(probes: DataFrame, candidates: DataFrame, count: int) ->
     if not probe_count or not candidate_count:
         return _ranked(pairs.limit(0), count)
 
-    training = bounded_sample(candidates, "id", TRAINING_SAMPLE, candidate_count)
-    index = CellIndex.train(as_matrix(training["vector"]), candidate_count / CELL_SIZE)
+    index = CellIndex.train(candidates, candidate_count / CELL_SIZE)
     trial = bounded_sample(probes, "id", RECALL_SAMPLE, probe_count)
     visits = _visits_needed(index, trial, candidates, count, pairs.schema)
 
     # Every probe also meets a small reserve, in case its cells hold too few other owners.
-    reserve = _reserve(candidates, training, count)
+    reserve = _reserve(candidates, count)
     from_reserve = _map(probes, lambda rows: _closest(rows, reserve, count), pairs.schema)
     filed = _file(candidates.where(~F.col("id").isin(reserve["id"].to_pylist())), index, 1, False)
     members = stored(filed.unionByName(_file(probes, index, visits, True)))
@@ -74,14 +73,19 @@ class CellIndex:
     codebooks: tuple[np.ndarray, ...]
 
     @classmethod
-    def train(cls, sample: np.ndarray, cells: float) -> CellIndex:
-        levels = max(1, math.ceil(math.log(cells, MAX_CODEBOOK)))
-        codebooks = []
+    def train(cls, vectors: DataFrame, cells: float) -> CellIndex:
+        """Fit each codebook on what the earlier ones leave over of all vectors."""
+        levels, index = max(1, math.ceil(math.log(cells, MAX_CODEBOOK))), cls(())
         for _ in range(levels):
-            codebook = sample_centres(sample, math.ceil(cells ** (1 / levels)), tries=1, passes=6)
-            sample = sample - codebook[nearest_centres(sample, codebook)]
-            codebooks.append(codebook)
-        return cls(tuple(codebooks))
+            points = Points(vectors, "id", "vector", index.residuals)
+            clusters = fit_clusters(points, math.ceil(cells ** (1 / levels)), 1, SETTLED_SHARE)
+            index = cls((*index.codebooks, clusters.centres))
+        return index
+
+    def residuals(self, points: np.ndarray) -> np.ndarray:
+        for codebook in self.codebooks:
+            points = points - codebook[nearest_centres(points, codebook)]
+        return points
 
     def nearest_cells(self, points: np.ndarray, width: int) -> np.ndarray:
         """Up to `width` different cells for each point, by beam search through the codebooks."""
@@ -164,9 +168,9 @@ def _visits_needed(
     return visits
 
 
-def _reserve(candidates: DataFrame, sample: pa.Table, count: int) -> pa.Table:
+def _reserve(candidates: DataFrame, count: int) -> pa.Table:
     """A few candidates among which any owner finds `count` of others, if there are that many."""
-    some = sample.slice(0, 2 * count)
+    some = candidates.orderBy(F.xxhash64("id")).limit(2 * count).toArrow()
     owners = some["owner"].to_pylist()
     commonest = max(owners, key=owners.count)
     if owners.count(commonest) <= count:
@@ -193,8 +197,8 @@ def _file(rows: DataFrame, index: CellIndex, width: int, is_probe: bool) -> Data
 def _divide_crowded_cells(members: DataFrame, count: int) -> DataFrame:
     """Give every member a probe part and a candidate part, so that no group is too large.
 
-    No codebook separates copies of one vector. Of those, a probe can only use the first few that
-    are not its owner's, so the rest are left out before a crowded cell is divided.
+    No codebook separates exact copies of one vector. Of those, a probe can only use the first few
+    that are not its owner's, so leaving out the rest changes no distance that is returned.
     """
     is_probe = F.col("is_probe")
 
@@ -210,9 +214,7 @@ def _divide_crowded_cells(members: DataFrame, count: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("id"))
         return rows.withColumn("_rank", rank).where(F.col("_rank") <= limit).drop("_rank")
 
-    rounded = F.transform("vector", lambda value: F.rint(value * 10**COPY_DECIMALS).cast("long"))
-    copies = members.where(~is_probe).withColumn("_copy", rounded)
-    useful = first(first(copies, count, "_copy", "owner"), 2 * count, "_copy").drop("_copy")
+    useful = first(first(members.where(~is_probe), count, "vector", "owner"), 2 * count, "vector")
     members = stored(members.where(is_probe).unionByName(useful))
 
     divided = members.join(crowded(members), "cell", "left")
