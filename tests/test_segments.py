@@ -10,6 +10,7 @@ from tickloom.operators.segments import MAX_ROWS_SETTING, SEGMENT, find_segments
 from tickloom.operators.sequences import Sequences
 from tickloom.operators.windows import numbered
 from tickloom.plans import backtests, indicators, joins, orders, price_patterns, tick_windows
+from tickloom.session import estimated_bytes
 
 
 def skewed_rows(spark, count):
@@ -32,6 +33,19 @@ def test_positions_stay_exact_across_segments(spark):
     assert tuples(hot.agg(F.count("*"), wrong)) == [(500_000, 0)]
 
 
+def test_a_huge_key_in_a_tiny_file_is_split_and_its_filter_reaches_the_scan(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.range(8_000_000, numPartitions=2).select(F.lit("hot").alias("key"), "id")
+    rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+    rows = spark.read.parquet(path)
+    assert estimated_bytes(rows) < 1_000_000
+    segments = find_segments(rows, "key", "id")
+    assert sum(segments.counts) > 16
+    assert "PushedFilters: [IsNotNull(key), EqualTo(key,hot)]" in physical_plan(
+        segments.label_split_keys(rows)
+    )
+
+
 def test_evenly_spread_keys_stay_whole(spark):
     rows = skewed_rows(spark, 1_500_000).where("key != 'hot'")
     assert not find_segments(rows, "key", "seq").is_split

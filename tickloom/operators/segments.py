@@ -8,7 +8,7 @@ labels its rows the same way. The sample only affects balance; any cuts give the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,10 +28,12 @@ MAX_ROWS_SETTING = "spark.tickloom.maxKeyRows"
 DEFAULT_MAX_ROWS = 4_000_000
 # A smaller key costs less to leave whole than to split.
 MIN_ROWS = 250_000
-# An input is not sampled if it is smaller than this for each row of such a key.
+# An input that is smaller than this for each row of such a key is counted before it is sampled.
 BYTES_PER_ROW = 24
 # Bounds everything that is collected or broadcast with one entry per segment.
 MAX_CUTS = 500_000
+# Up to this many split keys are named in a filter, which can reach the scan.
+MAX_FILTER_KEYS = 1000
 # Sampled rows for the smallest key worth splitting, and at most for each segment.
 SAMPLES_PER_KEY = 128
 SAMPLES_PER_SEGMENT = 32
@@ -52,6 +54,8 @@ class Segments:
     cuts: DataFrame | None = None
     counts: tuple[int, ...] = ()
     has_heavy_copies: bool = False
+    # Conditions on the key that all rows of split keys meet.
+    filters: tuple[Column, ...] = ()
 
     @property
     def is_split(self) -> bool:
@@ -67,6 +71,7 @@ class Segments:
 
     def label_split_keys(self, rows: DataFrame) -> DataFrame:
         """Keep only the rows of split keys, with their segments."""
+        rows = rows.where(all_of(self.filters)) if self.filters else rows
         return self._search(self._with_cuts(rows).where("_first_segment IS NOT NULL"), rows.columns)
 
     def whole_keys(self, rows: DataFrame) -> DataFrame:
@@ -100,7 +105,8 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
     settings = rows.sparkSession.conf
     max_rows = int(settings.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
     min_rows = min(MIN_ROWS, max_rows)
-    if estimated_bytes(rows.select(*whole.key, *whole.order)) <= min_rows * BYTES_PER_ROW:
+    looks_small = estimated_bytes(rows.select(*whole.key, *whole.order)) <= min_rows * BYTES_PER_ROW
+    if looks_small and rows.count() <= max_rows:
         return whole
 
     rate = min(1.0, SAMPLES_PER_KEY / min_rows)
@@ -137,7 +143,6 @@ def _cut(sample: DataFrame, whole: Segments, per_segment: float, min_cuts: float
         sample.sample(min(1.0, stride / per_segment), seed=1 << 40)
         .withColumn("_rank", rank)
         .where(F.col("_rank") % stride == 0)
-        .limit(MAX_CUTS)
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_drawn"))
         .where(F.col("_drawn") >= min_cuts)
@@ -157,4 +162,13 @@ def _cut(sample: DataFrame, whole: Segments, per_segment: float, min_cuts: float
         counts=tuple(counts.tolist()),
         # The same cut drawn twice means that the copies of one row could fill a segment.
         has_heavy_copies=bool((table["_drawn"].to_numpy() > cut_counts).any()),
+        filters=tuple(_key_filters(table, key)),
     )
+
+
+def _key_filters(split_keys: pa.Table, key: Sequence[str]) -> Iterator[Column]:
+    for name in key if split_keys.num_rows <= MAX_FILTER_KEYS else ():
+        values = split_keys[f"_key_{name}"]
+        if pa.types.is_string(values.type) or pa.types.is_integer(values.type):
+            is_listed = F.col(name).isin(values.drop_null().to_pylist())
+            yield is_listed | F.isnull(name) if values.null_count else is_listed
