@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -50,6 +50,17 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_market(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def setting(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, object], None]:
+    """Change a setting of the session until the test ends."""
+
+    def change(name: str, value: object) -> None:
+        spark.conf.set(name, str(value))
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change
+
+
 @pytest.fixture
 def split_keys(spark: SparkSession) -> Iterator[None]:
     """Split any key with a few dozen rows, into segments shorter than most windows."""

@@ -17,6 +17,8 @@ from tickloom.plans import (
     intake_sql,
     joins,
     joins_sql,
+    ledger,
+    ledger_sql,
     orders,
     orders_sql,
     price_patterns,
@@ -39,6 +41,7 @@ STATEMENTS = {
     signals.user_value_trends: signals_sql.USER_VALUE_TRENDS,
     intake.typed_source: intake_sql.TYPED_LINES,
     intake.split_by_type: intake_sql.TYPED_MESSAGES,
+    intake.split_by_registered_types: intake_sql.REGISTERED_FIELD_VALUES,
     intake.payload_field_audit: intake_sql.FIELD_AUDIT,
     delivery.bus_rules_trader: delivery_sql.FEED_DELIVERIES,
     delivery.route_by_topic: delivery_sql.SUBSCRIBER_DELIVERIES,
@@ -81,6 +84,7 @@ STATEMENTS = {
     orders.position_limit_orders: orders_sql.LIMIT_DECISIONS,
     orders.fifo_order_matching: orders_sql.SHARE_PAIRINGS,
     backtests.signal_forward_returns: backtests_sql.FORWARD_RETURNS,
+    ledger.strategy_daily_ledger: ledger_sql.DAILY_LEDGER,
     backtests.round_trip_trades: backtests_sql.TRADES,
     backtests.window_size_sweep: backtests_sql.SIZE_SWEEP,
     backtests.window_size_selection: backtests_sql.SELECTED_SIZES,

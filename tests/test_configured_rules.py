@@ -1,17 +1,18 @@
 """Configured modules, on tables and on streams, against a rule-by-rule evaluation in Python."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.replay import replay_stored
 from tests.support import assert_rows, deliver, series, stored_ticks, tuples
 from tickloom.plans.configured_rules import rule_module_outputs, run_rule_module
 from tickloom.sources.tables import PRICE_TICKS, RULE_SETTINGS
 from tickloom.storage.tables import SnapshotTable
-from tickloom.streaming.delivery import stream_rule_module
+from tickloom.streaming import delivery
 
 
 def evaluate(rules, rule_id, ticks, visiting=()):
@@ -52,8 +53,9 @@ def expected_outputs(data_dir):
                     yield rule_id, topic, seq, symbol, price, amount
 
 
-@pytest.mark.parametrize("query", [rule_module_outputs, stream_rule_module])
-def test_module_outputs(spark, data_dir, query):
+@pytest.mark.parametrize("query", [rule_module_outputs, delivery.stream_rule_module])
+def test_module_outputs(spark, data_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(delivery, "drain_stored", partial(replay_stored, tmp_path))
     assert_rows(query(spark, data_dir), expected_outputs(data_dir))
 
 

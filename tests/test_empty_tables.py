@@ -5,9 +5,10 @@ import pytest
 from tests.support import deliver, tuples
 from tickloom.learning import comovement, outcomes, regimes, shapes
 from tickloom.plans import backtests, configured_rules, delivery, indicators, intake, upkeep
+from tickloom.plans.ledger import strategy_daily_ledger
 from tickloom.sources import tables
 from tickloom.streaming import delivery as stream_delivery
-from tickloom.streaming import landing, orders, signals
+from tickloom.streaming import landing, orders, signals, user_rules
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,11 @@ def empty_dir(tmp_path_factory):
         stream_delivery.stream_route_by_topic,
         orders.stream_exit_alerts,
         landing.stream_ingest,
+        landing.stream_registered_types,
+        landing.stream_time_bars,
+        intake.split_by_registered_types,
+        user_rules.stream_rule_rollout,
+        strategy_daily_ledger,
         landing.stream_approx_hot_symbols,
     ],
 )

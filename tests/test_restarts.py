@@ -3,7 +3,6 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import count
-from time import sleep
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,13 +15,13 @@ from tickloom.plans.signals_sql import CHUNK_ORDERS
 from tickloom.sources.tables import (
     BUS_MESSAGES,
     BUY_ORDERS,
-    MAX_BATCH_BYTES_SETTING,
     PRICE_TICKS,
     SELL_ORDERS,
     SUBSCRIPTIONS,
 )
 from tickloom.storage.folders import Location
 from tickloom.streaming import delivery, increments, landing, orders, signals, tick_windows
+from tickloom.streaming.job import MAX_ROWS_SETTING
 from tickloom.streaming.orders_sql import EXIT_ALERTS
 from tickloom.streaming.signals_sql import REORDERED_ORDERS, SIGNAL_CONFIDENCE
 
@@ -121,15 +120,11 @@ def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job,
     assert rewritten and spark.read.parquet(rewritten[0]).where("symbol = 'D'").isEmpty()
 
 
-def test_a_backlog_can_be_divided_into_micro_batches(spark, tmp_path):
-    for start in (0, 5, 10):
+def test_a_backlog_can_be_divided_into_increments(spark, tmp_path, setting):
+    for start in (10, 0, 5):
         feed = deliver(tmp_path, PRICE_TICKS, RISING[start : start + 5])
-        sleep(0.02)
-    spark.conf.set(MAX_BATCH_BYTES_SETTING, "1")
-    try:
-        job = signals.chunk_orders_job(spark, feed, f"{tmp_path}/out")
-    finally:
-        spark.conf.unset(MAX_BATCH_BYTES_SETTING)
+    setting(MAX_ROWS_SETTING, 4)
+    job = signals.chunk_orders_job(spark, feed, f"{tmp_path}/out")
     job.drain()
     assert_rows(job.results.read_increments().select("seq", "increment"), [(4, 1), (8, 2), (12, 3)])
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.market import SIX_PRICES
 from tests.support import assert_rows, deliver, frame, run_sql, tuples
 from tickloom.cli import JOBS, build_parser, main
-from tickloom.plans import upkeep
+from tickloom.plans import delivery, ledger, upkeep
 from tickloom.plans.upkeep_sql import RESTATED_SIGNALS
 from tickloom.sources.tables import BUY, PRICE, PRICE_TICKS, STORED_PRICES
+from tickloom.storage.formats import LOSSLESS_FORMATS
 from tickloom.storage.scratch import cached, shared_folder, stored
 from tickloom.storage.tables import SnapshotTable
 
@@ -22,7 +23,25 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         table.write(written.withColumn("price", F.raise_error("disk full").cast("double")))
     assert_rows(table.read(), SIX_PRICES)
-    assert [path.name for path in tmp_path.iterdir()] == ["version-000000001"]
+    assert [path.name for path in tmp_path.iterdir()] == ["current"]
+
+
+def test_after_two_runs_a_plain_reader_finds_each_row_once(spark, tmp_path):
+    ticks = deliver(tmp_path, PRICE_TICKS, SIX_PRICES)
+    for _ in range(2):
+        delivery.export_averages(spark, ticks, f"{tmp_path}/out")
+    for form in LOSSLESS_FORMATS:
+        reader = spark.read.format(form.name).schema(PRICE).option("header", "true")
+        assert_rows(reader.load(f"{tmp_path}/out/{form.name}/current"), [(6, "BP", 7.645)])
+        everything = reader.load(f"{tmp_path}/out/{form.name}", recursiveFileLookup=True)
+        assert everything.count() == 1
+
+
+def test_the_ledger_comes_with_daily_totals(spark, awkward_dir, tmp_path):
+    rows = ledger.write_ledger(spark, PRICE_TICKS.path_in(awkward_dir), str(tmp_path))
+    sums = tuples(rows.groupBy("trade_date").sum("cost", "market_value"))
+    expected = [(day, cost, value, value - cost) for day, cost, value in sums]
+    assert_rows(spark.read.parquet(f"{tmp_path}/totals/current"), expected)
 
 
 def test_a_rerun_from_the_command_line_leaves_the_same_rows_and_all_other_files(spark, tmp_path):
@@ -83,7 +102,8 @@ def test_a_small_cached_result_is_not_written_as_many_files(spark):
         assert len(stored(counts).inputFiles()) == 1
 
 
-def test_a_cluster_gets_no_local_default_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_default_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

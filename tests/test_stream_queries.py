@@ -1,9 +1,12 @@
-"""Every replayed stream that has SQL, compared with it."""
+"""Every stream that has SQL, compared with it: read in place, and replayed with a restart."""
+
+from functools import partial
 
 import pytest
 
+from tests.replay import replay_stored
 from tests.support import assert_matches_sql
-from tickloom.plans import joins_sql, price_patterns_sql, tick_windows_sql
+from tickloom.plans import intake_sql, joins_sql, price_patterns_sql, tick_windows_sql
 from tickloom.plans.delivery_sql import SUBSCRIBER_DELIVERIES
 from tickloom.plans.signals_sql import CHUNK_ORDERS, JOIN_ORDERS, PATTERN_ORDERS
 from tickloom.streaming import (
@@ -16,6 +19,8 @@ from tickloom.streaming import (
     signals,
     signals_sql,
     tick_windows,
+    user_rules,
+    user_rules_sql,
 )
 
 STATEMENTS = {
@@ -38,9 +43,16 @@ STATEMENTS = {
     orders.stream_exit_alerts: orders_sql.EXIT_ALERTS,
     landing.stream_ingest: landing_sql.LANDED_TICKS,
     landing.stream_latest_per_key: tick_windows_sql.LATEST_TICKS,
+    landing.stream_time_bars: landing_sql.HOURLY_BARS,
+    landing.stream_registered_types: intake_sql.REGISTERED_FIELD_VALUES,
+    user_rules.stream_user_rules: user_rules_sql.SLOW_TREND_EVENTS,
+    user_rules.stream_apply_to_windows: user_rules_sql.DEEP_FALL_ALERTS,
+    user_rules.stream_rule_rollout: user_rules_sql.ROLLOUT_ORDERS,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_replayed_stream_matches_its_sql(spark, data_dir, query):
+def test_stream_matches_its_sql(spark, data_dir, awkward_dir, tmp_path, monkeypatch, query):
+    if data_dir == awkward_dir:
+        monkeypatch.setattr(f"{query.__module__}.drain_stored", partial(replay_stored, tmp_path))
     assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])

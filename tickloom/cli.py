@@ -11,14 +11,15 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from tickloom.learning import outcomes, regimes, shapes
-from tickloom.plans import configured_rules, delivery, intake, signals, upkeep
+from tickloom.plans import configured_rules, delivery, intake, ledger, signals, upkeep
 from tickloom.session import build_session
 from tickloom.storage.tables import SnapshotTable
 from tickloom.streaming import delivery as stream_delivery
-from tickloom.streaming import landing
+from tickloom.streaming import landing, user_rules
 from tickloom.streaming import orders as stream_orders
 from tickloom.streaming import signals as stream_signals
 from tickloom.streaming import tick_windows as stream_windows
+from tickloom.streaming.increments import Progress
 from tickloom.streaming.job import StreamJob
 
 
@@ -35,10 +36,18 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str = "") -
         rows.show(truncate=80)
 
 
+def list_outdated_state(spark: SparkSession, output: str) -> None:
+    """Print the state folders that earlier runs of a job left and that are safe to remove."""
+    for path in Progress(spark, output).outdated():
+        print(path)
+
+
 JOBS: dict[str, Callable] = {
     "query": run_query,
+    "outdated-state": list_outdated_state,
     "load-lines": intake.load_ticker_lines,
     "split-feed": intake.split_feed,
+    "split-registered": intake.split_registered,
     "chunk-orders": signals.write_chunk_orders,
     "join-orders": signals.write_join_orders,
     "pattern-orders": signals.write_pattern_orders,
@@ -52,11 +61,14 @@ JOBS: dict[str, Callable] = {
     "order-log": delivery.write_order_log,
     "upsert-prices": upkeep.upsert_prices,
     "restate": upkeep.restate_signals,
+    "ledger": ledger.write_ledger,
     "cluster-shapes": shapes.cluster_shapes,
     "learn-outcomes": outcomes.train_and_score,
     "learn-regimes": regimes.learn_regimes,
     "stream-ingest": landing.ingest_job,
     "stream-latest": landing.latest_ticks_job,
+    "stream-bars": landing.hourly_bars_job,
+    "stream-registered-types": landing.registered_types_job,
     "stream-hot-symbols": landing.hot_symbols_job,
     "stream-batches": stream_windows.batches_job,
     "stream-windows": stream_windows.sliding_window_job,
@@ -72,6 +84,8 @@ JOBS: dict[str, Callable] = {
     "stream-listeners": stream_delivery.listener_trader_job,
     "stream-route": stream_delivery.routing_job,
     "stream-rule-module": stream_delivery.rule_module_job,
+    "stream-named-rules": user_rules.named_rules_job,
+    "stream-print-orders": user_rules.order_callback_job,
     "stream-sell-context": stream_orders.sell_context_job,
     "stream-positions": stream_orders.positions_job,
     "stream-exits": stream_orders.exit_alerts_job,
@@ -79,6 +93,8 @@ JOBS: dict[str, Callable] = {
 
 # How option values are read, by the parameter's annotation. Any other type is given as JSON.
 OPTION_TYPES = {"str": str, "int": int, "float": float}
+# Parameters that take Python code keep their defaults.
+CODE_TYPES = {"Consumer", "Sequence[UserRule]"}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -88,6 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
         about, signature = inspect.getdoc(job), inspect.signature(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(signature.parameters.values())[1:]:
+            if parameter.annotation in CODE_TYPES:
+                continue
             is_required = parameter.default is parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain, count
 from operator import and_
 
 from pyspark.sql import Column
@@ -37,3 +39,10 @@ def none_null(names: Iterable[str]) -> Column:
 def prefixed(struct: str, *fields: str) -> list[Column]:
     """The fields of a struct column, as `struct_field` columns."""
     return [F.col(struct)[field].alias(f"{struct}_{field}") for field in fields]
+
+
+def free_name(wanted: str, taken: Iterable[str]) -> str:
+    """A plain column name like `wanted` that differs from those `taken` in more than case."""
+    stem, used = re.sub(r"\W", "_", wanted, flags=re.ASCII) or "_", set(map(str.lower, taken))
+    choices = chain([stem], (f"{stem}_{number}" for number in count(2)))
+    return next(name for name in choices if name.lower() not in used)

@@ -43,14 +43,22 @@ def with_named_fields(rows: DataFrame, text: str, result: str, names: Iterable[s
 
     It is null unless `text` is one well-formed JSON object. Of a repeated name, the last counts.
     """
-    fields = [*(MARK + name for name in names), _CLOSING_FIELD]
-    object_type = StructType([StructField(field, StringType()) for field in fields])
-    return _with_object(rows, text, result, object_type)
+    names = list(dict.fromkeys(names))
+    marked, spelled = (
+        StructType([StructField(field, StringType()) for field in (*fields, _CLOSING_FIELD)])
+        for fields in ([MARK + name for name in names], map(_case_proof, names))
+    )
+    return _with_object(rows, text, result, marked).withColumn(result, F.col(result).cast(spelled))
+
+
+def _case_proof(name: str) -> str:
+    """JSON tells names apart by case, and Spark does not."""
+    return "field_" + name.encode().hex()
 
 
 def field_value(fields: Column, name: str, data_type: DataType) -> Column:
     """A field as a string, a finite double or a 64-bit integer; null unless written as one."""
-    marked = fields[MARK + name]
+    marked = fields[_case_proof(name)]
     number = F.substring_index(marked, MARK, 1)
     match data_type.simpleString():
         case "string":

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite
 from tickloom.operators.conform import no_rows, union_all
 from tickloom.operators.sequences import Frame, Sequences
-from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_symbol
+from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_finite_price
 from tickloom.plans.trend_rule import TrendRule, batch_averages, delayed_prices
 from tickloom.sinks.topics import on_topic, on_topics, topic_table
 from tickloom.sources.tables import BUY, PRICE_TICKS, RULE_SETTINGS
@@ -83,10 +82,10 @@ class RuleSet:
         self.refused = {rule_id: reason for rule_id, reason in reasons.items() if reason}
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> RuleSet:
-        rows = RULE_SETTINGS.read(spark, path).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"a module can have at most {MAX_RULES} rules")
+    def read(cls, spark: SparkSession, path: str, max_rules: int = MAX_RULES) -> RuleSet:
+        rows = RULE_SETTINGS.read(spark, path).take(max_rules + 1)
+        if len(rows) > max_rules:
+            raise ValueError(f"the module has more than max_rules={max_rules} rules")
         return cls([Rule(**row.asDict()) for row in rows])
 
     def report_refusals(self, spark: SparkSession, path: str) -> DataFrame:
@@ -101,23 +100,27 @@ class RuleSet:
     def run(self, ticks: DataFrame, framer: Framer) -> DataFrame:
         """The output of every published rule, on its topic.
 
-        Rules with the same source share its shuffle. Each generation of rules is stored for the
-        next one, so the plan stays small however long the chains are.
+        Rules with the same source share its shuffle. The output of those that have readers is
+        stored by rule, so the plan stays small however long the chains are.
         """
-        prices = by_symbol(ticks.where(has_symbol() & is_finite("price")))
-        results = no_rows(ticks.sparkSession, RULE_OUTPUT)
-        published = [on_topic(results, "")]
-        for generation in self._generations():
-            outputs = []
+        prices = by_symbol(ticks.where(has_finite_price()))
+        generations = list(self._generations())
+        sources = set(chain.from_iterable(generations))
+        kept = no_rows(ticks.sparkSession, RULE_OUTPUT)
+        outputs = [kept]
+        for generation in generations:
+            read_later = []
             for source, readers in generation.items():
-                rows = prices if source is None else _output_of(source, results, prices)
+                rows = prices if source is None else _output_of(source, kept, prices)
                 frame = framer(source, rows, max(rule.reach for rule in readers))
-                outputs += [rule.apply(frame) for rule in readers]
-            results = stored(union_all(outputs))
-            rules = chain.from_iterable(generation.values())
-            if topics := {rule.rule_id: rule.topic for rule in rules if rule.topic is not None}:
-                published.append(on_topics(results, "rule_id", topics))
-        return union_all(published)
+                for rule in readers:
+                    (read_later if rule.rule_id in sources else outputs).append(rule.apply(frame))
+            if read_later:
+                kept = stored(union_all(read_later), partition_by=["rule_id"])
+                outputs.append(kept)
+        rules = (rule for rule in self._by_id.values() if rule.rule_id not in self.refused)
+        topics = {rule.rule_id: rule.topic for rule in rules if rule.topic is not None}
+        return on_topics(union_all(outputs), "rule_id", topics) if topics else on_topic(kept, "")
 
     def _lineage(self, rule: Rule) -> list[Rule]:
         """The rule, its source, that rule's source and so on, each once."""
@@ -163,9 +166,11 @@ def _output_of(rule_id: int, results: DataFrame, ticks: Sequences) -> Sequences:
     return Sequences.of(rows, "symbol", "seq", ticks.segments.if_uncut()).with_rows(rows)
 
 
-def run_rule_module(spark: SparkSession, ticks: str, settings: str, output: str) -> DataFrame:
+def run_rule_module(
+    spark: SparkSession, ticks: str, settings: str, output: str, max_rules: int = MAX_RULES
+) -> DataFrame:
     """Run a configured module over stored ticks; write its topics and its refused rules."""
-    rules = RuleSet.read(spark, settings)
+    rules = RuleSet.read(spark, settings, max_rules)
     rules.report_refusals(spark, f"{output}/refused")
     topics = topic_table(SnapshotTable, spark, f"{output}/topics", RULE_OUTPUT)
     with scratch_scope(spark), ExitStack() as caches:

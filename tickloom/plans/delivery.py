@@ -138,9 +138,9 @@ def merge_buy_streams(
 
 
 def order_messages(orders: DataFrame) -> DataFrame:
-    """Each order's seq, and the line of text that tells the buyer about it."""
+    """Each order's seq and symbol, and the line of text that tells the buyer about it."""
     message = F.format_string(ORDER_MESSAGE, "amount", "symbol", "price_text").alias("message")
-    return with_number_text(orders, "price", "price_text").select("seq", message)
+    return with_number_text(orders, "price", "price_text").select("seq", "symbol", message)
 
 
 def debug_messages(log: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def filter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order that each delivered tick would place if the rule fired on it."""
-    return TrendRule().orders_at(PRICE_TICKS.load(spark, data_dir))
+    """The order that each tick would place if the rule fired on it. Copies count once."""
+    return TrendRule().orders_at(PRICE_TICKS.load(spark, data_dir)).distinct()
 
 
 def derive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ DELIVERED_TICKS = "SELECT * FROM price_ticks"
 
 USABLE_DELIVERIES = f"SELECT * FROM price_ticks WHERE {IS_USABLE}"
 
-POSSIBLE_ORDERS = "SELECT seq, symbol, price, 1000::BIGINT AS amount FROM price_ticks"
+POSSIBLE_ORDERS = f"SELECT seq, symbol, price, 1000::BIGINT AS amount FROM {ALL_TICKS}"
 
 NEWEST_AVERAGES = f"""
 SELECT symbol, n // 4 AS batches, seq, mean AS price FROM {windows(ALL_TICKS)} WHERE n % 4 = 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.json_text import with_field_kinds
 from tickloom.operators.conform import union_all
+from tickloom.sources.event_types import EventTypes, TypedTables
 from tickloom.sources.lines import OK, parse_price_lines
 from tickloom.sources.messages import REJECTED, accepted, decode_messages, rejected
 from tickloom.sources.tables import BUS_MESSAGES, EVENT_FIELDS, EVENT_TYPES, PRICE, TICKER_LINES
@@ -43,6 +44,16 @@ def split_feed(spark: SparkSession, messages: str, output: str) -> DataFrame:
     return outcomes.select("seq", "target", "reason", "symbol", "price", "amount")
 
 
+def split_registered(spark: SparkSession, messages: str, fields: str, output: str) -> DataFrame:
+    """Split a stored feed by the event types that the table `fields` registers."""
+    types = EventTypes.read(spark, fields)
+    types.report_unusable(spark, f"{output}/unusable_fields")
+    tables = TypedTables(SnapshotTable, spark, output, types)
+    with cached(tables.decode(BUS_MESSAGES.read(spark, messages))) as decoded:
+        write_together(*tables.divide(decoded))
+    return tables.read()
+
+
 def audit_fields(messages: DataFrame, registered: DataFrame) -> DataFrame:
     """Count, per type, field and JSON kind, the messages that send it or leave it out.
 
@@ -85,6 +96,12 @@ def split_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_feed(spark, BUS_MESSAGES.path_in(data_dir), scratch_path(spark, "typed"))
 
 
+def split_by_registered_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field of each stored message under the registered types, or why it was refused."""
+    inputs = BUS_MESSAGES.path_in(data_dir), EVENT_FIELDS.path_in(data_dir)
+    return split_registered(spark, *inputs, scratch_path(spark, "typed"))
+
+
 def payload_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, mistyped and undeclared fields that producers really send."""
     return audit_fields(BUS_MESSAGES.load(spark, data_dir), EVENT_FIELDS.load(spark, data_dir))

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +12,12 @@ from tickloom.functions.columns import prefixed
 from tickloom.operators.crossings import HIT, first_crossing
 from tickloom.operators.patterns import match_steps, turning_points, value_changes
 from tickloom.operators.sequences import POSITION, Ordered, Sequences, split_keys_apart
-from tickloom.operators.windows import Chunk, apply_to_chunks, numbered
+from tickloom.operators.user_code import ChunkRule, Chunks
+from tickloom.operators.windows import numbered
 from tickloom.plans.ticks import TICK_FIELDS, named_ticks, usable_ticks
+from tickloom.sources.tables import PRICE
 
 STEP_NAMES = ("a", "b", "c", "d")
-SLOPE_CHUNK_SIZE = 16
 
 
 def _step_columns(steps: Sequence[str]) -> list[str]:
@@ -71,23 +71,46 @@ def find_target_hits(prices: Sequences, factor: float = 1.01) -> DataFrame:
     )
 
 
-def robust_slope(prices: Sequence[float]) -> float:
-    """The Theil-Sen slope: the median of the slopes between any two prices of a chunk."""
-    return median((b - a) / (j - i) for (i, a), (j, b) in combinations(enumerate(prices), 2))
-
-
-def _is_full_and_rising(chunk: Chunk) -> bool:
-    return len(chunk["price"]) == SLOPE_CHUNK_SIZE and robust_slope(chunk["price"]) > 0
-
-
-def _describe_rise(chunk: Chunk) -> dict:
-    return {
-        "seq": chunk["seq"][-1],
-        "symbol": chunk["symbol"],
-        "price": chunk["price"][-1],
-        "first_seq": chunk["seq"][0],
-        "slope": robust_slope(chunk["price"]),
-    }
+def robust_slopes(chunks: Chunks) -> Chunks:
+    """Each chunk's Theil-Sen `slope`: the median of the slopes between any two of its prices."""
+    prices = chunks["price"]
+    gaps = range(1, prices.shape[1])
+    slopes = np.hstack([(prices[:, gap:] - prices[:, :-gap]) / gap for gap in gaps])
+    return {"slope": np.median(slopes, axis=1)}
+
+
+def drawdowns(chunks: Chunks) -> Chunks:
+    """Each chunk's greatest fall from a peak, and the earliest ticks between which it happens."""
+    prices, rows = chunks["price"], np.arange(len(chunks["price"]))
+    peaks = np.maximum.accumulate(prices, axis=1)
+    falls = (peaks - prices) / peaks
+    low = falls.argmax(axis=1)
+    peak = (prices == peaks[rows, low, None]).argmax(axis=1)
+    seqs = chunks["seq"]
+    return {"drawdown": falls[rows, low], "peak_seq": seqs[rows, peak], "low_seq": seqs[rows, low]}
+
+
+def _at_last_tick(chunks: Chunks) -> Chunks:
+    seqs = chunks["seq"]
+    return {**chunks, "first_seq": seqs[:, 0], "seq": seqs[:, -1], "price": chunks["price"][:, -1]}
+
+
+ROBUST_RISES = ChunkRule(
+    size=16,
+    fields=("seq", "price"),
+    measure=robust_slopes,
+    predicate=lambda chunks: chunks["slope"] > 0,
+    mapper=_at_last_tick,
+    schema=f"{PRICE}, first_seq BIGINT, slope DOUBLE",
+)
+DEEP_FALLS = ChunkRule(
+    size=16,
+    fields=("seq", "price"),
+    measure=drawdowns,
+    predicate=lambda chunks: chunks["drawdown"] > 0.01,
+    mapper=_at_last_tick,
+    schema=f"{PRICE}, drawdown DOUBLE, peak_seq BIGINT, low_seq BIGINT",
+)
 
 
 def match_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +134,5 @@ def price_target_followed_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_to_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunks of sixteen prices with a rising robust slope, tested by plain Python functions."""
-    return apply_to_chunks(
-        usable_ticks(spark, data_dir),
-        SLOPE_CHUNK_SIZE,
-        ["seq", "price"],
-        _is_full_and_rising,
-        _describe_rise,
-        "seq BIGINT, symbol STRING, price DOUBLE, first_seq BIGINT, slope DOUBLE",
-    )
+    """The full chunks of sixteen prices with a rising robust slope, tested by NumPy functions."""
+    return ROBUST_RISES.apply(usable_ticks(spark, data_dir))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite_positive
+from tickloom.functions.numbers import is_finite, is_finite_positive
 from tickloom.operators.conform import union_all
 from tickloom.operators.sequences import Sequences
 from tickloom.sources.tables import BUY_ORDERS, PRICE_TICKS, SELL_ORDERS
@@ -23,6 +25,10 @@ def is_usable() -> Column:
     return has_symbol() & is_finite_positive("price")
 
 
+def has_finite_price() -> Column:
+    return has_symbol() & is_finite("price")
+
+
 def moves_shares() -> Column:
     return has_symbol() & (F.col("amount") > 0)
 
@@ -61,3 +67,10 @@ def both_sides(buys: DataFrame, sells: DataFrame) -> DataFrame:
 
 def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_sides(BUY_ORDERS.load(spark, data_dir), SELL_ORDERS.load(spark, data_dir))
+
+
+def seq_boundaries(tables: Sequence[DataFrame], count: int) -> list[int]:
+    """The upper ends of `count` consecutive, equally wide seq ranges that cover the tables."""
+    seqs = union_all(table.select("seq") for table in tables)
+    low, high = (end or 0 for end in seqs.agg(F.min("seq"), F.max("seq")).first())
+    return [low + (high - low) * part // count for part in range(1, count + 1)]

@@ -6,43 +6,48 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from tickloom.functions.columns import none_null
+from tickloom.functions.columns import free_name, none_null
 from tickloom.functions.json_text import field_value, with_named_fields
 from tickloom.operators.conform import as_struct, conform
 from tickloom.sources.tables import EVENT_TYPES
 
 REJECTED = "seq BIGINT, event_type STRING, payload STRING, reason STRING"
+# Under this key, a field's metadata gives its name in the payload if that is not its own.
+JSON_NAME = "json_name"
 
+# The schema of each type: seq, and then the fields of its payload.
+Types = Mapping[str, StructType | str]
 
-def decode_messages(messages: DataFrame, types: Mapping[str, str] = EVENT_TYPES) -> DataFrame:
+
+def decode_messages(messages: DataFrame, types: Types = EVENT_TYPES) -> DataFrame:
     """Add the declared fields to each message, or else a `reason`, on a table or a stream.
 
     The reason is undeclared_type for an unknown tag, bad_payload unless the payload is one JSON
     object, and bad_field if a field of the type is absent, null or written as another type. Only
     refused messages keep their payload. Cache the result before filtering it more than once.
     """
-    fields = _payload_fields(types)
-    parsed = with_named_fields(messages, "payload", "_fields", fields).withColumns(
-        {name: field_value(F.col("_fields"), name, kind) for name, kind in fields.items()}
-    )
+    columns = _decoded_columns(types)
+    parsed = with_named_fields(messages, "payload", "_fields", [name for name, _ in columns])
+    values = [field_value(F.col("_fields"), *field).alias(name) for field, name in columns.items()]
     tag = F.col("event_type")
-    reason = F.when(tag.isNull() | ~tag.isin(*types), "undeclared_type")
+    reason = F.when(tag.isNull() | ~tag.isin(list(types)), "undeclared_type")
     reason = reason.when(F.col("_fields").isNull(), "bad_payload")
-    for name, schema in types.items():
-        reason = reason.when((tag == name) & ~none_null(as_struct(schema).names), "bad_field")
+    for name in types:
+        reason = reason.when((tag == name) & ~none_null(_columns_of(name, types)), "bad_field")
     return (
-        parsed.withColumn("reason", reason)
+        parsed.select("*", *values)
+        .withColumn("reason", reason)
         .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         .drop("_fields")
     )
 
 
-def accepted(decoded: DataFrame, name: str, types: Mapping[str, str] = EVENT_TYPES) -> DataFrame:
+def accepted(decoded: DataFrame, name: str, types: Types = EVENT_TYPES) -> DataFrame:
     """The valid messages of one type, with that type's fields."""
-    is_wanted = (F.col("event_type") == name) & F.col("reason").isNull()
-    return conform(decoded.where(is_wanted), types[name])
+    valid = decoded.where((F.col("event_type") == name) & F.col("reason").isNull())
+    return valid.select(*_columns_of(name, types)).toDF(*as_struct(types[name]).names)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
@@ -50,11 +55,20 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return conform(decoded.where(F.col("reason").isNotNull()), REJECTED)
 
 
-def _payload_fields(types: Mapping[str, str]) -> dict[str, DataType]:
-    fields: dict[str, DataType] = {}
+def _in_payload(field: StructField) -> tuple[str, DataType]:
+    return field.metadata.get(JSON_NAME, field.name), field.dataType
+
+
+def _decoded_columns(types: Types) -> dict[tuple[str, DataType], str]:
+    """A column for each name and type of field. Types that agree on a field share its column."""
+    columns, taken = {}, [*as_struct(REJECTED).names, "_fields"]
     for schema in types.values():
-        for field in as_struct(schema):
-            if fields.setdefault(field.name, field.dataType) != field.dataType:
-                raise TypeError(f"the event types disagree on the type of {field.name!r}")
-    fields.pop("seq", None)
-    return fields
+        for field in as_struct(schema)[1:]:
+            if _in_payload(field) not in columns:
+                columns[_in_payload(field)] = free_name(field.name, [*taken, *columns.values()])
+    return columns
+
+
+def _columns_of(name: str, types: Types) -> list[str]:
+    columns = _decoded_columns(types)
+    return ["seq", *(columns[_in_payload(field)] for field in as_struct(types[name])[1:])]

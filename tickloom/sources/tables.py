@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.storage.folders import Location
 from tickloom.storage.formats import format_of
 
-# Divides a backlog into micro-batches. Files are taken oldest first, which must be seq order.
-MAX_BATCH_BYTES_SETTING = "spark.tickloom.maxBytesPerTrigger"
-
 # The event types. `seq` is an event's arrival number, which is the order that rules go by.
 PRICE = "seq BIGINT, symbol STRING, price DOUBLE"
 BUY = f"{PRICE}, amount BIGINT"
@@ -41,8 +38,6 @@ class Table:
         """Read the files at `path` as they arrive."""
         form = format_of(path)
         reader = spark.readStream.schema(self.schema).format(form.name).options(**form.read_options)
-        if limit := spark.conf.get(MAX_BATCH_BYTES_SETTING, None):
-            reader = reader.option("maxBytesPerTrigger", limit)
         source = Location(spark, path)
         if source.is_file():
             return reader.option("pathGlobFilter", source.name).load(source.parent.path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,6 +13,13 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
+def safe_name(text: str) -> str:
+    """A folder name for any text: the text itself if it is plain, else a digest."""
+    if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]{0,63}", text):
+        return text
+    return "name~" + hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -89,6 +98,12 @@ class Location:
             stream.close()
         draft.publish_as(self)
 
+    def read_or_write_json(self, content: dict) -> dict:
+        """What the file holds, after it is created with `content` if it was not there."""
+        if not self.exists():
+            self.write_json(content)
+        return self.read_json()
+
     @contextmanager
     def work_folder(self) -> Iterator[Location]:
         """A new subfolder, hidden from Spark's readers and removed after the block."""

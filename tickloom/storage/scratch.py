@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,11 +46,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Cut the lineage of `rows` with a written table, which outlives any executor."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

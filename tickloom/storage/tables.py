@@ -1,16 +1,16 @@
-"""The two ways in which jobs write: whole snapshots, and numbered appends.
+"""The ways in which jobs write: whole snapshots, numbered appends, and upserts by partition.
 
-Both write to a hidden folder first and rename it when it is complete, so readers never see half
-a write and an interrupted job can simply be run again. Neither replaces existing data.
+All write to a hidden folder first and rename it when it is complete, so readers never see half
+a write and an interrupted job can simply be run again. None deletes what an earlier run wrote.
 `hidden` columns only name folders, and are left out when a table is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.operators.conform import conform, no_rows
@@ -18,29 +18,38 @@ from tickloom.session import side_by_side
 from tickloom.storage.folders import Location
 from tickloom.storage.formats import PARQUET, FileFormat
 
-VERSION_PREFIX = "version-"
+CURRENT, EARLIER, VERSION_PREFIX = "current", "_earlier", "version-"
 INCREMENT = "increment"
+PART = "part"
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Versions:
-    """A folder of `version-N` subfolders, of which the newest counts."""
+    """A folder whose content is its subfolder `current`. Earlier versions are kept out of sight."""
 
     spark: SparkSession
     path: str
 
     def current(self) -> Location | None:
-        """The newest version, or None before the first write."""
-        versions = Location(self.spark, self.path).children(VERSION_PREFIX)
-        return versions[-1] if versions else None
+        """The newest version, even after a failure between two renames; None before any write."""
+        folder = Location(self.spark, self.path)
+        if (folder / CURRENT).exists():
+            return folder / CURRENT
+        earlier = (folder / EARLIER).children(VERSION_PREFIX)
+        return earlier[-1] if earlier else None
 
     def add(self, write: Callable[[str], None]) -> Location:
-        """Have `write` fill a new path, and publish that as the next version."""
-        folder, current = Location(self.spark, self.path), self.current()
-        number = int(current.name.removeprefix(VERSION_PREFIX)) + 1 if current else 1
-        version = folder / f"{VERSION_PREFIX}{number:09d}"
-        version.write_whole(write)
-        return version
+        """Have `write` fill a new path, and publish that as the current version."""
+        folder = Location(self.spark, self.path)
+        current = folder / CURRENT
+        with folder.work_folder() as work:
+            write((work / "draft").path)
+            if current.exists():
+                _archive(current, folder / EARLIER)
+            (work / "draft").publish_as(current)
+        return current
 
 
 @dataclass(frozen=True)
@@ -100,6 +109,10 @@ class AppendTable:
             return no_rows(self.spark, schema)
         return conform(self.spark.read.schema(schema).parquet(self.path), schema)
 
+    def folder_of(self, number: int) -> str:
+        """Where an increment of a table without partitions lies."""
+        return f"{self.path}/{INCREMENT}={number}"
+
     def append(self, rows: DataFrame, number: int) -> None:
         """Add increment `number` to each partition that does not have it yet."""
         folder = Location(self.spark, self.path)
@@ -112,6 +125,58 @@ class AppendTable:
                     written.publish_as(target)
 
 
+@dataclass(frozen=True)
+class UpsertTable:
+    """A Parquet table in which a change rewrites only the partitions that it falls in.
+
+    `part` gives a row's partition as an integer with few values, and depends on its key alone.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    part: Column
+    # The partitions that this run wrote. They are dropped when replaced; older ones are kept.
+    _made: set[str] = field(default_factory=set)
+
+    def read(self) -> DataFrame:
+        return self._load(Location(self.spark, self.path).children(f"{PART}="))
+
+    def upsert(self, changes: DataFrame, merge: Merge, staging: Location) -> None:
+        """Replace each touched partition by `merge(its rows, changes)`.
+
+        All new partitions are staged before any is published. A retry with the same `staging` only
+        publishes the rest, so the changes apply exactly once.
+        """
+        folder = Location(self.spark, self.path)
+        if not staging.exists():
+            parts = changes.select(self.part).distinct().collect()
+            touched = {f"{PART}={part}" for (part,) in parts}
+            stored = self._load([old for old in folder.children(PART) if old.name in touched])
+            merged = conform(merge(stored, changes), self.schema).withColumn(PART, self.part)
+            staging.write_whole(merged.hint("rebalance", PART).write.partitionBy(PART).parquet)
+        for draft in staging.children(f"{PART}="):
+            target = folder / draft.name
+            if draft.name in self._made:
+                target.discard()
+            elif target.exists():
+                _archive(target, folder / EARLIER / draft.name)
+            draft.publish_as(target)
+            self._made.add(draft.name)
+
+    def _load(self, partitions: Sequence[Location]) -> DataFrame:
+        if not partitions:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[part.path for part in partitions])
+
+
+def _archive(version: Location, archive: Location) -> None:
+    """Keep a version that is being replaced, under the next number."""
+    kept = archive.children(VERSION_PREFIX)
+    number = int(kept[-1].name.removeprefix(VERSION_PREFIX)) + 1 if kept else 1
+    version.publish_as(archive / f"{VERSION_PREFIX}{number:09d}")
+
+
 def _partitions(
     draft: Location, table: Location, columns: Sequence[str]
 ) -> Iterator[tuple[Location, Location]]:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import Names
 from tickloom.operators.sequences import Frame, Sequences
-from tickloom.plans.configured_rules import RESULT_COLUMNS, RULE_OUTPUT, RuleSet
+from tickloom.plans.configured_rules import MAX_RULES, RESULT_COLUMNS, RULE_OUTPUT, RuleSet
 from tickloom.plans.delivery import LISTENERS
 from tickloom.plans.ticks import by_symbol
 from tickloom.plans.trend_rule import ALL_TOPICS, MODULE_TOPICS, ORDER_SIZE, WINDOW_SIZE, TrendRule
@@ -17,8 +18,7 @@ from tickloom.sources.messages import REJECTED, accepted, decode_messages, rejec
 from tickloom.sources.tables import BUS_MESSAGES, BUY, PRICE_TICKS, RULE_SETTINGS, SUBSCRIPTIONS
 from tickloom.storage.tables import AppendTable
 from tickloom.streaming.increments import Increment
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.replay import replay_stored
+from tickloom.streaming.job import StreamJob, drain_stored
 from tickloom.streaming.state import resume_frame
 from tickloom.streaming.tick_windows import price_stream
 
@@ -51,7 +51,8 @@ def feed_trader_job(
         increment.append(rejects, rejected(decoded))
         increment.append(deliveries, _trade(increment, accepted(decoded, "Price"), rule, routes))
 
-    return StreamJob({"messages": BUS_MESSAGES.stream(spark, messages)}, output, step, deliveries)
+    inputs = {"messages": BUS_MESSAGES.stream(spark, messages)}
+    return StreamJob(inputs, output, step, deliveries, F.get_json_object("payload", "$.symbol"))
 
 
 def listener_trader_job(
@@ -93,9 +94,11 @@ def routing_job(
     return StreamJob({"ticks": price_stream(spark, ticks)}, output, step, deliveries)
 
 
-def rule_module_job(spark: SparkSession, ticks: str, settings: str, output: str) -> StreamJob:
+def rule_module_job(
+    spark: SparkSession, ticks: str, settings: str, output: str, max_rules: int = MAX_RULES
+) -> StreamJob:
     """Keep a configured module of dependent rules running, and append its topics."""
-    rules = RuleSet.read(spark, settings)
+    rules = RuleSet.read(spark, settings, max_rules)
     rules.report_refusals(spark, f"{output}/refused")
     topics = topic_table(AppendTable, spark, f"{output}/topics", RULE_OUTPUT)
 
@@ -110,24 +113,24 @@ def rule_module_job(spark: SparkSession, ticks: str, settings: str, output: str)
 
 
 def bus_module_trader(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the buyer and the debugger receive from the module on the replayed mixed feed."""
-    return replay_stored(spark, data_dir, feed_trader_job, BUS_MESSAGES)
+    """What the buyer and the debugger receive from the module on the mixed feed."""
+    return drain_stored(spark, data_dir, feed_trader_job, BUS_MESSAGES)
 
 
 def module_listener_trader(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The module's deliveries on the replayed price stream when nobody listens to Averages."""
+    """The module's deliveries on the price stream when nobody listens to Averages."""
     listeners = {"Buy": "buyer", "Delayed": "debugger"}
-    return replay_stored(spark, data_dir, listener_trader_job, PRICE_TICKS, listeners=listeners)
+    return drain_stored(spark, data_dir, listener_trader_job, PRICE_TICKS, listeners=listeners)
 
 
 def stream_route_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each subscriber receives from the replayed price stream."""
+    """What each subscriber receives from the price stream."""
     subscriptions = SUBSCRIPTIONS.path_in(data_dir)
-    return replay_stored(spark, data_dir, routing_job, PRICE_TICKS, subscriptions=subscriptions)
+    return drain_stored(spark, data_dir, routing_job, PRICE_TICKS, subscriptions=subscriptions)
 
 
 def stream_rule_module(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published outputs of the configured module on the replayed price stream."""
+    """The published outputs of the configured module on the price stream."""
     settings = RULE_SETTINGS.path_in(data_dir)
-    results = replay_stored(spark, data_dir, rule_module_job, PRICE_TICKS, settings=settings)
+    results = drain_stored(spark, data_dir, rule_module_job, PRICE_TICKS, settings=settings)
     return results.select(*RESULT_COLUMNS)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +23,10 @@ from pyspark.sql.types import StructType
 from tickloom.session import estimated_bytes, side_by_side
 from tickloom.storage.folders import Location
 from tickloom.storage.scratch import cached, scratch_scope, stored
-from tickloom.storage.tables import AppendTable
+from tickloom.storage.tables import AppendTable, Merge, UpsertTable
 
-# The highest seq taken in so far from each input.
-Reached = dict[str, int]
+# How far the input is taken in, as a job records it in JSON.
+Reached = dict[str, Any]
 Step = Callable[..., None]
 
 # Idle keys are left in an older state table only if it is this large, and this many times larger
@@ -50,17 +51,23 @@ class Increment:
     schemas: dict[str, dict] = field(default_factory=dict)
     idle_in: dict[str, int] = field(default_factory=dict)
 
-    def carried(self, name: str, active: DataFrame | None = None) -> DataFrame | None:
+    def carried(
+        self, name: str, active: DataFrame | None = None, may_be_new: bool = False
+    ) -> DataFrame | None:
         """The state that earlier increments left under `name`; None in the first increment.
 
         `active` has the key columns of the new rows, and suits a state in which a key never loses
         all of its rows. Keys that are not active may then be left out. They stay where they are,
         so a small increment neither shuffles nor rewrites a large state.
+
+        A name that the last increment did not use is refused, unless the state `may_be_new`.
         """
         if not self._progress.is_finished(self.number - 1):
             return None
         record = (self._progress.folder_of(self.number - 1) / _FINISHED).read_json()
         if name not in record["schemas"]:
+            if may_be_new:
+                return None
             known = sorted(record["schemas"])
             raise ValueError(f"the job was started with other settings: {name} is not in {known}")
 
@@ -94,6 +101,15 @@ class Increment:
     def append(self, table: AppendTable, rows: DataFrame) -> None:
         self._start(table.append, rows, self.number)
 
+    def upsert(self, table: UpsertTable, changes: DataFrame, merge: Merge) -> None:
+        name = Location(table.spark, table.path).name
+        staging = self._progress.folder_of(self.number) / f"staged-{name}"
+        self._start(table.upsert, self.cache(changes), merge, staging)
+
+    def pinned(self, name: str, settings: dict) -> dict:
+        """`settings`, or those with which this increment was first tried if it is being redone."""
+        return (self._progress.folder_of(self.number) / f"{name}.json").read_or_write_json(settings)
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache rows that feed several writes, until the increment ends."""
         return self._cleanup.enter_context(cached(rows))
@@ -136,6 +152,20 @@ class Progress:
                 return int(folder.name.removeprefix(_PREFIX))
         return None
 
+    def next_number(self) -> int:
+        """The increment to run now: the one that was interrupted, or else a new one."""
+        last = self.latest()
+        return 1 if last is None else last + self.is_finished(last)
+
+    def outdated(self) -> list[str]:
+        """The state folders of earlier runs that the job will never read again."""
+        newest = self.next_number() - 1
+        if not self.is_finished(newest):
+            return []
+        idle_in = (self.folder_of(newest) / _FINISHED).read_json()["idle_in"]
+        needed = {self.folder_of(number).name for number in (newest, newest + 1, *idle_in.values())}
+        return [old.path for old in self.folder.children(_PREFIX) if old.name not in needed]
+
     def is_finished(self, number: int) -> bool:
         return (self.folder_of(number) / _FINISHED).exists()
 

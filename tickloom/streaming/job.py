@@ -2,81 +2,198 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.operators.conform import union_all
-from tickloom.storage.scratch import cached
-from tickloom.storage.tables import AppendTable, SnapshotTable
-from tickloom.streaming.increments import Progress, Step
+from tickloom.functions.columns import Value
+from tickloom.operators.conform import no_rows, union_all
+from tickloom.sources.tables import Table
+from tickloom.storage.scratch import cached, scratch_path, scratch_scope, stored
+from tickloom.storage.tables import AppendTable
+from tickloom.streaming.arrivals import ENTRY, INPUT, IS_LATE, IS_REPEAT, KEY, ArrivalLog, Span
+from tickloom.streaming.increments import Increment, Progress, Reached, Step
 
-_INPUT = "_input"
+# A micro-batch with more rows is taken in as several increments, each a range of seq.
+MAX_ROWS_SETTING = "spark.tickloom.maxIncrementRows"
+DEFAULT_MAX_ROWS = 1_000_000_000
+# If true, rows that come too late for their key are set aside instead of stopping the job.
+SET_LATE_ASIDE_SETTING = "spark.tickloom.setLateRowsAside"
+
+_HELD = "held-back"
+
+
+class Results(Protocol):
+    def read(self) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Calls `step(increment, **inputs)` with the new rows of each micro-batch.
+    """Calls `step(increment, **inputs)` with the new rows of each increment.
 
     The checkpoint and the state lie under `output`, so running the job again resumes it.
 
-    With `in_seq_order`, each input must arrive in seq order from one micro-batch to the next;
-    within a micro-batch any order will do. A row at or below the seq already reached is a
-    redelivery. It is kept from the step and set aside in `redelivered/<input>`.
+    A micro-batch takes all new files, in which rows may lie in any order. Rows beyond the seq that
+    every input has reached are held back until the others catch up. On equal seq, inputs count as
+    arriving in the order in which they are listed.
+
+    A row that was taken in before goes to `redelivered/<input>`, unless `drop_repeats` is off. A
+    new row may come behind those of other keys. If it comes behind a later row of its own
+    `order_key`, results are already out that should have seen it, so the job stops with an error.
+    A job without an `order_key` takes rows in any order.
     """
 
     inputs: Mapping[str, DataFrame]
     output: str
     step: Step
-    results: AppendTable | SnapshotTable
-    in_seq_order: bool = True
-
-    def drain(self) -> DataFrame:
-        """Process the input that is there, stop when all is written, and return all results."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
-        return self.results.read()
+    results: Results | None
+    order_key: Value | None = "symbol"
+    drop_repeats: bool = True
+
+    def drain(self, up_to_seq: float = math.inf, more_to_come: bool = False) -> DataFrame | None:
+        """Process the input that is there, stop when all is written, and return all results.
+
+        Rows above `up_to_seq` wait for a later run. With `more_to_come`, so do those that are ahead
+        of another input; otherwise the inputs count as complete.
+        """
+        self._writer(up_to_seq).trigger(availableNow=True).start().awaitTermination()
+        last = self._progress.reached(self._progress.next_number() - 1)
+        if not more_to_come and last.get("held_from") is not None:
+            limit = min(up_to_seq, max(last["heads"].values()))
+            if limit >= last["held_from"]:
+                self._take_in(None, {**last, "pieces": [], "limit": limit})
+        return self.results and self.results.read()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input every `interval`."""
-        return self._writer().trigger(processingTime=interval).start()
-
-    def _writer(self) -> DataStreamWriter:
-        feed = union_all(
-            rows.withColumn(_INPUT, F.lit(place)) for place, rows in enumerate(self.inputs.values())
+        return self._writer(math.inf).trigger(processingTime=interval).start()
+
+    @cached_property
+    def _feed(self) -> DataFrame:
+        key = F.xxhash64(F.lit(0) if self.order_key is None else self.order_key)
+        return union_all(
+            rows.withColumns({INPUT: F.lit(place), KEY: key})
+            for place, rows in enumerate(self.inputs.values())
         )
-        progress = Progress(feed.sparkSession, self.output)
-        writer = feed.writeStream.option("checkpointLocation", (progress.folder / "stream").path)
-        return writer.foreachBatch(lambda batch, index: self._process(progress, batch, index + 1))
-
-    def _process(self, progress: Progress, batch: DataFrame, number: int) -> None:
-        if progress.is_finished(number):
-            return
-        before = progress.reached(number - 1)
+
+    @cached_property
+    def _progress(self) -> Progress:
+        return Progress(self._feed.sparkSession, self.output)
+
+    def _writer(self, up_to_seq: float) -> DataStreamWriter:
+        interrupted = self._progress.reached(self._progress.next_number())
+        # Spark repeats an interrupted micro-batch, but knows nothing of the end of a drain.
+        if interrupted and not interrupted["pieces"]:
+            self._take_in(None, interrupted)
+        checkpoint = self._progress.folder / "stream"
+        writer = self._feed.writeStream.option("checkpointLocation", checkpoint.path)
+        return writer.foreachBatch(lambda batch, index: self._process(batch, index, up_to_seq))
+
+    def _process(self, batch: DataFrame, index: int, up_to_seq: float) -> None:
+        last = self._progress.latest() or 0
+        plan = self._progress.reached(last)
         # Without the cache, reading any one input would read the files of all.
         with cached(batch) if len(self.inputs) > 1 else nullcontext():
-            spans = self._seq_spans(batch) if self.in_seq_order else {}
-            highs = {name: max(high, before.get(name, high)) for name, (_, high) in spans.items()}
-            inputs = {
-                name: batch.where(F.col(_INPUT) == place).select(*stream.columns)
-                for place, (name, stream) in enumerate(self.inputs.items())
-            }
-            with progress.increment(number, {**before, **highs}) as increment:
-                for name, (low, _) in spans.items():
-                    if name in before and low <= before[name]:
-                        inputs[name] = self._only_new(increment, name, inputs[name], before[name])
-                self.step(increment, **inputs)
-
-    def _seq_spans(self, batch: DataFrame) -> dict[str, tuple[int, int]]:
-        """The lowest and highest seq of each input that has rows in the micro-batch."""
-        spans = batch.groupBy(_INPUT).agg(F.min("seq"), F.max("seq")).collect()
-        return {list(self.inputs)[place]: (low, high) for place, low, high in spans}
-
-    def _only_new(self, increment: Increment, name: str, rows: DataFrame, seq: int) -> DataFrame:
-        """Set the rows up to `seq` aside, and return the others."""
-        aside = AppendTable(rows.sparkSession, f"{self.output}/redelivered/{name}", rows.schema)
-        increment.append(aside, rows.where(F.col("seq") <= seq))
-        return rows.where(F.col("seq") > seq)
+            if plan.get("batch") == index:
+                pieces = plan["pieces"][self._progress.is_finished(last) :]
+            else:
+                plan = {"batch": index, **self._plan(batch, plan.get("heads", {}), up_to_seq)}
+                pieces = plan["pieces"]
+            with scratch_scope(batch.sparkSession):
+                rows = stored(batch.repartitionByRange("seq")) if len(pieces) > 1 else batch
+                for place, piece in enumerate(pieces):
+                    in_piece = rows.where(F.col("seq").between(*piece))
+                    self._take_in(in_piece, {**plan, "pieces": pieces[place:]})
+
+    def _plan(self, batch: DataFrame, heads: dict[str, int], up_to_seq: float) -> Reached:
+        """Each input's highest seq, the `limit` that is safe to process, and the batch's ranges."""
+        spans = batch.groupBy(INPUT).agg(F.min("seq"), F.max("seq"), F.count("*")).collect()
+        if not spans:
+            return {"pieces": []}
+        places, lows, highs, counts = zip(*spans)
+        for place, high in zip(places, highs):
+            name = list(self.inputs)[place]
+            heads = {**heads, name: max(high, heads.get(name, high))}
+        limit = min(up_to_seq, *(heads.get(name, -math.inf) for name in self.inputs))
+
+        most = int(batch.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+        count, cuts = math.ceil(sum(counts) / most), []
+        if count > 1:
+            shares = [part / count for part in range(1, count)]
+            (cuts,) = batch.agg(F.percentile_approx("seq", shares)).first()
+        ends = sorted({max(heads.values()), *(cut for cut in cuts if cut < limit)})
+        starts = [min(lows), *(end + 1 for end in ends)]
+        return {"heads": heads, "limit": limit, "pieces": list(map(list, zip(starts, ends)))}
+
+    def _take_in(self, rows: DataFrame | None, plan: Reached) -> None:
+        """Run one increment on the rows of the plan's first piece, if any, and those held back."""
+        spark, number = self._feed.sparkSession, self._progress.next_number()
+        before = self._progress.reached(number - 1)
+        held_from = before.get("held_from")
+        highest = max(plan["heads"].values())
+        low, high = plan["pieces"][0] if plan["pieces"] else (held_from, highest)
+        low = low if held_from is None else min(low, held_from)
+        due = max(low - 1, min(high, plan["limit"]))
+
+        entries = AppendTable(spark, (self._progress.folder / "arrivals").path, ENTRY)
+        log = ArrivalLog(entries, [Span(*span) for span in before.get("spans", ())])
+        reached = {
+            **plan,
+            "held_from": due + 1 if due < highest else None,
+            "spans": list(map(list, log.extended(number, low, due).spans)),
+        }
+        with self._progress.increment(number, reached) as increment:
+            rows = no_rows(spark, self._feed.schema) if rows is None else rows
+            if held_from is not None:
+                rows = increment.with_carried(_HELD, rows)
+            if reached["held_from"] is not None:
+                increment.carry(_HELD, rows.where(F.col("seq") > due))
+                rows = rows.where(F.col("seq") <= due)
+            if self.drop_repeats:
+                if log.spans and low <= log.highest_seq:
+                    rows = self._only_new(increment, rows, log)
+                increment.append(entries, rows)
+            self.step(increment, **self._by_input(rows))
+
+    def _only_new(self, increment: Increment, rows: DataFrame, log: ArrivalLog) -> DataFrame:
+        is_ahead = F.col("seq") > log.highest_seq
+        behind = log.with_repeats_marked(rows.where(~is_ahead))
+        self._set_aside(increment, "redelivered", behind.where(IS_REPEAT))
+        behind = behind.where(~F.col(IS_REPEAT)).drop(IS_REPEAT)
+        if self.order_key is not None:
+            behind = log.with_lateness_marked(behind)
+            if late := behind.where(IS_LATE).first():
+                if rows.sparkSession.conf.get(SET_LATE_ASIDE_SETTING, "false") != "true":
+                    raise ValueError(
+                        f"seq {late.seq} of {list(self.inputs)[late[INPUT]]} arrived after later "
+                        f"rows of its key; start a new output, or set {SET_LATE_ASIDE_SETTING}"
+                    )
+                self._set_aside(increment, "out_of_order", behind.where(IS_LATE))
+            behind = behind.where(~F.col(IS_LATE)).drop(IS_LATE)
+        return rows.where(is_ahead).unionByName(behind)
+
+    def _by_input(self, rows: DataFrame) -> dict[str, DataFrame]:
+        return {
+            name: rows.where(F.col(INPUT) == place).select(*stream.columns)
+            for place, (name, stream) in enumerate(self.inputs.items())
+        }
+
+    def _set_aside(self, increment: Increment, folder: str, rows: DataFrame) -> None:
+        for name, own in self._by_input(rows).items():
+            table = AppendTable(own.sparkSession, f"{self.output}/{folder}/{name}", own.schema)
+            increment.append(table, own)
+
+
+def drain_stored(
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *tables: Table, **settings
+) -> DataFrame:
+    """Stream tables of `data_dir`, where they lie, to `job(spark, *paths, output, **settings)`."""
+    paths = [table.path_in(data_dir) for table in tables]
+    return job(spark, *paths, output=scratch_path(spark, "stream"), **settings).drain()

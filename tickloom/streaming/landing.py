@@ -1,55 +1,123 @@
-"""Streaming jobs that keep tables of the price feed itself. Ticks may arrive in any order."""
+"""Streaming jobs that keep tables of the feeds themselves. Rows may arrive in any order."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import hour_start
 from tickloom.operators.frequent import frequent_keys, update_counters
-from tickloom.operators.latest import upsert_latest
-from tickloom.plans.ticks import has_symbol
-from tickloom.sources.tables import PRICE_TICKS
-from tickloom.storage.tables import INCREMENT, AppendTable, SnapshotTable
+from tickloom.operators.latest import latest_rows, upsert_latest
+from tickloom.plans.ticks import has_symbol, is_usable
+from tickloom.sources.event_types import EventTypes, TypedTables
+from tickloom.sources.tables import BUS_MESSAGES, EVENT_FIELDS, PRICE_TICKS
+from tickloom.storage.folders import Location
+from tickloom.storage.tables import AppendTable, SnapshotTable, UpsertTable
 from tickloom.streaming.increments import Increment
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.replay import replay_stored
+from tickloom.streaming.job import StreamJob, drain_stored
 
 HOT_SHARE = 0.002
+SYMBOL_BUCKETS = 32
+
+BAR = (
+    "symbol STRING, bar_start TIMESTAMP_NTZ, open_price DOUBLE, high_price DOUBLE, "
+    "low_price DOUBLE, close_price DOUBLE, mean_price DOUBLE, tick_count BIGINT"
+)
+_MOMENT = "STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT>"
 
 
 def ingest_job(spark: SparkSession, ticks: str, output: str) -> StreamJob:
     """Land an at-least-once price feed exactly once, in a table divided by trade date.
 
-    The table itself is the record of what has been seen, so a copy is recognised however late it
-    comes. Only the micro-batch's range of dates and of seq is read for that.
+    The job's log of arrivals recognises a copy however late it comes, so the table is never read.
     """
     schema = f"{PRICE_TICKS.schema}, trade_date DATE"
     table = AppendTable(spark, f"{output}/results", schema, partition_by=["trade_date"])
 
     def step(increment: Increment, ticks: DataFrame) -> None:
-        dated = ticks.withColumn("trade_date", F.col("ts").cast("date"))
-        seq, day = F.col("seq"), F.unix_date("trade_date")
-        ends = dated.agg(F.min(seq), F.max(seq), F.min(day), F.max(day)).first()
-        in_range = seq.between(*ends[:2]) & (day.isNull() | day.between(*ends[2:]))
-        landed = table.read_increments().where(in_range & (F.col(INCREMENT) < increment.number))
-        increment.append(table, dated.dropDuplicates(["seq"]).join(landed, "seq", "left_anti"))
+        increment.append(table, ticks.distinct().withColumn("trade_date", F.col("ts").cast("date")))
 
     inputs = {"ticks": PRICE_TICKS.stream(spark, ticks)}
-    return StreamJob(inputs, output, step, table, in_seq_order=False)
+    return StreamJob(inputs, output, step, table, order_key=None)
+
+
+def registered_types_job(spark: SparkSession, messages: str, fields: str, output: str) -> StreamJob:
+    """Append each distinct message to the table of its registered type, or to `rejects`.
+
+    Types with a field of an unknown type count as undeclared, and are listed in `unusable_fields`.
+    """
+    types = EventTypes.read(spark, fields)
+    types.report_unusable(spark, f"{output}/unusable_fields")
+    tables = TypedTables(AppendTable, spark, output, types)
+
+    def step(increment: Increment, messages: DataFrame) -> None:
+        for table, rows in tables.divide(increment.cache(tables.decode(messages))):
+            increment.append(table, rows)
 
+    inputs = {"messages": BUS_MESSAGES.stream(spark, messages)}
+    return StreamJob(inputs, output, step, tables, order_key=None)
 
-def latest_ticks_job(spark: SparkSession, ticks: str, output: str) -> StreamJob:
-    """Keep a table of each symbol's newest tick. A stale or repeated tick changes nothing."""
+
+def latest_ticks_job(
+    spark: SparkSession, ticks: str, output: str, buckets: int = SYMBOL_BUCKETS
+) -> StreamJob:
+    """Keep a table of each symbol's newest tick. A stale or repeated tick changes nothing.
+
+    Symbols are hashed into `buckets`, and only the buckets that get a tick are rewritten.
+    """
     schema = "symbol STRING, seq BIGINT, price DOUBLE, ts TIMESTAMP_NTZ"
-    table = SnapshotTable(spark, f"{output}/results", schema)
+    table = UpsertTable(spark, f"{output}/results", schema, F.pmod(F.xxhash64("symbol"), buckets))
+    layout = Location(spark, table.path) / "_layout.json"
+    if layout.read_or_write_json({"buckets": buckets}) != {"buckets": buckets}:
+        raise ValueError(f"the table was started with other settings: {layout.read_json()}")
 
     def step(increment: Increment, ticks: DataFrame) -> None:
-        table.write(upsert_latest(table.read(), ticks, "symbol", "seq"))
+        merge = partial(upsert_latest, key="symbol", order="seq")
+        increment.upsert(table, latest_rows(ticks, "symbol", "seq"), merge)
 
     inputs = {"ticks": PRICE_TICKS.stream(spark, ticks)}
-    return StreamJob(inputs, output, step, table, in_seq_order=False)
+    return StreamJob(inputs, output, step, table, order_key=None, drop_repeats=False)
+
+
+def merged_bars(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and hour from partial bars, each with when it `opened` and `closed`."""
+    return bars.groupBy("symbol", "bar_start").agg(
+        F.min_by("open_price", "opened").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "closed").alias("close_price"),
+        F.expr("sum(mean_price * tick_count) / sum(tick_count)").alias("mean_price"),
+        F.sum("tick_count").alias("tick_count"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+    )
+
+
+def hourly_bars_job(spark: SparkSession, ticks: str, output: str) -> StreamJob:
+    """Keep a table of each symbol's hourly bars. A late tick revises its own bar, however old.
+
+    The table is divided by day, and only the days that get a tick are rewritten.
+    """
+    schema = f"{BAR}, opened {_MOMENT}, closed {_MOMENT}"
+    day = F.unix_date(F.col("bar_start").cast("date"))
+    table = UpsertTable(spark, f"{output}/results", schema, day)
+
+    def step(increment: Increment, ticks: DataFrame) -> None:
+        prices = ("open_price", "high_price", "low_price", "close_price", "mean_price")
+        bars = ticks.distinct().select(
+            "symbol",
+            hour_start("ts").alias("bar_start"),
+            *[F.col("price").alias(name) for name in prices],
+            F.lit(1).alias("tick_count"),
+            *[F.struct("ts", "seq").alias(name) for name in ("opened", "closed")],
+        )
+        increment.upsert(table, merged_bars(bars), lambda old, new: merged_bars(old.union(new)))
+
+    stream = PRICE_TICKS.stream(spark, ticks).where(is_usable() & F.col("ts").isNotNull())
+    return StreamJob({"ticks": stream}, output, step, table, order_key=None)
 
 
 def hot_symbols_job(
@@ -72,20 +140,31 @@ def hot_symbols_job(
         increment.carry(state, counters)
         table.write(frequent_keys(counters, "symbol", share))
 
-    inputs = {"ticks": PRICE_TICKS.stream(spark, ticks).where(has_symbol()).select("symbol")}
-    return StreamJob(inputs, output, step, table, in_seq_order=False)
+    inputs = {"ticks": PRICE_TICKS.stream(spark, ticks).where(has_symbol()).select("seq", "symbol")}
+    return StreamJob(inputs, output, step, table, order_key=None, drop_repeats=False)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated table after the replayed price stream has landed in it."""
-    return replay_stored(spark, data_dir, ingest_job, PRICE_TICKS)
+    """The dated table after the price stream has landed in it."""
+    return drain_stored(spark, data_dir, ingest_job, PRICE_TICKS)
 
 
 def stream_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's newest tick after the price stream is replayed."""
-    return replay_stored(spark, data_dir, latest_ticks_job, PRICE_TICKS)
+    """Each symbol's newest tick after the price stream is drained."""
+    return drain_stored(spark, data_dir, latest_ticks_job, PRICE_TICKS)
 
 
 def stream_approx_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The symbols that dominate the replayed price stream."""
-    return replay_stored(spark, data_dir, hot_symbols_job, PRICE_TICKS)
+    """The symbols that dominate the price stream."""
+    return drain_stored(spark, data_dir, hot_symbols_job, PRICE_TICKS)
+
+
+def stream_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's hourly open, high, low, close and mean after the price stream is drained."""
+    return drain_stored(spark, data_dir, hourly_bars_job, PRICE_TICKS).drop("opened", "closed")
+
+
+def stream_registered_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field of each streamed message under the registered types, or why it was refused."""
+    fields = EVENT_FIELDS.path_in(data_dir)
+    return drain_stored(spark, data_dir, registered_types_job, BUS_MESSAGES, fields=fields)

@@ -1,4 +1,4 @@
-"""Streaming jobs on the order streams. Their inputs must arrive together, in seq order."""
+"""Streaming jobs on the order streams. Each waits for the slowest of its inputs."""
 
 from __future__ import annotations
 
@@ -22,8 +22,7 @@ from tickloom.plans.ticks import (
 from tickloom.sources.tables import BUY, BUY_ORDERS, PRICE_TICKS, SELL, SELL_ORDERS
 from tickloom.storage.tables import AppendTable
 from tickloom.streaming.increments import Increment
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.replay import replay_stored
+from tickloom.streaming.job import StreamJob, drain_stored
 from tickloom.streaming.state import resume_latest, resume_totals
 from tickloom.streaming.tick_windows import price_stream
 
@@ -127,22 +126,22 @@ def exit_alerts_job(
         increment.append(table, watched.where(has_ended))
 
     inputs = {
-        "buys": BUY_ORDERS.stream(spark, buys).where(is_usable()).select(*ORDER_FIELDS),
         "ticks": price_stream(spark, ticks).where(is_usable()),
+        "buys": BUY_ORDERS.stream(spark, buys).where(is_usable()).select(*ORDER_FIELDS),
     }
     return StreamJob(inputs, output, step, table)
 
 
 def stream_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replayed sells that were placed with the market above the latest buy order."""
-    return replay_stored(spark, data_dir, sell_context_job, PRICE_TICKS, BUY_ORDERS, SELL_ORDERS)
+    """The streamed sells that were placed with the market above the latest buy order."""
+    return drain_stored(spark, data_dir, sell_context_job, PRICE_TICKS, BUY_ORDERS, SELL_ORDERS)
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running net position after each replayed order."""
-    return replay_stored(spark, data_dir, positions_job, BUY_ORDERS, SELL_ORDERS)
+    """The running net position after each streamed order."""
+    return drain_stored(spark, data_dir, positions_job, BUY_ORDERS, SELL_ORDERS)
 
 
 def stream_exit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replayed buy orders that gained two percent or lost one, with the tick that did it."""
-    return replay_stored(spark, data_dir, exit_alerts_job, BUY_ORDERS, PRICE_TICKS)
+    """The streamed buy orders that gained two percent or lost one, with the tick that did it."""
+    return drain_stored(spark, data_dir, exit_alerts_job, BUY_ORDERS, PRICE_TICKS)

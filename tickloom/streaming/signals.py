@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +13,18 @@ from tickloom.operators.running import highest, running
 from tickloom.operators.sequences import POSITION, Frame
 from tickloom.operators.trends import rising_batches
 from tickloom.operators.windows import check_size
-from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_symbol, is_usable
+from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_symbol, is_usable, seq_boundaries
 from tickloom.plans.trend_rule import ORDER_SIZE, WINDOW_SIZE, TrendRule
+from tickloom.plans.user_rules import UserRule, check_rules, published
 from tickloom.sinks.topics import on_topic, topic_table
 from tickloom.sources.tables import BUY, PRICE, PRICE_TICKS
 from tickloom.storage.scratch import scratch_path
 from tickloom.storage.tables import AppendTable
 from tickloom.streaming.increments import Increment, Progress
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.replay import replay, replay_stored, seq_boundaries
+from tickloom.streaming.job import StreamJob, drain_stored
 from tickloom.streaming.state import resume_frame, resume_totals
 from tickloom.streaming.tick_windows import price_stream, window_job, window_step
+from tickloom.streaming.user_rules import resume_module
 
 WAIT_SECONDS = 300
 SCHEDULED_LOADS = 3
@@ -45,14 +48,24 @@ def join_orders_job(
     output: str,
     window_size: int = WINDOW_SIZE,
     order_size: int = ORDER_SIZE,
+    later_rules: Sequence[UserRule] = (),
 ) -> StreamJob:
     """Run the delay, average and join rules, and send only the orders to the buyer's table.
 
     The join needs no state of its own: the tick that yields an average also yields both partners.
+    `later_rules` can read Price, Delayed, Averages and Buy, and publish to `topics`.
     """
     rule = TrendRule(window_size, order_size)
+    check_rules(later_rules)
     table = AppendTable(spark, f"{output}/buyer", BUY)
-    step = window_step(table, rule.reach, rule.join_orders)
+    topics = topic_table(AppendTable, spark, f"{output}/topics", BUY)
+
+    def step(increment: Increment, ticks: DataFrame) -> None:
+        module = resume_module(increment, ticks, rule, later_rules)
+        increment.append(table, module.outputs.pop("Buy"))
+        if module.outputs:
+            increment.append(topics, published(module))
+
     return StreamJob({"ticks": price_stream(spark, ticks).where(has_symbol())}, output, step, table)
 
 
@@ -207,38 +220,39 @@ def confidence_job(
 
 
 def stream_trend_signal_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chunk rule's orders on the replayed price stream."""
-    return replay_stored(spark, data_dir, chunk_orders_job, PRICE_TICKS)
+    """The chunk rule's orders on the price stream."""
+    return drain_stored(spark, data_dir, chunk_orders_job, PRICE_TICKS)
 
 
 def stream_trend_signal_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The join rule's orders on the replayed price stream."""
-    return replay_stored(spark, data_dir, join_orders_job, PRICE_TICKS)
+    """The join rule's orders on the price stream."""
+    return drain_stored(spark, data_dir, join_orders_job, PRICE_TICKS)
 
 
 def stream_trend_signal_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pattern rule's orders on the replayed price stream."""
-    return replay_stored(spark, data_dir, pattern_orders_job, PRICE_TICKS).drop("topic")
+    """The pattern rule's orders on the price stream."""
+    return drain_stored(spark, data_dir, pattern_orders_job, PRICE_TICKS).drop("topic")
 
 
 def stream_reordered_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on the replayed price stream when stragglers get five minutes to catch up."""
-    return replay_stored(spark, data_dir, reordered_orders_job, PRICE_TICKS)
+    """The orders on the price stream when stragglers get five minutes to catch up."""
+    return drain_stored(spark, data_dir, reordered_orders_job, PRICE_TICKS)
 
 
 def stream_signal_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each signal of the replayed price stream with its symbol's hit rate at that moment."""
-    return replay_stored(spark, data_dir, confidence_job, PRICE_TICKS)
+    """Each signal of the price stream with its symbol's hit rate at that moment."""
+    return drain_stored(spark, data_dir, confidence_job, PRICE_TICKS)
 
 
 def stream_warm_start_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding rule's orders, with the earlier half backfilled and the later half streamed."""
-    ticks, output = PRICE_TICKS.load(spark, data_dir), scratch_path(spark, "stream")
-    handover, _ = seq_boundaries([ticks], 2)
-    return replay(
-        [ticks.where(F.col("seq") > handover)],
-        lambda feed: warm_start_job(spark, PRICE_TICKS.path_in(data_dir), feed, output, handover),
-    )
+    ticks = PRICE_TICKS.path_in(data_dir)
+    handover, _ = seq_boundaries([PRICE_TICKS.read(spark, ticks)], 2)
+
+    def job(spark: SparkSession, feed: str, output: str) -> StreamJob:
+        return warm_start_job(spark, ticks, feed, output, handover)
+
+    return drain_stored(spark, data_dir, job, PRICE_TICKS)
 
 
 def incremental_trend_signals(spark: SparkSession, data_dir: str) -> DataFrame:

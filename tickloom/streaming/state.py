@@ -16,7 +16,9 @@ from tickloom.operators.sequences import Frame, Sequences
 from tickloom.streaming.increments import Increment
 
 
-def resume_frame(increment: Increment, name: str, events: Sequences, before: int) -> Frame:
+def resume_frame(
+    increment: Increment, name: str, events: Sequences, before: int, may_be_new: bool = False
+) -> Frame:
     """A frame whose positions and windows run on from earlier increments.
 
     Any window operator that looks back at most `before` rows gives, on this frame, just the results
@@ -24,7 +26,7 @@ def resume_frame(increment: Increment, name: str, events: Sequences, before: int
     """
     kept = max(before, 1)
     state = f"{name}-last-{before}"
-    history = increment.carried(state, events.rows.select(*events.key))
+    history = increment.carried(state, events.rows.select(*events.key), may_be_new)
     frame = events.frame(before=kept, after=kept, history=history)
     increment.cache(frame.rows)
     increment.carry(state, frame.tail(kept))

@@ -15,8 +15,7 @@ from tickloom.plans.trend_rule import WINDOW_SIZE
 from tickloom.sources.tables import PRICE_TICKS
 from tickloom.storage.tables import AppendTable
 from tickloom.streaming.increments import Increment, Step
-from tickloom.streaming.job import StreamJob
-from tickloom.streaming.replay import replay_stored
+from tickloom.streaming.job import StreamJob, drain_stored
 from tickloom.streaming.state import resume_frame
 
 ITEMS = "items ARRAY<STRUCT<seq: BIGINT, price: DOUBLE>>"
@@ -83,20 +82,20 @@ def matches_job(spark: SparkSession, ticks: str, output: str) -> StreamJob:
 
 
 def stream_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches of four that the replayed price stream closes."""
-    return replay_stored(spark, data_dir, batches_job, PRICE_TICKS)
+    """The batches of four that the price stream closes."""
+    return drain_stored(spark, data_dir, batches_job, PRICE_TICKS)
 
 
 def stream_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window of three after each tick of the replayed price stream."""
-    return replay_stored(spark, data_dir, sliding_window_job, PRICE_TICKS)
+    """The window of three after each tick of the price stream."""
+    return drain_stored(spark, data_dir, sliding_window_job, PRICE_TICKS)
 
 
 def stream_evicted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replayed price stream, delayed by three ticks per symbol."""
-    return replay_stored(spark, data_dir, evictions_job, PRICE_TICKS)
+    """The price stream, delayed by three ticks per symbol."""
+    return drain_stored(spark, data_dir, evictions_job, PRICE_TICKS)
 
 
 def stream_match_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four-step matches that the replayed price stream completes."""
-    return replay_stored(spark, data_dir, matches_job, PRICE_TICKS)
+    """The four-step matches that the price stream completes."""
+    return drain_stored(spark, data_dir, matches_job, PRICE_TICKS)
