@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +46,15 @@ def token_pieces(
     Other columns are ignored, and an empty table gives no pieces.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    # A Python worker keeps a broadcast value between tasks, and with it the words that it learned.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Tokenizer.from_file(path)))
+    shared = docs.sparkSession.sparkContext.broadcast({"file": Path(path).read_bytes()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A Python worker keeps a broadcast value between tasks, and so the words that it learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Tokenizer.from_buffer(shared.value["file"]))
         end, width = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
         for batch in text_slices(batches):
-            whole = (ids + end for ids in encoder.value.encode(batch["text"]))
+            whole = (ids + end for ids in shared.value["encoder"].encode(batch["text"]))
             rows, numbers, pieces = zip(
                 *[
                     (row, number, ids[start : start + width])
