@@ -21,7 +21,7 @@ from tickloom.llm.jaccard.shingles import run_starts, shingle_sets
 from tickloom.llm.words import SLICE_ROWS, text_slices
 from tickloom.storage.scratch import stored
 
-SHINGLES_PER_TASK = 2_000_000
+SHINGLES_PER_TASK = 1_000_000
 # While it is sorted, a posting is one 64-bit number: its bucket, its key and its text's place.
 _KEY_BITS = 32
 _PLACE_BITS = (SLICE_ROWS - 1).bit_length()

@@ -28,29 +28,33 @@ def pack_pieces(pieces: DataFrame, key: Names, capacity: int = SEQUENCE_TOKENS)
 
     A length that is null, below 1 or above the capacity is refused. No pieces give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    spark = pieces.sparkSession
+    # The row numbers are fixed by being stored. Only they are ranked, so the tokens stay put.
     rows = stored(
-        pieces.select(
+        pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("piece"),
+            F.monotonically_increasing_id().alias("row"),
             F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
             F.xxhash64(*as_names(key)).alias("draw"),
         )
     )
-    histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
-    places = rows.sparkSession.createDataFrame(_places(plan_sequences(histogram, capacity)))
-    bucket = hash_bucket(rows.sparkSession, F.col("draw"))
+    histogram = dict(rows.groupBy("length").count().take(capacity + 1))
+    places = spark.createDataFrame(_places(plan_sequences(histogram, capacity)))
+    bucket, order = hash_bucket(spark, F.col("draw")), ["draw", "row"]
     ranked = with_total_before(
-        rows, "rank", F.lit(1), group=["length"], bucket=bucket, order=["draw"]
+        rows.drop("piece"), "rank", F.lit(1), group=["length"], bucket=bucket, order=order
     )
-    return (
+    placed = (
         ranked.join(broadcast_if_small(places, row_bytes=64), "length")
         .where("first_rank <= rank AND rank < end_rank")
         .selectExpr(
-            "piece.*",
+            "row",
             "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
+    placed = broadcast_if_small(stored(placed), row_bytes=64)
+    return rows.join(placed, "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

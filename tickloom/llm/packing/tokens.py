@@ -20,7 +20,7 @@ from tickloom.llm.words import Words, text_slices
 SEQUENCE_TOKENS = 4096
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 400_000
 
 _WORDS_PER_CALL = 256
 _PUNCTUATION = ".,;:!?"

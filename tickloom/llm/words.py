@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
 
@@ -26,11 +26,19 @@ def word_count(text: Column) -> Column:
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the `text` of a slice, apart from its first row, is a few megabytes."""
     for batch in batches:
+        _release_memory()
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         slots = np.cumsum(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS)) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(slots, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the memory of their largest one."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
