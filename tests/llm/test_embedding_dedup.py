@@ -51,7 +51,8 @@ def test_recall_with_many_cells_and_no_false_link(spark):
     random = np.random.default_rng(1)
     base = unit(random.normal(size=(1500, 64)))
     vectors = np.vstack([base, turned(random, base, random.uniform(0.88, 0.93, len(base)))])
-    found, expected = sorted(tuples(dedup(spark, enumerate(vectors), cell_size=64))), true_rows(vectors)
+    found = sorted(tuples(dedup(spark, enumerate(vectors), cell_size=64)))
+    expected = true_rows(vectors)
     assert all(row == true or row[1] == 0 for row, true in zip(found, expected, strict=True))
     assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected) > 1000
 
@@ -67,7 +68,7 @@ def test_a_third_of_the_rows_in_one_group_is_counted_exactly(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [[3.0, 4.0], [3.0, 4.0], [3e200, 4e200], [3e-200, 4e-200], [-3.0, -4.0], [3.0, 4.0, 0.0]]
+    usable = [[3 * scale, 4 * scale] for scale in (1.0, 1.0, 1e200, 1e-200, -1.0)] + [[3.0, 4.0, 0]]
     rows = list(enumerate(usable + unusable))
     expected = [(n, 3, 0, n == 0) if n < 4 else (n, 0, n, True) for n, _ in rows]
     assert_rows(dedup(spark, [*rows, *rows, (None, [3.0, 4.0]), (0, None)]), expected)

@@ -28,8 +28,8 @@ def shingles(text, width=5):
 
 def true_groups(sets, threshold=Fraction(4, 5)):
     pairs = combinations([one for one in sets if sets[one]], 2)
-    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
-    return groups(sets, links)
+    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
+    return groups(sets, [pair for pair, share in shares.items() if share >= threshold])
 
 
 def crowded_corpus():
@@ -50,7 +50,8 @@ def crowded_corpus():
 def test_shingles_are_those_of_the_definition(texts):
     hashed = [set(values) for values in shingle_sets(pa.array(texts, pa.string()), 3)]
     plain = [shingles(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(19, 20)])

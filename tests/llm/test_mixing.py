@@ -32,7 +32,8 @@ def test_the_query_takes_each_target_to_the_word(spark, tmp_path):
     names = ["", "B", "a", "blank", "hot", "tiny", "é", "\uffff", "𝛽", None]
     drawn = random.choices(names, [4, 1, 3, 0, 40, 0, 2, 6, 1, 5], k=600)
     rows = [(n, "w\t" * random.randrange(200), "en", source) for n, source in enumerate(drawn)]
-    rows += [(600, None, None, "blank"), (601, "one", None, "tiny"), (602, "x " * 50_000, None, "hot")]
+    rows += [(600, None, None, "blank"), (601, "one", None, "tiny")]
+    rows += [(602, "x " * 50_000, None, "hot")]
     deliver(tmp_path, DOCUMENTS, rows)
     sizes = {name: sum(len(words_of(row[1])) for row in rows if row[3] == name) for name in names}
     targets = true_targets(sizes, {name: place % 3 + 1 for place, name in enumerate(names)})
@@ -50,8 +51,8 @@ def test_the_query_takes_each_target_to_the_word(spark, tmp_path):
 def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
     rows = [(n, "w " * (5 + n % 40), None, "aabc"[n % 4]) for n in range(800)]
     sizes = document_sizes(documents(spark, [*rows, *rows[:50], (None, "unweighted", None, "d")]))
-    weights = with_clashes(frame(spark, WEIGHTS, [("a", 1), ("b", 3), ("c", 3), ("c", 3), ("z", 9)]))
-    targets = source_targets(sizes, weights)
+    weights = frame(spark, WEIGHTS, [("a", 1), ("b", 3), ("c", 3), ("c", 3), ("z", 9)])
+    targets = source_targets(sizes, with_clashes(weights))
     mix = sorted(tuples(mix_sources(sizes, targets, block_words=16)))
     assert mix == sorted(tuples(mix_sources(sizes.repartition(3), targets, block_words=16)))
 

@@ -101,8 +101,8 @@ def test_the_query_packs_every_token_without_gaps(spark, sample_dir):
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
-    rows = [(1, None), (2, ""), (None, "no id"), (4, "a " * 63), (5, "a " * 64), *[(6, "again")] * 40]
-    rows.append((7, " ".join(prose(Random(0), 20_000))))
+    rows = [(1, None), (2, ""), (None, "no id"), (4, "a " * 63), (5, "a " * 64)]
+    rows += [(6, "again")] * 40 + [(7, " ".join(prose(Random(0), 20_000)))]
     pieces = with_clashes(tokens.token_pieces(documents(spark, rows), capacity=64))
     packed = pack_pieces(pieces, ["doc_id", "piece"], capacity=64)
     sequences = dict(tuples(assemble_sequences(packed).drop("offsets")))

@@ -72,4 +72,5 @@ def test_repeats_nulls_and_empty_tables(spark):
 
 
 def test_the_query_selects_its_share_of_all_documents(spark, sample_dir):
-    assert_rows(quality_resample(spark, sample_dir).groupBy("selected").count(), [(1, 160), (0, 40)])
+    counts = quality_resample(spark, sample_dir).groupBy("selected").count()
+    assert_rows(counts, [(True, 160), (False, 40)])

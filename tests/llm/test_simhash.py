@@ -29,7 +29,8 @@ def terms_of(text):
 def test_weighted_votes(spark):
     long = " ".join(f"word{n}" for n in range(100_000))
     texts = [None, "", "?!", "ab cd", "Ab, cd. AB!", "Äpfel 株 " + "x" * 40, long]
-    terms = frame(spark, "term STRING", zip(set().union(*map(terms_of, texts))))
+    rows = [*enumerate(texts), (None, "ab"), (3, "another text")]
+    terms = frame(spark, "term STRING", {(term,) for _, text in rows for term in terms_of(text)})
     hashes = dict(tuples(terms.select("term", F.xxhash64("term"))))
 
     def expected(text):
@@ -38,7 +39,6 @@ def test_weighted_votes(spark):
         votes = np.array([min(len(term), 12) for term in own]) @ (2 * bits - 1)
         return signed(sum(1 << bit for bit in range(64) if votes[bit] > 0))
 
-    rows = [*enumerate(texts), (None, "ab"), (3, "another text")]
     result = fingerprints(documents(spark, rows + rows[:5]))
     assert not any(word in physical_plan(result) for word in ("Python", "InArrow"))
     assert_rows(result, [(number, expected(text)) for number, text in rows])
@@ -58,7 +58,8 @@ def test_the_search_finds_exactly_the_fingerprints_within_the_radius(spark, radi
     random = Random(radius)
     centres = [0, 2**64 - 1, *(random.getrandbits(64) for _ in range(20))]
     flips = (sum(1 << bit for bit in random.sample(range(64), n % 6)) for n in range(500))
-    rows = [(n, signed(random.choice(centres[: 1 + n % 22]) ^ flip)) for n, flip in enumerate(flips)]
+    values = [random.choice(centres[: 1 + n % 22]) ^ flip for n, flip in enumerate(flips)]
+    rows = list(enumerate(map(signed, values)))
     rows += rows[:3]
     expected = [(900, None, 0, 900)]
     for number, own in rows:

@@ -71,7 +71,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model):
 
 def test_odd_transcripts(spark, model):
     exchange = [("user", "hi"), ("assistant", "hello")]
-    texts = [None, "", " \n\n", "<Ann> hi\r\n<Bob> hello\r\n", "User: hi\nAssistant: hello\n" * 10_000]
+    texts = [None, "", " \n\n", "<Ann> hi\r\n<Bob> hello\r\n"]
+    texts.append("User: hi\nAssistant: hello\n" * 10_000)
     assert parse(spark, model, texts) == [[], [], [], exchange, exchange * 10_000]
 
 

@@ -24,8 +24,10 @@ def test_the_query_matches_its_sql(spark, medium_dir):
 
 
 def test_odd_urls_match_the_sql(spark, tmp_path):
-    hosts = ["net", "A.Example.NET", "myexample.net", "example.com:80", "É.org", "a..org", "", "net."]
-    paths = ["", "/", "/en", "/en/x?q=/de/", "/EN/", "/de/#x", "?/fr/", "/fr/\n", "/r/http://x.net/"]
+    hosts = ["net", "A.Example.NET", "myexample.net", "example.com:80"]
+    hosts += ["É.org", "a..org", "", "net."]
+    paths = ["", "/", "/en", "/en/x?q=/de/", "/EN/", "/de/#x", "?/fr/"]
+    paths += ["/fr/\n", "/r/http://x.net/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.net/en/", "://net/", f"x://{'a.' * 50_000}org/fr/{'b/' * 50_000}"]
     deliver(tmp_path, PAGES, enumerate(urls))
@@ -43,10 +45,12 @@ def test_colliding_prefixes_are_settled_by_the_full_digest(spark, monkeypatch, b
 
 def test_ties_repeats_and_nulls(spark):
     rules = [("block", "test", "/abc"), ("allow", "ab.test", "/"), ("block", None, "/")]
+    rules += [("allow", "oth", "er")]
     rules += [("allow", "Same.test", None), ("block", "same.test", "")] * 2
     pages = [(1, "x://ab.test/abc"), (None, "x://same.test"), (3, "x://other")] * 2
     result = judge(spark, pages, rules, default="block").drop("host", "path")
-    assert_rows(result, [(1, "ab.test/", "allow"), (None, "same.test", "block"), (3, None, "block")])
+    expected = [(1, "ab.test/", "allow"), (None, "same.test", "block"), (3, None, "block")]
+    assert_rows(result, expected)
 
 
 def test_empty_tables_and_unknown_verdicts(spark):

@@ -123,7 +123,7 @@ def _if_lettered(text: Column) -> Column:
 
 
 def _plain(text: bytes) -> bytes:
-    """A text between spaces, without the ASCII case, digits and punctuation that languages share."""
+    """A text between spaces, without ASCII case, digits and punctuation: those tell little."""
     return text and b" %b " % text.translate(_FOLDED, _IGNORED)
 
 

@@ -54,7 +54,7 @@ def solve_configuration_program(demand: np.ndarray) -> Counter[Configuration]:
 
     Each size has a weight. Every step adds the configuration that is worth most at the prices
     weight / demand, and lowers the weights of its sizes by as much as it covers them (Garg and
-    Könemann, 2007; Young, 2001). The demand is covered `SWEEPS` times over, and the sum scaled down.
+    Könemann, 2007; Young, 2001). The demand is covered `SWEEPS` times over, and then scaled down.
     """
     wanted = np.maximum(demand, 1)
     covered, solution = np.where(demand > 0, 0.0, SWEEPS), Counter()
@@ -138,7 +138,7 @@ class _Stock:
             yield from [length] * min(self._left[length] - chosen[length], room // length)
 
     def _best_fit(self, room: int, chosen: Counter[int]) -> Sequence[int]:
-        """The longest pieces that leave least of `room`. Bit n of a sum says that n is reachable."""
+        """The longest pieces that leave least of `room`. Bit n of `sums` means n is reachable."""
         sums, tried, in_room = 1, [], (2 << room) - 1
         for length in self._available(room, chosen):
             tried.append((length, sums))

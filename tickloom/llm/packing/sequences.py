@@ -24,7 +24,7 @@ def pack_pieces(pieces: DataFrame, key: Names, capacity: int = SEQUENCE_TOKENS)
 
     `pieces` has a `length`, and `key` names the columns that tell pieces apart. Sequences count
     from 0, hold at most `capacity` tokens and have no gaps. Equally long pieces are dealt out by a
-    hash of their key, so reruns agree. Repeated rows each get a place, and other columns come along.
+    hash of their key, so reruns agree. Repeated rows each get a place, and other columns stay.
 
     A length that is null, below 1 or above the capacity is refused. No pieces give no rows.
     """

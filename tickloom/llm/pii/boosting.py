@@ -34,7 +34,8 @@ class BoostedTrees:
         feature, cut, low, high, value = map(np.array, zip(*self.nodes))
         at = np.tile(self.roots, (len(features), 1))
         for _ in range(DEPTH):
-            at = np.where(np.take_along_axis(features, feature[at], 1) <= cut[at], low[at], high[at])
+            goes_low = np.take_along_axis(features, feature[at], axis=1) <= cut[at]
+            at = np.where(goes_low, low[at], high[at])
         return value[at].sum(axis=1)
 
     def margin(self, features: Column) -> Column:

@@ -117,10 +117,10 @@ def _spans(text: Column, model: SpanModel) -> Column:
         )
 
     def outermost(spans: Column) -> Column:
-        return let(
-            _covered_before(spans),
-            lambda ends: F.filter(spans, lambda span, i: span["standard"] | (span["end"] > ends[i])),
-        )
+        def keep(ends: Column) -> Column:
+            return F.filter(spans, lambda span, at: span["standard"] | (span["end"] > ends[at]))
+
+        return let(_covered_before(spans), keep)
 
     accepted = F.filter(F.transform(candidates(text), judge), is_accepted)
     return let(F.transform(F.sort_array(accepted), as_span), outermost)

@@ -1,9 +1,9 @@
 """Allow or block URLs by rules on hosts and paths, through an equi-join on short hashes.
 
 A rule's expression is its host followed by its path. A URL is expanded into the expressions that
-could fit it: each suffix of its host with each prefix of its path. These meet the rules on the first
-bytes of their SHA-256 digests, and the full digest then confirms a match. No pattern is ever tried
-against a URL, so millions of rules cost little more than a few.
+could fit it: each suffix of its host with each prefix of its path. These meet the rules on the
+first bytes of their SHA-256 digests, and the full digest then confirms a match. No pattern is ever
+tried against a URL, so millions of rules cost little more than a few.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ def judge_urls(
     host, and then block. Where none fits, `rule` is null and the verdict is `default`.
 
     The host runs from the first `://` up to `/`, `?` or `#`, with A-Z lower-cased, and the path
-    from there up to `?` or `#`. Both are empty for a null URL or one without `://`. A rule without
-    a host is ignored, one with a null path fits all paths, and an unknown verdict is refused.
+    from there up to `?` or `#`. Both are empty for a null URL or one without `://`. A rule with a
+    null path fits all paths. One without a host, or with a path that does not start with `/`, fits
+    nothing, and an unknown verdict is refused.
     Repeated pages and rules count once, and a null id is an id like any other. Other columns are
     ignored, and no pages give no rows.
     """
@@ -89,7 +90,7 @@ def _digested_rules(rules: DataFrame) -> DataFrame:
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
     rule = F.concat(host, path)
     match = F.struct(F.length(rule), F.length(host), "verdict", rule.alias("rule"))
-    return rules.where(F.length("host") > 0).select(
+    return rules.where(host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")).select(
         F.sha2(rule, 256).alias("rule_digest"),
         F.size(F.split(host, r"\.")).alias("labels"),
         F.length(path).alias("path_length"),
