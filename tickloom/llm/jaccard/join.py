@@ -52,7 +52,7 @@ def jaccard_join(
     links, and no link is missed unless two 64-bit shingle hashes collide.
 
     Counting the links inside a group of near copies takes arithmetic for all of its pairs. Without
-    `count_links`, `n_links` is left out and members linked to the same pivot are not compared.
+    `count_links`, `n_links` is left out and members known to be connected are not compared.
 
     A text with fewer words is one shingle. One that is null or has no words has no shingles and no
     links. Long texts count in full. Rows without an id are left out, and rows that share an id are
@@ -131,8 +131,9 @@ def _divide_once(members: DataFrame, space: JaccardSpace, capacity: int) -> Data
         if not own:
             return schema.empty_table()
         region, load = rows["region"][0].as_py(), rows["region_load"][0].as_py()
-        pivots = space.choose_pivots(members_of(rows.filter(rows["is_sample"]).sort_by("id")))
-        parts, cliques = space.divide(region, own, pivots)
+        sample = members_of(rows.filter(rows["is_sample"]).sort_by("id"))
+        parts = space.divide(region, own, space.choose_pivots(sample))
+        cliques = space.cliques(own, sample)
         placed = [
             {
                 **member._asdict(),
@@ -170,7 +171,7 @@ def _join_regions(
 
     cells = members.withColumnRenamed("region", "cell").drop("parent", "parent_load")
     cells = cells.withColumn("clique", F.when(F.lit(use_cliques), F.col("clique")))
-    to_pivots = cells.select("id", F.lit(1).alias("links"), F.col("clique").alias("mate"))
-    to_pivots = to_pivots.where(F.col("id") != F.col("mate"))
-    from_pivots = to_pivots.withColumn("id", F.col("mate")).distinct()
-    return union_all([map_tiles(cells, capacity, join, LINK_REPORT), to_pivots, from_pivots])
+    to_sample = cells.select("id", F.lit(1).alias("links"), F.col("clique").alias("mate"))
+    to_sample = to_sample.where(F.col("id") != F.col("mate"))
+    from_sample = to_sample.withColumn("id", F.col("mate")).distinct()
+    return union_all([map_tiles(cells, capacity, join, LINK_REPORT), to_sample, from_sample])

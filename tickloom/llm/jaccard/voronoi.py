@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.duplicates import link_report
 from tickloom.llm.jaccard.shingles import run_starts
+from tickloom.operators.components import merge_labels
 
 PIVOT_SAMPLE = 32
 LEAF_MEMBERS = 8
@@ -80,8 +81,8 @@ class JaccardSpace:
 
     def divide(
         self, region: int, members: Sequence[Member], pivots: Sequence[Member]
-    ) -> tuple[dict[int, list[Member]], dict[int, int]]:
-        """The members of each new region, and the pivot's id for each member linked to a pivot."""
+    ) -> dict[int, list[Member]]:
+        """The members of each pivot's region and of the outer one, by the new regions' ids."""
         common, either = _sizes_with_pivots(members, pivots)
         distances = 1 - common / either
         choices = np.column_stack([distances, np.full(len(members), self.reach)])
@@ -93,14 +94,22 @@ class JaccardSpace:
             guests = np.flatnonzero((homes > place) & (choices[:, place] <= window))
             parts[part] = [members[row] for row in np.flatnonzero(homes == place)]
             parts[part] += [members[row].tagged(part) for row in guests]
-        linked = np.argwhere(self.are_linked(common, either))
-        return parts, {members[row].id: pivots[place].id for row, place in linked}
+        return parts
+
+    def cliques(self, members: Sequence[Member], sample: Sequence[Member]) -> dict[int, int]:
+        """For each member linked to the sample, the first sampled id in its component."""
+        among = self.are_linked(*_mutual_sizes([member.shingles for member in sample]))
+        firsts = merge_labels(np.arange(len(sample)), *np.nonzero(among))
+        linked = np.argwhere(self.are_linked(*_sizes_with_pivots(members, sample)))
+        # Where a member reaches several, the best-represented component comes last and wins.
+        linked = linked[np.argsort(np.bincount(firsts)[firsts[linked[:, 1]]], kind="stable")]
+        return {members[row].id: sample[firsts[place]].id for row, place in linked}
 
     def join(self, region: int, members: Sequence[Member]) -> Iterator[pa.RecordBatch]:
         """Report all links of a region, dividing it for as long as that pays."""
         if len(members) > LEAF_MEMBERS:
             sample = sorted(members, key=lambda member: part_id(region, member.id))[:PIVOT_SAMPLE]
-            parts, _ = self.divide(region, members, self.choose_pivots(sample))
+            parts = self.divide(region, members, self.choose_pivots(sample))
             if sum(len(part) ** 2 for part in parts.values()) <= MAX_PAIR_SHARE * len(members) ** 2:
                 for part, its_members in parts.items():
                     yield from self.join(part, its_members)

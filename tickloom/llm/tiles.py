@@ -1,7 +1,7 @@
 """Compare the members of cells with each other, in tasks of bounded size.
 
 A cell that fits a task is one tile. A larger one is cut into blocks, and every two blocks make a
-tile, so nothing is capped. Members that share a `clique` are known to be linked already. The blocks
+tile, so nothing is capped. Members that share a `clique` need not be compared. The blocks
 of a cell's largest clique never meet each other, which keeps a huge group of near copies linear.
 """
 
