@@ -27,6 +27,8 @@ from tickloom.storage.scratch import stored, stored_result
 
 # The sample in which large groups are looked for, and how much of it makes a group.
 CENTRE_SAMPLE, MIN_SAMPLED_MEMBERS = 512, 4
+# Close pairs nearly always meet in the first tables, so screening carries only their keys.
+_SCREENED_KEYS = 8
 _PAIRS_AT_ONCE = 8192
 _ROUNDING = 1e-9
 
@@ -199,6 +201,7 @@ def _links_in_cells(codes: DataFrame, vectors: DataFrame, search: CosineSearch)
             yield link_report(tile["id"].to_numpy(), tile["copies"].to_numpy(), *np.hstack(links))
 
     capacity, members = 2 * search.cell_size, _members(codes.drop("copies"))
+    members = members.withColumn("keys", F.slice("keys", 1, _SCREENED_KEYS))
     suspects = map_tiles(members, capacity, screen, "id BIGINT, cell BIGINT")
     cells = suspects.groupBy("id").agg(F.collect_set("cell").alias("cells"))
     fetched = stored(codes.join(cells, "id").join(vectors.select("id", "vector"), "id"))
