@@ -96,6 +96,14 @@ def test_a_distant_repeat_reads_only_its_own_increment(spark, tmp_path):
     assert_rows(marked.select("seq", arrivals.IS_REPEAT), [(10, True), (31, False)])
 
 
+def test_a_distant_repeat_does_not_widen_the_range_of_its_increment(spark, tmp_path):
+    for ticks in (RISING[:4], [RISING[0], *RISING[4:8]]):
+        feed = deliver(tmp_path, PRICE_TICKS, ticks)
+        landed = landing.ingest_job(spark, feed, f"{tmp_path}/out").drain()
+    assert_rows(landed.select("seq", "symbol", "price"), RISING[:8])
+    assert Progress(spark, f"{tmp_path}/out").notes(2) == {"spans": [[1, 1, 1, 4], [2, 2, 5, 8]]}
+
+
 def test_the_list_of_ranges_stays_short_and_complete():
     log = arrivals.ArrivalLog(None, [])
     for number in range(1, 2001):

@@ -104,7 +104,7 @@ def test_a_running_job_picks_up_new_files_and_drops_its_old_state(spark, tmp_pat
 )
 def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job, tables, sql):
     monkeypatch.setattr(increments, "MIN_IDLE_RATIO", 0)
-    seqs = count(1)
+    seqs, states = count(1), []
     for number, symbols in enumerate(["ABCD", "A", "BE", "A", "CBD"], start=1):
         monkeypatch.setattr(increments, "MIN_IDLE_BYTES", 10**9 if number == 4 else 0)
         ticks = [
@@ -115,8 +115,9 @@ def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job,
         rows[SELL_ORDERS] = [(next(seqs), "C")]
         feeds = [deliver(tmp_path, table, rows[table]) for table in tables]
         result = job(spark, *feeds, f"{tmp_path}/out").drain()
+        states.append(max(tmp_path.glob("out/_progress/increment-*")))
     assert_matches_sql(result, tmp_path, sql)
-    rewritten = [str(path) for path in tmp_path.glob("out/_progress/increment-*3/*-active")]
+    rewritten = [str(path) for path in states[2].glob("*-active")]
     assert rewritten and spark.read.parquet(rewritten[0]).where("symbol = 'D'").isEmpty()
 
 

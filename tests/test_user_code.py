@@ -129,9 +129,10 @@ def test_further_event_types_need_no_change_to_the_job(spark, tmp_path, streamed
         deliver(tmp_path, EVENT_FIELDS, fields + [("../Halt", *field) for field in halt]),
         f"{tmp_path}/out",
     )
-    result = (
-        registered_types_job(spark, *inputs).drain() if streamed else split_registered(spark, *inputs)
-    )
+    if streamed:
+        result = registered_types_job(spark, *inputs).drain()
+    else:
+        result = split_registered(spark, *inputs)
     expected = [
         (1, "price", None, None, 1.0, None),
         (2, "price", None, "none", None, None),

@@ -37,7 +37,7 @@ class ChunkRule:
     measure: Callable[[Chunks], Chunks] | None = None
 
     def apply(self, events: Ordered, keep_short: bool = False) -> DataFrame:
-        """The mapped chunks. `keep_short` includes each key's unfinished one, which needs a table."""
+        """The mapped chunks. On a table, `keep_short` includes each key's unfinished one."""
         frame = events.frame(before=self.size - 1, after=int(keep_short))
         key, lists = frame.events.key, {f"_{field}_values": field for field in self.fields}
         schema = to_arrow_schema(as_struct(self.schema))

@@ -69,15 +69,17 @@ WITH declared AS (
     SELECT *, json_type(body -> field_name) AS kind, body ->> field_name AS sent,
            if(field_type = 'string' AND kind = 'VARCHAR', sent, NULL) AS string_value,
            if(field_type = 'double' AND kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-              AND isfinite(try_cast(sent AS DOUBLE)), try_cast(sent AS DOUBLE), NULL) AS double_value,
+              AND isfinite(try_cast(sent AS DOUBLE)),
+              try_cast(sent AS DOUBLE), NULL) AS double_value,
            if(field_type = 'long' AND kind IN ('BIGINT', 'UBIGINT'),
               try_cast(sent AS BIGINT), NULL) AS long_value
     FROM {_OBJECTS} LEFT JOIN declared USING (event_type)
 ), judged AS (
     SELECT *, CASE WHEN field_name IS NULL THEN 'undeclared_type'
                    WHEN body IS NULL THEN 'bad_payload'
-                   WHEN bool_or(string_value IS NULL AND double_value IS NULL AND long_value IS NULL)
-                        OVER (PARTITION BY seq) THEN 'bad_field' END AS reason
+                   WHEN bool_or(string_value IS NULL AND double_value IS NULL
+                                AND long_value IS NULL) OVER (PARTITION BY seq)
+                        THEN 'bad_field' END AS reason
     FROM fields
 )
 SELECT seq, event_type, field_name, reason, string_value, double_value, long_value

@@ -115,7 +115,7 @@ def run_user_rules(
     rules: Sequence[UserRule],
     trend: TrendRule = TrendRule(),
 ) -> DataFrame:
-    """Run the trading module and `rules` over stored ticks, and write what they publish by topic."""
+    """Run the trading module and `rules` over stored ticks, and write their topics."""
     check_rules(rules)
     with scratch_scope(spark):
         prices = by_symbol(PRICE_TICKS.read(spark, ticks).where(has_finite_price()))

@@ -42,7 +42,7 @@ class ArrivalLog:
     spans: Sequence[Span]
 
     def extended(self, number: int, low: int, high: int) -> ArrivalLog:
-        """The log after one more increment. The shortest neighbours merge to keep the list small."""
+        """The log after one more increment. Neighbours merge to keep the list short."""
         spans = [*self.spans, Span(number, number, low, high)]
         if len(spans) > MAX_SPANS:
             at = min(range(MAX_SPANS), key=lambda at: spans[at + 1].last - spans[at].first)
@@ -61,11 +61,8 @@ class ArrivalLog:
         known = known.select(INPUT, "seq", F.lit(True).alias(IS_REPEAT)).distinct()
         return stored(rows.join(known, [INPUT, "seq"], "left").fillna(False, IS_REPEAT))
 
-    def with_lateness_marked(self, new_rows: DataFrame) -> DataFrame:
-        """Add whether a later event of the same key was taken in before each row."""
-        (lowest,) = new_rows.agg(F.min("seq")).first()
-        if lowest is None:
-            return new_rows.withColumn(IS_LATE, F.lit(False))
+    def with_lateness_marked(self, new_rows: DataFrame, lowest: int) -> DataFrame:
+        """Add to rows from seq `lowest` up whether a later event of their key was taken in."""
         place = F.struct("seq", INPUT)
         since = self._read([span for span in self.spans if span.high >= lowest])
         newest = since.where(F.col("seq") >= lowest).groupBy(KEY).agg(F.max(place).alias("_newest"))

@@ -50,6 +50,8 @@ class Increment:
     # For each state: its schema, and the earlier increment that holds its idle keys, if one does.
     schemas: dict[str, dict] = field(default_factory=dict)
     idle_in: dict[str, int] = field(default_factory=dict)
+    # Small findings for the next increment, which count only once this one is finished.
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def carried(
         self, name: str, active: DataFrame | None = None, may_be_new: bool = False
@@ -174,6 +176,10 @@ class Progress:
         record = self.folder_of(number) / _STARTED
         return record.read_json() if record.exists() else {}
 
+    def notes(self, number: int) -> dict[str, Any]:
+        record = self.folder_of(number) / _FINISHED
+        return record.read_json().get("notes", {}) if record.exists() else {}
+
     @contextmanager
     def increment(self, number: int, reached: Reached) -> Iterator[Increment]:
         """Run an increment, which counts as finished once the block ends without an error.
@@ -195,7 +201,7 @@ class Progress:
             increment = Increment(number, self, cleanup, start)
             yield increment
         (folder / _FINISHED).write_json(
-            {"schemas": increment.schemas, "idle_in": increment.idle_in}
+            {"schemas": increment.schemas, "idle_in": increment.idle_in, "notes": increment.notes}
         )
 
         for outdated in self._made - {number, *increment.idle_in.values()}:

@@ -135,20 +135,13 @@ class StreamJob:
     def _take_in(self, rows: DataFrame | None, plan: Reached) -> None:
         """Run one increment on the rows of the plan's first piece, if any, and those held back."""
         spark, number = self._feed.sparkSession, self._progress.next_number()
-        before = self._progress.reached(number - 1)
-        held_from = before.get("held_from")
+        held_from = self._progress.reached(number - 1).get("held_from")
         highest = max(plan["heads"].values())
         low, high = plan["pieces"][0] if plan["pieces"] else (held_from, highest)
         low = low if held_from is None else min(low, held_from)
         due = max(low - 1, min(high, plan["limit"]))
 
-        entries = AppendTable(spark, (self._progress.folder / "arrivals").path, ENTRY)
-        log = ArrivalLog(entries, [Span(*span) for span in before.get("spans", ())])
-        reached = {
-            **plan,
-            "held_from": due + 1 if due < highest else None,
-            "spans": list(map(list, log.extended(number, low, due).spans)),
-        }
+        reached = {**plan, "held_from": due + 1 if due < highest else None}
         with self._progress.increment(number, reached) as increment:
             rows = no_rows(spark, self._feed.schema) if rows is None else rows
             if held_from is not None:
@@ -157,27 +150,43 @@ class StreamJob:
                 increment.carry(_HELD, rows.where(F.col("seq") > due))
                 rows = rows.where(F.col("seq") <= due)
             if self.drop_repeats:
-                if log.spans and low <= log.highest_seq:
-                    rows = self._only_new(increment, rows, log)
-                increment.append(entries, rows)
+                rows = self._log_new_rows(increment, rows, low, due)
             self.step(increment, **self._by_input(rows))
 
-    def _only_new(self, increment: Increment, rows: DataFrame, log: ArrivalLog) -> DataFrame:
-        is_ahead = F.col("seq") > log.highest_seq
-        behind = log.with_repeats_marked(rows.where(~is_ahead))
-        self._set_aside(increment, "redelivered", behind.where(IS_REPEAT))
-        behind = behind.where(~F.col(IS_REPEAT)).drop(IS_REPEAT)
-        if self.order_key is not None:
-            behind = log.with_lateness_marked(behind)
-            if late := behind.where(IS_LATE).first():
-                if rows.sparkSession.conf.get(SET_LATE_ASIDE_SETTING, "false") != "true":
-                    raise ValueError(
-                        f"seq {late.seq} of {list(self.inputs)[late[INPUT]]} arrived after later "
-                        f"rows of its key; start a new output, or set {SET_LATE_ASIDE_SETTING}"
-                    )
-                self._set_aside(increment, "out_of_order", behind.where(IS_LATE))
-            behind = behind.where(~F.col(IS_LATE)).drop(IS_LATE)
-        return rows.where(is_ahead).unionByName(behind)
+    def _log_new_rows(
+        self, increment: Increment, rows: DataFrame, low: int, high: int
+    ) -> DataFrame:
+        """Of rows with a seq from `low` to `high`, log and return those not taken in before."""
+        entries = AppendTable(rows.sparkSession, (self._progress.folder / "arrivals").path, ENTRY)
+        spans = self._progress.notes(increment.number - 1).get("spans", ())
+        log = ArrivalLog(entries, [Span(*span) for span in spans])
+        if log.spans and low <= log.highest_seq:
+            is_ahead = F.col("seq") > log.highest_seq
+            behind = log.with_repeats_marked(rows.where(~is_ahead))
+            self._set_aside(increment, "redelivered", behind.where(IS_REPEAT))
+            behind = behind.where(~F.col(IS_REPEAT)).drop(IS_REPEAT)
+            # Repeats must not widen the range that later lookups go by.
+            (low,) = behind.agg(F.min("seq")).first()
+            if low is None:
+                low = log.highest_seq + 1
+            elif self.order_key is not None:
+                behind = self._in_time(increment, log.with_lateness_marked(behind, low))
+            rows = rows.where(is_ahead).unionByName(behind)
+        increment.append(entries, rows)
+        if low <= high:
+            log = log.extended(increment.number, low, high)
+        increment.notes["spans"] = log.spans
+        return rows
+
+    def _in_time(self, increment: Increment, rows: DataFrame) -> DataFrame:
+        if late := rows.where(IS_LATE).first():
+            if rows.sparkSession.conf.get(SET_LATE_ASIDE_SETTING, "false") != "true":
+                raise ValueError(
+                    f"seq {late.seq} of {list(self.inputs)[late[INPUT]]} arrived after later "
+                    f"rows of its key; start a new output, or set {SET_LATE_ASIDE_SETTING}"
+                )
+            self._set_aside(increment, "out_of_order", rows.where(IS_LATE))
+        return rows.where(~F.col(IS_LATE)).drop(IS_LATE)
 
     def _by_input(self, rows: DataFrame) -> dict[str, DataFrame]:
         return {
