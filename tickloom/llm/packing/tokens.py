@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +20,11 @@ from tickloom.llm.words import Words, text_slices
 SEQUENCE_TOKENS = 4096
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_WORDS = 800_000
 
 _WORDS_PER_CALL = 256
-_PUNCTUATION = ".,;:!?"
+# Beyond Latin-1, normalising can end a letter in a combining mark, which joins the punctuation.
+_PUNCTUATED_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]$"
 _PROBE = "It's 12 o'clock.\n\tThe Café, THE end; (so)  what?! Yes: no! Or? é Straße "
 
 
@@ -86,7 +87,7 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._goes_by_words:
@@ -101,10 +102,9 @@ class Encoder:
 
     @cached_property
     def _ends_word(self) -> np.ndarray:
-        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
-        ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        return ends
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        suffix = self._tokenizer.model.end_of_word_suffix
+        return np.array([token.endswith(suffix) for token in tokens])
 
     @cached_property
     def _bare_tokenizer(self) -> Tokenizer:
@@ -115,53 +115,54 @@ class Encoder:
 
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
-        ids = pa.array(self._look_up(words.vocabulary.tolist()), pa.binary()).take(words.places)
+        parts = pa.concat_arrays(_stems_and_marks(words.vocabulary)).dictionary_encode()
+        ids, count = self._look_up(parts.dictionary).take(parts.indices), len(words.vocabulary)
+        ids = pc.binary_join_element_wise(ids[:count], ids[count:], b"").take(words.places)
         by_text = pa.ListArray.from_arrays(np.append(0, np.cumsum(words.counts)), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        found = list(map(known.get, words))
-        missing = {place: _stem(words[place]) for place, ids in enumerate(found) if ids is None}
-        self._learn({part for parts in missing.values() for part in parts if part not in known})
-        for place, (stem, punctuation) in missing.items():
-            found[place] = known[stem] + known[punctuation]
-        # Frequent words turn up early, so the newest entries are the ones to forget.
-        while len(known) > MAX_REMEMBERED_WORDS:
-            known.popitem()
-        return found
-
-    def _learn(self, words: set[str]) -> None:
-        lettered = set(filter(str.isalpha, words))
-        simple = {word for word in lettered if word.isascii() and word.islower()}
-        others = list(words - lettered)
-        others += self._learn_together(list(simple), self._bare_tokenizer)
-        others += self._learn_together(list(lettered - simple), self._tokenizer)
-        self._known.update(zip(others, _encode(self._tokenizer, others)))
-
-    def _learn_together(self, words: list[str], tokenizer: Tokenizer) -> list[str]:
-        """Encode many words per call and cut at their ends. Returns those where that fails."""
-        failed = []
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Frequent ones come early, so a full memory is left as is."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        learned = self._learn(words.filter(pc.invert(pc.is_in(words, found["word"]))))
+        if 0 < len(learned) <= MAX_REMEMBERED_WORDS - len(self._known):
+            self._known = pa.concat_tables([self._known, learned])
+        found = pa.concat_tables([found, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _learn(self, words: pa.Array) -> pa.Table:
+        simple, lettered, others = [], [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            (others if not word.isalpha() else simple if word.isascii() else lettered).append(word)
+        ids = chain(
+            self._together(simple, self._bare_tokenizer),
+            self._together(lettered, self._tokenizer),
+            _encode(self._tokenizer, others),
+        )
+        return pa.table([simple + lettered + others, list(ids)], schema=self._known.schema)
+
+    def _together(self, words: list[str], tokenizer: Tokenizer) -> Iterator[bytes]:
+        """Encode many words per call, and cut at their ends if each has exactly one."""
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             (ids,) = _encode(tokenizer, [" ".join(some)])
             ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
             if len(ends) == len(some):
                 cuts = pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])
-                self._known.update(zip(some, [ids[low:high] for low, high in cuts]))
+                yield from (ids[low:high] for low, high in cuts)
             else:
-                failed += some
-        return failed
+                yield from _encode(self._tokenizer, some)
 
 
 def _encode(tokenizer: Tokenizer, texts: Sequence[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    """One text at a time, as an encoding is many times larger than its ids."""
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return [np.array(encoding.ids, ID_TYPE).tobytes() for (encoding,) in encodings]
 
 
-def _stem(word: str) -> tuple[str, str]:
-    """A commoner spelling of a word that has the same ids, and the punctuation that follows it."""
-    # Beyond Latin-1, normalising can end a letter in a combining mark, which joins the punctuation.
-    has_mark = word[-1] in _PUNCTUATION and word[:-1].isalpha() and word[-2] <= "\xff"
-    stem, punctuation = (word[:-1], word[-1]) if has_mark else (word, "")
-    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), punctuation
+def _stems_and_marks(words: pa.Array) -> list[pa.Array]:
+    """For each word, a commoner spelling with the same ids, and the punctuation that follows it."""
+    has_mark = pc.match_substring_regex(words, _PUNCTUATED_WORD)
+    stems = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, 0, -1), words)
+    marks = pc.if_else(has_mark, pc.utf8_slice_codeunits(words, -1), "")
+    return [pc.if_else(pc.ascii_is_alpha(stems), pc.ascii_lower(stems), stems), marks]

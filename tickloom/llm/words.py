@@ -45,7 +45,7 @@ def _release_memory() -> None:
 class Words:
     """The words of some texts, one text after another, as places in their `vocabulary`."""
 
-    vocabulary: np.ndarray
+    vocabulary: pa.Array
     places: np.ndarray
     counts: np.ndarray
 
@@ -56,11 +56,8 @@ class Words:
         filled = pc.greater(pc.binary_length(words), 0)
         coded = words.filter(filled).dictionary_encode()
         owners = pc.list_parent_indices(parts).filter(filled).to_numpy()
-        return cls(
-            coded.dictionary.to_numpy(zero_copy_only=False),
-            coded.indices.to_numpy(),
-            np.bincount(owners, minlength=len(texts)),
-        )
+        counts = np.bincount(owners, minlength=len(texts))
+        return cls(coded.dictionary, coded.indices.to_numpy(), counts)
 
     @property
     def owners(self) -> np.ndarray:
@@ -68,7 +65,7 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def hashes(self) -> np.ndarray:
-        encoded = map(str.encode, self.vocabulary)
+        encoded = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64)[self.places]
 
 
