@@ -20,9 +20,12 @@ from tickloom.llm.pii.examples import made_up_examples
 from tickloom.llm.pii.redaction import find_personal_data, fit_span_model
 from tickloom.llm.queries import rotating_weights
 from tickloom.llm.tables import DOCUMENTS
+from tickloom.llm.words import SLICE_BYTES
 from tickloom.operators.conform import conform
 from tickloom.storage.scratch import broadcast_if_small, stored, stored_result
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents for which no language wins clearly, as those without a letter.
@@ -30,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The languages are learned from the documents that have a `lang`; if none has, nothing is kept.
     Kept rows are unchanged, repeated ones included.
     """
+    _prefer_small_batches(spark)
     identified = identify_language(docs, fit_dictionaries(docs))
     return conform(identified.where(~F.col("rejected")), DOCUMENTS.schema)
 
@@ -39,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are copies of nothing. Rows without an id go, and one row per id stays.
     """
+    _prefer_small_batches(spark)
     groups = jaccard_join(docs, count_links=False)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     return _one_row_per_id(docs).join(broadcast_if_small(first, 32), "doc_id", "left_semi")
@@ -72,6 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every copy of a repeated document is packed, and a null text is the end token alone.
     """
+    _prefer_small_batches(spark)
     return pack_pieces(token_pieces(docs), ["doc_id", "piece"])
 
 
@@ -96,6 +102,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored_result(spark, build)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python workers only the text they handle at once."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 9 // 10)
+
+
 def _one_row_per_id(docs: DataFrame) -> DataFrame:
     """The greatest row of each non-null id. Only the texts of repeated ids are shuffled."""
     docs = conform(docs, DOCUMENTS.schema).where(F.col("doc_id").isNotNull())
