@@ -16,8 +16,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.storage.scratch import stored
-
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 512
 DICTIONARY_BYTES = 128 << 10
@@ -53,20 +51,23 @@ def fit_dictionaries(
     rows = labelled.select(language_column, text_column).toDF("language", "text")
     rows = rows.where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.xxhash64("language", "text"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    draws = rows.select("language", "draw").distinct().withColumn("place", place)
-    draws = stored(draws.where(F.col("place") <= sample_documents).drop("place"))
-    sizes = draws.groupBy("language").count()
-    if sizes.count() > max_languages:
+    counted = rows.groupBy("language").agg(F.approx_count_distinct("draw").alias("count"))
+    counts = counted.limit(max_languages + 1).toArrow()
+    if len(counts) > max_languages:
         raise ValueError(f"{language_column} has more than {max_languages} values")
 
-    share = F.ceil(dictionary_bytes / F.col("count")).cast("int")
+    share = F.ceil(dictionary_bytes / F.least("count", F.lit(sample_documents))).cast("int")
     length = F.greatest(share, F.lit(_EXCERPT_CHARS))
     start = F.pmod("draw", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
     excerpts = (
-        rows.join(F.broadcast(draws.join(sizes, "language").drop("language")), "draw")
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(counts)), "language")
+        # Leaves about twice the sample, so that a language's window is small however common it is.
+        .where(F.pmod("draw", F.col("count")) < 2 * sample_documents)
         .select("language", "draw", F.substring("text", start, length))
         .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("language").orderBy("draw")))
+        .where(F.col("place") <= sample_documents)
+        .drop("place")
     )
     contents = defaultdict(bytearray)
     for language, _, excerpt in sorted(excerpts.collect()):
