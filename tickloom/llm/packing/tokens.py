@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -88,31 +87,20 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        # The same model without the normalising steps, which leave words of a-z as they are.
+        self._bare_tokenizer = Tokenizer(tokenizer.model)
+        self._bare_tokenizer.pre_tokenizer = WhitespaceSplit()
+        self._goes_by_words = False
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+            self._ends_word = np.array([token.endswith(suffix) for token in tokens])
+            self._goes_by_words = self._by_words(pa.array([_PROBE])) == _encode(tokenizer, [_PROBE])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if self._goes_by_words:
             return self._by_words(texts)
         return _encode(self._tokenizer, texts.fill_null("").to_pylist())
 
-    @cached_property
-    def _goes_by_words(self) -> bool:
-        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
-            return False
-        return self._by_words(pa.array([_PROBE])) == _encode(self._tokenizer, [_PROBE])
-
-    @cached_property
-    def _ends_word(self) -> np.ndarray:
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        suffix = self._tokenizer.model.end_of_word_suffix
-        return np.array([token.endswith(suffix) for token in tokens])
-
-    @cached_property
-    def _bare_tokenizer(self) -> Tokenizer:
-        """The same model without the normalising steps, which leave words of a-z as they are."""
-        bare = Tokenizer(self._tokenizer.model)
-        bare.pre_tokenizer = WhitespaceSplit()
-        return bare
-
     def _by_words(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
         parts = pa.concat_arrays(_stems_and_marks(words.vocabulary)).dictionary_encode()
