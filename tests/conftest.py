@@ -15,17 +15,18 @@ from tickloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # A zone with daylight saving time, so that any dependence on the zone shows.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving time, so that any dependence on the zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        # Started elsewhere, the workers cannot import the package, just as on a cluster.
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -106,7 +106,7 @@ def test_idle_keys_stay_behind_and_come_back(spark, tmp_path, monkeypatch, job,
     monkeypatch.setattr(increments, "MIN_IDLE_RATIO", 0)
     seqs, states = count(1), []
     for number, symbols in enumerate(["ABCD", "A", "BE", "A", "CBD"], start=1):
-        monkeypatch.setattr(increments, "MIN_IDLE_BYTES", 10**9 if number == 4 else 0)
+        monkeypatch.setattr(increments, "MIN_IDLE_BYTES", 10**9 if number in (1, 4) else 0)
         ticks = [
             (seq, symbol, float(seq), datetime(2025, 3, 3) + timedelta(minutes=seq))
             for symbol, seq in zip(symbols * 7, seqs)

@@ -41,6 +41,8 @@ class ChunkRule:
         frame = events.frame(before=self.size - 1, after=int(keep_short))
         key, lists = frame.events.key, {f"_{field}_values": field for field in self.fields}
         schema = to_arrow_schema(as_struct(self.schema))
+        # Only these travel with the tasks. The rule itself would bring the planning code along.
+        measure, predicate, mapper = self.measure, self.predicate, self.mapper
 
         def run(chunk_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunk_batches:
@@ -50,10 +52,10 @@ class ChunkRule:
                     chunks = {name: _as_numpy(rows[name]) for name in key}
                     for name, field in lists.items():
                         chunks[field] = _as_numpy(rows[name].flatten()).reshape(rows.num_rows, -1)
-                    chunks |= self.measure(chunks) if self.measure else {}
-                    accepted = np.ma.filled(self.predicate(chunks), False)
+                    chunks |= measure(chunks) if measure else {}
+                    accepted = np.ma.filled(predicate(chunks), False)
                     if accepted.any():
-                        mapped = self.mapper({name: chunks[name][accepted] for name in chunks})
+                        mapped = mapper({name: chunks[name][accepted] for name in chunks})
                         yield pa.RecordBatch.from_pydict(dict(mapped), schema)
 
         chunks = batches(frame, self.size, keep_short, **lists).select(*key, *lists)
