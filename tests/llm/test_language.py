@@ -42,6 +42,7 @@ def test_odd_rows(spark):
         *[(text, "und", True) for text in (None, "", " 12 + 3! ")],
         *[(speak("south", 30, seed=1).upper(), "south", False)] * 2,
         (speak("north", 2000, seed=2) + " " + speak("south", 200_000, seed=3), "south", False),
+        ("Drafil gouzy.", "south", False),
         ("ни один словарь не помогает", "north", True),
     ]
     result = identify_language(documents(spark, [(None, row[0]) for row in expected]), dictionaries)

@@ -25,6 +25,8 @@ MIN_MARGIN = 0.02
 WINDOW_BYTES = 2048
 _EXCERPT_CHARS = 256
 _LEVEL = 5
+# Zstandard stores a tiny input as it is, and seeks no match in the last bytes of any input.
+_PADDING = bytes(32)
 _LETTER = r"\p{L}"
 _FOLDED = bytes.maketrans(
     (string.ascii_uppercase + string.whitespace).encode(),
@@ -149,6 +151,7 @@ def _compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompresso
     sizes = np.zeros((len(texts), len(compressors)), np.int64)
     for place, text in enumerate(texts):
         plain = _plain(text.as_py())
-        windows = [plain[at : at + WINDOW_BYTES] for at in range(0, len(plain), WINDOW_BYTES)]
+        starts = range(0, len(plain), WINDOW_BYTES)
+        windows = [plain[start : start + WINDOW_BYTES] + _PADDING for start in starts]
         sizes[place] = [sum(map(len, map(each.compress, windows))) for each in compressors]
     return sizes
