@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.market import SIX_PRICES
-from tests.support import assert_rows, deliver, frame, run_sql, tuples
+from tests.support import assert_rows, deliver, frame, physical_plan, run_sql, tuples
 from tickloom.cli import JOBS, build_parser, main
 from tickloom.plans import delivery, ledger, upkeep
 from tickloom.plans.upkeep_sql import RESTATED_SIGNALS
 from tickloom.sources.tables import BUY, PRICE, PRICE_TICKS, STORED_PRICES
 from tickloom.storage.formats import LOSSLESS_FORMATS
-from tickloom.storage.scratch import cached, shared_folder, stored
+from tickloom.storage.scratch import broadcast_if_small, cached, shared_folder, stored
 from tickloom.storage.tables import SnapshotTable
 
 
@@ -95,6 +95,13 @@ def test_lineage_is_cut_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.mark.parametrize("count, is_broadcast", [(1000, True), (1_000_000, False)])
+def test_only_a_small_side_is_broadcast(spark, setting, count, is_broadcast):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = spark.range(10).join(broadcast_if_small(spark.range(count), row_bytes=16), "id")
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+
+
 def test_a_small_cached_result_is_not_written_as_many_files(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2000")

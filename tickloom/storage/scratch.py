@@ -14,6 +14,8 @@ from tickloom.storage.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
+# What a broadcast hash table adds to each row.
+_ENTRY_BYTES = 64
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -65,7 +67,8 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
 
 def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
     """Count a stored table whose rows take at most `row_bytes`, and broadcast it if it is small."""
-    return rows.hint("broadcast") if rows.count() * row_bytes <= MAX_BROADCAST_BYTES else rows
+    is_small = rows.count() * (row_bytes + _ENTRY_BYTES) <= MAX_BROADCAST_BYTES
+    return rows.hint("broadcast") if is_small else rows
 
 
 @contextmanager
