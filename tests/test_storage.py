@@ -10,6 +10,7 @@ from tests.support import assert_rows, deliver, frame, physical_plan, run_sql, t
 from tickloom.cli import JOBS, build_parser, main
 from tickloom.plans import delivery, ledger, upkeep
 from tickloom.plans.upkeep_sql import RESTATED_SIGNALS
+from tickloom.session import merge_small_cached_partitions
 from tickloom.sources.tables import BUY, PRICE, PRICE_TICKS, STORED_PRICES
 from tickloom.storage.formats import LOSSLESS_FORMATS
 from tickloom.storage.scratch import broadcast_if_small, cached, shared_folder, stored
@@ -105,6 +106,7 @@ def test_only_a_small_side_is_broadcast(spark, setting, count, is_broadcast):
 def test_a_small_cached_result_is_not_written_as_many_files(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2000")
+    merge_small_cached_partitions(session)
     with cached(session.range(500).groupBy(F.expr("id % 300").alias("key")).count()) as counts:
         assert len(stored(counts).inputFiles()) == 1
 

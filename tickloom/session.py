@@ -13,8 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Otherwise a cached step keeps every shuffle partition, and is written as many tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every lag is a generated class. With room for them, each micro-batch reuses compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes wide window plans slow to build.
@@ -32,7 +30,18 @@ def build_session(
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    merge_small_cached_partitions(spark)
+    return spark
+
+
+def merge_small_cached_partitions(spark: SparkSession) -> None:
+    """Let adaptive execution merge the partitions of cached steps, if they outnumber the cores.
+
+    By default Spark keeps them all, so a small result would be written as hundreds of tiny files.
+    """
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > spark.sparkContext.defaultParallelism:
+        spark.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
