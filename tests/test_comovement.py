@@ -5,6 +5,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
 
 from tests.support import assert_matches_sql, assert_rows, deliver, frame
 from tickloom.learning.comovement import comoving_symbol_groups
@@ -35,9 +36,10 @@ def test_groups_across_tiles_with_gaps_copies_and_constant_stretches(spark, tmp_
     assert_matches_sql(comoving_symbol_groups(spark, tmp_path), tmp_path, COMOVING_GROUPS)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("in_jvm", [False, True])
+def test_components_of_a_long_chain_and_a_star(spark, in_jvm):
     chain = Random(1).sample(range(200), 200)
     edges = [*pairwise(chain), *[(1050, leaf) for leaf in range(1000, 1050)], (5000, 5000)]
     expected = [(node, 0, 200) for node in chain] + [(node, 1000, 51) for node in range(1000, 1051)]
-    result = connected_components(frame(spark, "a INT, b INT", edges))
+    result = connected_components(frame(spark, "a INT, b INT", edges), in_jvm=in_jvm)
     assert_rows(result, [*expected, (5000, 5000, 1)])

@@ -12,20 +12,23 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.storage.scratch import stored
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, *, in_jvm: bool = False) -> DataFrame:
     """For edges `a`-`b`: each `node`, the `smallest` node of its component, and its `size`.
 
-    `edges` is read twice, so store it first if it is costly.
+    `edges` is read twice, so store it first if it is costly. With `in_jvm`, no Python runs on the
+    executors. A pass then reaches direct neighbours only, so long chains take more passes.
     """
     edges, labels = edges.select("a", "b"), None
+    propose = _lower_ends if in_jvm else _lowest_reached
     for attempt in count():
-        merged = stored(_lowest_reached(edges, attempt))
+        lowest = F.min_by("label", _rank("label", attempt)).alias("label")
+        merged = stored(propose(edges, attempt).groupBy("node").agg(lowest))
         labels = merged if labels is None else stored(_relabel(labels, "label", merged))
         contracted = _relabel(_relabel(edges, "a", merged), "b", merged)
         edges = stored(contracted.where(F.col("a") != F.col("b")).distinct())
@@ -49,8 +52,18 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
+def _rank(node: str, attempt: int) -> Column:
+    return F.xxhash64(F.lit(attempt), node)
+
+
+def _lower_ends(edges: DataFrame, attempt: int) -> DataFrame:
+    """Both ends of each edge as a `node`, with the lower-ranked end as their `label`."""
+    lower = F.when(_rank("a", attempt) <= _rank("b", attempt), F.col("a")).otherwise(F.col("b"))
+    return edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
+
+
 def _lowest_reached(edges: DataFrame, attempt: int) -> DataFrame:
-    """Label each node with the lowest-ranked node that any batch of edges connects it to."""
+    """Each `node` of each batch of edges, with the lowest-ranked one that it reaches as `label`."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,12 +75,8 @@ def _lowest_reached(edges: DataFrame, attempt: int) -> DataFrame:
             labels = merge_labels(np.arange(len(nodes)), *np.split(places, 2))
             yield pa.record_batch({"node": nodes, "label": nodes.take(labels)})
 
-    ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(attempt), end) for end in "ab"})
-    return (
-        ranked.mapInArrow(propose, edges.toDF("node", "label").schema)
-        .groupBy("node")
-        .agg(F.min_by("label", F.xxhash64(F.lit(attempt), "label")).alias("label"))
-    )
+    ranked = edges.withColumns({f"rank_{end}": _rank(end, attempt) for end in "ab"})
+    return ranked.mapInArrow(propose, edges.toDF("node", "label").schema)
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
