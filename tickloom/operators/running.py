@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import Value, as_column, sort_value
 from tickloom.operators.segments import SEGMENT
 from tickloom.operators.sequences import Sequences, entire, so_far
-from tickloom.storage.scratch import broadcast_if_small, stored
+from tickloom.storage.scratch import broadcast_if_narrow
 
 
 @dataclass(frozen=True)
@@ -74,9 +74,8 @@ def running(events: Sequences, folds: Mapping[str, Fold], reverse: bool = False)
     )
     if not events.segments.is_split:
         return rows
-    others = stored(_from_other_segments(events, folds, reverse))
-    (widest,) = others.agg(F.max(F.octet_length(F.to_json(F.struct("*"))))).first()
-    others = broadcast_if_small(others, widest or 0)
+    others = _from_other_segments(events, folds, reverse)
+    others = broadcast_if_narrow(others, most_rows=sum(events.segments.counts))
     merged = {
         name: fold.merge(F.col(f"_other_{name}"), F.col(name)) for name, fold in folds.items()
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickloom.storage.folders import Location
 
@@ -16,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 << 20
 # What a broadcast hash table adds to each row.
 _ENTRY_BYTES = 64
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+# The widest of those, a long decimal with its offset. A struct's own header is no larger.
+_FIELD_BYTES = 24
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -71,6 +77,24 @@ def broadcast_if_small(rows: DataFrame, row_bytes: int) -> DataFrame:
     return rows.hint("broadcast") if is_small else rows
 
 
+def broadcast_if_narrow(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast up to `most_rows` rows if they are small together.
+
+    Where their types do not prove that, they are stored and measured first.
+    """
+    if most_rows * (_most_bytes(rows.schema) + _ENTRY_BYTES) <= MAX_BROADCAST_BYTES:
+        return rows.hint("broadcast")
+    rows = stored(rows)
+    (widest,) = rows.agg(F.max(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return broadcast_if_small(rows, widest or 0)
+
+
+def _most_bytes(kind: T.DataType) -> float:
+    if isinstance(kind, T.StructType):
+        return _FIELD_BYTES + sum(_most_bytes(field.dataType) for field in kind)
+    return _FIELD_BYTES if isinstance(kind, _FIXED_WIDTH) else math.inf
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions inside the block. Lost partitions are recomputed."""
