@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import SparkSession
@@ -97,10 +97,12 @@ OPTION_TYPES = {"str": str, "int": int, "float": float}
 CODE_TYPES = {"Consumer", "Sequence[UserRule]"}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("tickloom", description="Run one of the library's jobs.")
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "tickloom"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description="Run one of the library's jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about, signature = inspect.getdoc(job), inspect.signature(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(signature.parameters.values())[1:]:
@@ -121,10 +123,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "tickloom",
+) -> None:
     """Run a job. Without --every, a streaming job drains the input that is there and stops."""
-    options = vars(build_parser().parse_args(arguments))
-    job, interval = JOBS[options.pop("job")], options.pop("every", None)
+    options = vars(build_parser(jobs, program).parse_args(arguments))
+    job, interval = jobs[options.pop("job")], options.pop("every", None)
     outcome = job(build_session(), **options)
     if interval:
         outcome.start(interval).awaitTermination()
