@@ -1,13 +1,14 @@
 """Fingerprints against votes counted in Python, and their search against all pairs."""
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, edited, prose, with_clashes
+from tests.llm.corpus import documents, edited, groups, prose, with_clashes
 from tests.support import assert_rows, frame, physical_plan, tuples
 from tickloom.llm.simhash import fingerprints, near_fingerprints, table_masks
 
@@ -60,15 +61,26 @@ def test_the_search_finds_exactly_the_fingerprints_within_the_radius(spark, radi
     flips = (sum(1 << bit for bit in random.sample(range(64), n % 6)) for n in range(500))
     values = [random.choice(centres[: 1 + n % 22]) ^ flip for n, flip in enumerate(flips)]
     rows = list(enumerate(map(signed, values)))
+    links = [(a, b) for (a, x), (b, y) in combinations(rows, 2) if distance(x, y) <= radius]
+    components = groups(range(len(rows)), links)
     rows += rows[:3]
-    expected = [(900, None, 0, 900)]
+    expected = [(900, None, 0, 900, 900)]
     for number, own in rows:
         near = [other for other, theirs in rows if distance(own, theirs) <= radius]
-        expected.append((number, own, len(near) - 1, min(near)))
+        expected.append((number, own, len(near) - 1, min(near), components[number][0]))
     prints = with_clashes(frame(spark, PRINTS, [*rows, (900, None)]))
     assert_rows(near_fingerprints(prints, radius=radius, block_size=block_size), expected)
 
 
+def test_a_chain_is_one_component_and_runs_no_python(spark, monkeypatch):
+    ids = [7, 5, None, None, None, 9, 8, 3]
+    chain = [(number, (1 << 3 * place) - 1) for place, number in enumerate(ids)]
+    prints = frame(spark, PRINTS, [*chain, (5, -1), (None, 0xFFFF << 32)])
+    monkeypatch.setattr(type(prints), "mapInArrow", None)
+    found = near_fingerprints(prints).select("doc_id", "component_id")
+    assert_rows(found, [*[(number, 3) for number in ids], (5, 5), (None, None)])
+
+
 def test_keys_lengthen_with_the_corpus():
     assert [len(table_masks(3, count)) for count in (100, 10**6, 10**8, 10**11)] == [4, 10, 20, 56]
 

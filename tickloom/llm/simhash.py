@@ -6,12 +6,14 @@ Everything here is built from Spark's own functions and runs in the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.components import connected_components
 from tickloom.storage.scratch import broadcast_if_small, stored, stored_result
 
 BITS = 64
@@ -75,12 +77,14 @@ def near_fingerprints(
 ) -> DataFrame:
     """For each id and `fingerprint`, the other rows that differ in at most `radius` bits.
 
-    Returns their number as `n_near`, and as `first_near_id` the smallest id among them and the row
-    itself. The search is exact. Equal fingerprints are searched once, and a crowded bucket is cut
-    into blocks of about `block_size`, so no task holds a large group and no row stands for a pair.
+    Returns their number as `n_near`, as `first_near_id` the smallest id among them and the row
+    itself, and as `component_id` the smallest id that a chain of near fingerprints reaches. The
+    search is exact. Equal fingerprints are searched once, and a crowded bucket is cut into blocks
+    of about `block_size`, so no task holds a large group and no group is expanded into its pairs.
 
-    A null fingerprint is near nothing, and repeated rows count as copies of each other. Other
-    columns are ignored, and an empty table gives an empty result. `prints` is read twice.
+    A null fingerprint is near nothing, and repeated rows count as copies of each other. A row with
+    a null id counts and connects like any other, but is never the smallest. Other columns are
+    ignored, and an empty table gives an empty result. `prints` is read twice.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1}, not {radius}")
@@ -90,16 +94,14 @@ def near_fingerprints(
         classes = prints.dropna(subset="fingerprint").groupBy("fingerprint")
         classes = stored(classes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
         masks = table_masks(radius, classes.count())
-        found = classes.unionByName(_search(classes, masks, radius, block_size))
-        near = found.groupBy("fingerprint").agg(
-            (F.sum("copies") - 1).alias("n_near"), F.min("first_id").alias("first_near_id")
-        )
-        near = stored(near.where(F.col("n_near") > 0))
+        search = partial(_search, masks=masks, radius=radius, block_size=block_size)
+        near = _with_components(_neighbourhoods(classes, search), search)
         return prints.join(near, "fingerprint", "left").select(
             F.col("id").alias(id_column),
             "fingerprint",
             F.coalesce("n_near", F.lit(0)).alias("n_near"),
             F.coalesce("first_near_id", "id").alias("first_near_id"),
+            F.coalesce("component_id", "id").alias("component_id"),
         )
 
     return stored_result(prints.sparkSession, build)
@@ -121,11 +123,49 @@ def table_masks(radius: int, count: int) -> list[int]:
     return [mask - (mask >> (BITS - 1) << BITS) for mask in map(sum, chosen)]
 
 
+def _neighbourhoods(classes: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The fingerprints with a near row. Each one's `centre` is the lowest that is near or equal."""
+    found = search(classes).select(
+        "own.fingerprint",
+        F.aggregate("near.copies", F.lit(0).cast("long"), lambda a, b: a + b).alias("copies"),
+        F.array_min("near.first_id").alias("first_id"),
+        F.array_min("near.fingerprint").alias("centre"),
+    )
+    return stored(
+        found.unionByName(classes.withColumn("centre", F.col("fingerprint")))
+        .groupBy("fingerprint")
+        .agg(
+            (F.sum("copies") - 1).alias("n_near"),
+            F.min("first_id").alias("first_near_id"),
+            F.min("centre").alias("centre"),
+            (F.count("centre") > 1).alias("has_neighbour"),
+        )
+        .where(F.col("n_near") > 0)
+    )
+
+
+def _with_components(near: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add `component_id`, from a second search among the fingerprints that have a neighbour.
+
+    Those with one centre are connected already, so only the links between centres become rows.
+    """
+    links = search(near.where("has_neighbour").select("fingerprint", "centre")).select(
+        F.col("own.centre").alias("a"), F.explode(F.array_distinct("near.centre")).alias("b")
+    )
+    components = connected_components(stored(links.where("a < b").distinct()), in_jvm=True)
+    # Between stored tables, adaptive execution can split the join of a giant component.
+    roots = stored(components.select(F.col("node").alias("centre"), "smallest"))
+    rooted = near.join(roots, "centre", "left").withColumn("root", F.coalesce("smallest", "centre"))
+    rooted = stored(rooted.select("fingerprint", "n_near", "first_near_id", "root"))
+    firsts = stored(rooted.groupBy("root").agg(F.min("first_near_id").alias("component_id")))
+    return stored(rooted.join(firsts, "root").drop("root"))
+
+
 def _search(classes: DataFrame, masks: Sequence[int], radius: int, block_size: int) -> DataFrame:
-    """Per fingerprint and block: the `copies` and `first_id` of its near fingerprints there."""
+    """Each row, as `own`, with the rows of one block whose different fingerprints are `near`."""
     all_masks = F.array(*[F.lit(mask).cast("long") for mask in masks])
     entries = classes.select(
-        F.struct("fingerprint", "copies", "first_id").alias("entry"),
+        F.struct(*classes.columns).alias("entry"),
         F.posexplode(all_masks).alias("table", "mask"),
     ).select("entry", "table", F.col("entry.fingerprint").bitwiseAND(F.col("mask")).alias("key"))
     buckets = entries.groupBy("table", "key").count().where(F.col("count") > 1)
@@ -142,18 +182,13 @@ def _search(classes: DataFrame, masks: Sequence[int], radius: int, block_size: i
 
     def is_found_here(other: Column) -> Column:
         """Near, and this is the first table on whose key the two agree."""
-        differing = other["fingerprint"].bitwiseXOR(F.col("fingerprint"))
+        differing = other["fingerprint"].bitwiseXOR(F.col("own.fingerprint"))
         agree = F.transform(all_masks, lambda mask: differing.bitwiseAND(mask) == 0)
         is_first = F.array_position(agree, True) == F.col("table") + 1
         return F.bit_count(differing).between(1, radius) & is_first
 
     return (
         copies.join(opposite, tile)
-        .select("table", "others", F.explode("entries.fingerprint").alias("fingerprint"))
-        .select("fingerprint", F.filter("others", is_found_here).alias("near"))
-        .select(
-            "fingerprint",
-            F.aggregate("near.copies", F.lit(0).cast("long"), lambda a, b: a + b).alias("copies"),
-            F.array_min("near.first_id").alias("first_id"),
-        )
+        .select("table", "others", F.explode("entries").alias("own"))
+        .select("own", F.filter("others", is_found_here).alias("near"))
     )
