@@ -9,3 +9,12 @@ LABELS = Table("labels", "doc_id BIGINT, quality BIGINT, toxic BIGINT")
 PAGES = Table("pages", "page_id BIGINT, url STRING, html STRING")
 EMBEDDINGS = Table("embeddings", "vec_id BIGINT, embedding ARRAY<DOUBLE>")
 CONVERSATIONS = Table("conversations", "conv_id BIGINT, turn BIGINT, role STRING, text STRING")
+
+# Inputs of the jobs: raw transcripts, settings, and labelled examples to learn from.
+TRANSCRIPTS = Table("transcripts", "conv_id BIGINT, text STRING")
+HOST_RULES = Table("host_rules", "verdict STRING, host STRING, path STRING")
+SOURCE_WEIGHTS = Table("source_weights", "source STRING, weight DOUBLE")
+LABELLED_TURNS = Table("labelled_turns", "turns ARRAY<STRUCT<role STRING, text STRING>>")
+LABELLED_SPANS = Table(
+    "labelled_spans", "text STRING, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>"
+)
