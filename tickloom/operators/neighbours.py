@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.clustering import Points, fit_clusters, nearest_centres
-from tickloom.operators.vectors import as_matrix, bounded_sample, squared_distances
+from tickloom.operators.samples import hash_sample
+from tickloom.operators.vectors import as_matrix, squared_distances
 from tickloom.storage.scratch import stored
 
 CELL_SIZE = 1000
@@ -44,12 +45,12 @@ def nearest_neighbours(probes: DataFrame, candidates: DataFrame, count: int) ->
     pairs = probes.select(
         "id", "owner", F.col("id").alias("match_id"), F.col("owner").alias("match_owner")
     ).withColumn("distance", F.lit(0.0))
-    probe_count, candidate_count = probes.count(), candidates.count()
-    if not probe_count or not candidate_count:
+    candidate_count = candidates.count()
+    if not candidate_count or probes.isEmpty():
         return _ranked(pairs.limit(0), count)
 
     index = CellIndex.train(candidates, candidate_count / CELL_SIZE)
-    trial = bounded_sample(probes, "id", RECALL_SAMPLE, probe_count)
+    trial = hash_sample(probes, "id", RECALL_SAMPLE).toArrow()
     visits = _visits_needed(index, trial, candidates, count, pairs.schema)
 
     # Every probe also meets a small reserve, in case its cells hold too few other owners.

@@ -37,11 +37,3 @@ def sum_over_vectors(
     partials = rows.select(vector).mapInArrow(partial_sum, "place BIGINT, value DOUBLE")
     sums = partials.groupBy("place").agg(F.sum("value")).collect()
     return np.array([value for _, value in sorted(sums)])
-
-
-def bounded_sample(rows: DataFrame, identity: str, size: int, row_count: int) -> pa.Table:
-    """About `size` of the `row_count` rows and never more, whatever their partitioning."""
-    buckets = 1 << 62
-    draw = F.pmod(F.xxhash64(identity), F.lit(buckets))
-    chosen = rows.where(draw < min(buckets, 2 * size * buckets // max(row_count, 1)))
-    return chosen.orderBy(draw, identity).limit(size).toArrow()
