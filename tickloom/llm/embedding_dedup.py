@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.binary_codes import CODE_COLUMNS, Codes, rotation
 from tickloom.llm.duplicates import LINK_REPORT, copy_classes, link_report, with_groups
 from tickloom.llm.tiles import map_tiles
+from tickloom.operators.samples import hash_sample
 from tickloom.storage.scratch import stored, stored_result
 
 # The sample in which large groups are looked for, and how much of it makes a group.
@@ -119,7 +120,7 @@ def _by_dimension(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.nd
 
 def _group_centres(vectors: DataFrame, threshold: float) -> list[np.ndarray]:
     """The mean direction of each group of near copies that is large enough to show in a sample."""
-    sample = vectors.orderBy(F.xxhash64("id")).limit(CENTRE_SAMPLE).select("vector").toArrow()
+    sample = hash_sample(vectors, "id", CENTRE_SAMPLE).select("vector").toArrow()
     centres = []
     for batch in sample.combine_chunks().to_batches():
         for _, units in _by_dimension(batch):

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import Value
+from tickloom.operators.samples import hash_sample
 
 BUCKETS_PER_PARTITION = 8
 _BUCKET, _BEFORE = "_order_bucket", "_order_before"
+_CUT_TYPES = {int: "BIGINT", float: "DOUBLE", str: "STRING"}
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -25,14 +27,14 @@ def hash_bucket(spark: SparkSession, hashed: Column) -> Column:
 
 
 def cut_points(rows: DataFrame, column: str) -> list:
-    """A sorted random choice among a numeric column's values, at most one for each bucket."""
-    values = rows.select(column).dropna().orderBy(F.xxhash64(column))
-    return sorted({value for (value,) in values.take(bucket_count(rows.sparkSession))})
+    """A sorted random choice among a column's numbers or strings, at most one for each bucket."""
+    values = hash_sample(rows.select(column).dropna(), column, bucket_count(rows.sparkSession))
+    return sorted({value for (value,) in values.collect()})
 
 
-def range_bucket(value: Column, cuts: Sequence[int] | Sequence[float]) -> Column:
+def range_bucket(value: Column, cuts: Sequence[int] | Sequence[float] | Sequence[str]) -> Column:
     """How many of the sorted `cuts` are at or below `value`, by binary search."""
-    kind = "DOUBLE" if cuts and isinstance(cuts[0], float) else "BIGINT"
+    kind = _CUT_TYPES[type(cuts[0])] if cuts else "BIGINT"
     table = F.from_json(F.lit(json.dumps(cuts)), f"ARRAY<{kind}>")
     steps = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
 
@@ -67,3 +69,14 @@ def with_total_before(
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col(_BEFORE) + F.sum(amount).over(so_far) - amount
     return rows.join(starts, part).withColumn(name, total).drop(_BUCKET, _BEFORE)
+
+
+def with_rank(rows: DataFrame, name: str, column: str, *tie_breakers: str) -> DataFrame:
+    """Add `name`, each row's place from 0 in the order of `column`, with nulls last.
+
+    `rows` is read several times, so store it first if it is costly.
+    """
+    value, cuts = F.col(column), cut_points(rows, column)
+    bucket = F.when(value.isNull(), len(cuts)).otherwise(range_bucket(value, cuts))
+    order = [value.asc_nulls_last(), *tie_breakers]
+    return with_total_before(rows, name, F.lit(1), group=[], bucket=bucket, order=order)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.ordering import cut_points, range_bucket, with_total_before
+from tickloom.llm.ordering import with_rank
 from tickloom.llm.words import Words, extended, text_slices
 from tickloom.storage.scratch import stored
 
@@ -81,9 +81,7 @@ def gumbel_top_k(
     noise = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 64 - _UNIFORM_BITS)
     gumbel = -F.log(-F.log((noise + 0.5) / (1 << _UNIFORM_BITS)))
     rows = stored(rows.withColumn("key", -(F.col("log_weight") + gumbel)))
-    bucket = range_bucket(F.col("key"), cut_points(rows, "key"))
-    drawn = with_total_before(rows, "draw", F.lit(1), group=[], bucket=bucket, order=["key", "id"])
-    return drawn.select(
+    return with_rank(rows, "draw", "key", "id").select(
         F.col("id").alias(id_column),
         "log_weight",
         "draw",
