@@ -1,5 +1,6 @@
 """The mix of sources, against targets worked out step by step."""
 
+import math
 from collections import Counter, defaultdict
 from random import Random
 
@@ -70,6 +71,24 @@ def test_every_stretch_of_the_schedule_has_the_target_shares(spark):
         assert np.abs(lead).max() < 4
 
 
+def test_thousands_of_sources_of_very_different_sizes_meet_their_targets(spark, tmp_path):
+    random = Random(1)
+    sizes = {f"host{number}": int(random.paretovariate(0.8)) % 9000 for number in range(3000)}
+    rows = [(n, "w " * size, None, name) for n, (name, size) in enumerate(sizes.items())]
+    deliver(tmp_path, DOCUMENTS, rows)
+    targets = true_targets(sizes, {name: place % 3 + 1 for place, name in enumerate(sorted(sizes))})
+    for name, found in zip(sizes, sorted(tuples(source_mix(spark, tmp_path))), strict=True):
+        assert found[3] == pytest.approx(targets[name])
+        assert abs(found[4] - targets[name]) <= 0.5 + 1e-6
+
+
+def test_only_positive_finite_weights_count_even_if_the_mix_falls_short(spark):
+    weights = {"a": 1.0, "b": math.nan, "c": math.inf, "d": -1.0, "e": 0.0, "f": None}
+    sizes = frame(spark, "source STRING, size BIGINT", [(name, 10) for name in weights])
+    targets = source_targets(sizes, frame(spark, WEIGHTS, list(weights.items())))
+    assert_rows(targets, [(name, 10, 30.0 * (name == "a")) for name in weights])
+
+
 @pytest.mark.parametrize("points", [1, 2, 30, 1024, 30_030])
 def test_the_stride_reaches_every_point(points):
     stride = golden_stride(points)

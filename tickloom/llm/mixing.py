@@ -5,14 +5,15 @@ point, and goes to the source in whose interval of the cumulative weights that p
 stretch of the schedule then holds each source in nearly its target share. A source's n-th slot
 takes the n-th block of its documents, which are shuffled anew for every epoch.
 
-Everything here is built from Spark's own functions and runs in the JVM.
+Everything here is built from Spark's own functions and runs in the JVM. No task holds all sources,
+so they may be as many as the hosts of a crawl.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.ordering import bucket_count, hash_bucket, with_total_before
@@ -47,33 +48,20 @@ def source_targets(
 
     The sources divide `share` of all words by the `weight` that `weights` gives each `source`. A
     target stops at `max_epochs` times its source's size, and the excess is shared out again. The
-    weights of a repeated source add up; a source without a positive weight gets nothing.
+    weights of a repeated source add up; a source without a positive, finite weight gets nothing.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weights = weights.where(F.col("weight") > 0).select("source", F.col("weight").cast("double"))
-    sources = (
+    weight = F.col("weight").cast("double")
+    weights = weights.where((weight > 0) & (weight < math.inf)).select("source", weight)
+    sources = stored(
         totals.unionByName(weights, allowMissingColumns=True)
         .groupBy("source")
-        .agg(F.sum("source_size").alias("source_size"), F.sum("weight").alias("weight"))
+        .agg(F.sum("source_size").alias("source_size"), F.zeroifnull(F.sum(weight)).alias("weight"))
         .where(F.col("source_size").isNotNull())
     )
-    # Sources reach their limits in this order. Supposing that those before a given one have done
-    # so gives a rate of words per weight for the rest, and the highest such rate is the true one.
-    limit, everything = max_epochs * F.col("source_size"), Window.partitionBy()
-    filling = Window.orderBy(limit / F.col("weight"), "source")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    used = F.coalesce(F.sum(F.when(F.col("weight") > 0, limit)).over(before), F.lit(0))
-    used_weight = F.coalesce(F.sum("weight").over(before), F.lit(0))
-    rate = F.try_divide(
-        share * F.sum("source_size").over(everything) - used,
-        F.sum("weight").over(everything) - used_weight,
-    )
-    wanted = F.coalesce(F.col("weight") * F.max("rate").over(everything), F.lit(0.0))
-    return stored(
-        sources.withColumn("rate", rate).select(
-            "source", "source_size", F.least(wanted, limit.cast("double")).alias("target")
-        )
-    )
+    limit = max_epochs * F.col("source_size")
+    target = F.least(weight * _words_per_weight(sources, limit, share), limit.cast("double"))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def mix_sources(
@@ -126,15 +114,34 @@ def _divided(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
+def _words_per_weight(sources: DataFrame, limit: Column, share: float) -> float:
+    """The rate at which the sources, each stopping at its `limit`, give `share` of all words.
+
+    Each pass is one aggregate, and shares out what the full sources cannot give. That is Newton's
+    method on a concave function, so a few passes do, however many sources there are.
+    """
+    rate, was_full = 0.0, None
+    while True:
+        is_full = F.col("weight") * rate >= limit
+        full, words, given, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, limit).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight"))),
+        ).first()
+        if full == was_full or not open_weight:
+            return rate
+        rate, was_full = max(rate, (share * words - given) / open_weight), full
+
+
 def _intervals(targets: DataFrame, block_words: int) -> DataFrame:
     """Each source's `quota` of words, and its points from `begin` up to `end`, one per block."""
+    quota, draw = F.round("target").cast("long"), F.xxhash64("source")
+    wanted = targets.where(quota > 0).select("source", "source_size", quota.alias("quota"))
     blocks = _divided(F.col("quota") + block_words - 1, block_words)
-    return (
-        targets.withColumn("quota", F.round("target").cast("long"))
-        .where(F.col("quota") > 0)
-        .withColumn("end", F.sum(blocks).over(Window.orderBy("source")))
-        .select("source", "source_size", "quota", (F.col("end") - blocks).alias("begin"), "end")
-    )
+    part = hash_bucket(targets.sparkSession, draw)
+    laid = with_total_before(wanted, "begin", blocks, group=[], bucket=part, order=[draw, "source"])
+    return laid.withColumn("end", F.col("begin") + blocks)
 
 
 def _schedule(sources: DataFrame, count: int, slots: int) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.embedding_dedup import near_duplicate_vectors
 from tickloom.llm.jaccard.join import jaccard_join
 from tickloom.llm.language import fit_dictionaries, identify_language
 from tickloom.llm.mixing import document_sizes, mix_sources, source_targets
+from tickloom.llm.ordering import with_rank
 from tickloom.llm.packing.sequences import pack_pieces
 from tickloom.llm.packing.tokens import token_pieces
 from tickloom.llm.pii.candidates import KINDS, STANDARD_KINDS
@@ -17,7 +18,7 @@ from tickloom.llm.pii.redaction import find_personal_data, fit_span_model
 from tickloom.llm.resampling import fit_log_ratios, gumbel_top_k, importance_weights
 from tickloom.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tickloom.llm.url_rules import judge_urls
-from tickloom.storage.scratch import broadcast_if_small
+from tickloom.storage.scratch import broadcast_if_small, stored
 
 # The verdict, host and path of each rule.
 URL_RULES = (
@@ -101,8 +102,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % 3 + 1)
+    ranked = with_rank(stored(docs.select("source").distinct()), "place", "source")
+    return ranked.select("source", (F.col("place") % 3 + 1).alias("weight"))
 
 
 def _listed(spans: Column) -> Column:
