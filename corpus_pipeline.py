@@ -91,7 +91,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents table. Each result is written as Parquet and read again."""
+    """Apply the stages to the documents table. Each result is written as Parquet and read again.
+
+    The session's settings are as before when it returns.
+    """
 
     def build() -> DataFrame:
         docs = DOCUMENTS.load(spark, sf_dir)
@@ -99,7 +102,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
         return STAGES[-1][1](spark, docs, sf_dir)
 
-    return stored_result(spark, build)
+    was_unset = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    try:
+        return stored_result(spark, build)
+    finally:
+        if was_unset:
+            spark.conf.unset(BATCH_BYTES_SETTING)
 
 
 def _prefer_small_batches(spark: SparkSession) -> None:

@@ -55,6 +55,8 @@ def test_later_stages_take_rows_that_the_first_would_have_dropped(spark, tmp_pat
     assert stage(spark, documents(spark, rows), str(tmp_path)).count() == kept
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_the_settings_alone(spark, tmp_path):
     deliver(tmp_path, DOCUMENTS, [])
+    spark.conf.unset(corpus_pipeline.BATCH_BYTES_SETTING)
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+    assert spark.conf.get(corpus_pipeline.BATCH_BYTES_SETTING, None) is None
