@@ -56,27 +56,27 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_boosted_trees(features: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-    """Add trees one by one, each a Newton step on the loss that the others leave."""
+    """Add trees one by one, each a Newton step on the loss that the others leave.
+
+    Splits are found from histograms. A matrix product per node would do too, but its threads wait
+    for each other, which stalls the fit on a machine whose cores are busy.
+    """
     levels = np.linspace(0, 1, _CUTS_PER_FEATURE, endpoint=False)
-    splits = [
-        (feature, float(cut))
-        for feature, values in enumerate(features.T)
-        for cut in np.unique(np.quantile(np.unique(values), levels, method="lower"))
-    ]
-    goes_low = np.column_stack([features[:, feature] <= cut for feature, cut in splits])
+    cuts = [np.quantile(np.unique(values), levels, method="lower") for values in features.T]
+    bins = np.column_stack(list(map(np.searchsorted, cuts, features.T)))
     nodes, margins = [], np.zeros(len(labels))
 
     def grow(rows: np.ndarray, slopes: np.ndarray, depth: int) -> int:
         """Add a subtree for `rows`, whose residuals and curvatures are the rows of `slopes`."""
         total = slopes.sum(axis=1)
         if depth:
-            low = slopes @ goes_low[rows]
-            gains = _score(low) + _score(total[:, None] - low) - _score(total)
+            low = _sums_up_to_cuts(bins[rows], slopes)
+            gains = _score(low) + _score(total[:, None, None] - low) - _score(total)
             if gains.max() > _MIN_GAIN:
-                best = int(gains.round(6).argmax())
-                sides = goes_low[rows, best], ~goes_low[rows, best]
+                feature, cut = divmod(int(gains.round(6).argmax()), _CUTS_PER_FEATURE)
+                sides = bins[rows, feature] <= cut, bins[rows, feature] > cut
                 children = [grow(rows[side], slopes[:, side], depth - 1) for side in sides]
-                nodes.append(Node(*splits[best], *children, 0.0))
+                nodes.append(Node(feature, float(cuts[feature][cut]), *children, 0.0))
                 return len(nodes) - 1
         value = LEARNING_RATE * float(total[0] / (total[1] + _RIDGE))
         margins[rows] += value
@@ -101,5 +101,13 @@ def fit_calibration(margins: np.ndarray, labels: np.ndarray) -> tuple[float, flo
     return float(weights[0]), float(weights[1])
 
 
+def _sums_up_to_cuts(bins: np.ndarray, slopes: np.ndarray) -> np.ndarray:
+    """For each row of `slopes`, each feature and each cut: the sum at or below that cut."""
+    count, width = bins.shape[1], _CUTS_PER_FEATURE + 1
+    cells = (bins + width * np.arange(count)).ravel()
+    sums = [np.bincount(cells, np.repeat(own, count), count * width) for own in slopes]
+    return np.reshape(sums, (len(slopes), count, width)).cumsum(axis=2)[:, :, :-1]
+
+
 def _score(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _RIDGE)
