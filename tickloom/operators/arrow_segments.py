@@ -26,7 +26,7 @@ def map_segments(
     gets many small keys at once, and holds no more than one segment plus one Arrow batch.
     """
     rows = (
-        events.without_copies(labelled.repartition(*events.group))
+        events.without_copies(events.spread(labelled.repartition(*events.group)))
         .withColumn(_STARTS, F.row_number().over(events.window()) == 1)
         .sortWithinPartitions(*events.group, *events.order)
     )

@@ -155,7 +155,7 @@ def _first_record_high(
     """
     earlier = events.window().rowsBetween(Window.unboundedPreceding, -1)
     records = (
-        events.segments.label_split_keys(events.rows.where(F.col(level).isNotNull()))
+        events.spread(events.segments.label_split_keys(events.rows.where(F.col(level).isNotNull())))
         .withColumn("_record", F.max(level).over(earlier))
         .where(F.col("_record").isNull() | (F.col(level) > F.col("_record")))
         .select(F.col(SEGMENT).alias(_TARGET), F.col(level).alias("_level"), *fields)

@@ -64,7 +64,8 @@ def nearest(value: Value, reverse: bool = False) -> Fold:
 def running(events: Sequences, folds: Mapping[str, Fold], reverse: bool = False) -> DataFrame:
     """Each row with the folds of its key's rows up to itself, or from itself on if `reverse`."""
     window = events.window(reverse)
-    rows = events.without_copies(events.segments.label(events.rows), reverse).withColumns(
+    labelled = events.spread(events.segments.label(events.rows))
+    rows = events.without_copies(labelled, reverse).withColumns(
         {
             name: fold.over_window(fold.value).over(
                 entire(window) if fold.covers_whole_key else so_far(window)
@@ -84,8 +85,8 @@ def running(events: Sequences, folds: Mapping[str, Fold], reverse: bool = False)
 
 def _from_other_segments(events: Sequences, folds: Mapping[str, Fold], reverse: bool) -> DataFrame:
     rows = events.segments.label_split_keys(events.rows)
-    if any(fold.counts_copies for fold in folds.values()):
-        rows = events.without_copies(rows)
+    if events.has_copies and any(fold.counts_copies for fold in folds.values()):
+        rows = events.without_copies(events.spread(rows))
     order = sort_value(events.order)
     per_segment = rows.groupBy(*events.group).agg(
         *[fold.over_group(fold.value, order).alias(name) for name, fold in folds.items()]

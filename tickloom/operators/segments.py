@@ -3,11 +3,13 @@
 A window partitioned by key sends all rows of a key to one task, and adaptive execution cannot
 split it. So a small sample first shows whether any key is too large and, if one is, where to cut
 it. The cuts are then fixed, which makes a row's segment a pure function of the row: a retried task
-labels its rows the same way. The sample only affects balance; any cuts give the same results.
+labels its rows the same way. The sample also shows how many tasks the rows need. It only affects
+balance; any cuts give the same results.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,6 +28,9 @@ SEGMENT = "_segment"
 # A key with more rows than this is split, even if it is within a task's fair share.
 MAX_ROWS_SETTING = "spark.tickloom.maxKeyRows"
 DEFAULT_MAX_ROWS = 4_000_000
+# A task sorts all of its rows, so tasks are added to keep their average at or below this.
+TASK_ROWS_SETTING = "spark.tickloom.rowsPerTask"
+DEFAULT_TASK_ROWS = 1_000_000
 # A smaller key costs less to leave whole than to split.
 MIN_ROWS = 250_000
 # An input that is smaller than this for each row of such a key is counted before it is sampled.
@@ -56,6 +61,8 @@ class Segments:
     has_heavy_copies: bool = False
     # Conditions on the key that all rows of split keys meet.
     filters: tuple[Column, ...] = ()
+    # Set where the session's own partitioning could leave a task too many rows.
+    tasks: int | None = None
 
     @property
     def is_split(self) -> bool:
@@ -100,10 +107,11 @@ class Segments:
 
 
 def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
-    """Measure the keys of `rows`, and cut those that exceed a task's fair share."""
+    """Measure `rows`, give them enough tasks, and cut the keys that exceed a task's fair share."""
     whole = Segments(as_names(key), as_names(order))
     settings = rows.sparkSession.conf
-    max_rows = int(settings.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+    task_rows = int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    max_rows = min(int(settings.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS))), task_rows)
     min_rows = min(MIN_ROWS, max_rows)
     looks_small = estimated_bytes(rows.select(*whole.key, *whole.order)) <= min_rows * BYTES_PER_ROW
     if looks_small and rows.count() <= max_rows:
@@ -113,7 +121,10 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
     places = rows.select(*whole.key, sort_value(whole.order).alias("_cut"))
     with cached(places.sample(rate, seed=1)) as sample:
         total, largest = (count / rate for count in _top_counts(sample, whole.key))
-        fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        per_wave = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+        whole = replace(whole, tasks=_task_count(total / task_rows, per_wave))
+        fair_share = total / partitions
         smallest_segment = max(1.0, 1.1 * total / MAX_CUTS)
         allowed = max(min(fair_share, max_rows), min_rows, 2 * smallest_segment)
         if largest <= allowed:
@@ -122,6 +133,16 @@ def find_segments(rows: DataFrame, key: Names, order: Names) -> Segments:
         return _cut(sample, whole, segment_rows * rate, min_cuts=allowed / 2 // segment_rows)
 
 
+def _task_count(needed: float, per_wave: int) -> int | None:
+    """The tasks `needed`, rounded up to full waves, or None if a single wave is enough.
+
+    Many shuffle partitions are no substitute. Adaptive execution merges them by their compressed
+    size, which is a small part of what the rows take in a sort.
+    """
+    waves = math.ceil(needed / per_wave)
+    return waves * per_wave if waves > 1 else None
+
+
 def _key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*key, *[F.isnull(name) for name in key[1:]])
 

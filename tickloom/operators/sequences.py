@@ -92,6 +92,11 @@ class Sequences:
         order = [F.desc(name) if reverse else name for name in self.order]
         return Window.partitionBy(*self.group).orderBy(*order)
 
+    def spread(self, labelled: DataFrame) -> DataFrame:
+        """Deal labelled rows to enough tasks, by the shuffle that the next window needs anyway."""
+        tasks = self.segments.tasks
+        return labelled.repartition(tasks, *self.group) if tasks else labelled
+
     def without_copies(self, labelled: DataFrame, reverse: bool = False) -> DataFrame:
         """Drop copies from labelled rows, within the sort that the next window needs anyway."""
         if not self.has_copies:
@@ -115,7 +120,8 @@ class Sequences:
         position = F.row_number().over(window).cast("long")
         if _KNOWN in rows.columns:
             position += F.coalesce(F.first(_KNOWN).over(so_far(window)) - 1, F.lit(0))
-        return Frame(self, self.without_copies(rows).withColumn(POSITION, position), before, after)
+        rows = self.without_copies(self.spread(rows))
+        return Frame(self, rows.withColumn(POSITION, position), before, after)
 
     def _lent_rows(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Copies of the rows near each cut, labelled for the segments across the cut."""
@@ -145,7 +151,7 @@ class Sequences:
         known = F.col(_KNOWN) if _KNOWN in rows.columns else F.lit(None).cast("long")
         rank, size = F.col("_rank"), F.col("_size")
         spans = (
-            self.without_copies(self.segments.label_split_keys(rows))
+            self.without_copies(self.spread(self.segments.label_split_keys(rows)))
             .withColumns(
                 {
                     "_rank": F.row_number().over(window),

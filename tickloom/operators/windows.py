@@ -115,7 +115,12 @@ def sliding_stats(events: Ordered, size: int, value: str) -> DataFrame:
     frame = frame.with_columns({f"_{n}": of(value).over(to_end) for n, of in aggregates.items()})
     frame = frame.with_columns({n: of(value).over(from_start) for n, of in aggregates.items()})
     spans_two_tiles = F.col(POSITION) % size != 0
-    earlier = {f"_{n}": F.when(spans_two_tiles, frame.lag(f"_{n}", size - 1)) for n in aggregates}
+    # The frame's own order, but stated so that it shares the sort of `from_start`.
+    across_tiles = Window.partitionBy(*frame.events.group).orderBy("_tile", POSITION)
+    earlier = {
+        f"_{n}": F.when(spans_two_tiles, F.lag(f"_{n}", size - 1).over(across_tiles))
+        for n in aggregates
+    }
     combined = {
         "count": F.col("count") + F.coalesce("_count", F.lit(0)),
         "total": F.coalesce(F.col("_total") + F.col("total"), "total", "_total"),
