@@ -247,6 +247,12 @@ class Frame:
         rows = self.with_columns(columns).rows if columns else self.rows
         return rows.where(self.is_own).drop(_KNOWN, _LENT, SEGMENT)
 
+    def thinned(self, wanted: Column) -> Frame:
+        """Only the `wanted` rows and those that `tail` needs. No further window can run on them."""
+        is_kept = wanted | self.lead(POSITION, self.after).isNull()
+        rows = self.rows.withColumn("_is_kept", is_kept).where("_is_kept").drop("_is_kept")
+        return replace(self, rows=rows, before=0)
+
     def tail(self, count: int) -> DataFrame:
         """The last `count` rows of each key with their positions: the next run's history."""
         newest = F.max(POSITION).over(entire(self.frame(after=count).window))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrays import array_mean
 from tickloom.functions.numbers import exceeds
 from tickloom.operators.conform import conform
-from tickloom.operators.sequences import POSITION, Ordered
+from tickloom.operators.sequences import POSITION, Frame, Ordered
 from tickloom.operators.trends import batch_trends, rising_batches, rising_windows
 from tickloom.operators.windows import check_size, evicted
 from tickloom.plans.module import Module
@@ -24,6 +24,8 @@ ORDER_SIZE = 1000
 
 MODULE_TOPICS = ("Delayed", "Averages", "Buy")
 ALL_TOPICS = ("Feed", *MODULE_TOPICS)
+# The streams that have events only at the ticks that close a batch.
+CLOSING_STREAMS = ("Averages", "Buy")
 
 
 def delayed_prices(prices: Ordered, delay: int) -> DataFrame:
@@ -71,28 +73,44 @@ class TrendRule:
 
     def windows(self, prices: Ordered) -> DataFrame:
         """Every tick with its window's `oldest` price and, if it closes a batch, the `mean`."""
+        return self._with_windows(prices).emit()
+
+    def closing_part(self, prices: Frame) -> Frame:
+        """The part of a frame that holds its tail and the `windows` that close a batch."""
+        return self._with_windows(prices).thinned(F.col("closes"))
+
+    def _with_windows(self, prices: Ordered) -> Frame:
         frame = prices.frame(before=self.reach).with_recent(self.window_size, _prices="price")
-        closes = F.col(POSITION) % self.window_size == 0
-        rows = frame.emit({"oldest": frame.lag("price", self.reach), "closes": closes})
+        closes = frame.is_own & (F.col(POSITION) % self.window_size == 0)
+        frame = frame.with_columns({"oldest": frame.lag("price", self.reach), "closes": closes})
         mean = F.when(F.col("closes"), array_mean("_prices", self.window_size))
-        return rows.withColumn("mean", mean).drop("_prices")
-
-    def trading_module(self, windows: DataFrame, topics: Collection[str] = MODULE_TOPICS) -> Module:
+        return replace(frame, rows=frame.rows.withColumn("mean", mean).drop("_prices"))
+
+    def trading_module(
+        self,
+        windows: DataFrame,
+        topics: Collection[str] = MODULE_TOPICS,
+        closing: DataFrame | None = None,
+    ) -> Module:
         """Offer Price, Delayed, Averages and Buy to later rules, and publish those in `topics`.
 
         Buy joins each new average to its symbol's latest price and latest delayed price. The tick
         that closes a batch is that latest price, and it also evicts that delayed price. So the join
         partners already stand in one row of `windows`, and the join costs no further shuffle. As in
         any join, a null symbol matches nothing.
+
+        Averages and Buy are made from `closing` if it is given: a part of `windows` that is cheaper
+        to read, and holds all those that close a batch.
         """
+        closing = windows if closing is None else closing
 
         def prices(rows: DataFrame, price: str) -> DataFrame:
             return rows.select("seq", "symbol", F.col(price).alias("price"))
 
         rules = {
             "Delayed": prices(windows.where(F.col(POSITION) >= self.window_size), "oldest"),
-            "Averages": prices(windows.where(F.col("closes")), "mean"),
-            "Buy": self.orders_at(windows.where(exceeds("mean", "oldest") & has_symbol())),
+            "Averages": prices(closing.where(F.col("closes")), "mean"),
+            "Buy": self.orders_at(closing.where(exceeds("mean", "oldest") & has_symbol())),
         }
         module = Module(Price=prices(windows, "price"))
         if "Feed" in topics:

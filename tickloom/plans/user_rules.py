@@ -17,7 +17,7 @@ from tickloom.operators.sequences import Frame, Ordered, Sequences
 from tickloom.operators.windows import evicted, sliding
 from tickloom.plans.module import Module
 from tickloom.plans.ticks import TICK_FIELDS, by_symbol, has_finite_price
-from tickloom.plans.trend_rule import MODULE_TOPICS, TrendRule
+from tickloom.plans.trend_rule import CLOSING_STREAMS, MODULE_TOPICS, TrendRule
 from tickloom.sinks.topics import on_topic, topic_table
 from tickloom.sources.tables import BUY, PRICE_TICKS
 from tickloom.storage.scratch import scratch_scope, stored
@@ -85,15 +85,27 @@ def deploy(
     trend: TrendRule,
     rules: Sequence[UserRule],
     open_stream: Opener = lambda rule, name, events: NamedStream(events),
+    closing: DataFrame | None = None,
 ) -> Module:
-    """The trading module, which publishes only Buy, with `rules` added in their order."""
+    """The trading module, which publishes only Buy, with `rules` added in their order.
+
+    `closing` has the windows that close a batch, if the caller has cached them.
+    """
     frame = prices.frame(before=trend.reach)
-    module = trend.trading_module(trend.windows(frame), ["Buy"])
+    module = trend.trading_module(trend.windows(frame), ["Buy"], closing)
+    causes, in_cache = {rule.name: as_names(rule.reads) for rule in rules}, ()
+    if closing is not None:
+        causes["Buy"], in_cache = ("Averages",), CLOSING_STREAMS
 
     @cache
     def events_of(name: str) -> Sequences:
-        """Stored once for all readers. No stream has more events than there are ticks."""
-        return Sequences.of(stored(module[name]), "symbol", "seq", frame.events.segments.if_uncut())
+        """Computed once for all readers. No stream has more events than there are ticks."""
+        rows = module[name] if name in in_cache else stored(module[name])
+        segments = frame.events.segments.if_uncut()
+        if len(causes.get(name, ())) == 1:
+            # Each event has the symbol and seq of one in the causing stream, so its cuts suit.
+            segments = events_of(*causes[name]).segments
+        return Sequences.of(rows, "symbol", "seq", segments)
 
     for rule in rules:
         streams = [open_stream(rule, name, events_of(name)) for name in as_names(rule.reads)]

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.conform import no_rows
+from tickloom.operators.conform import conform, no_rows
+from tickloom.storage.folders import Location
 from tickloom.storage.scratch import stored
 from tickloom.storage.tables import AppendTable
 
@@ -24,6 +25,11 @@ IS_REPEAT, IS_LATE = "_is_repeat", "_is_late"
 MAX_SPANS = 256
 
 
+def write_entries(rows: DataFrame, draft: Location) -> None:
+    """Add the entries of `rows` to a folder that is yet to become part of the log."""
+    conform(rows, ENTRY).write.mode("append").parquet(draft.path)
+
+
 class Span(NamedTuple):
     """The increments `first` to `last` took in no seq outside `low` to `high`."""
 
@@ -53,6 +59,11 @@ class ArrivalLog:
     def highest_seq(self) -> int | None:
         return max((span.high for span in self.spans), default=None)
 
+    @property
+    def is_ahead(self) -> Column:
+        """Whether a row lies above all ranges."""
+        return F.col("seq") > self.highest_seq if self.spans else F.col("seq").isNotNull()
+
     def with_repeats_marked(self, rows: DataFrame) -> DataFrame:
         """Add whether each row was taken in before."""
         inside = [F.expr(f"any(seq BETWEEN {span.low} AND {span.high})") for span in self.spans]

@@ -93,11 +93,18 @@ class Increment:
         carried = self.carried(name, active)
         return rows if carried is None else rows.unionByName(carried)
 
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Leave `rows` for the next increment, in place of those that `carried` returned."""
+    def carry(self, name: str, rows: DataFrame, fills_cache: bool = False) -> None:
+        """Leave `rows` for the next increment, in place of those that `carried` returned.
+
+        A write that `fills_cache` is waited for, as one beside it would compute the same rows.
+        """
         self.schemas[name] = rows.schema.jsonValue()
         table = self._table(self.number, name, all_keys=name not in self.idle_in)
-        if not table.exists():
+        if table.exists():
+            return
+        if fills_cache:
+            table.write_whole(rows.write.parquet)
+        else:
             self._start(table.write_whole, rows.write.parquet)
 
     def append(self, table: AppendTable, rows: DataFrame) -> None:

@@ -9,16 +9,26 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.columns import Value
 from tickloom.operators.conform import no_rows, union_all
 from tickloom.sources.tables import Table
+from tickloom.storage.folders import Location
 from tickloom.storage.scratch import cached, scratch_path, scratch_scope, stored
 from tickloom.storage.tables import AppendTable
-from tickloom.streaming.arrivals import ENTRY, INPUT, IS_LATE, IS_REPEAT, KEY, ArrivalLog, Span
+from tickloom.streaming.arrivals import (
+    ENTRY,
+    INPUT,
+    IS_LATE,
+    IS_REPEAT,
+    KEY,
+    ArrivalLog,
+    Span,
+    write_entries,
+)
 from tickloom.streaming.increments import Increment, Progress, Reached, Step
 
 # A micro-batch with more rows is taken in as several increments, each a range of seq.
@@ -98,23 +108,46 @@ class StreamJob:
 
     def _process(self, batch: DataFrame, index: int, up_to_seq: float) -> None:
         last = self._progress.latest() or 0
-        plan = self._progress.reached(last)
+        plan, draft = self._progress.reached(last), None
         # Without the cache, reading any one input would read the files of all.
-        with cached(batch) if len(self.inputs) > 1 else nullcontext():
+        cache = cached(batch) if len(self.inputs) > 1 else nullcontext()
+        with cache, self._progress.folder.work_folder() as work:
             if plan.get("batch") == index:
                 pieces = plan["pieces"][self._progress.is_finished(last) :]
             else:
-                plan = {"batch": index, **self._plan(batch, plan.get("heads", {}), up_to_seq)}
+                all_due = len(self.inputs) == 1 and up_to_seq == math.inf
+                if self.drop_repeats and all_due and plan.get("held_from") is None:
+                    draft = work / "arrivals"
+                heads = plan.get("heads", {})
+                plan = {"batch": index, **self._plan(batch, heads, up_to_seq, draft)}
                 pieces = plan["pieces"]
             with scratch_scope(batch.sparkSession):
-                rows = stored(batch.repartitionByRange("seq")) if len(pieces) > 1 else batch
+                rows = batch
+                if len(pieces) > 1:
+                    rows, draft = stored(batch.repartitionByRange("seq")), None
                 for place, piece in enumerate(pieces):
                     in_piece = rows.where(F.col("seq").between(*piece))
-                    self._take_in(in_piece, {**plan, "pieces": pieces[place:]})
+                    self._take_in(in_piece, {**plan, "pieces": pieces[place:]}, draft)
 
-    def _plan(self, batch: DataFrame, heads: dict[str, int], up_to_seq: float) -> Reached:
+    def _measure(self, batch: DataFrame, draft: Location | None) -> list[tuple]:
+        """The place, lowest seq, highest seq and row count of each input that has rows.
+
+        With a `draft`, the same reading of a job's only input writes its log entries there.
+        """
+        measures = F.min("seq").alias("low"), F.max("seq").alias("high"), F.count("*").alias("rows")
+        if draft is None:
+            return batch.groupBy(INPUT).agg(*measures).collect()
+        log = self._log_before(batch.sparkSession, self._progress.next_number())
+        observation = Observation()
+        write_entries(batch.observe(observation, *measures).where(log.is_ahead), draft)
+        found = observation.get
+        return [(0, found["low"], found["high"], found["rows"])] if found["rows"] else []
+
+    def _plan(
+        self, batch: DataFrame, heads: dict[str, int], up_to_seq: float, draft: Location | None
+    ) -> Reached:
         """Each input's highest seq, the `limit` that is safe to process, and the batch's ranges."""
-        spans = batch.groupBy(INPUT).agg(F.min("seq"), F.max("seq"), F.count("*")).collect()
+        spans = self._measure(batch, draft)
         if not spans:
             return {"pieces": []}
         places, lows, highs, counts = zip(*spans)
@@ -132,7 +165,9 @@ class StreamJob:
         starts = [min(lows), *(end + 1 for end in ends)]
         return {"heads": heads, "limit": limit, "pieces": list(map(list, zip(starts, ends)))}
 
-    def _take_in(self, rows: DataFrame | None, plan: Reached) -> None:
+    def _take_in(
+        self, rows: DataFrame | None, plan: Reached, draft: Location | None = None
+    ) -> None:
         """Run one increment on the rows of the plan's first piece, if any, and those held back."""
         spark, number = self._feed.sparkSession, self._progress.next_number()
         held_from = self._progress.reached(number - 1).get("held_from")
@@ -150,19 +185,24 @@ class StreamJob:
                 increment.carry(_HELD, rows.where(F.col("seq") > due))
                 rows = rows.where(F.col("seq") <= due)
             if self.drop_repeats:
-                rows = self._log_new_rows(increment, rows, low, due)
+                rows = self._log_new_rows(increment, rows, low, due, draft)
             self.step(increment, **self._by_input(rows))
 
+    def _log_before(self, spark: SparkSession, number: int) -> ArrivalLog:
+        entries = AppendTable(spark, (self._progress.folder / "arrivals").path, ENTRY)
+        spans = self._progress.notes(number - 1).get("spans", ())
+        return ArrivalLog(entries, [Span(*span) for span in spans])
+
     def _log_new_rows(
-        self, increment: Increment, rows: DataFrame, low: int, high: int
+        self, increment: Increment, rows: DataFrame, low: int, high: int, draft: Location | None
     ) -> DataFrame:
-        """Of rows with a seq from `low` to `high`, log and return those not taken in before."""
-        entries = AppendTable(rows.sparkSession, (self._progress.folder / "arrivals").path, ENTRY)
-        spans = self._progress.notes(increment.number - 1).get("spans", ())
-        log = ArrivalLog(entries, [Span(*span) for span in spans])
+        """Of rows with a seq from `low` to `high`, log and return those not taken in before.
+
+        A `draft` already has the entries of the rows that are ahead of the log.
+        """
+        log = self._log_before(rows.sparkSession, increment.number)
         if log.spans and low <= log.highest_seq:
-            is_ahead = F.col("seq") > log.highest_seq
-            behind = log.with_repeats_marked(rows.where(~is_ahead))
+            behind = log.with_repeats_marked(rows.where(~log.is_ahead))
             self._set_aside(increment, "redelivered", behind.where(IS_REPEAT))
             behind = behind.where(~F.col(IS_REPEAT)).drop(IS_REPEAT)
             # Repeats must not widen the range that later lookups go by.
@@ -171,8 +211,13 @@ class StreamJob:
                 low = log.highest_seq + 1
             elif self.order_key is not None:
                 behind = self._in_time(increment, log.with_lateness_marked(behind, low))
-            rows = rows.where(is_ahead).unionByName(behind)
-        increment.append(entries, rows)
+            rows = rows.where(log.is_ahead).unionByName(behind)
+            if draft is not None and low <= log.highest_seq:
+                write_entries(behind, draft)
+        if draft is None:
+            increment.append(log.table, rows)
+        else:
+            draft.publish_as(Location(draft.spark, log.table.folder_of(increment.number)))
         if low <= high:
             log = log.extended(increment.number, low, high)
         increment.notes["spans"] = log.spans

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +16,37 @@ from tickloom.operators.sequences import Frame, Sequences
 from tickloom.streaming.increments import Increment
 
 
+@dataclass(frozen=True)
+class ResumedFrame(Frame):
+    """A frame together with the part of it that is cached until the increment ends."""
+
+    cached: Frame
+
+
 def resume_frame(
-    increment: Increment, name: str, events: Sequences, before: int, may_be_new: bool = False
-) -> Frame:
+    increment: Increment,
+    name: str,
+    events: Sequences,
+    before: int,
+    may_be_new: bool = False,
+    part: Callable[[Frame], Frame] | None = None,
+) -> ResumedFrame:
     """A frame whose positions and windows run on from earlier increments.
 
     Any window operator that looks back at most `before` rows gives, on this frame, just the results
     that the new rows cause. The state is each key's last `before` rows, and keys never expire.
+
+    The whole frame is cached, unless `part` thins it to the rows that the caller will read.
     """
     kept = max(before, 1)
     state = f"{name}-last-{before}"
     history = increment.carried(state, events.rows.select(*events.key), may_be_new)
     frame = events.frame(before=kept, after=kept, history=history)
-    increment.cache(frame.rows)
-    increment.carry(state, frame.tail(kept))
+    cached = frame if part is None else part(frame)
+    increment.cache(cached.rows)
+    increment.carry(state, cached.tail(kept), fills_cache=True)
     # Later rows have not arrived yet, so nothing may look ahead.
-    return replace(frame, after=0)
+    return ResumedFrame(events, frame.rows, before=kept, after=0, cached=cached)
 
 
 def resume_latest(

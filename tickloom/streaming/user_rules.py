@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import as_names
 from tickloom.operators.conform import no_rows, union_all
 from tickloom.operators.sequences import Frame, Sequences
 from tickloom.operators.user_code import ChunkRule
@@ -17,8 +18,9 @@ from tickloom.plans.delivery import order_messages
 from tickloom.plans.module import Module
 from tickloom.plans.price_patterns import DEEP_FALLS
 from tickloom.plans.ticks import by_symbol, has_finite_price, has_symbol, is_usable, seq_boundaries
-from tickloom.plans.trend_rule import ORDER_SIZE, WINDOW_SIZE, TrendRule
+from tickloom.plans.trend_rule import CLOSING_STREAMS, ORDER_SIZE, WINDOW_SIZE, TrendRule
 from tickloom.plans.user_rules import (
+    MODULE_STREAMS,
     SLOW_TREND_RULES,
     NamedStream,
     UserRule,
@@ -68,8 +70,10 @@ def resume_module(
         states = (f"{safe_name(rule.name)}+{safe_name(name)}+{use}" for use in count())
         return _ResumedStream(events, increment, states)
 
-    prices = resume_frame(increment, "ticks", by_symbol(ticks), trend.reach)
-    return deploy(prices, trend, rules, open_stream)
+    read = {name for rule in rules for name in as_names(rule.reads) if name in MODULE_STREAMS}
+    part = trend.closing_part if read.issubset(CLOSING_STREAMS) else None
+    prices = resume_frame(increment, "ticks", by_symbol(ticks), trend.reach, part=part)
+    return deploy(prices, trend, rules, open_stream, prices.cached.emit() if part else None)
 
 
 def user_rules_job(
