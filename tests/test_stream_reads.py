@@ -9,11 +9,12 @@ from tests.replay import replay_stored
 from tests.support import assert_matches_sql, assert_rows, deliver, series, tuples
 from tests.test_restarts import RISING, power_cut_before, side_table
 from tickloom.operators.windows import evicted
+from tickloom.plans.joins_sql import SELLS_ABOVE_LAST_BUY
 from tickloom.plans.trend_rule import TrendRule
 from tickloom.plans.user_rules import SLOW_TREND_RULES, UserRule, run_user_rules
-from tickloom.sources.tables import PRICE_TICKS
-from tickloom.streaming import landing, user_rules
-from tickloom.streaming.increments import Increment
+from tickloom.sources.tables import BUY_ORDERS, PRICE_TICKS, SELL_ORDERS
+from tickloom.streaming import landing, orders, user_rules
+from tickloom.streaming.increments import Increment, Progress
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.tick_windows import price_stream
 from tickloom.streaming.user_rules_sql import SLOW_TREND_EVENTS
@@ -76,3 +77,35 @@ def test_resumed_rules_see_all_events_of_their_stream(
     streamed = replay_stored(tmp_path, spark, awkward_dir, job, PRICE_TICKS, **settings)
     assert not expected.where("topic = 'Lagging'").isEmpty()
     assert_rows(streamed, tuples(expected))
+
+
+def sell_context(spark, folder, ticks=(), buys=(), sells=()):
+    """Deliver one more file to each input, and return the job."""
+    rows = {PRICE_TICKS: ticks, BUY_ORDERS: buys, SELL_ORDERS: sells}
+    feeds = [deliver(folder, table, rows[table]) for table in rows]
+    return orders.sell_context_job(spark, *feeds, f"{folder}/out")
+
+
+def test_a_drain_takes_inputs_of_unequal_length_in_one_increment(spark, tmp_path):
+    ticks = [(1, "A", 3.0), (1, "A", 3.0), (2, None, 9.0), (5, "A", None), (7, "A", 4.0)]
+    buys = [(2, "A", 2.0), (3, None, 1.0)]
+    sells = [(3, "A"), (4, None), (6, "A"), (8, "A"), (8, "A"), (9, "B")]
+    result = sell_context(spark, tmp_path, ticks, buys, sells).drain()
+    assert_rows(result.select("seq", "tick_seq", "buy_seq"), [(3, 1, 2), (8, 7, 2)])
+    assert Progress(spark, f"{tmp_path}/out").latest() == 1
+
+
+def test_an_empty_input_holds_nothing_back_in_a_drain(spark, tmp_path):
+    assert_rows(sell_context(spark, tmp_path, [(1, "A", 3.0)], [(2, "A", 2.0)]).drain(), [])
+    assert Progress(spark, f"{tmp_path}/out").latest() == 1
+    result = sell_context(spark, tmp_path, sells=[(3, "A")]).drain()
+    assert_matches_sql(result, tmp_path, SELLS_ABOVE_LAST_BUY)
+
+
+@pytest.mark.parametrize("unpublished", ["reached", "finished"])
+def test_a_repeated_micro_batch_still_waits_for_the_slowest_input(spark, tmp_path, unpublished):
+    job = sell_context(spark, tmp_path, [(1, "A", 3.0)], [(2, "A", 2.0)], [(5, "A")])
+    with power_cut_before(f"/{unpublished}"):
+        job.drain(more_to_come=True)
+    result = sell_context(spark, tmp_path, ticks=[(4, "A", 6.0)]).drain()
+    assert_rows(result.select("seq", "tick_seq"), [(5, 4)])

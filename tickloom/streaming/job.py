@@ -54,6 +54,9 @@ class StreamJob:
     every input has reached are held back until the others catch up. On equal seq, inputs count as
     arriving in the order in which they are listed.
 
+    A drain releases the held rows in one more increment. `unthrottled` promises that no input has a
+    limit for each trigger. The drain then knows its last micro-batch, and releases them with that.
+
     A row that was taken in before goes to `redelivered/<input>`, unless `drop_repeats` is off. A
     new row may come behind those of other keys. If it comes behind a later row of its own
     `order_key`, results are already out that should have seen it, so the job stops with an error.
@@ -66,6 +69,7 @@ class StreamJob:
     results: Results | None
     order_key: Value | None = "symbol"
     drop_repeats: bool = True
+    unthrottled: bool = False
 
     def drain(self, up_to_seq: float = math.inf, more_to_come: bool = False) -> DataFrame | None:
         """Process the input that is there, stop when all is written, and return all results.
@@ -73,7 +77,8 @@ class StreamJob:
         Rows above `up_to_seq` wait for a later run. With `more_to_come`, so do those that are ahead
         of another input; otherwise the inputs count as complete.
         """
-        self._writer(up_to_seq).trigger(availableNow=True).start().awaitTermination()
+        writer = self._writer(up_to_seq, new_batch_is_last=self.unthrottled and not more_to_come)
+        writer.trigger(availableNow=True).start().awaitTermination()
         last = self._progress.reached(self._progress.next_number() - 1)
         if not more_to_come and last.get("held_from") is not None:
             limit = min(up_to_seq, max(last["heads"].values()))
@@ -87,26 +92,35 @@ class StreamJob:
 
     @cached_property
     def _feed(self) -> DataFrame:
-        key = F.xxhash64(F.lit(0) if self.order_key is None else self.order_key)
         return union_all(
-            rows.withColumns({INPUT: F.lit(place), KEY: key})
-            for place, rows in enumerate(self.inputs.values())
+            rows.withColumn(INPUT, F.lit(place)) for place, rows in enumerate(self.inputs.values())
         )
 
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        """Add the hash that only the log needs. In the feed, every reading would pay for it."""
+        key = F.lit(0) if self.order_key is None else self.order_key
+        return rows.withColumn(KEY, F.xxhash64(key))
+
     @cached_property
     def _progress(self) -> Progress:
         return Progress(self._feed.sparkSession, self.output)
 
-    def _writer(self, up_to_seq: float) -> DataStreamWriter:
+    def _writer(self, up_to_seq: float, new_batch_is_last: bool = False) -> DataStreamWriter:
         interrupted = self._progress.reached(self._progress.next_number())
         # Spark repeats an interrupted micro-batch, but knows nothing of the end of a drain.
         if interrupted and not interrupted["pieces"]:
             self._take_in(None, interrupted)
         checkpoint = self._progress.folder / "stream"
         writer = self._feed.writeStream.option("checkpointLocation", checkpoint.path)
-        return writer.foreachBatch(lambda batch, index: self._process(batch, index, up_to_seq))
+        # A micro-batch that an earlier run began keeps its files, so another may still follow it.
+        begun = {entry.name for entry in (checkpoint / "offsets").children()}
+
+        def process(batch: DataFrame, index: int) -> None:
+            self._process(batch, index, up_to_seq, new_batch_is_last and str(index) not in begun)
+
+        return writer.foreachBatch(process)
 
-    def _process(self, batch: DataFrame, index: int, up_to_seq: float) -> None:
+    def _process(self, batch: DataFrame, index: int, up_to_seq: float, is_last: bool) -> None:
         last = self._progress.latest() or 0
         plan, draft = self._progress.reached(last), None
         # Without the cache, reading any one input would read the files of all.
@@ -118,8 +132,8 @@ class StreamJob:
                 all_due = len(self.inputs) == 1 and up_to_seq == math.inf
                 if self.drop_repeats and all_due and plan.get("held_from") is None:
                     draft = work / "arrivals"
-                heads = plan.get("heads", {})
-                plan = {"batch": index, **self._plan(batch, heads, up_to_seq, draft)}
+                spans, heads = self._measure(batch, draft), plan.get("heads", {})
+                plan = {"batch": index, **self._plan(batch, spans, heads, up_to_seq, is_last)}
                 pieces = plan["pieces"]
             with scratch_scope(batch.sparkSession):
                 rows = batch
@@ -139,22 +153,23 @@ class StreamJob:
             return batch.groupBy(INPUT).agg(*measures).collect()
         log = self._log_before(batch.sparkSession, self._progress.next_number())
         observation = Observation()
-        write_entries(batch.observe(observation, *measures).where(log.is_ahead), draft)
+        ahead = batch.observe(observation, *measures).where(log.is_ahead)
+        write_entries(self._with_key(ahead), draft)
         found = observation.get
         return [(0, found["low"], found["high"], found["rows"])] if found["rows"] else []
 
     def _plan(
-        self, batch: DataFrame, heads: dict[str, int], up_to_seq: float, draft: Location | None
+        self, batch: DataFrame, spans: list, heads: dict[str, int], up_to_seq: float, is_last: bool
     ) -> Reached:
         """Each input's highest seq, the `limit` that is safe to process, and the batch's ranges."""
-        spans = self._measure(batch, draft)
         if not spans:
             return {"pieces": []}
         places, lows, highs, counts = zip(*spans)
         for place, high in zip(places, highs):
             name = list(self.inputs)[place]
             heads = {**heads, name: max(high, heads.get(name, high))}
-        limit = min(up_to_seq, *(heads.get(name, -math.inf) for name in self.inputs))
+        reached = [heads.get(name, -math.inf) for name in self.inputs]
+        limit = min(up_to_seq, max(reached) if is_last else min(reached))
 
         most = int(batch.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
         count, cuts = math.ceil(sum(counts) / most), []
@@ -178,7 +193,7 @@ class StreamJob:
 
         reached = {**plan, "held_from": due + 1 if due < highest else None}
         with self._progress.increment(number, reached) as increment:
-            rows = no_rows(spark, self._feed.schema) if rows is None else rows
+            rows = self._with_key(no_rows(spark, self._feed.schema) if rows is None else rows)
             if held_from is not None:
                 rows = increment.with_carried(_HELD, rows)
             if reached["held_from"] is not None:

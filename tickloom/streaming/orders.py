@@ -47,7 +47,7 @@ def sell_context_job(
         "buys": BUY_ORDERS.stream(spark, buys).select(*TICK_FIELDS),
         "sells": SELL_ORDERS.stream(spark, sells).select(*ORDER_FIELDS),
     }
-    return StreamJob(inputs, output, step, table)
+    return StreamJob(inputs, output, step, table, unthrottled=True)
 
 
 def positions_job(spark: SparkSession, buys: str, sells: str, output: str) -> StreamJob:
