@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.replay import replay_stored
 from tests.support import assert_matches_sql, assert_rows, deliver, series, tuples
 from tests.test_restarts import RISING, power_cut_before, side_table
+from tickloom.operators.segments import Segments
 from tickloom.operators.windows import evicted
 from tickloom.plans.joins_sql import SELLS_ABOVE_LAST_BUY
 from tickloom.plans.trend_rule import TrendRule
@@ -16,6 +17,7 @@ from tickloom.sources.tables import BUY_ORDERS, PRICE_TICKS, SELL_ORDERS
 from tickloom.streaming import landing, orders, user_rules
 from tickloom.streaming.increments import Increment, Progress
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.orders_sql import EXIT_ALERTS
 from tickloom.streaming.tick_windows import price_stream
 from tickloom.streaming.user_rules_sql import SLOW_TREND_EVENTS
 
@@ -109,3 +111,33 @@ def test_a_repeated_micro_batch_still_waits_for_the_slowest_input(spark, tmp_pat
         job.drain(more_to_come=True)
     result = sell_context(spark, tmp_path, ticks=[(4, "A", 6.0)]).drain()
     assert_rows(result.select("seq", "tick_seq"), [(5, 4)])
+
+
+def test_one_pass_over_a_split_symbol_serves_targets_and_stops(
+    spark, split_keys, tmp_path, monkeypatch
+):
+    label, passes = Segments.label_split_keys, []
+
+    def counting(segments, rows):
+        passes.append(segments.key)
+        return label(segments, rows)
+
+    monkeypatch.setattr(Segments, "label_split_keys", counting)
+    ticks = series(100 + 2 * math.sin(step / 15) for step in range(200))
+    odd = [(201, None, 100.0), (202, "A", None), (203, "A", math.nan), (204, "A", -1.0)]
+    feeds = (
+        deliver(tmp_path, BUY_ORDERS, [*ticks[::3], *ticks[::9], *odd, (205, "B", 1.0)]),
+        deliver(tmp_path, PRICE_TICKS, [*ticks, *ticks[::7], *odd]),
+    )
+    result = orders.exit_alerts_job(spark, *feeds, f"{tmp_path}/out").drain()
+    assert_matches_sql(result, tmp_path, EXIT_ALERTS)
+    assert_rows(result.select("reason").distinct(), [("take_profit",), ("stop_loss",)])
+    assert passes.count(("symbol",)) == 1
+
+
+def test_a_split_symbol_without_ticks_keeps_its_orders_waiting(spark, split_keys, tmp_path):
+    feeds = deliver(tmp_path, BUY_ORDERS, WAVE), deliver(tmp_path, PRICE_TICKS, [])
+    job = orders.exit_alerts_job(spark, *feeds, f"{tmp_path}/out")
+    assert_rows(job.drain(), [])
+    deliver(tmp_path, PRICE_TICKS, [(99, "A", 10.0)])
+    assert_matches_sql(job.drain(), tmp_path, EXIT_ALERTS)

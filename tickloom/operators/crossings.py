stream_exit_alerts: search a busy symbol once for targets and stops

Symptom: For a symbol that is split across tasks, the job went through the batch once for the segment peaks, once for targets and once for stops. The drain then ran the search again over all waiting orders.
Evidence: For 5.56 M input rows it took 39.2 M rows from caches in 45 stages, and shuffled and sorted the busy symbol's 500,797 ticks once for each limit. Ten of the stages held back and released 15 rows, and two writes raced to fill each result cache.
Fix: The search now runs once. first_crossing finds the record highs of all levels in one pass, reads the peaks from them, and settles all limits in one as-of join. The job fills its cache before the second write starts, and releases held rows with a drain's last micro-batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1283 -> 1107 s, shuffle 1.68 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 23.32 -> 13.20 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4884 -> 4552 s, shuffle 9.36 -> 9.02 GB, spill 7.06 -> 6.95 GB, read 131.95 -> 74.97 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1331 -> 1126 s, shuffle 1.98 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 22.45 -> 12.85 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -11,19 +11,20 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.operators.arrow_segments import map_segments
 from tickloom.operators.asof import join_next
-from tickloom.operators.conform import union_all
 from tickloom.operators.segments import SEGMENT
 from tickloom.operators.sequences import Sequences
 from tickloom.storage.scratch import stored
 
 HIT = "hit"
 _TARGET = "_target_segment"
+# Numbers the pairs of a segment and a level column. Each has its own series of record highs.
+_SERIES = "_series"
 
 
 def first_crossing(
@@ -36,15 +37,13 @@ def first_crossing(
     `inclusive`. Levels must be finite, or null on rows that end no wait.
     """
     fields = [*events.order, *fields]
-    found = _search_segments(events, limits, fields, inclusive)
     if not events.segments.is_split:
-        return found.drop(_TARGET)
-    found = stored(found)
+        return _search_segments(events, limits, fields, inclusive).drop(_TARGET)
+    records = stored(_record_highs(events, list(limits), fields))
+    peak_trees = _peak_trees(events, records, len(limits))
+    found = stored(_search_segments(events, limits, fields, inclusive, peak_trees))
     waiting = found.where(F.col(_TARGET) > 0).drop(HIT)
-    candidates = union_all(
-        _first_record_high(events, waiting, level, limit, fields, inclusive)
-        for level, limit in limits.items()
-    )
+    candidates = _first_record_high(events, waiting, records, list(limits.values()), inclusive)
     if len(limits) > 1:
         earliest = F.min_by(F.struct(*candidates.columns), HIT).alias("_earliest")
         per_watcher = candidates.groupBy(*events.key, *events.order)
@@ -95,10 +94,13 @@ def _first_of_any(
 
 
 def _search_segments(
-    events: Sequences, limits: Mapping[str, str], fields: Sequence[str], inclusive: bool
+    events: Sequences,
+    limits: Mapping[str, str],
+    fields: Sequence[str],
+    inclusive: bool,
+    peak_trees: Sequence[MaxTree] = (),
 ) -> DataFrame:
     """The watchers, with their hit or else with the later segment that holds it, if one does."""
-    peak_trees = _peak_trees(events, list(limits)) if events.segments.is_split else None
     key_ends, columns = events.segments.key_ends(), events.rows.columns
 
     def search(table: pa.Table, bounds: np.ndarray) -> pa.Table:
@@ -124,44 +126,52 @@ def _search_segments(
     return map_segments(events, events.segments.label(events.rows), search, schema)
 
 
-def _peak_trees(events: Sequences, levels: Sequence[str]) -> list[MaxTree]:
-    """For each level, a tree over the peaks of the segments, whose number is bounded."""
-    peaks = (
-        events.segments.label_split_keys(events.rows)
-        .groupBy(SEGMENT)
-        .agg(*[F.max(level).alias(level) for level in levels])
-        .toArrow()
+def _by_series(rows: DataFrame, segment: str, levels: Sequence[Column]) -> DataFrame:
+    """Each row once for every one of `levels` that is not null, as `_level`, with its series."""
+    return (
+        rows.withColumn("_levels", F.array(*levels))
+        .select(*rows.columns, F.posexplode("_levels").alias("_place", "_level"))
+        .where(F.col("_level").isNotNull())
+        .withColumn(_SERIES, F.col(segment) * len(levels) + F.col("_place"))
+        .drop(segment, "_place")
     )
-    trees = []
-    for level in levels:
-        by_segment = np.full(len(events.segments.key_ends()), np.nan)
-        by_segment[peaks[SEGMENT].to_numpy()] = peaks[level].to_numpy()
-        trees.append(MaxTree(by_segment))
-    return trees
+
+
+def _record_highs(events: Sequences, levels: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """The rows of split keys that set a record in their segment, for all levels in one pass."""
+    earlier = events.window().rowsBetween(Window.unboundedPreceding, -1)
+
+    def if_record(level: str) -> Column:
+        record = F.max(level).over(earlier)
+        return F.when(F.coalesce(F.col(level) > record, F.lit(True)), F.col(level))
+
+    rows = events.segments.label_split_keys(events.rows.where(F.coalesce(*levels).isNotNull()))
+    records = _by_series(events.spread(rows), SEGMENT, [if_record(level) for level in levels])
+    return records.select(_SERIES, "_level", *fields)
+
+
+def _peak_trees(events: Sequences, records: DataFrame, level_count: int) -> list[MaxTree]:
+    """For each level, a tree over the peaks of the segments, whose number is bounded."""
+    peaks = records.groupBy(_SERIES).agg(F.max("_level").alias("_peak")).toArrow()
+    by_series = np.full(len(events.segments.key_ends()) * level_count, np.nan)
+    by_series[peaks[_SERIES].to_numpy()] = peaks["_peak"].to_numpy()
+    return [MaxTree(by_series[place::level_count]) for place in range(level_count)]
 
 
 def _first_record_high(
     events: Sequences,
     waiting: DataFrame,
-    level: str,
-    limit: str,
-    fields: Sequence[str],
+    records: DataFrame,
+    limits: Sequence[str],
     inclusive: bool,
 ) -> DataFrame:
-    """Join watchers to the first row of their target segment that passes their limit.
+    """For each of its limits, join a watcher to the first row of its target segment that passes.
 
     That row sets a record within the segment, and records rise, so this is an as-of join along the
     level. It splits its own large keys, should one jump end the wait of a long decline.
     """
-    earlier = events.window().rowsBetween(Window.unboundedPreceding, -1)
-    records = (
-        events.spread(events.segments.label_split_keys(events.rows.where(F.col(level).isNotNull())))
-        .withColumn("_record", F.max(level).over(earlier))
-        .where(F.col("_record").isNull() | (F.col(level) > F.col("_record")))
-        .select(F.col(SEGMENT).alias(_TARGET), F.col(level).alias("_level"), *fields)
-    )
-    watchers = waiting.where(F.col(limit).isNotNull()).withColumn("_level", F.col(limit))
+    watchers = _by_series(waiting, _TARGET, [F.col(limit) for limit in limits])
     joined = join_next(
-        watchers, {HIT: stored(records)}, _TARGET, "_level", inclusive=inclusive, ties=events.order
+        watchers, {HIT: records}, _SERIES, "_level", inclusive=inclusive, ties=events.order
     )
     return joined.select(*events.rows.columns, F.col(HIT).dropFields("_level").alias(HIT))

@@ -122,14 +122,15 @@ def exit_alerts_job(
         has_ended = F.col("exit_seq").isNotNull()
         waiting = watched.where(~has_ended).select(*ORDER_FIELDS)
         # A row without a seq keeps a symbol in the state when its last wait has ended.
-        increment.carry("waiting", union_all([waiting, held.select("symbol").distinct()]))
+        symbols = held.select("symbol").distinct()
+        increment.carry("waiting", union_all([waiting, symbols]), fills_cache=True)
         increment.append(table, watched.where(has_ended))
 
     inputs = {
         "ticks": price_stream(spark, ticks).where(is_usable()),
         "buys": BUY_ORDERS.stream(spark, buys).where(is_usable()).select(*ORDER_FIELDS),
     }
-    return StreamJob(inputs, output, step, table)
+    return StreamJob(inputs, output, step, table, unthrottled=True)
 
 
 def stream_join_latest(spark: SparkSession, data_dir: str) -> DataFrame:
